@@ -39,7 +39,7 @@ ORDER_VALUE = "_scan_order_value"
 # Upper bound of rows in one (key, bucket) group; a sort of this many rows
 # fits comfortably in one task's memory before spilling.
 DEFAULT_ROWS_PER_BUCKET = 2_000_000
-# Quantile probes taken in the single statistics pass; caps the bucket count.
+# Upper bound on the number of buckets (and so on the quantiles collected).
 QUANTILE_PROBES = 4096
 
 
@@ -96,22 +96,19 @@ def bucket_splits(df: DataFrame, order_column: str,
                   rows_per_bucket: int = DEFAULT_ROWS_PER_BUCKET) -> list[float] | None:
     """Bucket boundaries for ``order_column``; None when one bucket suffices.
 
-    One aggregate pass returns the row count and a fixed number of
-    approximate quantiles; only that bounded list reaches the driver.
+    A row count decides whether splitting is needed at all; only then does
+    one more aggregate pass estimate a fixed number of approximate quantiles.
+    Only that bounded list of numbers reaches the driver.
     """
-    probes = [i / QUANTILE_PROBES for i in range(1, QUANTILE_PROBES)]
-    value = _order_number(df, order_column)
-    stats = df.select(value.alias(ORDER_VALUE)).agg(
-        F.count(F.lit(1)).alias("n"),
-        F.percentile_approx(ORDER_VALUE, probes, 4 * QUANTILE_PROBES).alias("q"),
-    ).first()
-    n = stats["n"]
+    n = df.select(order_column).count()
     if n <= rows_per_bucket:
         return None
     buckets = min(QUANTILE_PROBES, math.ceil(n / rows_per_bucket))
-    step = QUANTILE_PROBES / buckets
-    quantiles = stats["q"]
-    picked = sorted({float(quantiles[int(round(i * step)) - 1]) for i in range(1, buckets)})
+    probes = [i / buckets for i in range(1, buckets)]
+    value = _order_number(df, order_column)
+    quantiles = df.select(value.alias(ORDER_VALUE)).agg(
+        F.percentile_approx(ORDER_VALUE, probes, 8 * buckets).alias("q")).first()["q"]
+    picked = sorted({float(q) for q in quantiles})
     return picked or None
 
 
@@ -170,7 +167,7 @@ def _carry(spec: Scan, summary: str, wb: Window) -> Column:
 
 def _combine(spec: Scan, within: Column, carried: Column) -> Column:
     if spec.kind == "sum":
-        return within_sum(spec, within) + carried
+        return F.coalesce(within, F.lit(0)) + carried
     if spec.kind == "max":
         return F.greatest(carried, within)
     if spec.kind == "last":
@@ -180,10 +177,6 @@ def _combine(spec: Scan, within: Column, carried: Column) -> Column:
     raise ValueError(f"unknown scan kind {spec.kind}")
 
 
-def within_sum(spec: Scan, within: Column) -> Column:
-    return F.coalesce(within, F.lit(0))
-
-
 def _final_plain(spec: Scan, within: Column) -> Column:
     if spec.kind == "sum":
         return F.coalesce(within, F.lit(0))
