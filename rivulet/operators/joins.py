@@ -96,3 +96,37 @@ def as_of_join(events: DataFrame, versions: DataFrame, key: str | None, event_ts
                              rows_per_bucket)
     return (carried.where(F.col("_side") == 1)
                    .select(*events.columns, F.col(value_name).getField("v").alias(value_name)))
+
+
+def lookup_kv(df: DataFrame, key: str, client_factory, value_name: str = "value",
+              value_type: str = "string", batch_size: int = 1000) -> DataFrame:
+    """Fetch each row's value for ``key`` from an external key-value store.
+
+    ``client_factory()`` is called once per partition inside the task and
+    returns a client with ``get_many(keys) -> dict`` (missing keys absent)
+    and optionally ``close()``.  Distinct keys of each Arrow batch are fetched
+    in chunks of ``batch_size``, so round trips scale with distinct keys per
+    batch, not with rows.  A key the store lacks gives null.  When the store
+    can be read as a table, a plain join against it is preferable.
+    """
+    import pandas as pd
+
+    out_schema = ", ".join([*(f"`{f.name}` {f.dataType.simpleString()}" for f in df.schema.fields),
+                            f"`{value_name}` {value_type}"])
+
+    def run(batches):
+        client = client_factory()
+        try:
+            for pdf in batches:
+                wanted = pd.unique(pdf[key].dropna())
+                found: dict = {}
+                for start in range(0, len(wanted), batch_size):
+                    found.update(client.get_many(list(wanted[start:start + batch_size])))
+                pdf[value_name] = pdf[key].map(lambda k: found.get(k))
+                yield pdf
+        finally:
+            close = getattr(client, "close", None)
+            if close is not None:
+                close()
+
+    return df.mapInPandas(run, out_schema)

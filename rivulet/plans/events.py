@@ -263,3 +263,27 @@ def preview_rows(spark: SparkSession, tables_dir: str, rows: int = 20) -> DataFr
     from rivulet.sources.io import preview
 
     return preview(table(spark, tables_dir, "user_events"), rows)
+
+
+# The shopping funnel stage of each event type, given as literal rows.
+FUNNEL_STAGES = [
+    ("login", 0, "visit"),
+    ("view", 1, "browse"),
+    ("search", 1, "browse"),
+    ("share", 1, "browse"),
+    ("cart_add", 2, "cart"),
+    ("cart_remove", 2, "cart"),
+    ("purchase", 3, "buy"),
+]
+
+
+def from_rows(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Literal rows as a table: the funnel stage of each event type, joined
+    to the feed to count events per stage (types without a stage count
+    under a null stage)."""
+    from rivulet.sources.io import from_rows as literal_rows
+
+    stages = literal_rows(spark, FUNNEL_STAGES, "event_type string, stage int, stage_name string")
+    ev = user_events(spark, tables_dir).select("event_type")
+    joined = ev.join(F.broadcast(stages), "event_type", "left")
+    return joined.groupBy("stage", "stage_name").agg(F.count(F.lit(1)).alias("events"))

@@ -1,0 +1,2 @@
+WITH cur AS (SELECT * FROM accounts QUALIFY row_number() OVER (PARTITION BY account_id ORDER BY updated_at DESC, money DESC NULLS LAST, name DESC NULLS LAST, age DESC NULLS LAST) = 1), curr AS (SELECT * FROM cur WHERE NOT is_deleted)
+SELECT name, age, sum(money)::BIGINT AS money_sum FROM curr WHERE age <= 30 GROUP BY name, age

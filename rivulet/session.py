@@ -48,16 +48,15 @@ def ensure_utc(spark: SparkSession) -> None:
 def work_root(spark: SparkSession) -> str:
     """The shared folder for checkpoints, sink tables and lineage cuts.
 
-    It is the cluster's ``spark.checkpoint.dir``.  A machine-local temporary
-    folder would be lost with its executor, so there is no fallback: callers
-    that run outside a cluster (tests, local tools) must set it first.
+    It is the cluster's ``spark.checkpoint.dir`` (or the checkpoint folder set
+    on the context).  Where neither is set, a subfolder of the SQL warehouse
+    is used: the warehouse is where the cluster keeps managed tables, so it is
+    shared storage, never a machine-local temporary folder.
     """
-    path = spark.conf.get("spark.checkpoint.dir", None)
+    path = spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir()
     if not path:
-        path = spark.sparkContext.getCheckpointDir()
-    if not path:
-        raise RuntimeError(
-            "spark.checkpoint.dir is not set; point it at a folder every executor can reach")
+        warehouse = spark.conf.get("spark.sql.warehouse.dir")
+        path = f"{warehouse.rstrip('/')}/_rivulet_work"
     return path.rstrip("/")
 
 
