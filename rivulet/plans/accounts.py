@@ -8,8 +8,8 @@ from pyspark.sql import functions as F
 
 from rivulet.operators import iterate, joins, relational
 from rivulet.operators.scan import DEFAULT_ROWS_PER_BUCKET
-from rivulet.plans.common import (ACCOUNT_VERSION_ORDER, accounts_now, table, upserted_accounts,
-                                  user_events)
+from rivulet.plans.common import (ACCOUNT_VERSION_ORDER, accounts_now, current_accounts, table,
+                                  upserted_accounts, user_events)
 from rivulet.sources import io
 
 
@@ -63,9 +63,10 @@ def money_by_name_age(accounts: DataFrame, max_age: int = 30) -> DataFrame:
 
 
 def account_money_by_name_age_from_db(spark: SparkSession, url: str, db_table: str) -> DataFrame:
-    """Young-account money totals over the account table read from a database."""
-    acc = io.read_jdbc(spark, url, db_table, partition_column="account_id")
-    return money_by_name_age(acc)
+    """Young-account money totals over the account change log kept in a
+    database table: the current table is derived from the versions read."""
+    versions = io.read_jdbc(spark, url, db_table, partition_column="account_id")
+    return money_by_name_age(current_accounts(versions))
 
 
 def account_money_by_name_age(spark: SparkSession, tables_dir: str) -> DataFrame:
