@@ -183,3 +183,35 @@ def to_avro_record(struct: Column, fields: Sequence[Field]) -> Column:
         return pd.Series(out)
 
     return encode(struct)
+
+
+def with_decoded_by_key(df: DataFrame, key: str, payload: str,
+                        schemas: dict[str, Sequence[Field]], name: str = "record") -> DataFrame:
+    """Decode each payload with the schema chosen by its ``key`` value (a
+    topic, say) in one pass.  ``name`` holds every schema's fields (null for
+    the other schemas' fields); ``_valid`` tells whether the payload decoded.
+    """
+    fields_by_key = {k: list(v) for k, v in schemas.items()}
+    union: list = []
+    for fields in fields_by_key.values():
+        for field in fields:
+            if field[0] not in [f[0] for f in union]:
+                union.append(field)
+    names = [n for n, _ in union]
+    rtype = T.StructType([T.StructField("_valid", T.BooleanType()), *record_type(union).fields])
+
+    @F.pandas_udf(rtype)
+    def decode(keys: pd.Series, payloads: pd.Series) -> pd.DataFrame:
+        rows = []
+        for k, p in zip(keys, payloads):
+            fields = fields_by_key.get(k)
+            values = decode_record(p, fields) if (fields is not None and p is not None) else None
+            row = dict.fromkeys(names)
+            if values is not None:
+                row.update(zip([n for n, _ in fields], values))
+            rows.append((values is not None, *[row[n] for n in names]))
+        return _nullable_ints(pd.DataFrame(rows, columns=["_valid", *names]), union)
+
+    staged = df.withColumn("_decoded", decode(F.col(key), F.col(payload)))
+    return staged.select("*", F.col("_decoded._valid").alias("_valid"),
+                         *[F.col(f"_decoded.{n}").alias(n) for n in names]).drop("_decoded")

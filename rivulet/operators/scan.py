@@ -89,6 +89,11 @@ def _order_number(df: DataFrame, column: str) -> Column:
         return F.unix_micros(F.col(column).cast("timestamp")).cast("double")
     if dtype == "date":
         return F.unix_date(F.col(column)).cast("double")
+    if dtype in ("string", "binary"):
+        # The first six bytes as a number: non-decreasing in byte order, so
+        # rows that compare equal (or share a prefix) share a bucket.
+        head = F.rpad(F.hex(F.substring(F.col(column).cast("binary"), 1, 6)), 12, "0")
+        return F.conv(head, 16, 10).cast("double")
     return F.col(column).cast("double")
 
 

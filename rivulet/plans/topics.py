@@ -23,22 +23,13 @@ TOPIC_RECORDS = {NAME_TOPIC: NAME_RECORD, PROFILE_TOPIC: PROFILE_RECORD}
 
 
 def decode_messages(messages: DataFrame) -> DataFrame:
-    """Both topics decoded with their own record schema.
+    """Both topics decoded with their own record schema, in one pass.
 
     Adds ``_valid`` and the fields of both records (the other topic's fields
     are null).  Works on a batch or a streaming read of the messages.
     """
-    out = messages.where(F.col("topic").isin(*TOPIC_RECORDS))
-    for topic, fields in TOPIC_RECORDS.items():
-        out = avro.with_decoded_record(out, "payload", fields, f"_rec_{topic}")
-    columns = []
-    for topic, fields in TOPIC_RECORDS.items():
-        rec = F.col(f"_rec_{topic}")
-        for name, _ in fields:
-            columns.append(F.when(F.col("topic") == topic, rec.getField(name)).alias(name))
-    valid = F.coalesce(*[F.when(F.col("topic") == t, F.col(f"_rec_{t}").isNotNull())
-                         for t in TOPIC_RECORDS])
-    return out.select(*messages.columns, F.coalesce(valid, F.lit(False)).alias("_valid"), *columns)
+    known = messages.where(F.col("topic").isin(*TOPIC_RECORDS))
+    return avro.with_decoded_by_key(known, "topic", "payload", TOPIC_RECORDS)
 
 
 def _decoded(spark: SparkSession, tables_dir: str) -> DataFrame:
