@@ -13,6 +13,8 @@ import uuid
 
 from pyspark.sql import SparkSession
 
+ROCKSDB_PROVIDER = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+
 # Settings the library relies on; they are applied to sessions built here and
 # checked (not overridden) on sessions handed in by a caller.
 RECOMMENDED_CONF = {
@@ -23,6 +25,9 @@ RECOMMENDED_CONF = {
     "spark.sql.execution.arrow.pyspark.enabled": "true",
     "spark.ui.enabled": "false",
     "spark.ui.showConsoleProgress": "false",
+    # Streaming state in RocksDB: large state spills to local disk instead of
+    # the heap, and stateful processors need its column families.
+    "spark.sql.streaming.stateStore.providerClass": ROCKSDB_PROVIDER,
 }
 
 
@@ -69,3 +74,9 @@ def ensure_checkpoint_dir(spark: SparkSession) -> None:
     """Make ``DataFrame.checkpoint`` write below the shared work root."""
     if spark.sparkContext.getCheckpointDir() is None:
         spark.sparkContext.setCheckpointDir(f"{work_root(spark)}/lineage")
+
+
+def ensure_rocksdb_state(spark: SparkSession) -> None:
+    """Stateful processors keep several state variables per key, which needs
+    the RocksDB state store; set it for queries started from now on."""
+    spark.conf.set("spark.sql.streaming.stateStore.providerClass", ROCKSDB_PROVIDER)

@@ -1,0 +1,86 @@
+"""Order-dependent operators on streams, with state kept in the checkpoint.
+
+The batch forms in ``rivulet.operators.ordered`` see a whole table; on a
+stream the same operators carry per-key state from one micro-batch to the
+next with ``transformWithStateInPandas``.  The state lives in the streaming
+checkpoint (RocksDB-backed where configured), so a stopped job resumes with
+its open segments and counters and neither loses nor repeats output.
+
+Rows must reach the stream in order within each key (the arrival order of a
+topic partition); a key's rows of one batch are sorted by the order columns
+before they are processed, and rows at or before the last processed position
+(a replayed delivery) are skipped.
+"""
+
+from __future__ import annotations
+
+from typing import Iterator, Sequence
+
+import pandas as pd
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+from pyspark.sql.streaming.stateful_processor import StatefulProcessor, StatefulProcessorHandle
+
+SEGMENT_STATE = "open_segment long, size int, path string, last_seq long, last_id long"
+
+
+class MarkerSegments(StatefulProcessor):
+    """Per key, at each marker row emit the rows buffered since the previous
+    marker: their count and texts, each followed by one space.
+
+    The open segment (its size and text so far) and the last processed
+    position are the key's state.  An optional TTL bounds how long an idle
+    key's open segment is kept.
+    """
+
+    def __init__(self, key_names: Sequence[str], seq: str, row_id: str, text: str,
+                 marker: str, ttl_ms: int | None = None):
+        self.key_names = list(key_names)
+        self.seq, self.row_id, self.text, self.marker = seq, row_id, text, marker
+        self.ttl_ms = ttl_ms
+
+    def init(self, handle: StatefulProcessorHandle) -> None:
+        self.state = handle.getValueState("segment", SEGMENT_STATE, self.ttl_ms)
+
+    def handleInputRows(self, key, rows, timerValues) -> Iterator[pd.DataFrame]:
+        batch = pd.concat(list(rows), ignore_index=True)
+        batch = batch.drop_duplicates(subset=[self.row_id]).sort_values([self.seq, self.row_id])
+        size, path, last_seq, last_id = 0, "", None, None
+        if self.state.exists():
+            _, size, path, last_seq, last_id = self.state.get()
+        out = []
+        for seq, rid, text in zip(batch[self.seq], batch[self.row_id], batch[self.text]):
+            if last_seq is not None and (seq, rid) <= (last_seq, last_id):
+                continue
+            last_seq, last_id = int(seq), int(rid)
+            if text == self.marker:
+                if size > 0:
+                    out.append((*key, int(rid), size, path))
+                size, path = 0, ""
+            else:
+                size += 1
+                path += f"{text} "
+        self.state.update((0, size, path, last_seq, last_id))
+        columns = [*self.key_names, "event_id", "segment_size", "path"]
+        if out:
+            yield pd.DataFrame(out, columns=columns)
+
+    def close(self) -> None:
+        pass
+
+
+def stream_marker_segments(events: DataFrame, keys: Sequence[str], seq: str, row_id: str,
+                           text: str, marker: str, key_types: str,
+                           ttl_ms: int | None = None) -> DataFrame:
+    """Closed, non-empty marker segments of a stream, per key (append mode).
+
+    With no ``keys`` the whole stream is one key, so its rows meet in one
+    task per batch; the batch operator is the scalable form for that case.
+    """
+    grouping = list(keys) or ["_all"]
+    staged = events if keys else events.withColumn("_all", F.lit(0))
+    schema = f"{key_types}, event_id long, segment_size int, path string"
+    processor = MarkerSegments(grouping, seq, row_id, text, marker, ttl_ms)
+    out = staged.groupBy(*grouping).transformWithStateInPandas(
+        processor, schema, "Append", "None")
+    return out if keys else out.drop("_all")
