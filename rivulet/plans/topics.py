@@ -50,6 +50,12 @@ def undecodable_messages(decoded: DataFrame) -> DataFrame:
     return decoded.where(~F.col("_valid")).select("message_id", "topic", "payload")
 
 
+def undecodable_topic_messages(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The quarantine of both topics: messages whose payload is not exactly
+    one record of their topic's schema."""
+    return undecodable_messages(_decoded(spark, tables_dir))
+
+
 def name_records(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Decodable name-topic messages (replays included) as (message_id, id, fname)."""
     msgs = table(spark, tables_dir, "topic_messages").where(F.col("topic") == NAME_TOPIC)
