@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from rivulet.functions.text import space_tokens
 from rivulet.plans import topics
-from rivulet.session import ensure_rocksdb_state, ensure_utc, new_work_dir
+from rivulet.session import ensure_utc, new_work_dir
 from rivulet.streaming import jobs
 
 
@@ -82,24 +82,20 @@ def global_window_totals(spark: SparkSession, tables_dir: str,
 
 def _segments_stream(spark: SparkSession, tables_dir: str, keys: list[str], key_types: str,
                      work: str, max_files_per_trigger: int | None) -> DataFrame:
-    from rivulet.streaming.stateful import stream_marker_segments
+    from rivulet.streaming.stateful import marker_segments_sink, read_segments
 
-    ensure_rocksdb_state(spark)
     feed = jobs.read_feed(spark, tables_dir, "user_events", max_files_per_trigger)
     events = feed.select(*keys, "event_id", "arrival_seq", "event_type")
-    segments = stream_marker_segments(events, keys, "arrival_seq", "event_id", "event_type",
-                                      "purchase", key_types)
-    writer = segments.writeStream.format("parquet").option("path", f"{work}/segments") \
-                     .outputMode("append")
-    jobs.run_to_end(writer, f"{work}/checkpoint")
-    return spark.read.schema(segments.schema).parquet(f"{work}/segments")
+    marker_segments_sink(events, keys, key_types, "arrival_seq", "event_id", "event_type",
+                         "purchase", f"{work}/out", f"{work}/checkpoint")
+    return read_segments(spark, f"{work}/out", keys, key_types, "event_id")
 
 
 def purchase_segments_stream(spark: SparkSession, tables_dir: str, work_dir: str | None = None,
                              max_files_per_trigger: int | None = None) -> DataFrame:
-    """Per-user purchase segments from the event stream, with the open
-    segments kept in the checkpoint so a restart neither loses nor repeats
-    a segment."""
+    """Per-user purchase segments from the event stream; open segments are
+    carried in a versioned state table between micro-batches, so a restart
+    neither loses nor repeats a segment."""
     ensure_utc(spark)
     work = work_dir or new_work_dir(spark, "purchase_segments")
     return _segments_stream(spark, tables_dir, ["user_id"], "user_id long", work,
@@ -108,8 +104,8 @@ def purchase_segments_stream(spark: SparkSession, tables_dir: str, work_dir: str
 
 def global_marker_segments_stream(spark: SparkSession, tables_dir: str, work_dir: str | None = None,
                                   max_files_per_trigger: int | None = None) -> DataFrame:
-    """Purchase segments of the whole stream without a key (one open
-    segment in the checkpoint)."""
+    """Purchase segments of the whole stream without a key; the one open
+    segment is carried in the state table between micro-batches."""
     ensure_utc(spark)
     work = work_dir or new_work_dir(spark, "global_marker_segments")
     return _segments_stream(spark, tables_dir, [], "_all int", work, max_files_per_trigger)

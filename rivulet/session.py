@@ -25,8 +25,8 @@ RECOMMENDED_CONF = {
     "spark.sql.execution.arrow.pyspark.enabled": "true",
     "spark.ui.enabled": "false",
     "spark.ui.showConsoleProgress": "false",
-    # Streaming state in RocksDB: large state spills to local disk instead of
-    # the heap, and stateful processors need its column families.
+    # Streaming state (de-duplication, running aggregates) in RocksDB: large
+    # state spills to local disk instead of the heap.
     "spark.sql.streaming.stateStore.providerClass": ROCKSDB_PROVIDER,
 }
 
@@ -75,8 +75,3 @@ def ensure_checkpoint_dir(spark: SparkSession) -> None:
     if spark.sparkContext.getCheckpointDir() is None:
         spark.sparkContext.setCheckpointDir(f"{work_root(spark)}/lineage")
 
-
-def ensure_rocksdb_state(spark: SparkSession) -> None:
-    """Stateful processors keep several state variables per key, which needs
-    the RocksDB state store; set it for queries started from now on."""
-    spark.conf.set("spark.sql.streaming.stateStore.providerClass", ROCKSDB_PROVIDER)

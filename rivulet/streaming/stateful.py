@@ -1,86 +1,157 @@
-"""Order-dependent operators on streams, with state kept in the checkpoint.
-
-The batch forms in ``rivulet.operators.ordered`` see a whole table; on a
-stream the same operators carry per-key state from one micro-batch to the
-next with ``transformWithStateInPandas``.  The state lives in the streaming
-checkpoint (RocksDB-backed where configured), so a stopped job resumes with
-its open segments and counters and neither loses nor repeats output.
-
-Rows must reach the stream in order within each key (the arrival order of a
-topic partition); a key's rows of one batch are sorted by the order columns
-before they are processed, and rows at or before the last processed position
-(a replayed delivery) are skipped.
+"""Order-dependent operators on streams, with state carried from one
+micro-batch to the next.
+
+The batch forms in ``rivulet.operators.ordered`` see a whole table.  On a
+stream, each micro-batch is processed with the same distributed ordered scan,
+and what is still open at the end of the batch (per key: the open segment and
+the last processed position) is written as a versioned state table beside
+the output.  Batch ``n`` reads state version ``n - 1`` and writes its output
+and state version ``n`` with overwrite, so a batch run again after a failure
+reproduces the same files, and a stopped job resumes with its open segments.
+
+No key's rows meet in one task: a key holding a large share of a batch, or a
+stream without any key, is split into order buckets like any other scan.
+Rows at or before a key's last processed position (replayed deliveries) are
+skipped, so rows must reach the stream in order within each key, as the rows
+of one topic partition do.
 """
 
 from __future__ import annotations
 
-from typing import Iterator, Sequence
+from typing import Sequence
 
-import pandas as pd
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.streaming.stateful_processor import StatefulProcessor, StatefulProcessorHandle
+from pyspark.sql.utils import AnalysisException
 
-SEGMENT_STATE = "open_segment long, size int, path string, last_seq long, last_id long"
+from rivulet.operators.joins import broadcast_if_small
+from rivulet.operators.ordered import segment_of_rows
+from rivulet.streaming.jobs import run_to_end
 
+# Key column standing in for "no key" (the whole stream is one group).
+ALL = "_all"
 
-class MarkerSegments(StatefulProcessor):
-    """Per key, at each marker row emit the rows buffered since the previous
-    marker: their count and texts, each followed by one space.
 
-    The open segment (its size and text so far) and the last processed
-    position are the key's state.  An optional TTL bounds how long an idle
-    key's open segment is kept.
-    """
+def _versioned(root: str, kind: str, batch_id: int) -> str:
+    return f"{root}/{kind}/batch={batch_id:012d}"
+
+
+def _previous_state(spark: SparkSession, root: str, batch_id: int, schema: str) -> DataFrame | None:
+    if batch_id == 0:
+        return None
+    try:
+        return spark.read.schema(schema).parquet(_versioned(root, "state", batch_id - 1))
+    except AnalysisException:
+        return None
 
-    def __init__(self, key_names: Sequence[str], seq: str, row_id: str, text: str,
-                 marker: str, ttl_ms: int | None = None):
-        self.key_names = list(key_names)
-        self.seq, self.row_id, self.text, self.marker = seq, row_id, text, marker
-        self.ttl_ms = ttl_ms
-
-    def init(self, handle: StatefulProcessorHandle) -> None:
-        self.state = handle.getValueState("segment", SEGMENT_STATE, self.ttl_ms)
-
-    def handleInputRows(self, key, rows, timerValues) -> Iterator[pd.DataFrame]:
-        batch = pd.concat(list(rows), ignore_index=True)
-        batch = batch.drop_duplicates(subset=[self.row_id]).sort_values([self.seq, self.row_id])
-        size, path, last_seq, last_id = 0, "", None, None
-        if self.state.exists():
-            _, size, path, last_seq, last_id = self.state.get()
-        out = []
-        for seq, rid, text in zip(batch[self.seq], batch[self.row_id], batch[self.text]):
-            if last_seq is not None and (seq, rid) <= (last_seq, last_id):
-                continue
-            last_seq, last_id = int(seq), int(rid)
-            if text == self.marker:
-                if size > 0:
-                    out.append((*key, int(rid), size, path))
-                size, path = 0, ""
-            else:
-                size += 1
-                path += f"{text} "
-        self.state.update((0, size, path, last_seq, last_id))
-        columns = [*self.key_names, "event_id", "segment_size", "path"]
-        if out:
-            yield pd.DataFrame(out, columns=columns)
-
-    def close(self) -> None:
-        pass
-
-
-def stream_marker_segments(events: DataFrame, keys: Sequence[str], seq: str, row_id: str,
-                           text: str, marker: str, key_types: str,
-                           ttl_ms: int | None = None) -> DataFrame:
-    """Closed, non-empty marker segments of a stream, per key (append mode).
-
-    With no ``keys`` the whole stream is one key, so its rows meet in one
-    task per batch; the batch operator is the scalable form for that case.
+
+def segment_groups(rows: DataFrame, keys: Sequence[str], seq: str, row_id: str, text: str,
+                   marker: str, previous: DataFrame | None) -> DataFrame:
+    """The segments touched by one micro-batch, one row per (key, segment):
+    the closing marker's ``row_id`` (null while open), ``_size``, ``_last``
+    (the last position in the segment) and ``path``.
+
+    ``rows`` carries ``keys``, ``seq``, ``row_id`` and ``text``; ``previous``
+    is the state table (``keys`` plus size, path, last_seq, last_id) or None.
+    A key's open segment enters the batch as one row at its last processed
+    position, weighted by its size and carrying its text, so the segment
+    arithmetic is the batch operator's: a running count of markers numbers
+    the segments, then sizes and texts are aggregated per segment.
+    """
+    k = list(keys)
+    rows = rows.select(*k, seq, row_id, text).dropDuplicates([row_id])
+    pieces = rows.select(
+        *k, seq, row_id,
+        F.coalesce(F.col(text) == marker, F.lit(False)).alias("_marker"),
+        F.lit(1).cast("long").alias("_weight"),
+        F.concat(F.col(text), F.lit(" ")).alias("_piece"))
+    if previous is not None:
+        positions = broadcast_if_small(previous.select(*k, "last_seq", "last_id"))
+        later = (F.col("last_seq").isNull() | (F.col(seq) > F.col("last_seq"))
+                 | ((F.col(seq) == F.col("last_seq")) & (F.col(row_id) > F.col("last_id"))))
+        pieces = pieces.join(positions, k, "left").where(later).drop("last_seq", "last_id")
+        touched = pieces.select(*k).distinct()
+        carried = (previous.where(F.col("size") > 0).join(touched, k, "left_semi")
+                           .select(*k, F.col("last_seq").alias(seq), F.col("last_id").alias(row_id),
+                                   F.lit(False).alias("_marker"),
+                                   F.col("size").cast("long").alias("_weight"),
+                                   F.col("path").alias("_piece")))
+        pieces = pieces.unionByName(carried)
+
+    segmented = segment_of_rows(pieces, k, F.col("_marker"), [seq, row_id])
+    position = F.struct(F.col(seq).alias("s"), F.col(row_id).alias("i"))
+    item = F.struct(position.alias("o"), F.col("_piece").alias("t"))
+    groups = segmented.groupBy(*k, "_segment").agg(
+        F.max_by(F.col(row_id), F.when(F.col("_is_marker"), position)).alias(row_id),
+        F.sum(F.when(F.col("_is_marker"), 0).otherwise(F.col("_weight"))).alias("_size"),
+        F.max(position).alias("_last"),
+        F.array_sort(F.collect_list(F.when(~F.col("_is_marker"), item))).alias("_items"))
+    path = F.concat_ws("", F.transform("_items", lambda it: it["t"]))
+    return groups.select(*k, "_segment", row_id, "_size", "_last", path.alias("path"))
+
+
+def closed_segments(groups: DataFrame, keys: Sequence[str], row_id: str) -> DataFrame:
+    """Segments closed by a marker and not empty: ``keys``, the marker's
+    ``row_id``, segment_size and path."""
+    return (groups.where(F.col(row_id).isNotNull() & (F.col("_size") > 0))
+                  .select(*keys, row_id, F.col("_size").cast("int").alias("segment_size"), "path"))
+
+
+def next_state(groups: DataFrame, previous: DataFrame | None, keys: Sequence[str],
+               row_id: str) -> DataFrame:
+    """The state table after the batch: per key touched by the batch, its
+    last segment (left open; empty when a marker closed it) and last
+    position; other keys keep their state."""
+    k = list(keys)
+    last = groups.groupBy(*k).agg(
+        F.max_by(F.struct(row_id, "_size", "_last", "path"), F.col("_segment")).alias("g"))
+    is_closed = F.col("g")[row_id].isNotNull()
+    opened = last.select(
+        *[F.col(c) for c in k],
+        F.when(is_closed, 0).otherwise(F.col("g._size")).cast("int").alias("size"),
+        F.when(is_closed, "").otherwise(F.col("g.path")).alias("path"),
+        F.col("g._last.s").alias("last_seq"), F.col("g._last.i").alias("last_id"))
+    if previous is None:
+        return opened
+    return previous.join(opened.select(*k), k, "left_anti").unionByName(opened)
+
+
+def marker_segments_sink(events: DataFrame, keys: Sequence[str], key_types: str, seq: str,
+                         row_id: str, text: str, marker: str, root: str,
+                         checkpoint: str) -> None:
+    """Write the closed, non-empty marker segments of a stream, per key (or
+    of the whole stream when ``keys`` is empty), to ``<root>/segments``.
+
+    Each micro-batch writes ``<root>/segments/batch=<id>`` and the state
+    version ``<root>/state/batch=<id>`` with overwrite.
     """
-    grouping = list(keys) or ["_all"]
-    staged = events if keys else events.withColumn("_all", F.lit(0))
-    schema = f"{key_types}, event_id long, segment_size int, path string"
-    processor = MarkerSegments(grouping, seq, row_id, text, marker, ttl_ms)
-    out = staged.groupBy(*grouping).transformWithStateInPandas(
-        processor, schema, "Append", "None")
-    return out if keys else out.drop("_all")
+    k = list(keys) or [ALL]
+    key_schema = key_types if keys else f"{ALL} int"
+    state_schema = f"{key_schema}, size int, path string, last_seq long, last_id long"
+
+    def process(batch: DataFrame, batch_id: int) -> None:
+        spark = batch.sparkSession
+        staged = batch if keys else batch.withColumn(ALL, F.lit(0))
+        staged = staged.select(*k, seq, row_id, text).persist()
+        try:
+            previous = _previous_state(spark, root, batch_id, state_schema)
+            groups = segment_groups(staged, k, seq, row_id, text, marker, previous).persist()
+            closed = closed_segments(groups, k, row_id)
+            out = closed if keys else closed.drop(ALL)
+            out.write.mode("overwrite").parquet(_versioned(root, "segments", batch_id))
+            next_state(groups, previous, k, row_id).write.mode("overwrite") \
+                .parquet(_versioned(root, "state", batch_id))
+            groups.unpersist()
+        finally:
+            staged.unpersist()
+
+    run_to_end(events.writeStream.foreachBatch(process), checkpoint)
+
+
+def read_segments(spark: SparkSession, root: str, keys: Sequence[str], key_types: str,
+                  row_id: str) -> DataFrame:
+    """All segments written so far by ``marker_segments_sink``."""
+    columns = [*keys, row_id, "segment_size", "path"]
+    fields = ([key_types] if keys else []) + [f"{row_id} long", "segment_size int", "path string"]
+    schema = ", ".join(fields)
+    return spark.read.schema(schema).parquet(f"{root}/segments").select(*columns)

@@ -52,3 +52,53 @@ def test_segment_state_survives_restart(spark, odd_dir, tmp_path):
     _write_half(spark, odd_dir, "user_events", feed, "arrival_seq", False)
     out = streams.purchase_segments_stream(spark, feed, work)
     assert bag(out.collect()) == bag(events.purchase_segments(spark, odd_dir).collect())
+
+
+def test_global_segment_state_survives_restart(spark, odd_dir, tmp_path):
+    feed, work = str(tmp_path / "feed"), str(tmp_path / "work")
+    _write_half(spark, odd_dir, "user_events", feed, "arrival_seq", True)
+    streams.global_marker_segments_stream(spark, feed, work)
+    _write_half(spark, odd_dir, "user_events", feed, "arrival_seq", False)
+    out = streams.global_marker_segments_stream(spark, feed, work)
+    assert bag(out.collect()) == bag(events.global_marker_segments(spark, odd_dir).collect())
+
+
+def test_segments_over_many_micro_batches(spark, small_dir, tmp_path):
+    feed, work = str(tmp_path / "feed"), str(tmp_path / "work")
+    df = spark.read.parquet(f"{small_dir}/user_events.parquet")
+    cuts = df.approxQuantile("arrival_seq", [0.25, 0.5, 0.75], 0.0)
+    bounds = [None, *cuts, None]
+    for lo, hi in zip(bounds, bounds[1:]):
+        part = df
+        if lo is not None:
+            part = part.where(F.col("arrival_seq") > lo)
+        if hi is not None:
+            part = part.where(F.col("arrival_seq") <= hi)
+        part.coalesce(1).write.mode("append").parquet(f"{feed}/user_events.parquet")
+    out = streams.purchase_segments_stream(spark, feed, work, max_files_per_trigger=1)
+    assert bag(out.collect()) == bag(events.purchase_segments(spark, small_dir).collect())
+    assert len([d for d in os.listdir(os.path.join(work, "out", "segments"))
+                if d.startswith("batch=")]) == 4
+
+
+def test_segment_step_carries_open_segments_and_skips_replays(spark):
+    from rivulet.streaming.stateful import closed_segments, next_state, segment_groups
+
+    cols = "k long, seq long, id long, t string"
+    first = spark.createDataFrame(
+        [(1, 1, 10, "view"), (1, 2, 11, "view"), (2, 3, 12, "purchase"), (2, 4, 13, "search"),
+         (1, 2, 11, "view")], cols)
+    groups = segment_groups(first, ["k"], "seq", "id", "t", "purchase", None)
+    assert closed_segments(groups, ["k"], "id").count() == 0
+    state = next_state(groups, None, ["k"], "id")
+    assert sorted(map(tuple, state.collect())) == [(1, 2, "view view ", 2, 11), (2, 1, "search ", 4, 13)]
+
+    # The second batch replays row 11 (already processed) and a null type.
+    second = spark.createDataFrame(
+        [(1, 2, 11, "view"), (1, 5, 14, None), (1, 6, 15, "purchase"), (2, 7, 16, "purchase"),
+         (3, 8, 17, "purchase")], cols)
+    groups = segment_groups(second, ["k"], "seq", "id", "t", "purchase", state)
+    closed = sorted(map(tuple, closed_segments(groups, ["k"], "id").collect()))
+    assert closed == [(1, 15, 3, "view view "), (2, 16, 1, "search ")]
+    state = sorted(map(tuple, next_state(groups, state, ["k"], "id").collect()))
+    assert state == [(1, 0, "", 6, 15), (2, 0, "", 7, 16), (3, 0, "", 8, 17)]
