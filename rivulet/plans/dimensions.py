@@ -150,22 +150,42 @@ def purchase_paths(events: DataFrame, configs: DataFrame,
     sizes = segment_sizes(segmented, keys, order, "event_id")
     purchases = segmented.where("_is_marker").join(
         sizes.select("event_id", F.col("segment_size").alias("path_length")), "event_id")
-    rules = joins.as_of_join(
+    return score_purchases(
         purchases.select("event_id", "user_id", "channel", "event_time", "path_length",
                          F.col("_segment").cast("int").alias("earlier_purchases")),
-        configs, "channel", "event_time", "updated_at", ["event_id"],
+        configs, rows_per_bucket)
+
+
+def score_purchases(purchases: DataFrame, configs: DataFrame,
+                    rows_per_bucket: int = DEFAULT_ROWS_PER_BUCKET) -> DataFrame:
+    """Purchases (event_id, user_id, channel, event_time, path_length,
+    earlier_purchases) against their channel's rule version in force at the
+    event: thresholds and the two flags, null where no threshold applies."""
+    rules = joins.as_of_join(
+        purchases, configs, "channel", "event_time", "updated_at", ["event_id"],
         CONFIG_VERSION_ORDER[1:], F.struct("max_purchase_path_length", "history_purchase_times"),
         "_rule", rows_per_bucket)
     max_path = F.col("_rule.max_purchase_path_length")
     min_history = F.col("_rule.history_purchase_times")
     return rules.select(
         "event_id", "user_id", "channel", "event_time",
-        F.col("path_length").cast("int").alias("path_length"), "earlier_purchases",
+        F.col("path_length").cast("int").alias("path_length"),
+        F.col("earlier_purchases").cast("int").alias("earlier_purchases"),
         max_path.alias("max_path"), min_history.alias("min_history"),
         (F.col("path_length") > max_path).alias("long_path"),
         (F.col("earlier_purchases") >= min_history).alias("repeat_buyer"))
 
 
+PURCHASE_ALERT_SCHEMA = ("event_id long, user_id long, channel string, event_time timestamp, "
+                         "path_length int, earlier_purchases int, max_path int, min_history int, "
+                         "long_path boolean, repeat_buyer boolean")
+
+
+def channel_rules(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The channel rule versions (one row per channel and update time)."""
+    return _configs(spark, tables_dir)
+
+
 def purchase_path_alerts(spark: SparkSession, tables_dir: str,
                          rows_per_bucket: int = DEFAULT_ROWS_PER_BUCKET) -> DataFrame:
     """Per user and channel, each purchase against the rule in force."""

@@ -87,8 +87,8 @@ def _segments_stream(spark: SparkSession, tables_dir: str, keys: list[str], key_
     feed = jobs.read_feed(spark, tables_dir, "user_events", max_files_per_trigger)
     events = feed.select(*keys, "event_id", "arrival_seq", "event_type")
     marker_segments_sink(events, keys, key_types, "arrival_seq", "event_id", "event_type",
-                         "purchase", f"{work}/out", f"{work}/checkpoint")
-    return read_segments(spark, f"{work}/out", keys, key_types, "event_id")
+                         "purchase", work, f"{work}/checkpoint")
+    return read_segments(spark, work, keys, key_types, "event_id")
 
 
 def purchase_segments_stream(spark: SparkSession, tables_dir: str, work_dir: str | None = None,
@@ -109,3 +109,37 @@ def global_marker_segments_stream(spark: SparkSession, tables_dir: str, work_dir
     ensure_utc(spark)
     work = work_dir or new_work_dir(spark, "global_marker_segments")
     return _segments_stream(spark, tables_dir, [], "_all int", work, max_files_per_trigger)
+
+
+def purchase_path_alerts_stream(spark: SparkSession, tables_dir: str, work_dir: str | None = None,
+                                max_files_per_trigger: int | None = None) -> DataFrame:
+    """Each purchase of the event stream scored against its channel's rule
+    in force: path length since the (user, channel)'s previous purchase and
+    its earlier purchases.
+
+    Per (user, channel), the open path length, the purchase count and the
+    last processed position are carried between micro-batches in the state
+    table, so a restart neither loses nor repeats an alert.  The rule table
+    is read for every batch, so a newly added rule version applies to the
+    events it governs.
+    """
+    from rivulet.plans import dimensions
+    from rivulet.streaming.stateful import read_output, segment_stream_sink
+
+    ensure_utc(spark)
+    work = work_dir or new_work_dir(spark, "purchase_path_alerts")
+    feed = jobs.read_feed(spark, tables_dir, "user_events", max_files_per_trigger)
+    events = feed.where(F.col("channel").isNotNull()).select(
+        "user_id", "channel", "event_id", "arrival_seq", "event_type", "event_time")
+
+    def alerts(groups: DataFrame) -> DataFrame:
+        purchases = groups.where(F.col("event_id").isNotNull()).select(
+            "event_id", "user_id", "channel", "event_time", F.col("_size").alias("path_length"),
+            F.col("_markers").alias("earlier_purchases"))
+        return dimensions.score_purchases(purchases, dimensions.channel_rules(spark, tables_dir))
+
+    segment_stream_sink(events, ["user_id", "channel"], "user_id long, channel string",
+                        "arrival_seq", "event_id", "event_type", "purchase", work,
+                        f"{work}/checkpoint", alerts, with_path=False,
+                        marker_columns=["event_time"])
+    return read_output(spark, work, dimensions.PURCHASE_ALERT_SCHEMA)

@@ -18,7 +18,7 @@ of one topic partition do.
 
 from __future__ import annotations
 
-from typing import Sequence
+from typing import Callable, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -45,49 +45,69 @@ def _previous_state(spark: SparkSession, root: str, batch_id: int, schema: str)
         return None
 
 
-def segment_groups(rows: DataFrame, keys: Sequence[str], seq: str, row_id: str, text: str,
-                   marker: str, previous: DataFrame | None) -> DataFrame:
+def segment_groups(rows: DataFrame, keys: Sequence[str], seq: str, row_id: str, kind: str,
+                   marker: str, previous: DataFrame | None, with_path: bool = True,
+                   marker_columns: Sequence[str] = ()) -> DataFrame:
     """The segments touched by one micro-batch, one row per (key, segment):
-    the closing marker's ``row_id`` (null while open), ``_size``, ``_last``
-    (the last position in the segment) and ``path``.
-
-    ``rows`` carries ``keys``, ``seq``, ``row_id`` and ``text``; ``previous``
-    is the state table (``keys`` plus size, path, last_seq, last_id) or None.
-    A key's open segment enters the batch as one row at its last processed
-    position, weighted by its size and carrying its text, so the segment
-    arithmetic is the batch operator's: a running count of markers numbers
-    the segments, then sizes and texts are aggregated per segment.
+    the closing marker's ``row_id`` and ``marker_columns`` (null while
+    open), ``_markers`` (markers of the key before this segment, over the
+    whole stream), ``_size``, ``_last`` (the last position in the segment)
+    and, with ``with_path``, ``path`` (the ``kind`` texts, each followed by a
+    space).
+
+    ``rows`` carries ``keys``, ``seq``, ``row_id``, ``kind`` and
+    ``marker_columns``; ``previous`` is the state table (``keys`` plus size,
+    path, markers, last_seq, last_id) or None.  A key's open segment enters
+    the batch as one row at its last processed position, weighted by its
+    size and carrying its text, so the segment arithmetic is the batch
+    operator's: a running count of markers numbers the segments, then sizes
+    and texts are aggregated per segment.
     """
     k = list(keys)
-    rows = rows.select(*k, seq, row_id, text).dropDuplicates([row_id])
+    extra = list(marker_columns)
+    rows = rows.select(*k, seq, row_id, kind, *extra).dropDuplicates([row_id])
+    piece = F.concat(F.col(kind), F.lit(" ")) if with_path else F.lit(None).cast("string")
     pieces = rows.select(
-        *k, seq, row_id,
-        F.coalesce(F.col(text) == marker, F.lit(False)).alias("_marker"),
-        F.lit(1).cast("long").alias("_weight"),
-        F.concat(F.col(text), F.lit(" ")).alias("_piece"))
+        *k, seq, row_id, *extra,
+        F.coalesce(F.col(kind) == marker, F.lit(False)).alias("_marker"),
+        F.lit(1).cast("long").alias("_weight"), piece.alias("_piece"),
+        F.lit(0).cast("long").alias("_offset"))
     if previous is not None:
-        positions = broadcast_if_small(previous.select(*k, "last_seq", "last_id"))
+        positions = broadcast_if_small(
+            previous.select(*k, "last_seq", "last_id", F.col("markers").alias("_prior")))
         later = (F.col("last_seq").isNull() | (F.col(seq) > F.col("last_seq"))
                  | ((F.col(seq) == F.col("last_seq")) & (F.col(row_id) > F.col("last_id"))))
-        pieces = pieces.join(positions, k, "left").where(later).drop("last_seq", "last_id")
+        pieces = (pieces.join(positions, k, "left").where(later)
+                        .withColumn("_offset", F.coalesce(F.col("_prior"), F.lit(0)).cast("long"))
+                        .drop("last_seq", "last_id", "_prior"))
         touched = pieces.select(*k).distinct()
         carried = (previous.where(F.col("size") > 0).join(touched, k, "left_semi")
                            .select(*k, F.col("last_seq").alias(seq), F.col("last_id").alias(row_id),
+                                   *[F.lit(None).cast(rows.schema[c].dataType).alias(c) for c in extra],
                                    F.lit(False).alias("_marker"),
                                    F.col("size").cast("long").alias("_weight"),
-                                   F.col("path").alias("_piece")))
+                                   F.col("path").alias("_piece"),
+                                   F.col("markers").cast("long").alias("_offset")))
         pieces = pieces.unionByName(carried)
 
     segmented = segment_of_rows(pieces, k, F.col("_marker"), [seq, row_id])
     position = F.struct(F.col(seq).alias("s"), F.col(row_id).alias("i"))
-    item = F.struct(position.alias("o"), F.col("_piece").alias("t"))
-    groups = segmented.groupBy(*k, "_segment").agg(
-        F.max_by(F.col(row_id), F.when(F.col("_is_marker"), position)).alias(row_id),
+    at_marker = F.when(F.col("_is_marker"), position)
+    aggregates = [
+        F.max_by(F.struct(row_id, *extra), at_marker).alias("_m"),
         F.sum(F.when(F.col("_is_marker"), 0).otherwise(F.col("_weight"))).alias("_size"),
         F.max(position).alias("_last"),
-        F.array_sort(F.collect_list(F.when(~F.col("_is_marker"), item))).alias("_items"))
-    path = F.concat_ws("", F.transform("_items", lambda it: it["t"]))
-    return groups.select(*k, "_segment", row_id, "_size", "_last", path.alias("path"))
+        F.max("_offset").alias("_offset")]
+    if with_path:
+        item = F.struct(position.alias("o"), F.col("_piece").alias("t"))
+        aggregates.append(
+            F.array_sort(F.collect_list(F.when(~F.col("_is_marker"), item))).alias("_items"))
+    groups = segmented.groupBy(*k, "_segment").agg(*aggregates)
+    path = (F.concat_ws("", F.transform("_items", lambda it: it["t"])) if with_path
+            else F.lit(None).cast("string"))
+    return groups.select(*k, "_segment", *[F.col(f"_m.{c}").alias(c) for c in [row_id, *extra]],
+                         (F.col("_segment") + F.col("_offset")).alias("_markers"),
+                         "_size", "_last", path.alias("path"))
 
 
 def closed_segments(groups: DataFrame, keys: Sequence[str], row_id: str) -> DataFrame:
@@ -100,45 +120,49 @@ def closed_segments(groups: DataFrame, keys: Sequence[str], row_id: str) -> Data
 def next_state(groups: DataFrame, previous: DataFrame | None, keys: Sequence[str],
                row_id: str) -> DataFrame:
     """The state table after the batch: per key touched by the batch, its
-    last segment (left open; empty when a marker closed it) and last
-    position; other keys keep their state."""
+    last segment (left open; empty when a marker closed it), the markers
+    before it and the last position; other keys keep their state."""
     k = list(keys)
     last = groups.groupBy(*k).agg(
-        F.max_by(F.struct(row_id, "_size", "_last", "path"), F.col("_segment")).alias("g"))
+        F.max_by(F.struct(row_id, "_size", "_last", "path", "_markers"), F.col("_segment")).alias("g"))
     is_closed = F.col("g")[row_id].isNotNull()
     opened = last.select(
         *[F.col(c) for c in k],
         F.when(is_closed, 0).otherwise(F.col("g._size")).cast("int").alias("size"),
         F.when(is_closed, "").otherwise(F.col("g.path")).alias("path"),
+        (F.col("g._markers") + F.when(is_closed, 1).otherwise(0)).cast("long").alias("markers"),
         F.col("g._last.s").alias("last_seq"), F.col("g._last.i").alias("last_id"))
     if previous is None:
         return opened
     return previous.join(opened.select(*k), k, "left_anti").unionByName(opened)
 
 
-def marker_segments_sink(events: DataFrame, keys: Sequence[str], key_types: str, seq: str,
-                         row_id: str, text: str, marker: str, root: str,
-                         checkpoint: str) -> None:
-    """Write the closed, non-empty marker segments of a stream, per key (or
-    of the whole stream when ``keys`` is empty), to ``<root>/segments``.
+def segment_state_schema(key_types: str) -> str:
+    return f"{key_types}, size int, path string, markers long, last_seq long, last_id long"
 
-    Each micro-batch writes ``<root>/segments/batch=<id>`` and the state
-    version ``<root>/state/batch=<id>`` with overwrite.
-    """
+
+def segment_stream_sink(events: DataFrame, keys: Sequence[str], key_types: str, seq: str,
+                        row_id: str, kind: str, marker: str, root: str, checkpoint: str,
+                        outputs: Callable[[DataFrame], DataFrame], with_path: bool = True,
+                        marker_columns: Sequence[str] = ()) -> None:
+    """Run a marker-segment stream: per micro-batch, ``outputs(groups)`` is
+    written to ``<root>/out/batch=<id>`` and the state version to
+    ``<root>/state/batch=<id>``, both with overwrite.  With no ``keys`` the
+    whole stream is one group."""
     k = list(keys) or [ALL]
-    key_schema = key_types if keys else f"{ALL} int"
-    state_schema = f"{key_schema}, size int, path string, last_seq long, last_id long"
+    state_schema = segment_state_schema(key_types if keys else f"{ALL} int")
 
     def process(batch: DataFrame, batch_id: int) -> None:
         spark = batch.sparkSession
         staged = batch if keys else batch.withColumn(ALL, F.lit(0))
-        staged = staged.select(*k, seq, row_id, text).persist()
+        staged = staged.select(*k, seq, row_id, kind, *marker_columns).persist()
         try:
             previous = _previous_state(spark, root, batch_id, state_schema)
-            groups = segment_groups(staged, k, seq, row_id, text, marker, previous).persist()
-            closed = closed_segments(groups, k, row_id)
-            out = closed if keys else closed.drop(ALL)
-            out.write.mode("overwrite").parquet(_versioned(root, "segments", batch_id))
+            groups = segment_groups(staged, k, seq, row_id, kind, marker, previous, with_path,
+                                    marker_columns).persist()
+            out = outputs(groups)
+            out = out if keys else out.drop(ALL)
+            out.write.mode("overwrite").parquet(_versioned(root, "out", batch_id))
             next_state(groups, previous, k, row_id).write.mode("overwrite") \
                 .parquet(_versioned(root, "state", batch_id))
             groups.unpersist()
@@ -148,10 +172,24 @@ def marker_segments_sink(events: DataFrame, keys: Sequence[str], key_types: str,
     run_to_end(events.writeStream.foreachBatch(process), checkpoint)
 
 
+def marker_segments_sink(events: DataFrame, keys: Sequence[str], key_types: str, seq: str,
+                         row_id: str, kind: str, marker: str, root: str,
+                         checkpoint: str) -> None:
+    """Write the closed, non-empty marker segments of a stream, per key (or
+    of the whole stream when ``keys`` is empty), below ``root``."""
+    k = list(keys) or [ALL]
+    segment_stream_sink(events, keys, key_types, seq, row_id, kind, marker, root, checkpoint,
+                        lambda groups: closed_segments(groups, k, row_id))
+
+
+def read_output(spark: SparkSession, root: str, schema: str) -> DataFrame:
+    """Everything a segment stream has written so far below ``root``."""
+    columns = [f.strip().split(" ")[0] for f in schema.split(",")]
+    return spark.read.schema(schema).parquet(f"{root}/out").select(*columns)
+
+
 def read_segments(spark: SparkSession, root: str, keys: Sequence[str], key_types: str,
                   row_id: str) -> DataFrame:
     """All segments written so far by ``marker_segments_sink``."""
-    columns = [*keys, row_id, "segment_size", "path"]
     fields = ([key_types] if keys else []) + [f"{row_id} long", "segment_size int", "path string"]
-    schema = ", ".join(fields)
-    return spark.read.schema(schema).parquet(f"{root}/segments").select(*columns)
+    return read_output(spark, root, ", ".join(fields))

@@ -77,7 +77,7 @@ def test_segments_over_many_micro_batches(spark, small_dir, tmp_path):
         part.coalesce(1).write.mode("append").parquet(f"{feed}/user_events.parquet")
     out = streams.purchase_segments_stream(spark, feed, work, max_files_per_trigger=1)
     assert bag(out.collect()) == bag(events.purchase_segments(spark, small_dir).collect())
-    assert len([d for d in os.listdir(os.path.join(work, "out", "segments"))
+    assert len([d for d in os.listdir(os.path.join(work, "out"))
                 if d.startswith("batch=")]) == 4
 
 
@@ -91,7 +91,8 @@ def test_segment_step_carries_open_segments_and_skips_replays(spark):
     groups = segment_groups(first, ["k"], "seq", "id", "t", "purchase", None)
     assert closed_segments(groups, ["k"], "id").count() == 0
     state = next_state(groups, None, ["k"], "id")
-    assert sorted(map(tuple, state.collect())) == [(1, 2, "view view ", 2, 11), (2, 1, "search ", 4, 13)]
+    assert sorted(map(tuple, state.collect())) == [(1, 2, "view view ", 0, 2, 11),
+                                                   (2, 1, "search ", 1, 4, 13)]
 
     # The second batch replays row 11 (already processed) and a null type.
     second = spark.createDataFrame(
@@ -101,4 +102,19 @@ def test_segment_step_carries_open_segments_and_skips_replays(spark):
     closed = sorted(map(tuple, closed_segments(groups, ["k"], "id").collect()))
     assert closed == [(1, 15, 3, "view view "), (2, 16, 1, "search ")]
     state = sorted(map(tuple, next_state(groups, state, ["k"], "id").collect()))
-    assert state == [(1, 0, "", 6, 15), (2, 0, "", 7, 16), (3, 0, "", 8, 17)]
+    assert state == [(1, 0, "", 1, 6, 15), (2, 0, "", 2, 7, 16), (3, 0, "", 1, 8, 17)]
+
+
+def test_purchase_path_alerts_resume_without_loss_or_repeats(spark, odd_dir, tmp_path):
+    from rivulet.plans import dimensions
+
+    feed, work = str(tmp_path / "feed"), str(tmp_path / "work")
+    _write_half(spark, odd_dir, "user_events", feed, "arrival_seq", True)
+    for name in ("purchase_config",):
+        spark.read.parquet(f"{odd_dir}/{name}.parquet").write.parquet(f"{feed}/{name}.parquet")
+    streams.purchase_path_alerts_stream(spark, feed, work)
+    _write_half(spark, odd_dir, "user_events", feed, "arrival_seq", False)
+    out = streams.purchase_path_alerts_stream(spark, feed, work)
+    expected = dimensions.purchase_path_alerts(spark, odd_dir)
+    assert out.columns == expected.columns
+    assert bag(out.collect()) == bag(expected.collect())
