@@ -143,3 +143,27 @@ def purchase_path_alerts_stream(spark: SparkSession, tables_dir: str, work_dir:
                         f"{work}/checkpoint", alerts, with_path=False,
                         marker_columns=["event_time"])
     return read_output(spark, work, dimensions.PURCHASE_ALERT_SCHEMA)
+
+
+def inactivity_alerts_stream(spark: SparkSession, tables_dir: str, work_dir: str | None = None,
+                             max_files_per_trigger: int | None = None,
+                             max_lateness_seconds: int = 7200) -> DataFrame:
+    """Alerts 9 s of event time after a user's last activity, with the
+    user's cumulative event count, from the event stream.
+
+    Event times arrive out of order; events wait in the state table until
+    the watermark (greatest event time seen minus ``max_lateness_seconds``)
+    passes their alert time, and the per-user counts of finalized events are
+    kept beside them, so a restart resumes with its counts and pending
+    timers.  Rows later than the allowed lateness are kept in a late output
+    instead of being counted.  At the end of the input the pending timers
+    fire.
+    """
+    from rivulet.streaming.stateful import inactivity_result, inactivity_sink
+
+    ensure_utc(spark)
+    work = work_dir or new_work_dir(spark, "inactivity_alerts")
+    feed = jobs.read_feed(spark, tables_dir, "user_events", max_files_per_trigger)
+    inactivity_sink(feed, "user_id", "user_id long", "event_time", "event_id", 9,
+                    max_lateness_seconds, work, f"{work}/checkpoint")
+    return inactivity_result(spark, work, "user_id", "user_id long", "event_time", "event_id", 9)

@@ -18,14 +18,16 @@ of one topic partition do.
 
 from __future__ import annotations
 
+import datetime as dt
 from typing import Callable, Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.utils import AnalysisException
 
 from rivulet.operators.joins import broadcast_if_small
 from rivulet.operators.ordered import segment_of_rows
+from rivulet.operators.scan import next_value, ordered_scan, running_count
 from rivulet.streaming.jobs import run_to_end
 
 # Key column standing in for "no key" (the whole stream is one group).
@@ -193,3 +195,122 @@ def read_segments(spark: SparkSession, root: str, keys: Sequence[str], key_types
     """All segments written so far by ``marker_segments_sink``."""
     fields = ([key_types] if keys else []) + [f"{row_id} long", "segment_size int", "path string"]
     return read_output(spark, root, ", ".join(fields))
+
+
+# ----------------------------------------------------------------------------
+# Inactivity timers on an out-of-order stream.
+
+def _latest_batch(spark: SparkSession, root: str) -> int | None:
+    try:
+        marks = spark.read.schema("watermark timestamp, batch long").parquet(f"{root}/watermark")
+    except AnalysisException:
+        return None
+    newest = marks.agg(F.max("batch")).first()[0]
+    return None if newest is None else int(newest)
+
+
+def _read_state(spark: SparkSession, root: str, kind: str, batch_id: int | None,
+                schema: str) -> DataFrame | None:
+    if batch_id is None or batch_id < 0:
+        return None
+    try:
+        return spark.read.schema(schema).parquet(_versioned(root, kind, batch_id))
+    except AnalysisException:
+        return None
+
+
+def inactivity_due(timeline: DataFrame, counts: DataFrame | None, key: str, ts: str,
+                   row_id: str, gap_seconds: int, final: Column | None) -> tuple[DataFrame, DataFrame]:
+    """Scan pending events per key in (``ts``, ``row_id``) order.
+
+    Returns the alerts of events selected by ``final`` (all when None): key,
+    alert_time and event_count (the key's finalized count plus the position),
+    and the scanned timeline with ``_final`` and ``_pos`` for the state."""
+    scanned = ordered_scan(timeline, [running_count("_pos"), next_value("_next", F.col(ts))],
+                           [ts, row_id], [key])
+    scanned = scanned.withColumn("_final", final if final is not None else F.lit(True))
+    alert_at = F.col(ts) + F.expr(f"INTERVAL {int(gap_seconds)} SECONDS")
+    due = F.col("_final") & (F.col("_next").isNull() | (F.col("_next") > alert_at))
+    counted = scanned
+    base = F.lit(0).cast("long")
+    if counts is not None:
+        counted = scanned.join(broadcast_if_small(counts.withColumnRenamed("count", "_base")),
+                               key, "left")
+        base = F.coalesce(F.col("_base"), F.lit(0)).cast("long")
+    alerts = counted.where(due).select(key, alert_at.alias("alert_time"),
+                                       (base + F.col("_pos")).alias("event_count"))
+    return alerts, scanned
+
+
+def inactivity_sink(events: DataFrame, key: str, key_type: str, ts: str, row_id: str,
+                    gap_seconds: int, max_lateness_seconds: int, root: str,
+                    checkpoint: str) -> None:
+    """Run the inactivity timers of a stream whose event times arrive out of
+    order, by up to ``max_lateness_seconds``.
+
+    The watermark after a batch is the greatest event time seen minus the
+    allowed lateness.  An event whose alert time is before the watermark is
+    final: no admissible later row can fall before its alert time, so its
+    alert (if due) is written and it leaves the pending state, adding one to
+    its key's finalized count.  Rows behind the previous watermark (or
+    replays of events already final) go to ``<root>/late``.  Per batch the
+    outputs and the state (pending events, counts, watermark) are written
+    to folders named by the batch id with overwrite.
+    """
+    pending_schema = f"{key_type}, {ts} timestamp, {row_id} long"
+    counts_schema = f"{key_type}, count long"
+    alert_at = F.col(ts) + F.expr(f"INTERVAL {int(gap_seconds)} SECONDS")
+
+    def process(batch: DataFrame, batch_id: int) -> None:
+        spark = batch.sparkSession
+        rows = batch.select(key, ts, row_id).dropDuplicates([row_id]).persist()
+        try:
+            pending = _read_state(spark, root, "pending", batch_id - 1, pending_schema)
+            counts = _read_state(spark, root, "counts", batch_id - 1, counts_schema)
+            marks = _read_state(spark, root, "watermark", batch_id - 1, "watermark timestamp")
+            before = marks.first()["watermark"] if marks is not None else None
+            late = rows.where(F.col(ts) < F.lit(before)) if before is not None else rows.limit(0)
+            late.write.mode("overwrite").parquet(_versioned(root, "late", batch_id))
+            fresh = rows.where(F.col(ts) >= F.lit(before)) if before is not None else rows
+            if pending is not None:
+                fresh = fresh.join(pending.select(row_id), row_id, "left_anti")
+                timeline = pending.unionByName(fresh)
+            else:
+                timeline = fresh
+            newest = fresh.agg(F.max(ts)).first()[0]
+            candidates = [w for w in (before, newest and newest - dt.timedelta(seconds=max_lateness_seconds))
+                          if w is not None]
+            after = max(candidates) if candidates else None
+            final = alert_at < F.lit(after) if after is not None else F.lit(False)
+            alerts, scanned = inactivity_due(timeline, counts, key, ts, row_id, gap_seconds, final)
+            scanned = scanned.persist()
+            alerts.write.mode("overwrite").parquet(_versioned(root, "out", batch_id))
+            scanned.where(~F.col("_final")).select(key, ts, row_id).write.mode("overwrite") \
+                   .parquet(_versioned(root, "pending", batch_id))
+            finalized = scanned.where("_final").groupBy(key).agg(F.count(F.lit(1)).alias("count"))
+            if counts is not None:
+                finalized = finalized.unionByName(counts).groupBy(key).agg(
+                    F.sum("count").alias("count"))
+            finalized.write.mode("overwrite").parquet(_versioned(root, "counts", batch_id))
+            spark.createDataFrame([(after,)], "watermark timestamp").coalesce(1).write \
+                 .mode("overwrite").parquet(_versioned(root, "watermark", batch_id))
+            scanned.unpersist()
+        finally:
+            rows.unpersist()
+
+    run_to_end(events.writeStream.foreachBatch(process), checkpoint)
+
+
+def inactivity_result(spark: SparkSession, root: str, key: str, key_type: str, ts: str,
+                      row_id: str, gap_seconds: int) -> DataFrame:
+    """All alerts so far, with the pending timers fired as at the end of
+    the input (the state itself is left as it is, so a later run resumes)."""
+    schema = f"{key_type}, alert_time timestamp, event_count long"
+    newest = _latest_batch(spark, root)
+    written = spark.read.schema(schema).parquet(f"{root}/out").select(key, "alert_time", "event_count")
+    pending = _read_state(spark, root, "pending", newest, f"{key_type}, {ts} timestamp, {row_id} long")
+    if pending is None:
+        return written
+    counts = _read_state(spark, root, "counts", newest, f"{key_type}, count long")
+    flushed, _ = inactivity_due(pending, counts, key, ts, row_id, gap_seconds, None)
+    return written.unionByName(flushed)

@@ -118,3 +118,33 @@ def test_purchase_path_alerts_resume_without_loss_or_repeats(spark, odd_dir, tmp
     expected = dimensions.purchase_path_alerts(spark, odd_dir)
     assert out.columns == expected.columns
     assert bag(out.collect()) == bag(expected.collect())
+
+
+def test_inactivity_timers_resume_with_counts_and_pending_timers(spark, small_dir, tmp_path):
+    from rivulet.operators import ordered
+    from rivulet.plans.common import user_events
+
+    feed, work = str(tmp_path / "feed"), str(tmp_path / "work")
+    _write_half(spark, small_dir, "user_events", feed, "arrival_seq", True)
+    streams.inactivity_alerts_stream(spark, feed, work, max_lateness_seconds=60)
+    # Some events were final before the stop and left the pending state.
+    assert spark.read.parquet(f"{work}/counts").count() > 0
+    _write_half(spark, small_dir, "user_events", feed, "arrival_seq", False)
+    out = streams.inactivity_alerts_stream(spark, feed, work, max_lateness_seconds=60)
+    late = spark.read.parquet(f"{work}/late").select("event_id").distinct()
+    assert late.count() > 0
+    # Rows later than the allowed lateness are set aside, never counted.
+    kept = user_events(spark, small_dir).join(late, "event_id", "left_anti")
+    expected = ordered.inactivity_alerts(kept.select("event_id", "user_id", "event_time"),
+                                         ["user_id"], "event_time", ["event_time", "event_id"], 9)
+    assert bag(out.collect()) == bag(expected.collect())
+
+
+def test_inactivity_timers_match_batch_with_enough_lateness(spark, odd_dir, tmp_path):
+    feed, work = str(tmp_path / "feed"), str(tmp_path / "work")
+    _write_half(spark, odd_dir, "user_events", feed, "arrival_seq", True)
+    streams.inactivity_alerts_stream(spark, feed, work)
+    _write_half(spark, odd_dir, "user_events", feed, "arrival_seq", False)
+    out = streams.inactivity_alerts_stream(spark, feed, work)
+    assert spark.read.parquet(f"{work}/late").count() == 0
+    assert bag(out.collect()) == bag(events.inactivity_alerts(spark, odd_dir).collect())
