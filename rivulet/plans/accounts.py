@@ -69,6 +69,19 @@ def account_money_by_name_age_from_db(spark: SparkSession, url: str, db_table: s
     return money_by_name_age(current_accounts(versions))
 
 
+def write_current_accounts(spark: SparkSession, tables_dir: str, url: str,
+                           db_table: str = "accounts") -> DataFrame:
+    """Write the current account table into a database table (created if
+    absent, rows appended, no upsert) and read the table back.  Accounts
+    already in the target are skipped, so a retried write adds nothing
+    twice."""
+    current = accounts_now(spark, tables_dir).select("account_id", "name", "age", "money")
+    io.append_new_rows(current, url, db_table, ["account_id"])
+    return io.read_jdbc(spark, url, db_table).select(
+        F.col("ACCOUNT_ID").alias("account_id"), F.col("NAME").alias("name"),
+        F.col("AGE").alias("age"), F.col("MONEY").alias("money"))
+
+
 def account_money_by_name_age(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Young-account money totals over the current account table."""
     return money_by_name_age(accounts_now(spark, tables_dir))

@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 
 from rivulet.functions.text import space_tokens
 from rivulet.plans import topics
+from rivulet.plans.common import table
 from rivulet.session import ensure_utc, new_work_dir
 from rivulet.streaming import jobs
 
@@ -167,3 +168,51 @@ def inactivity_alerts_stream(spark: SparkSession, tables_dir: str, work_dir: str
     inactivity_sink(feed, "user_id", "user_id long", "event_time", "event_id", 9,
                     max_lateness_seconds, work, f"{work}/checkpoint")
     return inactivity_result(spark, work, "user_id", "user_id long", "event_time", "event_id", 9)
+
+
+def account_enrichment_stream(spark: SparkSession, tables_dir: str, url: str,
+                              db_table: str = "enriched_events", work_dir: str | None = None,
+                              max_files_per_trigger: int | None = None) -> DataFrame:
+    """Events of the stream enriched with the name and age of the account
+    version in force at each event (upsert reloads: deletions never
+    remove an account), appended to a database table.
+
+    Every micro-batch reads the account versions of its own users before
+    enriching, so the snapshot is loaded before the first batch and each
+    later batch sees the versions present by then.  Rows carry their batch
+    id; a retried batch appends only the events that batch has not written
+    yet.  Replayed deliveries (same arrival position) are skipped.
+    Returns the database table read back.
+    """
+    from rivulet.plans import accounts
+    from rivulet.sources import io
+
+    ensure_utc(spark)
+    work = work_dir or new_work_dir(spark, "account_enrichment")
+    feed = jobs.read_feed(spark, tables_dir, "user_events", max_files_per_trigger)
+    position_root = f"{work}/position"
+
+    def process(batch: DataFrame, batch_id: int) -> None:
+        rows = batch.select("event_id", "arrival_seq", "event_time", "user_id") \
+                    .dropDuplicates(["event_id"])
+        last = jobs.read_position(spark, position_root, batch_id - 1)
+        if last is not None:
+            rows = rows.where(F.col("arrival_seq") > F.lit(last))
+        rows = rows.persist()
+        try:
+            versions = table(spark, tables_dir, "accounts").join(
+                rows.select(F.col("user_id").alias("account_id")).distinct(), "account_id",
+                "left_semi")
+            enriched = accounts.enrich_with_accounts(rows, versions)
+            io.append_new_rows(enriched.withColumn("batch_id", F.lit(batch_id).cast("long")),
+                               url, db_table, ["event_id"], scope=F.col("batch_id") == batch_id)
+            newest = rows.agg(F.max("arrival_seq")).first()[0]
+            jobs.write_position(spark, position_root, batch_id,
+                                max(v for v in (last, newest, -1) if v is not None))
+        finally:
+            rows.unpersist()
+
+    jobs.run_to_end(feed.writeStream.foreachBatch(process), f"{work}/checkpoint")
+    return io.read_jdbc(spark, url, db_table).select(
+        F.col("EVENT_ID").alias("event_id"), F.col("EVENT_TIME").alias("event_time"),
+        F.col("USER_ID").alias("user_id"), F.col("NAME").alias("name"), F.col("AGE").alias("age"))

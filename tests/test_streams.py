@@ -148,3 +148,22 @@ def test_inactivity_timers_match_batch_with_enough_lateness(spark, odd_dir, tmp_
     out = streams.inactivity_alerts_stream(spark, feed, work)
     assert spark.read.parquet(f"{work}/late").count() == 0
     assert bag(out.collect()) == bag(events.inactivity_alerts(spark, odd_dir).collect())
+
+
+def test_account_enrichment_sink_resumes_and_retries_without_repeats(spark, odd_dir, tmp_path):
+    from rivulet.plans import accounts
+    from rivulet.sources import io
+
+    feed, work = str(tmp_path / "feed"), str(tmp_path / "work")
+    url = f"jdbc:derby:{tmp_path}/db;create=true"
+    spark.read.parquet(f"{odd_dir}/accounts.parquet").write.parquet(f"{feed}/accounts.parquet")
+    _write_half(spark, odd_dir, "user_events", feed, "arrival_seq", True)
+    first = streams.account_enrichment_stream(spark, feed, url, work_dir=work)
+    # A retried write of rows the sink already holds adds nothing.
+    io.append_new_rows(first.withColumn("batch_id", F.lit(0).cast("long")), url, "enriched_events",
+                       ["event_id"], scope=F.col("batch_id") == 0)
+    _write_half(spark, odd_dir, "user_events", feed, "arrival_seq", False)
+    out = streams.account_enrichment_stream(spark, feed, url, work_dir=work)
+    expected = accounts.account_enrichment(spark, odd_dir)
+    assert out.count() == expected.count()
+    assert bag(out.collect()) == bag(expected.collect())
