@@ -216,3 +216,28 @@ def account_enrichment_stream(spark: SparkSession, tables_dir: str, url: str,
     return io.read_jdbc(spark, url, db_table).select(
         F.col("EVENT_ID").alias("event_id"), F.col("EVENT_TIME").alias("event_time"),
         F.col("USER_ID").alias("user_id"), F.col("NAME").alias("name"), F.col("AGE").alias("age"))
+
+
+def account_snapshot_upsert_stream(spark: SparkSession, tables_dir: str,
+                                   work_dir: str | None = None,
+                                   max_files_per_trigger: int | None = None) -> DataFrame:
+    """The account snapshot kept by upsert reloads of the account change
+    feed: every reload writes the versions it sees by account id and never
+    deletes, so deletion versions are ignored.
+
+    Each micro-batch is one reload; it runs only when new versions arrived
+    (the first poll loads the snapshot as it stands).  Per account the
+    stored version is replaced only by a newer one (greatest updated_at,
+    ties: money, then name, then age).
+    """
+    from rivulet.plans.common import ACCOUNT_VERSION_ORDER
+
+    ensure_utc(spark)
+    work = work_dir or new_work_dir(spark, "account_snapshot")
+    feed = jobs.read_feed(spark, tables_dir, "accounts", max_files_per_trigger)
+    versions = feed.where(~F.col("is_deleted")).select(
+        "account_id", "name", "age", "money", "updated_at")
+    merge = jobs.merge_latest(f"{work}/target", ["account_id"], ACCOUNT_VERSION_ORDER)
+    jobs.run_to_end(versions.writeStream.foreachBatch(merge), f"{work}/checkpoint")
+    return jobs.latest_version(spark, f"{work}/target").select(
+        "account_id", "name", "age", "money", "updated_at")

@@ -26,6 +26,7 @@ from pyspark.sql.streaming import DataStreamWriter
 from pyspark.sql.utils import AnalysisException
 
 from rivulet.operators import changelog
+from rivulet.operators.relational import latest_per_key
 from rivulet.sources.tables import SCHEMAS, table_path
 
 
@@ -126,6 +127,34 @@ def merge_updates(target: str, keys: Sequence[str], keep: Callable[[DataFrame],
     return merge
 
 
+def merge_latest(target: str, keys: Sequence[str], order: Sequence[str]):
+    """A ``foreachBatch`` function that upserts a batch of versions into a
+    versioned target table, keeping per key the version with the greatest
+    ``order`` among the stored one and the batch's (a late version never
+    overwrites a newer one).  Keys are never removed.
+
+    Only the stored rows of keys in the batch are compared; the rest of the
+    previous version is carried over unchanged.  Written with overwrite to a
+    folder named by the batch id, so a retried batch reproduces it.
+    """
+    keys = list(keys)
+
+    def merge(updates: DataFrame, batch_id: int) -> None:
+        spark = updates.sparkSession
+        touched = updates.select(*keys).distinct()
+        candidates, untouched = updates, None
+        if batch_id > 0:
+            previous = spark.read.parquet(version_path(target, batch_id - 1))
+            candidates = updates.select(*previous.columns).unionByName(
+                previous.join(touched, keys, "left_semi"))
+            untouched = previous.join(touched, keys, "left_anti")
+        winners = latest_per_key(candidates, keys, order)
+        merged = winners if untouched is None else untouched.unionByName(winners)
+        merged.write.mode("overwrite").parquet(version_path(target, batch_id))
+
+    return merge
+
+
 def latest_version(spark: SparkSession, target: str) -> DataFrame:
     """The newest complete version of a merged target table."""
     versions = spark.read.parquet(target).select("version").distinct()

@@ -167,3 +167,19 @@ def test_account_enrichment_sink_resumes_and_retries_without_repeats(spark, odd_
     expected = accounts.account_enrichment(spark, odd_dir)
     assert out.count() == expected.count()
     assert bag(out.collect()) == bag(expected.collect())
+
+
+def test_account_snapshot_reloads_keep_newest_version(spark, odd_dir, tmp_path):
+    from rivulet.plans import accounts
+
+    feed, work = str(tmp_path / "feed"), str(tmp_path / "work")
+    # The newer half of the versions arrives first, so older versions reach
+    # later reloads and must not overwrite newer ones.
+    df = spark.read.parquet(f"{odd_dir}/accounts.parquet")
+    micros = F.unix_micros("updated_at")
+    cut = df.select(F.percentile_approx(micros, 0.5).alias("c")).first()["c"]
+    df.where(micros > cut).write.mode("append").parquet(f"{feed}/accounts.parquet")
+    streams.account_snapshot_upsert_stream(spark, feed, work)
+    df.where(micros <= cut).write.mode("append").parquet(f"{feed}/accounts.parquet")
+    out = streams.account_snapshot_upsert_stream(spark, feed, work)
+    assert bag(out.collect()) == bag(accounts.account_snapshot_upsert(spark, odd_dir).collect())
