@@ -123,8 +123,21 @@ def late_row_capture(spark: SparkSession, tables_dir: str,
 
 
 def lateness_window_firings(spark: SparkSession, tables_dir: str,
-                            rows_per_bucket: int = DEFAULT_ROWS_PER_BUCKET) -> DataFrame:
+                            rows_per_bucket: int = DEFAULT_ROWS_PER_BUCKET,
+                            late_output: str | None = None) -> DataFrame:
     """Every firing of each class window: on-time firing, then one refiring
-    per accepted late row, with running row count and score sum."""
-    tagged = _tagged(spark, tables_dir, rows_per_bucket)
+    per accepted late row, with running row count and score sum.
+
+    Rows whose window had already expired are written to ``late_output``
+    (a fresh folder below the work root when not given).  The rows are
+    tagged once: the tagged table is checkpointed to shared storage, and
+    both the late output and the firings read it.
+    """
+    from rivulet.session import ensure_checkpoint_dir, new_work_dir
+
+    ensure_checkpoint_dir(spark)
+    tagged = _tagged(spark, tables_dir, rows_per_bucket).checkpoint()
+    late = lateness.late_rows(tagged).select(
+        "arrival_seq", "class_id", "event_time", "score", "window_start", "watermark")
+    late.write.mode("errorifexists").parquet(late_output or new_work_dir(spark, "late_scores"))
     return lateness.window_firings(tagged, ["class_id"], ARRIVAL, "score")

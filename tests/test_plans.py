@@ -6,6 +6,7 @@ from __future__ import annotations
 
 import pytest
 
+from conftest import bag
 from rivulet.plans import accounts, dimensions, events, logs, scores
 
 
@@ -50,3 +51,13 @@ def test_no_python_in_relational_hot_paths(spark, small_dir):
 def test_channel_rules_are_broadcast_after_a_size_check(spark, small_dir):
     text = plan(dimensions.channel_config_broadcast_join(spark, small_dir))
     assert "BroadcastHashJoin" in text or "BroadcastExchange" in text
+
+
+def test_window_firings_send_expired_rows_to_the_late_output(spark, odd_dir, tmp_path):
+    late = str(tmp_path / "late")
+    firings = scores.lateness_window_firings(spark, odd_dir, late_output=late)
+    assert firings.count() > 0
+    written = spark.read.parquet(late)
+    expected = scores.late_row_capture(spark, odd_dir)
+    assert written.count() > 0
+    assert bag(written.collect()) == bag(expected.collect())
