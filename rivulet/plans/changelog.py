@@ -15,9 +15,18 @@ def _parsed(spark: SparkSession, tables_dir: str) -> DataFrame:
     return changelog.parse_changelog(table(spark, tables_dir, "changelog_lines"))
 
 
-def changelog_score_totals(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Net score sum and row count per name, for names still present."""
-    totals = changelog.signed_totals(_parsed(spark, tables_dir), ["name"])
+def changelog_score_totals(spark: SparkSession, tables_dir: str,
+                           quarantine_output: str | None = None) -> DataFrame:
+    """Net score sum and row count per name, for names still present.
+    Invalid lines are quarantined with their seq and text in
+    ``quarantine_output`` (a fresh folder below the work root when not
+    given)."""
+    from rivulet.session import new_work_dir
+
+    parsed = _parsed(spark, tables_dir)
+    parsed.where(~F.col("_valid")).select("seq", "line").write.mode("errorifexists") \
+          .parquet(quarantine_output or new_work_dir(spark, "changelog_quarantine"))
+    totals = changelog.signed_totals(parsed, ["name"])
     return changelog.live_groups(totals).select("name", "total_score", "row_count")
 
 

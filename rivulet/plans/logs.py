@@ -31,19 +31,23 @@ def tokenize_lines(spark: SparkSession, tables_dir: str) -> DataFrame:
         "seq", F.posexplode(whitespace_tokens(F.col("line"))).alias("pos", "token"))
 
 
-def observe_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
+def observe_counts(spark: SparkSession, tables_dir: str,
+                   counts_output: str | None = None) -> DataFrame:
     """Lines and words counted beside the word count.
 
-    The counters ride along the word count job as observed metrics (exact,
-    and counted once per successful task even when tasks are retried); the
-    returned row holds them.
+    The word count is written to ``counts_output`` (a fresh folder below
+    the work root when not given); the counters ride along that job as
+    observed metrics (exact, and counted once per successful task even when
+    tasks are retried).  The returned row holds them.
     """
+    from rivulet.session import new_work_dir
+
     logs = _logs(spark, tables_dir).withColumn("_tokens", whitespace_tokens(F.col("line")))
     observation = Observation("line_and_word_counters")
     observed = logs.observe(observation, F.count(F.lit(1)).alias("lines"),
                             F.sum(F.size("_tokens")).cast("long").alias("words"))
     counts = observed.select(F.explode("_tokens").alias("word")).groupBy("word").count()
-    counts.write.format("noop").mode("overwrite").save()
+    counts.write.mode("errorifexists").parquet(counts_output or new_work_dir(spark, "word_counts"))
     metrics = observation.get
     return spark.createDataFrame([(int(metrics["lines"]), int(metrics["words"] or 0))],
                                  "lines long, words long")
@@ -61,10 +65,17 @@ def parse_lines(logs: DataFrame) -> DataFrame:
                        F.when(good, fields[1]).alias("message"))
 
 
-def parse_log_lines(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Typed level and message of each good line (bad lines set aside by
-    ``parse_log_lines_rejects``)."""
-    return parse_lines(_logs(spark, tables_dir)).where("_good").select("seq", "level", "message")
+def parse_log_lines(spark: SparkSession, tables_dir: str,
+                    rejects_output: str | None = None) -> DataFrame:
+    """Typed level and message of each good line.  Bad lines are set aside
+    with their seq in ``rejects_output`` (a fresh folder below the work root
+    when not given)."""
+    from rivulet.session import new_work_dir
+
+    parsed = parse_lines(_logs(spark, tables_dir))
+    parsed.where(~F.col("_good")).select("seq", "line").write.mode("errorifexists") \
+          .parquet(rejects_output or new_work_dir(spark, "log_rejects"))
+    return parsed.where("_good").select("seq", "level", "message")
 
 
 def parse_log_lines_rejects(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -87,9 +98,16 @@ def routed(logs: DataFrame) -> DataFrame:
     )
 
 
-def log_level_routing(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Every line with its route and output text."""
-    return routed(_logs(spark, tables_dir))
+def log_level_routing(spark: SparkSession, tables_dir: str, output: str | None = None) -> DataFrame:
+    """Every line with its route and output text.  Each route is written to
+    its own folder below ``output`` (a fresh folder below the work root when
+    not given) in one pass; the result is read back from those folders."""
+    from rivulet.session import new_work_dir
+
+    path = output or new_work_dir(spark, "log_routes")
+    write_routes(routed(_logs(spark, tables_dir)), path)
+    return spark.read.schema("seq long, out string, route string").parquet(path) \
+                .select("seq", "route", "out")
 
 
 def write_routes(df: DataFrame, path: str) -> None:

@@ -7,7 +7,7 @@ from __future__ import annotations
 import pytest
 
 from conftest import bag
-from rivulet.plans import accounts, dimensions, events, logs, scores
+from rivulet.plans import accounts, changelog, dimensions, events, logs, scores
 
 
 def plan(df) -> str:
@@ -61,3 +61,32 @@ def test_window_firings_send_expired_rows_to_the_late_output(spark, odd_dir, tmp
     expected = scores.late_row_capture(spark, odd_dir)
     assert written.count() > 0
     assert bag(written.collect()) == bag(expected.collect())
+
+
+def test_counters_come_with_the_word_count(spark, odd_dir, tmp_path):
+    counts_path = str(tmp_path / "counts")
+    row = logs.observe_counts(spark, odd_dir, counts_output=counts_path).first()
+    counts = spark.read.parquet(counts_path)
+    assert counts.count() > 0
+    assert counts.agg({"count": "sum"}).first()[0] == row["words"]
+
+
+def test_each_route_has_its_own_output(spark, odd_dir, tmp_path):
+    import os
+
+    path = str(tmp_path / "routes")
+    out = logs.log_level_routing(spark, odd_dir, output=path)
+    folders = {d for d in os.listdir(path) if d.startswith("route=")}
+    assert {f"route={r}" for r in ("main", "info", "warn", "error")} <= folders
+    assert out.count() == spark.read.parquet(f"{odd_dir}/log_lines.parquet").count()
+
+
+def test_bad_lines_are_set_aside(spark, odd_dir, tmp_path):
+    rejects, quarantine = str(tmp_path / "rejects"), str(tmp_path / "quarantine")
+    logs.parse_log_lines(spark, odd_dir, rejects_output=rejects)
+    assert bag(spark.read.parquet(rejects).collect()) == bag(
+        logs.parse_log_lines_rejects(spark, odd_dir).collect())
+    changelog.changelog_score_totals(spark, odd_dir, quarantine_output=quarantine)
+    written = spark.read.parquet(quarantine)
+    assert written.count() > 0
+    assert bag(written.collect()) == bag(changelog.changelog_quarantine(spark, odd_dir).collect())
