@@ -43,10 +43,7 @@ def changelog_retractions(spark: SparkSession, tables_dir: str,
     return out.select("seq", "name", "is_add", "total")
 
 
-def cast_exprs(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Score text of each changelog line parsed strictly to int and rendered
-    back to text; values that do not parse are null (and set aside by
-    ``cast_rejects``)."""
+def _score_texts(spark: SparkSession, tables_dir: str) -> DataFrame:
     fields = F.split(F.col("line"), "\\|", -1)
     lines = table(spark, tables_dir, "changelog_lines").where(F.size(fields) >= 3)
     text = F.get(fields, 2)
@@ -55,10 +52,23 @@ def cast_exprs(spark: SparkSession, tables_dir: str) -> DataFrame:
                         score.cast("string").alias("back"))
 
 
+def cast_exprs(spark: SparkSession, tables_dir: str, rejects_output: str | None = None) -> DataFrame:
+    """Score text of each changelog line parsed strictly to int and rendered
+    back to text; values that do not parse are null, and their lines are
+    set aside in ``rejects_output`` (a fresh folder below the work root when
+    not given).  ``cast_strict`` is the run that fails on them instead."""
+    from rivulet.session import new_work_dir
+
+    parsed = _score_texts(spark, tables_dir)
+    parsed.where(F.col("score").isNull()).select("seq", "score_text").write \
+          .mode("errorifexists").parquet(rejects_output or new_work_dir(spark, "cast_rejects"))
+    return parsed
+
+
 def cast_rejects(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Lines whose score text does not parse; a strict run
     (``cast_strict``) fails on the first of them instead."""
-    return cast_exprs(spark, tables_dir).where(F.col("score").isNull())
+    return _score_texts(spark, tables_dir).where(F.col("score").isNull())
 
 
 def cast_strict(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -90,3 +90,12 @@ def test_bad_lines_are_set_aside(spark, odd_dir, tmp_path):
     written = spark.read.parquet(quarantine)
     assert written.count() > 0
     assert bag(written.collect()) == bag(changelog.changelog_quarantine(spark, odd_dir).collect())
+
+
+def test_unparsed_scores_are_set_aside_and_fail_a_strict_run(spark, odd_dir, tmp_path):
+    rejects = str(tmp_path / "rejects")
+    out = changelog.cast_exprs(spark, odd_dir, rejects_output=rejects)
+    written = spark.read.parquet(rejects)
+    assert written.count() == out.where("score IS NULL").count() > 0
+    with pytest.raises(Exception):
+        changelog.cast_strict(spark, odd_dir).collect()
