@@ -9,8 +9,9 @@ hot key holding a third of the data.
 
 The scan here splits the order into value ranges ("buckets") first:
 
-1. one aggregate pass estimates equi-depth quantiles of the leading order
-   column (a bounded list of numbers, like the sample a range sort takes);
+1. one aggregate pass counts the rows and estimates equi-depth quantiles of
+   the leading order column (a bounded list of numbers, like the sample a
+   range sort takes);
 2. rows get a bucket from those boundaries, a pure function of the value, so
    every recomputation after a lost executor assigns the same bucket;
 3. each (key, bucket) group is scanned with an ordinary window; its size is
@@ -39,8 +40,12 @@ ORDER_VALUE = "_scan_order_value"
 # Upper bound of rows in one (key, bucket) group; a sort of this many rows
 # fits comfortably in one task's memory before spilling.
 DEFAULT_ROWS_PER_BUCKET = 2_000_000
-# Upper bound on the number of buckets (and so on the quantiles collected).
-QUANTILE_PROBES = 4096
+# Upper bound on the number of buckets (and so on the quantiles collected in
+# the one pass that also counts the rows).  The sketch's cost grows with the
+# number of probes: 1024 keeps the pass close to a plain count on small
+# inputs; a cluster scanning tens of billions of rows raises it so buckets
+# stay near ``DEFAULT_ROWS_PER_BUCKET``.
+QUANTILE_PROBES = 1024
 
 
 @dataclass(frozen=True)
@@ -101,19 +106,24 @@ def bucket_splits(df: DataFrame, order_column: str,
                   rows_per_bucket: int = DEFAULT_ROWS_PER_BUCKET) -> list[float] | None:
     """Bucket boundaries for ``order_column``; None when one bucket suffices.
 
-    A row count decides whether splitting is needed at all; only then does
-    one more aggregate pass estimate a fixed number of approximate quantiles.
-    Only that bounded list of numbers reaches the driver.
+    One aggregate pass yields both the row count and ``QUANTILE_PROBES``
+    approximate quantiles of the order value, so the (often shuffled) input
+    is computed once here, not once for the count and again for the
+    quantiles.  The count then decides how many buckets are needed, and
+    every k-th quantile becomes a boundary.  Only that bounded list of
+    numbers reaches the driver.
     """
-    n = df.select(order_column).count()
-    if n <= rows_per_bucket:
+    value = _order_number(df, order_column)
+    probes = [i / QUANTILE_PROBES for i in range(1, QUANTILE_PROBES)]
+    stats = df.select(value.alias(ORDER_VALUE)).agg(
+        F.count(F.lit(1)).alias("n"),
+        F.percentile_approx(ORDER_VALUE, probes, 4 * QUANTILE_PROBES).alias("q")).first()
+    n, quantiles = stats["n"], stats["q"]
+    if n <= rows_per_bucket or not quantiles:
         return None
     buckets = min(QUANTILE_PROBES, math.ceil(n / rows_per_bucket))
-    probes = [i / buckets for i in range(1, buckets)]
-    value = _order_number(df, order_column)
-    quantiles = df.select(value.alias(ORDER_VALUE)).agg(
-        F.percentile_approx(ORDER_VALUE, probes, 8 * buckets).alias("q")).first()["q"]
-    picked = sorted({float(q) for q in quantiles})
+    step = QUANTILE_PROBES / buckets
+    picked = sorted({float(quantiles[round(i * step) - 1]) for i in range(1, buckets)})
     return picked or None
 
 
