@@ -241,3 +241,23 @@ def account_snapshot_upsert_stream(spark: SparkSession, tables_dir: str,
     jobs.run_to_end(versions.writeStream.foreachBatch(merge), f"{work}/checkpoint")
     return jobs.latest_version(spark, f"{work}/target").select(
         "account_id", "name", "age", "money", "updated_at")
+
+
+def publish_dedup_stream(spark: SparkSession, tables_dir: str, work_dir: str | None = None,
+                         max_files_per_trigger: int | None = None) -> DataFrame:
+    """The topic stream published under stable (producer, sequence id)
+    keys: replays of a key are kept once, as the message with the smallest
+    id, whichever copy arrives first.
+
+    Each micro-batch is merged into the keyed target and committed with the
+    checkpoint (a new target version per batch), so a restart neither loses
+    nor repeats a message.
+    """
+    ensure_utc(spark)
+    work = work_dir or new_work_dir(spark, "publish_dedup")
+    feed = jobs.read_feed(spark, tables_dir, "topic_messages", max_files_per_trigger)
+    columns = ["producer", "sequence_id", "message_id", "topic", "publish_time", "payload"]
+    staged = feed.select(*columns, (-F.col("message_id")).alias("_first_id"))
+    merge = jobs.merge_latest(f"{work}/target", ["producer", "sequence_id"], ["_first_id"])
+    jobs.run_to_end(staged.writeStream.foreachBatch(merge), f"{work}/checkpoint")
+    return jobs.latest_version(spark, f"{work}/target").select(*columns)

@@ -183,3 +183,17 @@ def test_account_snapshot_reloads_keep_newest_version(spark, odd_dir, tmp_path):
     df.where(micros <= cut).write.mode("append").parquet(f"{feed}/accounts.parquet")
     out = streams.account_snapshot_upsert_stream(spark, feed, work)
     assert bag(out.collect()) == bag(accounts.account_snapshot_upsert(spark, odd_dir).collect())
+
+
+def test_publish_dedup_keeps_smallest_id_across_restarts(spark, odd_dir, tmp_path):
+    from rivulet.plans import topics
+
+    feed, work = str(tmp_path / "feed"), str(tmp_path / "work")
+    df = spark.read.parquet(f"{odd_dir}/topic_messages.parquet")
+    cut = df.approxQuantile("message_id", [0.5], 0.0)[0]
+    # The later half arrives first, so some replays with smaller ids come after.
+    df.where(F.col("message_id") > cut).write.mode("append").parquet(f"{feed}/topic_messages.parquet")
+    streams.publish_dedup_stream(spark, feed, work)
+    df.where(F.col("message_id") <= cut).write.mode("append").parquet(f"{feed}/topic_messages.parquet")
+    out = streams.publish_dedup_stream(spark, feed, work)
+    assert bag(out.collect()) == bag(topics.publish_dedup(spark, odd_dir).collect())
