@@ -63,7 +63,8 @@ def live_groups(totals: DataFrame) -> DataFrame:
 
 
 def retractions(parsed: DataFrame, key: str, order: Sequence[str], value: str = "score",
-                rows_per_bucket: int = S.DEFAULT_ROWS_PER_BUCKET) -> DataFrame:
+                rows_per_bucket: int = S.DEFAULT_ROWS_PER_BUCKET,
+                start: DataFrame | None = None) -> DataFrame:
     """Every change to a key's signed sum as a retraction of the old value
     followed by the new one.
 
@@ -71,7 +72,9 @@ def retractions(parsed: DataFrame, key: str, order: Sequence[str], value: str =
     ordered scan; the state before a row is the state after minus the row's
     own effect.  A row that leaves a live group's sum unchanged emits
     nothing; otherwise the old value is retracted if the group was live and
-    the new value added if it still is.
+    the new value added if it still is.  ``start`` gives each key's
+    (total_score, row_count) before these rows, as carried by a stream from
+    earlier batches; keys it lacks start at (0, 0).
     """
     valid = parsed.where("_valid").select(
         *order, key, (F.col("sign") * F.col(value).cast("long")).alias("_delta"),
@@ -79,12 +82,32 @@ def retractions(parsed: DataFrame, key: str, order: Sequence[str], value: str =
     scanned = S.ordered_scan(valid, [S.running_sum("_s1", F.col("_delta")),
                                      S.running_sum("_n1", F.col("_dn"))], order, [key],
                              rows_per_bucket)
-    s0 = F.col("_s1") - F.col("_delta")
-    n0 = F.col("_n1") - F.col("_dn")
-    unchanged = (n0 > 0) & (F.col("_n1") > 0) & (s0 == F.col("_s1"))
+    s1, n1 = F.col("_s1"), F.col("_n1")
+    if start is not None:
+        from rivulet.operators.joins import broadcast_if_small
+
+        base = start.select(key, F.col("total_score").alias("_sb"), F.col("row_count").alias("_nb"))
+        scanned = scanned.join(broadcast_if_small(base), key, "left")
+        s1 = s1 + F.coalesce(F.col("_sb"), F.lit(0))
+        n1 = n1 + F.coalesce(F.col("_nb"), F.lit(0))
+    s0 = s1 - F.col("_delta")
+    n0 = n1 - F.col("_dn")
+    unchanged = (n0 > 0) & (n1 > 0) & (s0 == s1)
     events = F.array(
         F.when(~unchanged & (n0 > 0), F.struct(F.lit(False).alias("is_add"), s0.alias("total"))),
-        F.when(~unchanged & (F.col("_n1") > 0),
-               F.struct(F.lit(True).alias("is_add"), F.col("_s1").alias("total"))))
+        F.when(~unchanged & (n1 > 0), F.struct(F.lit(True).alias("is_add"), s1.alias("total"))))
     return (scanned.select(*order, key, F.explode(F.filter(events, lambda e: e.isNotNull())).alias("_e"))
                    .select(*order, key, "_e.is_add", "_e.total"))
+
+
+def carry_totals(previous: DataFrame | None, parsed: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """Per-key (total_score, row_count) after adding the valid rows of
+    ``parsed`` to ``previous`` (keys only in ``previous`` keep their values;
+    groups are kept even when their count is not positive, since later rows
+    continue from them)."""
+    delta = signed_totals(parsed, keys)
+    if previous is None:
+        return delta
+    both = previous.select(*keys, "total_score", "row_count").unionByName(delta)
+    return both.groupBy(*keys).agg(F.sum("total_score").alias("total_score"),
+                                   F.sum("row_count").alias("row_count"))

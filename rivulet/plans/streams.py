@@ -261,3 +261,46 @@ def publish_dedup_stream(spark: SparkSession, tables_dir: str, work_dir: str | N
     merge = jobs.merge_latest(f"{work}/target", ["producer", "sequence_id"], ["_first_id"])
     jobs.run_to_end(staged.writeStream.foreachBatch(merge), f"{work}/checkpoint")
     return jobs.latest_version(spark, f"{work}/target").select(*columns)
+
+
+def changelog_retractions_stream(spark: SparkSession, tables_dir: str, work_dir: str | None = None,
+                                 max_files_per_trigger: int | None = None) -> DataFrame:
+    """Retractions and additions of the per-name score sums, produced from
+    the changelog stream in line order.
+
+    Each name's running (sum, count) is carried between micro-batches in a
+    versioned state table, and the last processed seq beside it, so a
+    restart neither loses nor repeats a change and replayed lines are
+    skipped.  Invalid lines go to a quarantine output.
+    """
+    from rivulet.operators import changelog as C
+    from rivulet.streaming.stateful import read_output
+
+    ensure_utc(spark)
+    work = work_dir or new_work_dir(spark, "changelog_retractions")
+    feed = jobs.read_feed(spark, tables_dir, "changelog_lines", max_files_per_trigger)
+    state_schema = "name string, total_score long, row_count long"
+
+    def process(batch: DataFrame, batch_id: int) -> None:
+        last = jobs.read_position(spark, f"{work}/position", batch_id - 1)
+        lines = batch if last is None else batch.where(F.col("seq") > F.lit(last))
+        parsed = C.parse_changelog(lines.dropDuplicates(["seq"])).persist()
+        try:
+            previous = None
+            if batch_id > 0:
+                previous = spark.read.schema(state_schema).parquet(
+                    f"{work}/state/batch={batch_id - 1:012d}")
+            parsed.where(~F.col("_valid")).select("seq", "line").write.mode("overwrite") \
+                  .parquet(f"{work}/quarantine/batch={batch_id:012d}")
+            C.retractions(parsed, "name", ["seq"], start=previous).write.mode("overwrite") \
+                .parquet(f"{work}/out/batch={batch_id:012d}")
+            C.carry_totals(previous, parsed, ["name"]).write.mode("overwrite") \
+                .parquet(f"{work}/state/batch={batch_id:012d}")
+            newest = parsed.agg(F.max("seq")).first()[0]
+            jobs.write_position(spark, f"{work}/position", batch_id,
+                                max(v for v in (last, newest, -1) if v is not None))
+        finally:
+            parsed.unpersist()
+
+    jobs.run_to_end(feed.writeStream.foreachBatch(process), f"{work}/checkpoint")
+    return read_output(spark, work, "seq long, name string, is_add boolean, total long")

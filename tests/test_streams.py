@@ -197,3 +197,13 @@ def test_publish_dedup_keeps_smallest_id_across_restarts(spark, odd_dir, tmp_pat
     df.where(F.col("message_id") <= cut).write.mode("append").parquet(f"{feed}/topic_messages.parquet")
     out = streams.publish_dedup_stream(spark, feed, work)
     assert bag(out.collect()) == bag(topics.publish_dedup(spark, odd_dir).collect())
+
+
+def test_retraction_stream_resumes_in_line_order(spark, odd_dir, tmp_path):
+    feed, work = str(tmp_path / "feed"), str(tmp_path / "work")
+    _write_half(spark, odd_dir, "changelog_lines", feed, "seq", True)
+    streams.changelog_retractions_stream(spark, feed, work)
+    _write_half(spark, odd_dir, "changelog_lines", feed, "seq", False)
+    out = streams.changelog_retractions_stream(spark, feed, work)
+    assert bag(out.collect()) == bag(changelog.changelog_retractions(spark, odd_dir).collect())
+    assert spark.read.parquet(f"{work}/quarantine").count() > 0
