@@ -19,12 +19,15 @@ from rivulet.streaming import jobs
 
 
 def ingest_user_events(spark: SparkSession, tables_dir: str, work_dir: str | None = None,
-                       max_files_per_trigger: int | None = None) -> DataFrame:
-    """The event topic written once per event into a date-partitioned table."""
+                       max_files_per_trigger: int | None = None,
+                       dedupe_within: str | None = None) -> DataFrame:
+    """The event topic written once per event into a date-partitioned table.
+    ``dedupe_within`` bounds the de-duplication state by an event-time
+    watermark (rows later than it are dropped); by default no row is."""
     ensure_utc(spark)
     work = work_dir or new_work_dir(spark, "ingest_user_events")
     feed = jobs.read_feed(spark, tables_dir, "user_events", max_files_per_trigger)
-    jobs.ingest_events(feed, f"{work}/table", f"{work}/checkpoint")
+    jobs.ingest_events(feed, f"{work}/table", f"{work}/checkpoint", dedupe_within)
     return spark.read.parquet(f"{work}/table")
 
 

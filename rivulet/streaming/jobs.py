@@ -81,16 +81,24 @@ def write_position(spark: SparkSession, root: str, batch_id: int, position: int)
 # ----------------------------------------------------------------------------
 # Exactly-once ingest of the event topic.
 
-def ingest_events(events: DataFrame, target: str, checkpoint: str) -> None:
+def ingest_events(events: DataFrame, target: str, checkpoint: str,
+                  dedupe_within: str | None = None) -> None:
     """Write each event once into a table partitioned by UTC event date.
 
     Replayed deliveries are removed by streaming de-duplication on the event
     id (state kept in the checkpoint, so duplicates arriving in different
-    batches or after a restart are still caught).  The file sink commits each
-    batch's files atomically in its log, so a retried batch is not written
-    twice.
+    batches or after a restart are still caught).  By default every event id
+    stays in that state; with ``dedupe_within`` (an event-time delay such as
+    ``"2 hours"``) ids are kept only until the event-time watermark passes
+    them, which bounds the state, and Spark drops rows that arrive later
+    than the watermark.  The file sink commits each batch's files atomically
+    in its log, so a retried batch is not written twice.
     """
-    deduped = events.dropDuplicates(["event_id"])
+    if dedupe_within:
+        deduped = events.withWatermark("event_time", dedupe_within) \
+                        .dropDuplicatesWithinWatermark(["event_id"])
+    else:
+        deduped = events.dropDuplicates(["event_id"])
     dated = deduped.withColumn("event_date", F.to_date("event_time"))
     writer = dated.writeStream.format("parquet").option("path", target) \
                   .partitionBy("event_date").outputMode("append")

@@ -207,3 +207,13 @@ def test_retraction_stream_resumes_in_line_order(spark, odd_dir, tmp_path):
     out = streams.changelog_retractions_stream(spark, feed, work)
     assert bag(out.collect()) == bag(changelog.changelog_retractions(spark, odd_dir).collect())
     assert spark.read.parquet(f"{work}/quarantine").count() > 0
+
+
+def test_ingest_with_bounded_dedupe_state(spark, odd_dir, tmp_path):
+    feed, work = str(tmp_path / "feed"), str(tmp_path / "work")
+    _write_half(spark, odd_dir, "user_events", feed, "arrival_seq", True)
+    streams.ingest_user_events(spark, feed, work, dedupe_within="2 hours")
+    _write_half(spark, odd_dir, "user_events", feed, "arrival_seq", False)
+    table = streams.ingest_user_events(spark, feed, work, dedupe_within="2 hours")
+    expected = events.dedupe_user_events(spark, odd_dir).withColumn("event_date", F.to_date("event_time"))
+    assert bag(table.select(*expected.columns).collect()) == bag(expected.collect())
