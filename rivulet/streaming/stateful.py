@@ -1,19 +1,24 @@
 """Order-dependent operators on streams, with state carried from one
 micro-batch to the next.
 
-The batch forms in ``rivulet.operators.ordered`` see a whole table.  On a
-stream, each micro-batch is processed with the same distributed ordered scan,
-and what is still open at the end of the batch (per key: the open segment and
-the last processed position) is written as a versioned state table beside
-the output.  Batch ``n`` reads state version ``n - 1`` and writes its output
-and state version ``n`` with overwrite, so a batch run again after a failure
-reproduces the same files, and a stopped job resumes with its open segments.
+The batch forms in ``rivulet.operators`` see a whole table.  On a stream,
+each micro-batch is processed with the same distributed ordered scan, and
+what is still open at the end of the batch is written as a versioned state
+table beside the output: per key the open segment, its marker count and the
+last processed position (marker segments, purchase paths), or the pending
+events, finalized counts and the watermark (inactivity timers).  Batch ``n``
+reads state version ``n - 1`` and writes its outputs and state version ``n``
+with overwrite, so a batch run again after a failure reproduces the same
+files, and a stopped job resumes where it stopped.
 
 No key's rows meet in one task: a key holding a large share of a batch, or a
 stream without any key, is split into order buckets like any other scan.
-Rows at or before a key's last processed position (replayed deliveries) are
-skipped, so rows must reach the stream in order within each key, as the rows
-of one topic partition do.
+
+Marker segments take rows in arrival order: rows at or before a key's last
+processed position (replayed deliveries) are skipped, so rows must reach the
+stream in order within each key, as the rows of one topic partition do.
+Inactivity timers take event time, which may arrive out of order up to an
+allowed lateness.
 """
 
 from __future__ import annotations
