@@ -32,12 +32,16 @@ def _seconds(n: float) -> Column:
 
 def bounded_watermark(df: DataFrame, ts: str, order: Sequence[str], delay_seconds: float,
                       name: str = "watermark", inclusive: bool = True,
-                      rows_per_bucket: int = S.DEFAULT_ROWS_PER_BUCKET) -> DataFrame:
+                      rows_per_bucket: int = S.DEFAULT_ROWS_PER_BUCKET,
+                      start: Column | None = None) -> DataFrame:
     """Greatest event time seen so far (including the row when ``inclusive``,
-    else strictly before it) minus the delay; null before the first row."""
+    else strictly before it) minus the delay; null before the first row.
+    ``start`` is the greatest event time seen before these rows (a stream's
+    earlier batches)."""
     scanned = S.ordered_scan(df, [S.running_max("_max_ts", F.col(ts), inclusive)], order, (),
                              rows_per_bucket)
-    return scanned.withColumn(name, F.col("_max_ts") - _seconds(delay_seconds)).drop("_max_ts")
+    seen = F.col("_max_ts") if start is None else F.greatest(F.col("_max_ts"), start)
+    return scanned.withColumn(name, seen - _seconds(delay_seconds)).drop("_max_ts")
 
 
 def punctuated_watermark(df: DataFrame, ts: str, order: Sequence[str], delay_seconds: float,
@@ -64,10 +68,12 @@ def behind_flags(df: DataFrame, ts: str, order: Sequence[str], name: str = "late
 
 def lateness_tags(df: DataFrame, ts: str, order: Sequence[str], size: str,
                   delay_seconds: float, lateness_seconds: float,
-                  rows_per_bucket: int = S.DEFAULT_ROWS_PER_BUCKET) -> DataFrame:
-    """Every row with its window bounds, the watermark it met, and its tag."""
+                  rows_per_bucket: int = S.DEFAULT_ROWS_PER_BUCKET,
+                  start: Column | None = None) -> DataFrame:
+    """Every row with its window bounds, the watermark it met, and its tag.
+    ``start`` is the greatest event time seen before these rows."""
     marked = bounded_watermark(df, ts, order, delay_seconds, "watermark", inclusive=False,
-                               rows_per_bucket=rows_per_bucket)
+                               rows_per_bucket=rows_per_bucket, start=start)
     win = F.window(ts, size)
     marked = marked.withColumn("window_start", win.start).withColumn("window_end", win.end)
     last = F.col("window_end") - F.expr("INTERVAL 1 MILLISECOND")

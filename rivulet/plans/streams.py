@@ -307,3 +307,27 @@ def changelog_retractions_stream(spark: SparkSession, tables_dir: str, work_dir:
 
     jobs.run_to_end(feed.writeStream.foreachBatch(process), f"{work}/checkpoint")
     return read_output(spark, work, "seq long, name string, is_add boolean, total long")
+
+
+def lateness_window_firings_stream(spark: SparkSession, tables_dir: str,
+                                   work_dir: str | None = None,
+                                   max_files_per_trigger: int | None = None) -> DataFrame:
+    """Ten-second class windows over the score stream in arrival order,
+    fired on a 3-second watermark and refired for each row up to 5 seconds
+    late; expired rows go to a separate late output (``<work>/late``).
+
+    The open windows, the greatest event time and the last arrival position
+    are carried between micro-batches, so a restart neither loses nor
+    repeats a firing; at the end of the input every unfired window fires.
+    """
+    from rivulet.plans import scores
+    from rivulet.streaming.stateful import window_firings_result, window_firings_sink
+
+    ensure_utc(spark)
+    work = work_dir or new_work_dir(spark, "lateness_window_firings")
+    feed = jobs.read_feed(spark, tables_dir, "score_events", max_files_per_trigger)
+    events = feed.select("arrival_seq", "class_id", "event_time", "score")
+    window_firings_sink(events, ["class_id"], "class_id string", "event_time", "arrival_seq",
+                        "score", scores.LATENESS_WINDOW, scores.WATERMARK_DELAY_SECONDS,
+                        scores.ALLOWED_LATENESS_SECONDS, work, f"{work}/checkpoint")
+    return window_firings_result(spark, work, ["class_id"], "class_id string")

@@ -319,3 +319,154 @@ def inactivity_result(spark: SparkSession, root: str, key: str, key_type: str, t
     counts = _read_state(spark, root, "counts", newest, f"{key_type}, count long")
     flushed, _ = inactivity_due(pending, counts, key, ts, row_id, gap_seconds, None)
     return written.unionByName(flushed)
+
+
+# ----------------------------------------------------------------------------
+# Event-time window firings with allowed lateness.
+
+def _window_state_schema(key_types: str) -> str:
+    return (f"{key_types}, window_start timestamp, window_end timestamp, n0 long, s0 double, "
+            "fired boolean, late_n long, late_s double")
+
+
+def window_firings_step(tagged: DataFrame, previous: DataFrame | None, keys: Sequence[str],
+                        order: Sequence[str], value: str, watermark_after, lateness_seconds: float
+                        ) -> tuple[DataFrame, DataFrame]:
+    """One micro-batch of window firings over rows tagged against the
+    watermark (``lateness.lateness_tags``).
+
+    Per window the state holds the on-time count and sum (``n0``, ``s0``),
+    whether the on-time firing was emitted, and the count and sum of accepted
+    late rows.  A window fires over its on-time rows once the watermark
+    after the batch reaches its last millisecond (no on-time row can follow
+    then); every accepted late row fires it again at once over everything
+    accepted so far.  Windows leave the state when the watermark passes
+    their last millisecond plus the allowed lateness.  Returns the firings
+    and the next state.
+    """
+    from pyspark.sql import Window
+
+    from rivulet.operators.lateness import LATE_ACCEPTED, ON_TIME
+
+    wkeys = [*keys, "window_start", "window_end"]
+    on_time = (tagged.where(F.col("tag") == ON_TIME).groupBy(*wkeys)
+                     .agg(F.count(F.lit(1)).alias("n0"), F.sum(value).cast("double").alias("s0"))
+                     .select(*wkeys, "n0", "s0", F.lit(False).alias("fired"),
+                             F.lit(0).cast("long").alias("late_n"),
+                             F.lit(None).cast("double").alias("late_s")))
+    combined = on_time if previous is None else previous.unionByName(on_time)
+    merged = combined.groupBy(*wkeys).agg(
+        F.sum("n0").alias("n0"), F.sum("s0").alias("s0"), F.bool_or("fired").alias("fired"),
+        F.sum("late_n").alias("late_n"), F.sum("late_s").alias("late_s"))
+
+    last = F.col("window_end") - F.expr("INTERVAL 1 MILLISECOND")
+    reached = F.lit(False) if watermark_after is None else F.lit(watermark_after) >= last
+    fire_now = ~F.col("fired") & (F.col("n0") > 0) & reached
+    first = merged.where(fire_now).select(
+        *wkeys, F.lit(1).alias("firing"), F.col("n0").alias("row_count"),
+        F.col("s0").alias("score_sum"))
+
+    late = tagged.where(F.col("tag") == LATE_ACCEPTED).select(*wkeys, *order, value)
+    w = Window.partitionBy(*keys, "window_start").orderBy(*order)
+    upto = w.rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    base = merged.select(*wkeys, F.col("n0").alias("_n0"), F.col("s0").alias("_s0"),
+                         F.col("late_n").alias("_ln"), F.col("late_s").alias("_ls"))
+    joined = late.join(base, wkeys, "left")
+    n0, ln = F.coalesce(F.col("_n0"), F.lit(0)), F.coalesce(F.col("_ln"), F.lit(0))
+    earlier_sum = _sum_present(F.col("_s0"), F.col("_ls"))
+    refired = joined.select(
+        *wkeys,
+        (F.when(n0 > 0, 1).otherwise(0) + ln + F.row_number().over(w)).alias("firing"),
+        (n0 + ln + F.count(F.lit(1)).over(upto)).alias("row_count"),
+        _sum_present(earlier_sum, F.sum(value).over(upto)).alias("score_sum"))
+    firings = first.unionByName(refired).withColumn("firing", F.col("firing").cast("int")) \
+                   .withColumn("score_sum", F.col("score_sum").cast("double"))
+
+    late_totals = (late.groupBy(*wkeys)
+                       .agg(F.count(F.lit(1)).alias("late_n"),
+                            F.sum(value).cast("double").alias("late_s"))
+                       .select(*wkeys, F.lit(0).cast("long").alias("n0"),
+                               F.lit(None).cast("double").alias("s0"),
+                               F.lit(False).alias("fired"), "late_n", "late_s"))
+    updated = merged.withColumn("fired", F.col("fired") | fire_now).unionByName(late_totals)
+    state = updated.groupBy(*wkeys).agg(
+        F.sum("n0").alias("n0"), F.sum("s0").alias("s0"), F.bool_or("fired").alias("fired"),
+        F.sum("late_n").alias("late_n"), F.sum("late_s").alias("late_s"))
+    if watermark_after is not None:
+        done = F.lit(watermark_after) >= last + F.expr(f"INTERVAL {lateness_seconds} SECONDS")
+        state = state.where(~done)
+    return firings, state
+
+
+def _sum_present(a: Column, b: Column) -> Column:
+    """a + b where a null side counts as absent; null only if both are."""
+    return F.when(a.isNull(), b).when(b.isNull(), a).otherwise(a + b)
+
+
+def window_firings_sink(events: DataFrame, keys: Sequence[str], key_types: str, ts: str,
+                        seq: str, value: str, size: str, delay_seconds: float,
+                        lateness_seconds: float, root: str, checkpoint: str) -> None:
+    """Run event-time window firings with allowed lateness over a stream
+    taken in ``seq`` (arrival) order.  Per micro-batch: expired rows go to
+    ``<root>/late``, firings to ``<root>/out``; the window state and the
+    greatest event time and arrival position seen are versioned beside
+    them."""
+    from rivulet.operators.lateness import EXPIRED, lateness_tags
+
+    window_schema = _window_state_schema(key_types)
+
+    def process(batch: DataFrame, batch_id: int) -> None:
+        spark = batch.sparkSession
+        marks = _read_state(spark, root, "marks", batch_id - 1, "position long, max_ts timestamp")
+        mark = marks.first() if marks is not None else None
+        rows = batch.dropDuplicates([seq])
+        if mark is not None and mark["position"] is not None:
+            rows = rows.where(F.col(seq) > F.lit(mark["position"]))
+        rows = rows.persist()
+        try:
+            seen = mark["max_ts"] if mark is not None else None
+            tagged = lateness_tags(rows, ts, [seq], size, delay_seconds, lateness_seconds,
+                                   start=F.lit(seen) if seen is not None else None).persist()
+            tagged.where(F.col("tag") == EXPIRED).drop("tag").write.mode("overwrite") \
+                  .parquet(_versioned(root, "late", batch_id))
+            stats = rows.agg(F.max(ts).alias("t"), F.max(seq).alias("p")).first()
+            newest = max([t for t in (seen, stats["t"]) if t is not None], default=None)
+            watermark = None if newest is None else newest - dt.timedelta(seconds=delay_seconds)
+            previous = _read_state(spark, root, "state", batch_id - 1, window_schema)
+            firings, state = window_firings_step(tagged, previous, keys, [seq], value,
+                                                 watermark, lateness_seconds)
+            firings.write.mode("overwrite").parquet(_versioned(root, "out", batch_id))
+            state.write.mode("overwrite").parquet(_versioned(root, "state", batch_id))
+            position = max([p for p in (mark["position"] if mark else None, stats["p"])
+                            if p is not None], default=None)
+            spark.createDataFrame([(position, newest)], "position long, max_ts timestamp") \
+                 .coalesce(1).write.mode("overwrite").parquet(_versioned(root, "marks", batch_id))
+            tagged.unpersist()
+        finally:
+            rows.unpersist()
+
+    run_to_end(events.writeStream.foreachBatch(process), checkpoint)
+
+
+def window_firings_result(spark: SparkSession, root: str, keys: Sequence[str],
+                          key_types: str) -> DataFrame:
+    """All firings so far, with every unfired window fired as at the end of
+    the input (the state itself is left as it is, so a later run resumes)."""
+    wkeys = [*keys, "window_start", "window_end"]
+    schema = (f"{key_types}, window_start timestamp, window_end timestamp, firing int, "
+              "row_count long, score_sum double")
+    written = read_output(spark, root, schema)
+    try:
+        marks = spark.read.schema("position long, max_ts timestamp, batch long") \
+                     .parquet(f"{root}/marks")
+    except AnalysisException:
+        return written
+    newest = marks.agg(F.max("batch")).first()[0]
+    state = _read_state(spark, root, "state", None if newest is None else int(newest),
+                        _window_state_schema(key_types))
+    if state is None:
+        return written
+    flushed = state.where(~F.col("fired") & (F.col("n0") > 0)).select(
+        *wkeys, F.lit(1).alias("firing"), F.col("n0").alias("row_count"),
+        F.col("s0").alias("score_sum"))
+    return written.unionByName(flushed)

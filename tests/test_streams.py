@@ -217,3 +217,32 @@ def test_ingest_with_bounded_dedupe_state(spark, odd_dir, tmp_path):
     table = streams.ingest_user_events(spark, feed, work, dedupe_within="2 hours")
     expected = events.dedupe_user_events(spark, odd_dir).withColumn("event_date", F.to_date("event_time"))
     assert bag(table.select(*expected.columns).collect()) == bag(expected.collect())
+
+
+def test_window_firings_stream_over_batches_and_restart(spark, small_dir, tmp_path):
+    from rivulet.plans import scores
+
+    feed, work = str(tmp_path / "feed"), str(tmp_path / "work")
+    df = spark.read.parquet(f"{small_dir}/score_events.parquet")
+    cuts = df.approxQuantile("arrival_seq", [0.25, 0.5, 0.75], 0.0)
+    bounds = [None, *cuts, None]
+    parts = []
+    for lo, hi in zip(bounds, bounds[1:]):
+        part = df
+        if lo is not None:
+            part = part.where(F.col("arrival_seq") > lo)
+        if hi is not None:
+            part = part.where(F.col("arrival_seq") <= hi)
+        parts.append(part)
+    for part in parts[:2]:
+        part.coalesce(1).write.mode("append").parquet(f"{feed}/score_events.parquet")
+    streams.lateness_window_firings_stream(spark, feed, work, max_files_per_trigger=1)
+    for part in parts[2:]:
+        part.coalesce(1).write.mode("append").parquet(f"{feed}/score_events.parquet")
+    out = streams.lateness_window_firings_stream(spark, feed, work, max_files_per_trigger=1)
+    expected = scores.lateness_window_firings(spark, small_dir, late_output=str(tmp_path / "late"))
+    assert out.count() == expected.count()
+    assert bag(out.collect()) == bag(expected.select(*out.columns).collect())
+    late = spark.read.parquet(f"{work}/late").select("arrival_seq")
+    assert bag(late.collect()) == bag(
+        scores.late_row_capture(spark, small_dir).select("arrival_seq").collect())
