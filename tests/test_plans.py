@@ -4,6 +4,9 @@ their windows by bucket, and the hot paths stay in JVM expressions."""
 
 from __future__ import annotations
 
+import contextlib
+import io
+
 import pytest
 
 from conftest import bag
@@ -11,7 +14,10 @@ from rivulet.plans import accounts, changelog, dimensions, events, logs, scores
 
 
 def plan(df) -> str:
-    return df._jdf.queryExecution().executedPlan().toString()
+    out = io.StringIO()
+    with contextlib.redirect_stdout(out):
+        df.explain()
+    return out.getvalue()
 
 
 def test_filter_and_projection_reach_the_scan(spark, small_dir):
