@@ -37,13 +37,6 @@ def space_tokens(line: Column) -> Column:
     return split_keep_inner(line, SPACE)
 
 
-def literal_fields(line: Column, delimiter: str) -> Column:
-    """Fields of ``line`` split on a literal delimiter (all fields kept)."""
-    import re
-
-    return F.split(line, re.escape(delimiter), -1)
-
-
 def suffix_concat(a: Column, b: Column | None = None) -> Column:
     """One argument: ``<a>_xx``; two arguments: ``<a>_xx_<b>_yy``; null in, null out."""
     if b is None:

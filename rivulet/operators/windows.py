@@ -14,13 +14,6 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 
-def with_window(df: DataFrame, ts: str, size: str, slide: str | None = None,
-                name: str = "window") -> DataFrame:
-    """Attach the window struct; with ``slide`` every row is in several windows."""
-    win = F.window(ts, size, slide) if slide else F.window(ts, size)
-    return df.withColumn(name, win)
-
-
 def window_bounds(name: str = "window") -> list[Column]:
     return [F.col(f"{name}.start").alias("window_start"),
             F.col(f"{name}.end").alias("window_end")]

@@ -6,7 +6,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
-from rivulet.functions.text import literal_fields, whitespace_tokens
+from rivulet.functions.text import whitespace_tokens
 from rivulet.operators import relational, windows
 from rivulet.plans.common import table
 
@@ -146,7 +146,3 @@ def union_all_lines(spark: SparkSession, tables_dir: str) -> DataFrame:
     changes = table(spark, tables_dir, "changelog_lines").select(
         F.lit("changelog").alias("source"), "seq", "received_at", "line")
     return relational.union_all(logs, changes)
-
-
-def changelog_fields(line: str = "line"):
-    return literal_fields(F.col(line), "|")

@@ -105,3 +105,13 @@ def test_unparsed_scores_are_set_aside_and_fail_a_strict_run(spark, odd_dir, tmp
     assert written.count() == out.where("score IS NULL").count() > 0
     with pytest.raises(Exception):
         changelog.cast_strict(spark, odd_dir).collect()
+
+
+def test_column_forms_equal_their_sql_forms(spark, odd_dir):
+    from rivulet.plans import topics
+
+    assert bag(topics.name_udf_chain_columns(spark, odd_dir).collect()) == bag(
+        topics.name_udf_chain(spark, odd_dir).collect())
+    counts = topics.tumbling_name_counts(topics.name_records(spark, odd_dir))
+    sql = topics.tumbling_name_counts_sql(spark, odd_dir)
+    assert bag(counts.select(*sql.columns).collect()) == bag(sql.collect())
