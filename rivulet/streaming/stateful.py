@@ -224,27 +224,35 @@ def _read_state(spark: SparkSession, root: str, kind: str, batch_id: int | None,
         return None
 
 
-def inactivity_due(timeline: DataFrame, counts: DataFrame | None, key: str, ts: str,
-                   row_id: str, gap_seconds: int, final: Column | None) -> tuple[DataFrame, DataFrame]:
-    """Scan pending events per key in (``ts``, ``row_id``) order.
-
-    Returns the alerts of events selected by ``final`` (all when None): key,
-    alert_time and event_count (the key's finalized count plus the position),
-    and the scanned timeline with ``_final`` and ``_pos`` for the state."""
-    scanned = ordered_scan(timeline, [running_count("_pos"), next_value("_next", F.col(ts))],
+def _pending_schema(key_type: str, ts: str, row_id: str) -> str:
+    return f"{key_type}, {ts} timestamp, {row_id} long, next_ts timestamp, cum long"
+
+
+def rescan_pending(timeline: DataFrame, counts: DataFrame | None, key: str, ts: str,
+                   row_id: str) -> DataFrame:
+    """Scan the pending events of the keys in ``timeline`` in (``ts``,
+    ``row_id``) order: each event's next event time (``next_ts``) and its
+    cumulative count (``cum``: the key's finalized count plus its position
+    among the pending events)."""
+    scanned = ordered_scan(timeline.select(key, ts, row_id),
+                           [running_count("_pos"), next_value("next_ts", F.col(ts))],
                            [ts, row_id], [key])
-    scanned = scanned.withColumn("_final", final if final is not None else F.lit(True))
-    alert_at = F.col(ts) + F.expr(f"INTERVAL {int(gap_seconds)} SECONDS")
-    due = F.col("_final") & (F.col("_next").isNull() | (F.col("_next") > alert_at))
-    counted = scanned
     base = F.lit(0).cast("long")
     if counts is not None:
-        counted = scanned.join(broadcast_if_small(counts.withColumnRenamed("count", "_base")),
+        relevant = counts.join(timeline.select(key).distinct(), key, "left_semi")
+        scanned = scanned.join(broadcast_if_small(relevant.withColumnRenamed("count", "_base")),
                                key, "left")
         base = F.coalesce(F.col("_base"), F.lit(0)).cast("long")
-    alerts = counted.where(due).select(key, alert_at.alias("alert_time"),
-                                       (base + F.col("_pos")).alias("event_count"))
-    return alerts, scanned
+    return scanned.select(key, ts, row_id, "next_ts", (base + F.col("_pos")).alias("cum"))
+
+
+def inactivity_alerts_of(pending: DataFrame, key: str, ts: str, gap_seconds: int) -> DataFrame:
+    """Alerts of scanned pending events: due when the next event is more
+    than the gap later or there is none."""
+    alert_at = F.col(ts) + F.expr(f"INTERVAL {int(gap_seconds)} SECONDS")
+    due = F.col("next_ts").isNull() | (F.col("next_ts") > alert_at)
+    return pending.where(due).select(key, alert_at.alias("alert_time"),
+                                     F.col("cum").alias("event_count"))
 
 
 def inactivity_sink(events: DataFrame, key: str, key_type: str, ts: str, row_id: str,
@@ -256,13 +264,16 @@ def inactivity_sink(events: DataFrame, key: str, key_type: str, ts: str, row_id:
     The watermark after a batch is the greatest event time seen minus the
     allowed lateness.  An event whose alert time is before the watermark is
     final: no admissible later row can fall before its alert time, so its
-    alert (if due) is written and it leaves the pending state, adding one to
-    its key's finalized count.  Rows behind the previous watermark (or
-    replays of events already final) go to ``<root>/late``.  Per batch the
-    outputs and the state (pending events, counts, watermark) are written
-    to folders named by the batch id with overwrite.
+    alert (if due) is written and it leaves the pending state, and its
+    key's finalized count becomes its cumulative count.  Pending events
+    keep their next event time and cumulative count, so only the keys a
+    batch brings rows for are scanned again; the others are only filtered
+    as the watermark moves.  Rows behind the previous watermark (or replays
+    of events already final) go to ``<root>/late``.  Per batch the outputs
+    and the state (pending events, counts, watermark) are written to
+    folders named by the batch id with overwrite.
     """
-    pending_schema = f"{key_type}, {ts} timestamp, {row_id} long"
+    pending_schema = _pending_schema(key_type, ts, row_id)
     counts_schema = f"{key_type}, count long"
     alert_at = F.col(ts) + F.expr(f"INTERVAL {int(gap_seconds)} SECONDS")
 
@@ -278,28 +289,31 @@ def inactivity_sink(events: DataFrame, key: str, key_type: str, ts: str, row_id:
             late.write.mode("overwrite").parquet(_versioned(root, "late", batch_id))
             fresh = rows.where(F.col(ts) >= F.lit(before)) if before is not None else rows
             if pending is not None:
-                fresh = fresh.join(pending.select(row_id), row_id, "left_anti")
-                timeline = pending.unionByName(fresh)
+                touched = fresh.select(key).distinct()
+                again = pending.join(touched, key, "left_semi").select(key, ts, row_id)
+                fresh = fresh.join(again.select(row_id), row_id, "left_anti")
+                current = pending.join(touched, key, "left_anti").unionByName(
+                    rescan_pending(again.unionByName(fresh), counts, key, ts, row_id))
             else:
-                timeline = fresh
+                current = rescan_pending(fresh, counts, key, ts, row_id)
             newest = fresh.agg(F.max(ts)).first()[0]
             candidates = [w for w in (before, newest and newest - dt.timedelta(seconds=max_lateness_seconds))
                           if w is not None]
             after = max(candidates) if candidates else None
             final = alert_at < F.lit(after) if after is not None else F.lit(False)
-            alerts, scanned = inactivity_due(timeline, counts, key, ts, row_id, gap_seconds, final)
-            scanned = scanned.persist()
-            alerts.write.mode("overwrite").parquet(_versioned(root, "out", batch_id))
-            scanned.where(~F.col("_final")).select(key, ts, row_id).write.mode("overwrite") \
+            current = current.withColumn("_final", final).persist()
+            inactivity_alerts_of(current.where("_final"), key, ts, gap_seconds).write \
+                .mode("overwrite").parquet(_versioned(root, "out", batch_id))
+            current.where(~F.col("_final")).drop("_final").write.mode("overwrite") \
                    .parquet(_versioned(root, "pending", batch_id))
-            finalized = scanned.where("_final").groupBy(key).agg(F.count(F.lit(1)).alias("count"))
+            finalized = current.where("_final").groupBy(key).agg(F.max("cum").alias("count"))
             if counts is not None:
                 finalized = finalized.unionByName(counts).groupBy(key).agg(
-                    F.sum("count").alias("count"))
+                    F.max("count").alias("count"))
             finalized.write.mode("overwrite").parquet(_versioned(root, "counts", batch_id))
             spark.createDataFrame([(after,)], "watermark timestamp").coalesce(1).write \
                  .mode("overwrite").parquet(_versioned(root, "watermark", batch_id))
-            scanned.unpersist()
+            current.unpersist()
         finally:
             rows.unpersist()
 
@@ -313,12 +327,10 @@ def inactivity_result(spark: SparkSession, root: str, key: str, key_type: str, t
     schema = f"{key_type}, alert_time timestamp, event_count long"
     newest = _latest_batch(spark, root)
     written = spark.read.schema(schema).parquet(f"{root}/out").select(key, "alert_time", "event_count")
-    pending = _read_state(spark, root, "pending", newest, f"{key_type}, {ts} timestamp, {row_id} long")
+    pending = _read_state(spark, root, "pending", newest, _pending_schema(key_type, ts, row_id))
     if pending is None:
         return written
-    counts = _read_state(spark, root, "counts", newest, f"{key_type}, count long")
-    flushed, _ = inactivity_due(pending, counts, key, ts, row_id, gap_seconds, None)
-    return written.unionByName(flushed)
+    return written.unionByName(inactivity_alerts_of(pending, key, ts, gap_seconds))
 
 
 # ----------------------------------------------------------------------------

@@ -246,3 +246,27 @@ def test_window_firings_stream_over_batches_and_restart(spark, small_dir, tmp_pa
     late = spark.read.parquet(f"{work}/late").select("arrival_seq")
     assert bag(late.collect()) == bag(
         scores.late_row_capture(spark, small_dir).select("arrival_seq").collect())
+
+
+def test_inactivity_timers_over_many_micro_batches(spark, small_dir, tmp_path):
+    from rivulet.operators import ordered
+    from rivulet.plans.common import user_events
+
+    feed, work = str(tmp_path / "feed"), str(tmp_path / "work")
+    df = spark.read.parquet(f"{small_dir}/user_events.parquet")
+    cuts = df.approxQuantile("arrival_seq", [0.25, 0.5, 0.75], 0.0)
+    bounds = [None, *cuts, None]
+    for lo, hi in zip(bounds, bounds[1:]):
+        part = df
+        if lo is not None:
+            part = part.where(F.col("arrival_seq") > lo)
+        if hi is not None:
+            part = part.where(F.col("arrival_seq") <= hi)
+        part.coalesce(1).write.mode("append").parquet(f"{feed}/user_events.parquet")
+    out = streams.inactivity_alerts_stream(spark, feed, work, max_files_per_trigger=1,
+                                           max_lateness_seconds=60)
+    late = spark.read.parquet(f"{work}/late").select("event_id").distinct()
+    kept = user_events(spark, small_dir).join(late, "event_id", "left_anti")
+    expected = ordered.inactivity_alerts(kept.select("event_id", "user_id", "event_time"),
+                                         ["user_id"], "event_time", ["event_time", "event_id"], 9)
+    assert bag(out.collect()) == bag(expected.collect())
