@@ -80,6 +80,8 @@ def segment_groups(rows: DataFrame, keys: Sequence[str], seq: str, row_id: str,
         F.lit(1).cast("long").alias("_weight"), piece.alias("_piece"),
         F.lit(0).cast("long").alias("_offset"))
     if previous is not None:
+        # Only the state of keys present in the batch is looked up.
+        previous = previous.join(rows.select(*k).distinct(), k, "left_semi")
         positions = broadcast_if_small(
             previous.select(*k, "last_seq", "last_id", F.col("markers").alias("_prior")))
         later = (F.col("last_seq").isNull() | (F.col(seq) > F.col("last_seq"))
