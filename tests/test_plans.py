@@ -115,3 +115,14 @@ def test_column_forms_equal_their_sql_forms(spark, odd_dir):
     counts = topics.tumbling_name_counts(topics.name_records(spark, odd_dir))
     sql = topics.tumbling_name_counts_sql(spark, odd_dir)
     assert bag(counts.select(*sql.columns).collect()) == bag(sql.collect())
+
+
+def test_database_write_run_twice_adds_no_row_twice(spark, odd_dir, tmp_path):
+    from rivulet.plans.common import accounts_now
+
+    url = f"jdbc:derby:{tmp_path}/db;create=true"
+    first = accounts.write_current_accounts(spark, odd_dir, url)
+    again = accounts.write_current_accounts(spark, odd_dir, url)
+    current = accounts_now(spark, odd_dir).select("account_id", "name", "age", "money")
+    assert first.count() == again.count() == current.count()
+    assert bag(again.collect()) == bag(current.collect())
