@@ -123,17 +123,20 @@ def configured_channel_events(spark: SparkSession, tables_dir: str) -> DataFrame
     return kept.select("event_id", "channel")
 
 
+# Order of a channel's rule versions when looking for changes (ascending,
+# nulls first), and the columns that make up a version's content.
+CONFIG_CHANGE_ORDER = ["updated_at", "max_purchase_path_length", "history_purchase_times",
+                       "register_date"]
+CONFIG_CONTENT = ["register_date", "history_purchase_times", "max_purchase_path_length"]
+CONFIG_CHANGE_COLUMNS = ["channel", "updated_at", *CONFIG_CONTENT]
+
+
 def config_change_events(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Rule versions published only when their content changed."""
     cfg = _configs(spark, tables_dir)
-    order = [F.col("updated_at").asc_nulls_first(),
-             F.col("max_purchase_path_length").asc_nulls_first(),
-             F.col("history_purchase_times").asc_nulls_first(),
-             F.col("register_date").asc_nulls_first()]
-    changed = dimensions.changed_versions(
-        cfg, "channel", order, ["register_date", "history_purchase_times", "max_purchase_path_length"])
-    return changed.select("channel", "updated_at", "register_date", "history_purchase_times",
-                          "max_purchase_path_length")
+    order = [F.col(c).asc_nulls_first() for c in CONFIG_CHANGE_ORDER]
+    changed = dimensions.changed_versions(cfg, "channel", order, CONFIG_CONTENT)
+    return changed.select(*CONFIG_CHANGE_COLUMNS)
 
 
 def purchase_paths(events: DataFrame, configs: DataFrame,

@@ -331,3 +331,43 @@ def lateness_window_firings_stream(spark: SparkSession, tables_dir: str,
                         "score", scores.LATENESS_WINDOW, scores.WATERMARK_DELAY_SECONDS,
                         scores.ALLOWED_LATENESS_SECONDS, work, f"{work}/checkpoint")
     return window_firings_result(spark, work, ["class_id"], "class_id string")
+
+
+def config_change_events_stream(spark: SparkSession, tables_dir: str,
+                                work_dir: str | None = None,
+                                max_files_per_trigger: int | None = None) -> DataFrame:
+    """Channel rule versions published only when their content changed, as
+    the rule table is reloaded into a running stream.
+
+    Each micro-batch is one reload.  Every channel's last version is carried
+    between micro-batches in a versioned state table, so a version is
+    compared with the one just before it even when the two arrive in
+    different reloads, and a restart neither loses nor repeats a change.  A
+    version ordered before its channel's carried version arrives after the
+    published sequence moved past it; it goes to a late output
+    (``<work>/late``) instead of being dropped.
+    """
+    from rivulet.operators.dimensions import changes_after
+    from rivulet.plans.dimensions import CONFIG_CHANGE_ORDER, CONFIG_CONTENT
+    from rivulet.sources.tables import SCHEMAS
+    from rivulet.streaming.stateful import read_output
+
+    ensure_utc(spark)
+    work = work_dir or new_work_dir(spark, "config_change_events")
+    feed = jobs.read_feed(spark, tables_dir, "purchase_config", max_files_per_trigger)
+    columns = ["channel", "updated_at", *CONFIG_CONTENT]
+    schema = SCHEMAS["purchase_config"]
+
+    def process(batch: DataFrame, batch_id: int) -> None:
+        carried = None
+        if batch_id > 0:
+            carried = spark.read.schema(schema).parquet(f"{work}/state/batch={batch_id - 1:012d}")
+        changed, late, carried_next = changes_after(
+            carried, batch, "channel", CONFIG_CHANGE_ORDER, CONFIG_CONTENT)
+        changed.select(*columns).write.mode("overwrite").parquet(f"{work}/out/batch={batch_id:012d}")
+        late.write.mode("overwrite").parquet(f"{work}/late/batch={batch_id:012d}")
+        carried_next.write.mode("overwrite").parquet(f"{work}/state/batch={batch_id:012d}")
+
+    jobs.run_to_end(feed.writeStream.foreachBatch(process), f"{work}/checkpoint")
+    return read_output(spark, work, "channel string, updated_at timestamp, register_date string, "
+                                    "history_purchase_times int, max_purchase_path_length int")

@@ -270,3 +270,69 @@ def test_inactivity_timers_over_many_micro_batches(spark, small_dir, tmp_path):
     expected = ordered.inactivity_alerts(kept.select("event_id", "user_id", "event_time"),
                                          ["user_id"], "event_time", ["event_time", "event_id"], 9)
     assert bag(out.collect()) == bag(expected.collect())
+
+
+def _config_reloads(spark, odd_dir, earlier_first: bool):
+    """The rule table cut at its median update time into two reloads, each
+    written as its own file; versions without an update time go with the
+    earlier half."""
+    df = spark.read.parquet(f"{odd_dir}/purchase_config.parquet")
+    cut = df.agg(F.percentile_approx("updated_at", 0.5)).first()[0]
+    earlier = df.where(F.col("updated_at").isNull() | (F.col("updated_at") <= F.lit(cut)))
+    later = df.where(F.col("updated_at") > F.lit(cut))
+    halves = [earlier, later] if earlier_first else [later, earlier]
+    return [h.coalesce(1) for h in halves]
+
+
+def _brute_force_config_changes(reloads):
+    """Reloads replayed one after another in plain Python: the reference
+    answer for the stream, as (published, late) bags."""
+    from rivulet.plans.dimensions import CONFIG_CHANGE_ORDER, CONFIG_CONTENT
+
+    def key(r):
+        return tuple((r[c] is not None, r[c]) for c in CONFIG_CHANGE_ORDER)
+
+    carried, published, late = {}, [], []
+    for rows in reloads:
+        for channel in sorted({r["channel"] for r in rows}, key=lambda c: (c is not None, c)):
+            mine = sorted((r for r in rows if r["channel"] == channel), key=key)
+            last = carried.get(channel)
+            for r in mine:
+                if last is not None and key(r) < key(last):
+                    late.append(r)
+                    continue
+                if last is None or any(r[c] != last[c] for c in CONFIG_CONTENT):
+                    published.append(r)
+                last = r
+            carried[channel] = last
+    cols = ["channel", "updated_at", *CONFIG_CONTENT]
+    return (bag([tuple(r[c] for c in cols) for r in published]),
+            bag([tuple(r[c] for c in cols) for r in late]))
+
+
+def test_config_change_stream_matches_batch_over_reloads(spark, odd_dir, tmp_path):
+    from rivulet.plans import dimensions
+
+    feed, work = str(tmp_path / "feed"), str(tmp_path / "work")
+    first, second = _config_reloads(spark, odd_dir, earlier_first=True)
+    first.write.mode("append").parquet(f"{feed}/purchase_config.parquet")
+    streams.config_change_events_stream(spark, feed, work, max_files_per_trigger=1)
+    second.write.mode("append").parquet(f"{feed}/purchase_config.parquet")
+    out = streams.config_change_events_stream(spark, feed, work, max_files_per_trigger=1)
+    expected = dimensions.config_change_events(spark, odd_dir)
+    assert bag(out.collect()) == bag(expected.select(*out.columns).collect())
+    assert spark.read.parquet(f"{work}/late").count() == 0
+
+
+def test_config_change_stream_sets_aside_versions_older_than_carried(spark, odd_dir, tmp_path):
+    feed, work = str(tmp_path / "feed"), str(tmp_path / "work")
+    halves = _config_reloads(spark, odd_dir, earlier_first=False)
+    for half in halves:
+        half.write.mode("append").parquet(f"{feed}/purchase_config.parquet")
+    out = streams.config_change_events_stream(spark, feed, work, max_files_per_trigger=1)
+    published, late = _brute_force_config_changes([h.collect() for h in halves])
+    cols = ["channel", "updated_at", "register_date", "history_purchase_times",
+            "max_purchase_path_length"]
+    assert bag(out.select(*cols).collect()) == published
+    assert bag(spark.read.parquet(f"{work}/late").select(*cols).collect()) == late
+    assert sum(late.values()) > 0
