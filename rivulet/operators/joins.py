@@ -4,7 +4,7 @@ semi-joins against key sets, and as-of (version in force) joins.
 Equi-joins are left to Catalyst and adaptive execution: a side whose measured
 size is small becomes a broadcast at run time, and skewed partitions of a
 shuffled join are split.  An explicit broadcast is only requested after the
-side's row count has been checked against a bound.
+side's row count and byte size have been checked against bounds.
 """
 
 from __future__ import annotations
@@ -16,18 +16,27 @@ from pyspark.sql import functions as F
 
 from rivulet.operators import scan as S
 
-# Largest side, in rows, that is copied to every task on request.
+# Largest side that is copied to every task on request: at most this many
+# rows, and at most this many bytes of column values rendered as text.
 BROADCAST_ROW_LIMIT = 1_000_000
+BROADCAST_BYTE_LIMIT = 64 * 1024 * 1024
 
 
-def broadcast_if_small(df: DataFrame, row_limit: int = BROADCAST_ROW_LIMIT) -> DataFrame:
-    """Mark ``df`` for broadcast only if it has at most ``row_limit`` rows.
+def broadcast_if_small(df: DataFrame, row_limit: int = BROADCAST_ROW_LIMIT,
+                       byte_limit: int = BROADCAST_BYTE_LIMIT) -> DataFrame:
+    """Mark ``df`` for broadcast only if it has at most ``row_limit`` rows
+    and its values take at most ``byte_limit`` bytes.
 
-    The count is one cheap aggregate; above the limit the side is left to a
+    The row count is one cheap aggregate; only a side that passes it is
+    measured (the summed text length of its values, a second aggregate over
+    at most ``row_limit`` rows).  A side over either bound is left to a
     shuffled join (and to adaptive execution's own runtime size check).
     """
-    rows = df.count()
-    return F.broadcast(df) if rows <= row_limit else df
+    if df.count() > row_limit:
+        return df
+    widths = [F.coalesce(F.length(F.col(f"`{c}`").cast("string")), F.lit(0)) + 1 for c in df.columns]
+    size = df.select(sum(widths, F.lit(0)).alias("_w")).agg(F.sum("_w")).first()[0] or 0
+    return F.broadcast(df) if size <= byte_limit else df
 
 
 def join_with_fill(left: DataFrame, right: DataFrame, on: Sequence[str], how: str,

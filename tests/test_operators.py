@@ -20,6 +20,17 @@ def test_inner_and_left_join_with_fill(spark):
     assert (4, "zhaoliu", "NO_CITY") in rows_of(left.select("id", "name", "city"))
 
 
+def test_broadcast_only_within_row_and_byte_bounds(spark):
+    side = spark.createDataFrame([(1, "a" * 40), (2, None), (3, "bc")], "k int, v string")
+    # Values as text: "1" "a"*40 "2" "3" "bc" = 45 bytes (null counts 0), plus
+    # one per value (6) = 51.
+    assert joins.broadcast_if_small(side, byte_limit=51) is not side
+    assert joins.broadcast_if_small(side, byte_limit=50) is side
+    assert joins.broadcast_if_small(side, row_limit=2) is side
+    joined = spark.range(10).withColumnRenamed("id", "k").join(joins.broadcast_if_small(side), "k")
+    assert sorted(r["k"] for r in joined.collect()) == [1, 2, 3]
+
+
 def test_full_join_marks_missing_side(spark):
     cities = spark.createDataFrame([(1, "beijing"), (2, "nanjing"), (3, "chongqing"), (9, "xian")],
                                    "id int, city string")
