@@ -191,3 +191,35 @@ def test_changelog_retractions_replay_to_totals(spark):
             state.pop(name, None)
     assert state == {"a": 3, "d": 7}
     assert [r["seq"] for r in parsed.where(~F.col("_valid")).collect()] == [5, 6, 7]
+
+
+def test_changes_after_carried_version_with_nulls(spark):
+    import datetime as dt
+
+    from rivulet.operators.dimensions import changes_after
+
+    def t(h):
+        return dt.datetime(2026, 3, 1, h)
+
+    schema = "channel string, register_date string, history_purchase_times int, " \
+             "max_purchase_path_length int, updated_at timestamp"
+    carried = spark.createDataFrame([("a", "2026-01-01", 1, 5, t(2))], schema)
+    reload = spark.createDataFrame([
+        ("a", "2025-12-01", 1, 5, t(1)),        # before the carried version: late
+        ("a", "2026-01-01", 1, 5, t(2)),        # the carried version again: no change
+        ("a", "2026-01-01", None, 5, t(3)),     # count becomes null: a change
+        ("a", "2026-01-01", None, 5, t(4)),     # null equals null: no change
+        ("b", "2026-02-01", None, None, None),  # first version of b (null time first)
+        ("b", "2026-02-01", None, None, t(1)),  # same content: no change
+        ("b", "2026-02-02", None, None, t(2)),  # new date: a change
+    ], schema)
+    order = ["updated_at", "max_purchase_path_length", "history_purchase_times", "register_date"]
+    content = ["register_date", "history_purchase_times", "max_purchase_path_length"]
+    changed, late, carried_next = changes_after(carried, reload, "channel", order, content)
+    cols = ["channel", "updated_at"]
+    assert rows_of(changed.select(*cols)) == sorted(
+        [("a", t(3)), ("b", None), ("b", t(2))], key=repr)
+    assert rows_of(late.select(*cols)) == [("a", t(1))]
+    assert rows_of(carried_next.select(*cols)) == [("a", t(4)), ("b", t(2))]
+    first_reload, _, _ = changes_after(None, reload.where("channel = 'b'"), "channel", order, content)
+    assert first_reload.count() == 2
