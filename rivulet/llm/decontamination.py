@@ -23,7 +23,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from rivulet.llm.words import ALPHANUMERIC, blocks, lists
-from rivulet.session import new_work_dir
+from rivulet.operators.joins import broadcast_if_small
+from rivulet.session import ensure_checkpoint_dir, new_work_dir
 
 WINDOW = 10
 SLOP = 5
@@ -224,3 +225,16 @@ def benchmark_contamination(spark: SparkSession, tables_dir: str) -> DataFrame:
         "doc_id", "n_words", F.size("hits").cast("long").alias("n_hit"), F.size("items").cast("long").alias("n_items"),
         F.sha2(F.array_join("items", ","), 256).alias("items_sha256"), (F.size("hits") > 0).alias("contaminated"),
         F.size("near_items").cast("long").alias("n_near"))
+
+
+def without_contaminated(documents: DataFrame, benchmark: DataFrame) -> DataFrame:
+    """``documents`` without those whose text holds a window of a benchmark item.
+
+    The index knows texts by their hash here, so rows without an id and
+    repeated ids are judged by their own text.
+    """
+    ensure_checkpoint_dir(documents.sparkSession)
+    texts = documents.select(F.xxhash64("text").alias("doc_id"), "text")
+    found = contamination(texts, benchmark).where(F.size("hits") > 0).select(F.col("doc_id").alias("hash")) \
+        .distinct().checkpoint()
+    return documents.join(broadcast_if_small(found), F.xxhash64(documents["text"]) == F.col("hash"), "left_anti")
