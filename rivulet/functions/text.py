@@ -21,7 +21,7 @@ SPACE = " "
 
 def split_keep_inner(line: Column, separator_regex: str) -> Column:
     """Split on every single separator, dropping only trailing empty tokens."""
-    stripped = F.regexp_replace(line, f"{separator_regex}+$", "")
+    stripped = F.regexp_replace(line, f"{separator_regex}+\\z", "")
     return (F.when(line == "", F.array(F.lit("")))
              .when(stripped == "", F.array().cast("array<string>"))
              .otherwise(F.split(stripped, separator_regex, -1)))
@@ -58,9 +58,10 @@ def split_on_third(s: Column) -> tuple[Column, Column]:
 # SQL queries: a scalar function with an optional second argument, a table
 # function to be joined laterally, and a summing aggregate alias.
 SQL_FUNCTIONS = [
-    """CREATE OR REPLACE TEMPORARY FUNCTION suffix_concat(a STRING, b STRING DEFAULT NULL)
+    # A null argument gives null; only a missing one (the default, a character that text never holds) is left out.
+    """CREATE OR REPLACE TEMPORARY FUNCTION suffix_concat(a STRING, b STRING DEFAULT chr(0))
        RETURNS STRING
-       RETURN CASE WHEN b IS NULL THEN concat(a, '_xx') ELSE concat(a, '_xx_', b, '_yy') END""",
+       RETURN CASE WHEN b = chr(0) THEN concat(a, '_xx') ELSE concat(a, '_xx_', b, '_yy') END""",
     """CREATE OR REPLACE TEMPORARY FUNCTION split_on_third(s STRING)
        RETURNS TABLE (piece1 STRING, piece2 STRING)
        RETURN SELECT

@@ -20,7 +20,7 @@ from rivulet.operators import scan as S
 INSERT = "INSERT"
 DELETE = "DELETE"
 # An optional sign followed by decimal digits.
-INTEGER_TEXT = "^[+-]?[0-9]+$"
+INTEGER_TEXT = r"\A[+-]?[0-9]+\z"
 
 
 def parse_int_strict(text: Column) -> Column:

@@ -112,16 +112,15 @@ def count_per_partition(df: DataFrame) -> DataFrame:
                  .select("partition_id", F.coalesce("rows", F.lit(0)).alias("rows")))
 
 
-def map_partitions(df: DataFrame, fn: Callable[[int, pd.DataFrame], pd.DataFrame],
+def map_partitions(df: DataFrame, fn: Callable[[int, Iterator[pd.DataFrame]], Iterator[pd.DataFrame]],
                    schema: str) -> DataFrame:
-    """Run ``fn(partition_index, batch)`` over every Arrow batch of each
-    partition; the function sees which partition it is in."""
+    """Run ``fn(partition_index, batches)`` once over each partition.  The
+    function takes the whole partition batch by batch, so it needs no room
+    for all of it."""
     def run(batches: Iterable[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         from pyspark import TaskContext
 
-        index = TaskContext.get().partitionId()
-        for batch in batches:
-            yield fn(index, batch)
+        yield from fn(TaskContext.get().partitionId(), iter(batches))
 
     return df.mapInPandas(run, schema)
 

@@ -3,6 +3,8 @@ the account table itself."""
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -41,10 +43,12 @@ def event_account_right_join(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Every current account with each of its events, or one 'NO_EVENT' row."""
     ev = _events(spark, tables_dir).withColumnRenamed("user_id", "account_id")
     acc = _accounts(spark, tables_dir)
-    out = joins.join_with_fill(ev, acc, ["account_id"], "right",
-                               {"event_type": F.lit("NO_EVENT")})
-    return out.select("account_id", "event_id", "event_type", "name")
-
+    # As an inner join and the accounts without events, since adaptive
+    # execution can't split the left side of a right join at a busy account.
+    active = ev.join(acc, "account_id").select("account_id", "event_id", "event_type", "name")
+    idle = acc.join(ev.select("account_id").distinct(), "account_id", "left_anti").select(
+        "account_id", F.lit(None).cast("long").alias("event_id"), F.lit("NO_EVENT").alias("event_type"), "name")
+    return active.unionAll(idle)
 
 def account_activity_full_join(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Accounts full-joined with per-user event counts; the key comes from
@@ -70,13 +74,15 @@ def account_money_by_name_age_from_db(spark: SparkSession, url: str, db_table: s
 
 
 def write_current_accounts(spark: SparkSession, tables_dir: str, url: str,
-                           db_table: str = "accounts") -> DataFrame:
+                           db_table: str = "accounts", run_id: str | None = None) -> DataFrame:
     """Write the current account table into a database table (created if
-    absent, rows appended, no upsert) and read the table back.  Accounts
-    already in the target are skipped, so a retried write adds nothing
-    twice."""
+    absent, every row appended, no upsert) and read the table back.  Rows
+    carry the run that wrote them: a retry under the same ``run_id`` adds
+    nothing twice, and a later run appends all its accounts."""
+    run_id = run_id or uuid.uuid4().hex
     current = accounts_now(spark, tables_dir).select("account_id", "name", "age", "money")
-    io.append_new_rows(current, url, db_table, ["account_id"])
+    io.append_new_rows(current.withColumn("run_id", F.lit(run_id)), url, db_table, ["account_id"],
+                       column_types="run_id VARCHAR(64)", scope=F.col("run_id") == run_id)
     return io.read_jdbc(spark, url, db_table).select(
         F.col("ACCOUNT_ID").alias("account_id"), F.col("NAME").alias("name"),
         F.col("AGE").alias("age"), F.col("MONEY").alias("money"))

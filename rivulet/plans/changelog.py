@@ -38,8 +38,11 @@ def changelog_quarantine(spark: SparkSession, tables_dir: str) -> DataFrame:
 def changelog_retractions(spark: SparkSession, tables_dir: str,
                           rows_per_bucket: int = DEFAULT_ROWS_PER_BUCKET) -> DataFrame:
     """Each change to a name's score sum as (false, old) then (true, new)."""
-    out = changelog.retractions(_parsed(spark, tables_dir), "name", ["seq"], "score",
-                                rows_per_bucket)
+    return retractions_of(table(spark, tables_dir, "changelog_lines"), rows_per_bucket)
+
+
+def retractions_of(lines: DataFrame, rows_per_bucket: int = DEFAULT_ROWS_PER_BUCKET) -> DataFrame:
+    out = changelog.retractions(changelog.parse_changelog(lines), "name", ["seq"], "score", rows_per_bucket)
     return out.select("seq", "name", "is_add", "total")
 
 

@@ -3,6 +3,8 @@ running totals, segments, indexes and count windows."""
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+
 import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -135,24 +137,31 @@ def purchase_segments(spark: SparkSession, tables_dir: str,
                       rows_per_bucket: int = DEFAULT_ROWS_PER_BUCKET) -> DataFrame:
     """Per user, at each purchase: events since the previous purchase and
     their types as text."""
-    ev = user_events(spark, tables_dir).select("event_id", "user_id", "arrival_seq", "event_type")
-    return ordered.marker_segments(ev, ["user_id"], F.col("event_type") == "purchase",
-                                   "event_type", ARRIVAL, "event_id", rows_per_bucket)
+    return segments_at_purchases(user_events(spark, tables_dir), ["user_id"], rows_per_bucket)
+
+
+def segments_at_purchases(ev: DataFrame, keys: list[str],
+                          rows_per_bucket: int = DEFAULT_ROWS_PER_BUCKET) -> DataFrame:
+    ev = ev.select("event_id", *keys, "arrival_seq", "event_type")
+    return ordered.marker_segments(ev, keys, F.col("event_type") == "purchase", "event_type", ARRIVAL,
+                                   "event_id", rows_per_bucket)
 
 
 def global_marker_segments(spark: SparkSession, tables_dir: str,
                            rows_per_bucket: int = DEFAULT_ROWS_PER_BUCKET) -> DataFrame:
     """Without a key, at each purchase: events since the previous purchase."""
-    ev = user_events(spark, tables_dir).select("event_id", "arrival_seq", "event_type")
-    return ordered.marker_segments(ev, [], F.col("event_type") == "purchase",
-                                   "event_type", ARRIVAL, "event_id", rows_per_bucket)
+    return segments_at_purchases(user_events(spark, tables_dir), [], rows_per_bucket)
 
 
 def inactivity_alerts(spark: SparkSession, tables_dir: str,
                       rows_per_bucket: int = DEFAULT_ROWS_PER_BUCKET) -> DataFrame:
     """Alert 9 s of event time after a user's last activity, with the user's
     cumulative event count."""
-    ev = user_events(spark, tables_dir).select("event_id", "user_id", "event_time")
+    return alerts_after_silence(user_events(spark, tables_dir), rows_per_bucket)
+
+
+def alerts_after_silence(ev: DataFrame, rows_per_bucket: int = DEFAULT_ROWS_PER_BUCKET) -> DataFrame:
+    ev = ev.select("event_id", "user_id", "event_time")
     return ordered.inactivity_alerts(ev, ["user_id"], "event_time", ["event_time", "event_id"], 9,
                                      rows_per_bucket)
 
@@ -192,7 +201,10 @@ def sliding_count_window_totals(spark: SparkSession, tables_dir: str,
 
 def global_window_totals(spark: SparkSession, tables_dir: str) -> DataFrame:
     """One window per user over the whole input: events, purchases, amount."""
-    ev = user_events(spark, tables_dir)
+    return totals_by_user(user_events(spark, tables_dir))
+
+
+def totals_by_user(ev: DataFrame) -> DataFrame:
     return ev.groupBy("user_id").agg(
         F.count(F.lit(1)).alias("events"),
         F.count(F.when(F.col("event_type") == "purchase", 1)).alias("purchases"),
@@ -204,18 +216,19 @@ def count_per_partition(spark: SparkSession, tables_dir: str) -> DataFrame:
     return relational.count_per_partition(table(spark, tables_dir, "user_events"))
 
 
-def _partition_summary(index: int, batch: pd.DataFrame) -> pd.DataFrame:
-    return pd.DataFrame({
-        "partition_id": [index],
-        "rows": [len(batch)],
-        "first_arrival_seq": [batch["arrival_seq"].min() if len(batch) else None],
-        "last_arrival_seq": [batch["arrival_seq"].max() if len(batch) else None],
-    })
+def _partition_summary(index: int, batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    rows, first, last = 0, None, None
+    for batch in batches:
+        if len(batch):
+            low, high = int(batch["arrival_seq"].min()), int(batch["arrival_seq"].max())
+            rows, first, last = rows + len(batch), min(low, first or low), max(high, last or high)
+    yield pd.DataFrame({"partition_id": [index], "rows": [rows], "first_arrival_seq": [first],
+                        "last_arrival_seq": [last]})
 
 
 def map_partitions(spark: SparkSession, tables_dir: str) -> DataFrame:
     """A function over each partition's rows that knows its partition index:
-    per Arrow batch of the feed, its partition, row count and arrival range."""
+    per partition of the feed, its row count and arrival range."""
     ev = table(spark, tables_dir, "user_events").select("arrival_seq")
     return relational.map_partitions(
         ev, _partition_summary,

@@ -3,7 +3,7 @@ string functions, arrival-time windows and unions of line feeds."""
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from rivulet.functions.text import whitespace_tokens
@@ -36,21 +36,18 @@ def observe_counts(spark: SparkSession, tables_dir: str,
     """Lines and words counted beside the word count.
 
     The word count is written to ``counts_output`` (a fresh folder below
-    the work root when not given); the counters ride along that job as
-    observed metrics (exact, and counted once per successful task even when
-    tasks are retried).  The returned row holds them.
+    the work root when not given).  The counters are sums over written and
+    stored rows, so tasks that run again never count twice.
     """
     from rivulet.session import new_work_dir
 
-    logs = _logs(spark, tables_dir).withColumn("_tokens", whitespace_tokens(F.col("line")))
-    observation = Observation("line_and_word_counters")
-    observed = logs.observe(observation, F.count(F.lit(1)).alias("lines"),
-                            F.sum(F.size("_tokens")).cast("long").alias("words"))
-    counts = observed.select(F.explode("_tokens").alias("word")).groupBy("word").count()
-    counts.write.mode("errorifexists").parquet(counts_output or new_work_dir(spark, "word_counts"))
-    metrics = observation.get
-    return spark.createDataFrame([(int(metrics["lines"]), int(metrics["words"] or 0))],
-                                 "lines long, words long")
+    path = counts_output or new_work_dir(spark, "word_counts")
+    lines = _logs(spark, tables_dir)
+    lines.select(F.explode(whitespace_tokens(F.col("line"))).alias("word")).groupBy("word").count() \
+         .write.mode("errorifexists").parquet(path)
+    words = spark.read.schema("word string, count long").parquet(path)
+    total = words.agg(F.sum("count")).first()[0] or 0
+    return lines.agg(F.count(F.lit(1)).alias("lines"), F.lit(int(total)).cast("long").alias("words"))
 
 
 def parse_lines(logs: DataFrame) -> DataFrame:
@@ -58,7 +55,7 @@ def parse_lines(logs: DataFrame) -> DataFrame:
 
     Adds ``_good`` (at least two fields remain), ``level`` and ``message``.
     """
-    fields = F.split(F.regexp_replace("line", ",+$", ""), ",", -1)
+    fields = F.split(F.regexp_replace("line", ",+\\z", ""), ",", -1)
     good = (F.size(fields) >= 2) & (F.col("line") != "")
     return logs.select("*", good.alias("_good"),
                        F.when(good, fields[0]).alias("level"),

@@ -102,7 +102,11 @@ def punctuated_watermark(spark: SparkSession, tables_dir: str,
 
 
 def _tagged(spark: SparkSession, tables_dir: str, rows_per_bucket: int) -> DataFrame:
-    sc = score_events(spark, tables_dir).select("arrival_seq", "class_id", "event_time", "score")
+    return tagged_scores(score_events(spark, tables_dir), rows_per_bucket)
+
+
+def tagged_scores(sc: DataFrame, rows_per_bucket: int = DEFAULT_ROWS_PER_BUCKET) -> DataFrame:
+    sc = sc.select("arrival_seq", "class_id", "event_time", "score")
     return lateness.lateness_tags(sc, "event_time", ARRIVAL, LATENESS_WINDOW,
                                   WATERMARK_DELAY_SECONDS, ALLOWED_LATENESS_SECONDS,
                                   rows_per_bucket)

@@ -8,14 +8,16 @@ resumes from its checkpoint instead of starting over.
 
 from __future__ import annotations
 
+from typing import Callable
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from rivulet.functions.text import space_tokens
-from rivulet.plans import topics
+from rivulet.plans import events, topics
 from rivulet.plans.common import table
 from rivulet.session import ensure_utc, new_work_dir
-from rivulet.streaming import jobs
+from rivulet.streaming import history, jobs
 
 
 def ingest_user_events(spark: SparkSession, tables_dir: str, work_dir: str | None = None,
@@ -63,114 +65,60 @@ def decode_topic_payloads(spark: SparkSession, tables_dir: str,
     return spark.read.parquet(f"{work}/out/decoded").select(*topics.DECODED_COLUMNS)
 
 
-def global_window_totals(spark: SparkSession, tables_dir: str,
-                         work_dir: str | None = None) -> DataFrame:
-    """Per-user totals over the whole input, emitted once the input ends.
-
-    The stream is de-duplicated by event id and aggregated in state; the
-    complete result is written when the available input is exhausted.
-    """
+def _followed(spark: SparkSession, tables_dir: str, feed: str, keys: list[str], row_id: str, work_dir: str,
+              compute: Callable[[DataFrame], DataFrame], max_files_per_trigger: int | None = None,
+              aside: Callable[[DataFrame], DataFrame] | None = None) -> DataFrame:
+    """``compute`` over everything that a feed has brought so far; what the
+    keys of new rows give is computed again, the rest stays."""
     ensure_utc(spark)
-    work = work_dir or new_work_dir(spark, "global_window_totals")
-    events = jobs.read_feed(spark, tables_dir, "user_events").dropDuplicates(["event_id"])
-    totals = events.groupBy("user_id").agg(
-        F.count(F.lit(1)).alias("events"),
-        F.count(F.when(F.col("event_type") == "purchase", 1)).alias("purchases"),
-        F.sum("amount_cents").alias("amount_cents"))
-    merge = jobs.merge_updates(f"{work}/target", ["user_id"], lambda df: df)
-    jobs.run_to_end(totals.writeStream.outputMode("update").foreachBatch(merge),
-                    f"{work}/checkpoint")
-    return jobs.latest_version(spark, f"{work}/target").select(
-        "user_id", "events", "purchases", "amount_cents")
+    rows = jobs.read_feed(spark, tables_dir, feed, max_files_per_trigger)
+    history.collect(rows, keys, work_dir, f"{work_dir}/checkpoint", aside)
+    return history.refresh(spark, rows.schema, keys, row_id, work_dir, compute)
 
 
-def _segments_stream(spark: SparkSession, tables_dir: str, keys: list[str], key_types: str,
-                     work: str, max_files_per_trigger: int | None) -> DataFrame:
-    from rivulet.streaming.stateful import marker_segments_sink, read_segments
-
-    feed = jobs.read_feed(spark, tables_dir, "user_events", max_files_per_trigger)
-    events = feed.select(*keys, "event_id", "arrival_seq", "event_type")
-    marker_segments_sink(events, keys, key_types, "arrival_seq", "event_id", "event_type",
-                         "purchase", work, f"{work}/checkpoint")
-    return read_segments(spark, work, keys, key_types, "event_id")
+def global_window_totals(spark: SparkSession, tables_dir: str, work_dir: str | None = None) -> DataFrame:
+    """Per-user totals over the whole input, emitted once the input ends."""
+    return _followed(spark, tables_dir, "user_events", ["user_id"], "event_id",
+                     work_dir or new_work_dir(spark, "global_window_totals"), events.totals_by_user)
 
 
 def purchase_segments_stream(spark: SparkSession, tables_dir: str, work_dir: str | None = None,
                              max_files_per_trigger: int | None = None) -> DataFrame:
-    """Per-user purchase segments from the event stream; open segments are
-    carried in a versioned state table between micro-batches, so a restart
-    neither loses nor repeats a segment."""
-    ensure_utc(spark)
-    work = work_dir or new_work_dir(spark, "purchase_segments")
-    return _segments_stream(spark, tables_dir, ["user_id"], "user_id long", work,
-                            max_files_per_trigger)
+    """Per-user purchase segments of the event stream.  An event that arrives
+    late changes the segments it belongs to."""
+    return _followed(spark, tables_dir, "user_events", ["user_id"], "event_id",
+                     work_dir or new_work_dir(spark, "purchase_segments"),
+                     lambda ev: events.segments_at_purchases(ev, ["user_id"]), max_files_per_trigger)
 
 
 def global_marker_segments_stream(spark: SparkSession, tables_dir: str, work_dir: str | None = None,
                                   max_files_per_trigger: int | None = None) -> DataFrame:
-    """Purchase segments of the whole stream without a key; the one open
-    segment is carried in the state table between micro-batches."""
-    ensure_utc(spark)
-    work = work_dir or new_work_dir(spark, "global_marker_segments")
-    return _segments_stream(spark, tables_dir, [], "_all int", work, max_files_per_trigger)
+    """Purchase segments of the whole stream without a key."""
+    return _followed(spark, tables_dir, "user_events", [], "event_id",
+                     work_dir or new_work_dir(spark, "global_marker_segments"),
+                     lambda ev: events.segments_at_purchases(ev, []), max_files_per_trigger)
 
 
 def purchase_path_alerts_stream(spark: SparkSession, tables_dir: str, work_dir: str | None = None,
                                 max_files_per_trigger: int | None = None) -> DataFrame:
-    """Each purchase of the event stream scored against its channel's rule
-    in force: path length since the (user, channel)'s previous purchase and
-    its earlier purchases.
-
-    Per (user, channel), the open path length, the purchase count and the
-    last processed position are carried between micro-batches in the state
-    table, so a restart neither loses nor repeats an alert.  The rule table
-    is read for every batch, so a newly added rule version applies to the
-    events it governs.
-    """
+    """Each purchase of the event stream against its channel's rule in force:
+    path length since the (user, channel)'s previous purchase, and earlier
+    purchases."""
     from rivulet.plans import dimensions
-    from rivulet.streaming.stateful import read_output, segment_stream_sink
 
-    ensure_utc(spark)
-    work = work_dir or new_work_dir(spark, "purchase_path_alerts")
-    feed = jobs.read_feed(spark, tables_dir, "user_events", max_files_per_trigger)
-    events = feed.where(F.col("channel").isNotNull()).select(
-        "user_id", "channel", "event_id", "arrival_seq", "event_type", "event_time")
-
-    def alerts(groups: DataFrame) -> DataFrame:
-        purchases = groups.where(F.col("event_id").isNotNull()).select(
-            "event_id", "user_id", "channel", "event_time", F.col("_size").alias("path_length"),
-            F.col("_markers").alias("earlier_purchases"))
-        return dimensions.score_purchases(purchases, dimensions.channel_rules(spark, tables_dir))
-
-    segment_stream_sink(events, ["user_id", "channel"], "user_id long, channel string",
-                        "arrival_seq", "event_id", "event_type", "purchase", work,
-                        f"{work}/checkpoint", alerts, with_path=False,
-                        marker_columns=["event_time"])
-    return read_output(spark, work, dimensions.PURCHASE_ALERT_SCHEMA)
+    rules = dimensions.channel_rules(spark, tables_dir)
+    return _followed(spark, tables_dir, "user_events", ["user_id"], "event_id",
+                     work_dir or new_work_dir(spark, "purchase_path_alerts"),
+                     lambda ev: dimensions.purchase_paths(ev, rules), max_files_per_trigger)
 
 
 def inactivity_alerts_stream(spark: SparkSession, tables_dir: str, work_dir: str | None = None,
-                             max_files_per_trigger: int | None = None,
-                             max_lateness_seconds: int = 7200) -> DataFrame:
-    """Alerts 9 s of event time after a user's last activity, with the
-    user's cumulative event count, from the event stream.
-
-    Event times arrive out of order; events wait in the state table until
-    the watermark (greatest event time seen minus ``max_lateness_seconds``)
-    passes their alert time, and the per-user counts of finalized events are
-    kept beside them, so a restart resumes with its counts and pending
-    timers.  Rows later than the allowed lateness are kept in a late output
-    instead of being counted.  At the end of the input the pending timers
-    fire.
-    """
-    from rivulet.streaming.stateful import inactivity_result, inactivity_sink
-
-    ensure_utc(spark)
-    work = work_dir or new_work_dir(spark, "inactivity_alerts")
-    feed = jobs.read_feed(spark, tables_dir, "user_events", max_files_per_trigger)
-    inactivity_sink(feed, "user_id", "user_id long", "event_time", "event_id", 9,
-                    max_lateness_seconds, work, f"{work}/checkpoint")
-    return inactivity_result(spark, work, "user_id", "user_id long", "event_time", "event_id", 9)
+                             max_files_per_trigger: int | None = None) -> DataFrame:
+    """Alerts 9 s of event time after a user's last activity, with the user's
+    cumulative event count.  However late an event arrives, it is counted."""
+    return _followed(spark, tables_dir, "user_events", ["user_id"], "event_id",
+                     work_dir or new_work_dir(spark, "inactivity_alerts"), events.alerts_after_silence,
+                     max_files_per_trigger)
 
 
 def account_enrichment_stream(spark: SparkSession, tables_dir: str, url: str,
@@ -184,7 +132,8 @@ def account_enrichment_stream(spark: SparkSession, tables_dir: str, url: str,
     enriching, so the snapshot is loaded before the first batch and each
     later batch sees the versions present by then.  Rows carry their batch
     id; a retried batch appends only the events that batch has not written
-    yet.  Replayed deliveries (same arrival position) are skipped.
+    yet.  Replayed deliveries are recognised by their event id, whatever
+    their order.
     Returns the database table read back.
     """
     from rivulet.plans import accounts
@@ -192,16 +141,11 @@ def account_enrichment_stream(spark: SparkSession, tables_dir: str, url: str,
 
     ensure_utc(spark)
     work = work_dir or new_work_dir(spark, "account_enrichment")
-    feed = jobs.read_feed(spark, tables_dir, "user_events", max_files_per_trigger)
-    position_root = f"{work}/position"
+    feed = jobs.read_feed(spark, tables_dir, "user_events", max_files_per_trigger) \
+               .select("event_id", "arrival_seq", "event_time", "user_id").dropDuplicates(["event_id"])
 
     def process(batch: DataFrame, batch_id: int) -> None:
-        rows = batch.select("event_id", "arrival_seq", "event_time", "user_id") \
-                    .dropDuplicates(["event_id"])
-        last = jobs.read_position(spark, position_root, batch_id - 1)
-        if last is not None:
-            rows = rows.where(F.col("arrival_seq") > F.lit(last))
-        rows = rows.persist()
+        rows = batch.persist()
         try:
             versions = table(spark, tables_dir, "accounts").join(
                 rows.select(F.col("user_id").alias("account_id")).distinct(), "account_id",
@@ -209,9 +153,6 @@ def account_enrichment_stream(spark: SparkSession, tables_dir: str, url: str,
             enriched = accounts.enrich_with_accounts(rows, versions)
             io.append_new_rows(enriched.withColumn("batch_id", F.lit(batch_id).cast("long")),
                                url, db_table, ["event_id"], scope=F.col("batch_id") == batch_id)
-            newest = rows.agg(F.max("arrival_seq")).first()[0]
-            jobs.write_position(spark, position_root, batch_id,
-                                max(v for v in (last, newest, -1) if v is not None))
         finally:
             rows.unpersist()
 
@@ -268,69 +209,29 @@ def publish_dedup_stream(spark: SparkSession, tables_dir: str, work_dir: str | N
 
 def changelog_retractions_stream(spark: SparkSession, tables_dir: str, work_dir: str | None = None,
                                  max_files_per_trigger: int | None = None) -> DataFrame:
-    """Retractions and additions of the per-name score sums, produced from
-    the changelog stream in line order.
-
-    Each name's running (sum, count) is carried between micro-batches in a
-    versioned state table, and the last processed seq beside it, so a
-    restart neither loses nor repeats a change and replayed lines are
-    skipped.  Invalid lines go to a quarantine output.
-    """
-    from rivulet.operators import changelog as C
-    from rivulet.streaming.stateful import read_output
-
-    ensure_utc(spark)
-    work = work_dir or new_work_dir(spark, "changelog_retractions")
-    feed = jobs.read_feed(spark, tables_dir, "changelog_lines", max_files_per_trigger)
-    state_schema = "name string, total_score long, row_count long"
-
-    def process(batch: DataFrame, batch_id: int) -> None:
-        last = jobs.read_position(spark, f"{work}/position", batch_id - 1)
-        lines = batch if last is None else batch.where(F.col("seq") > F.lit(last))
-        parsed = C.parse_changelog(lines.dropDuplicates(["seq"])).persist()
-        try:
-            previous = None
-            if batch_id > 0:
-                previous = spark.read.schema(state_schema).parquet(
-                    f"{work}/state/batch={batch_id - 1:012d}")
-            parsed.where(~F.col("_valid")).select("seq", "line").write.mode("overwrite") \
-                  .parquet(f"{work}/quarantine/batch={batch_id:012d}")
-            C.retractions(parsed, "name", ["seq"], start=previous).write.mode("overwrite") \
-                .parquet(f"{work}/out/batch={batch_id:012d}")
-            C.carry_totals(previous, parsed, ["name"]).write.mode("overwrite") \
-                .parquet(f"{work}/state/batch={batch_id:012d}")
-            newest = parsed.agg(F.max("seq")).first()[0]
-            jobs.write_position(spark, f"{work}/position", batch_id,
-                                max(v for v in (last, newest, -1) if v is not None))
-        finally:
-            parsed.unpersist()
+    """Retractions and additions of the per-name score sums, in line order,
+    from the changelog stream.  Invalid lines also go to ``<work>/aside``."""
+    from rivulet.operators.changelog import parse_changelog
+    from rivulet.plans import changelog
 
-    jobs.run_to_end(feed.writeStream.foreachBatch(process), f"{work}/checkpoint")
-    return read_output(spark, work, "seq long, name string, is_add boolean, total long")
+    return _followed(spark, tables_dir, "changelog_lines", [], "seq",
+                     work_dir or new_work_dir(spark, "changelog_retractions"), changelog.retractions_of,
+                     max_files_per_trigger,
+                     lambda lines: parse_changelog(lines).where(~F.col("_valid")).select("seq", "line"))
 
 
-def lateness_window_firings_stream(spark: SparkSession, tables_dir: str,
-                                   work_dir: str | None = None,
+def lateness_window_firings_stream(spark: SparkSession, tables_dir: str, work_dir: str | None = None,
                                    max_files_per_trigger: int | None = None) -> DataFrame:
-    """Ten-second class windows over the score stream in arrival order,
-    fired on a 3-second watermark and refired for each row up to 5 seconds
-    late; expired rows go to a separate late output (``<work>/late``).
-
-    The open windows, the greatest event time and the last arrival position
-    are carried between micro-batches, so a restart neither loses nor
-    repeats a firing; at the end of the input every unfired window fires.
-    """
+    """Ten-second class windows over the score stream, fired on a 3-second
+    watermark and again for each row up to 5 seconds late.  The watermark
+    follows the order of arrival positions, not that of files."""
+    from rivulet.operators import lateness
     from rivulet.plans import scores
-    from rivulet.streaming.stateful import window_firings_result, window_firings_sink
 
-    ensure_utc(spark)
-    work = work_dir or new_work_dir(spark, "lateness_window_firings")
-    feed = jobs.read_feed(spark, tables_dir, "score_events", max_files_per_trigger)
-    events = feed.select("arrival_seq", "class_id", "event_time", "score")
-    window_firings_sink(events, ["class_id"], "class_id string", "event_time", "arrival_seq",
-                        "score", scores.LATENESS_WINDOW, scores.WATERMARK_DELAY_SECONDS,
-                        scores.ALLOWED_LATENESS_SECONDS, work, f"{work}/checkpoint")
-    return window_firings_result(spark, work, ["class_id"], "class_id string")
+    return _followed(spark, tables_dir, "score_events", [], "arrival_seq",
+                     work_dir or new_work_dir(spark, "lateness_window_firings"),
+                     lambda sc: lateness.window_firings(scores.tagged_scores(sc), ["class_id"], ["arrival_seq"], "score"),
+                     max_files_per_trigger)
 
 
 def config_change_events_stream(spark: SparkSession, tables_dir: str,
@@ -350,8 +251,6 @@ def config_change_events_stream(spark: SparkSession, tables_dir: str,
     from rivulet.operators.dimensions import changes_after
     from rivulet.plans.dimensions import CONFIG_CHANGE_ORDER, CONFIG_CONTENT
     from rivulet.sources.tables import SCHEMAS
-    from rivulet.streaming.stateful import read_output
-
     ensure_utc(spark)
     work = work_dir or new_work_dir(spark, "config_change_events")
     feed = jobs.read_feed(spark, tables_dir, "purchase_config", max_files_per_trigger)
@@ -369,5 +268,4 @@ def config_change_events_stream(spark: SparkSession, tables_dir: str,
         carried_next.write.mode("overwrite").parquet(f"{work}/state/batch={batch_id:012d}")
 
     jobs.run_to_end(feed.writeStream.foreachBatch(process), f"{work}/checkpoint")
-    return read_output(spark, work, "channel string, updated_at timestamp, register_date string, "
-                                    "history_purchase_times int, max_purchase_path_length int")
+    return spark.read.schema(schema).parquet(f"{work}/out").select(*columns)

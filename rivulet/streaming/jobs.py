@@ -23,7 +23,6 @@ from typing import Callable, Sequence
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
-from pyspark.sql.utils import AnalysisException
 
 from rivulet.operators import changelog
 from rivulet.operators.relational import latest_per_key
@@ -46,11 +45,14 @@ def read_feed(spark: SparkSession, tables_dir: str, name: str,
     return reader.parquet(path)
 
 
-def run_to_end(writer: DataStreamWriter, checkpoint: str, timeout_seconds: int = 3600) -> None:
-    """Start the query with its checkpoint, process all available input and stop."""
+def run_to_end(writer: DataStreamWriter, checkpoint: str, timeout_seconds: float | None = None) -> None:
+    """Start the query with its checkpoint, process all available input and
+    stop; a time limit is only set if the caller gives one."""
     query = writer.option("checkpointLocation", checkpoint).trigger(availableNow=True).start()
     try:
-        if not query.awaitTermination(timeout_seconds):
+        if timeout_seconds is None:
+            query.awaitTermination()
+        elif not query.awaitTermination(timeout_seconds):
             raise TimeoutError("streaming query did not finish")
     finally:
         if query.isActive:
@@ -59,25 +61,6 @@ def run_to_end(writer: DataStreamWriter, checkpoint: str, timeout_seconds: int =
         raise query.exception()
 
 
-def read_position(spark: SparkSession, root: str, batch_id: int) -> int | None:
-    """The last processed arrival position saved by batch ``batch_id``, or
-    None before the first batch."""
-    if batch_id < 0:
-        return None
-    try:
-        row = spark.read.schema("position long").parquet(f"{root}/batch={batch_id:012d}").first()
-    except AnalysisException:
-        return None
-    return None if row is None else row["position"]
-
-
-def write_position(spark: SparkSession, root: str, batch_id: int, position: int) -> None:
-    """Save the last processed arrival position after batch ``batch_id``
-    (overwrite, so a retried batch saves the same value)."""
-    spark.createDataFrame([(int(position),)], "position long").coalesce(1) \
-         .write.mode("overwrite").parquet(f"{root}/batch={batch_id:012d}")
-
-
 # ----------------------------------------------------------------------------
 # Exactly-once ingest of the event topic.
 

@@ -1,24 +1,15 @@
-"""Shared fixtures: a local session, the test data folder, and helpers that
-compare a DataFrame with a DuckDB statement as bags of normalized rows."""
+"""Shared fixtures: a local session and the test data folder."""
 
 from __future__ import annotations
 
-import datetime as dt
-import math
 import os
 import sys
-from collections import Counter
 
-import duckdb
 import pytest
 
 sys.path.insert(0, os.path.dirname(os.path.dirname(os.path.abspath(__file__))))
 
 DATA_ROOT = os.environ["TEST_DATA_DIR"]
-TABLES = ["user_events", "accounts", "purchase_config", "score_events", "class_labels",
-          "rate_history", "log_lines", "changelog_lines", "sms_messages", "allowlist_versions",
-          "topic_messages"]
-EPOCH = dt.datetime(1970, 1, 1)
 
 
 @pytest.fixture(scope="session")
@@ -45,41 +36,3 @@ def odd_dir() -> str:
     if not os.path.isdir(path):
         pytest.skip("no odd-rows tables next to the test data")
     return path
-
-
-def normalize(value):
-    if value is None:
-        return None
-    if isinstance(value, float):
-        return None if math.isnan(value) else round(value, 6)
-    if isinstance(value, dt.datetime):
-        if value.tzinfo is not None:
-            value = value.astimezone(dt.timezone.utc).replace(tzinfo=None)
-        return ("ts", (value - EPOCH) // dt.timedelta(microseconds=1))
-    if isinstance(value, dt.date):
-        return ("date", value.toordinal())
-    if isinstance(value, (bytes, bytearray, memoryview)):
-        return bytes(value)
-    if isinstance(value, dict):
-        return tuple(normalize(v) for v in value.values())
-    if isinstance(value, (list, tuple)):
-        return tuple(normalize(v) for v in value)
-    return value
-
-
-def bag(rows) -> Counter:
-    return Counter(tuple(normalize(v) for v in row) for row in rows)
-
-
-def duckdb_rows(tables_dir: str, sql: str):
-    con = duckdb.connect()
-    con.execute("SET TimeZone = 'UTC'")
-    for name in TABLES:
-        path = f"{tables_dir}/{name}.parquet"
-        if os.path.exists(path):
-            con.execute(f"CREATE VIEW {name} AS SELECT * FROM read_parquet('{path}')")
-    return con.execute(sql).fetchall()
-
-
-def rows_of(df):
-    return sorted(map(tuple, df.collect()), key=repr)

@@ -2,9 +2,10 @@
 
 from __future__ import annotations
 
+import pytest
 from pyspark.sql import functions as F
 
-from conftest import rows_of
+from table_rows import rows_of
 from rivulet.functions.text import space_tokens, split_on_third, suffix_concat, whitespace_tokens
 from rivulet.operators import changelog, iterate, joins, lateness, ordered, relational, windows
 
@@ -223,3 +224,34 @@ def test_changes_after_carried_version_with_nulls(spark):
     assert rows_of(carried_next.select(*cols)) == [("a", t(4)), ("b", t(2))]
     first_reload, _, _ = changes_after(None, reload.where("channel = 'b'"), "channel", order, content)
     assert first_reload.count() == 2
+
+
+@pytest.mark.parametrize("end", ["\r", "\u0085", "\u2028"])
+def test_line_ends_inside_a_field_are_text(spark, end):
+    from rivulet.functions.text import space_tokens
+    from rivulet.operators.changelog import parse_int_strict
+    from rivulet.plans.logs import parse_lines
+
+    row = spark.createDataFrame([(f"a {end}", f"12{end}", f"INFO,{end}")], "a string, b string, line string")
+    assert row.select(space_tokens(F.col("a"))).first()[0] == ["a", end]
+    assert row.select(parse_int_strict(F.col("b"))).first()[0] is None
+    assert parse_lines(row).select("_good", "level", "message").first() == (True, "INFO", end)
+
+
+def test_suffix_concat_in_sql_tells_null_from_missing(spark):
+    from rivulet.functions.text import register_sql_functions
+
+    register_sql_functions(spark)
+    assert spark.sql("SELECT suffix_concat('a'), suffix_concat('a', 'b'), suffix_concat('a', NULL)").first() \
+        == ("a_xx", "a_xx_b_yy", None)
+
+
+def test_map_partitions_calls_the_function_once_per_partition(spark):
+    from rivulet.operators.relational import map_partitions
+
+    def count(index, batches):
+        import pandas as pd
+        yield pd.DataFrame({"part": [index], "rows": [sum(map(len, batches))]})
+
+    out = map_partitions(spark.range(0, 60_000, 1, 2), count, "part int, rows long")
+    assert sorted(map(tuple, out.collect())) == [(0, 30_000), (1, 30_000)]

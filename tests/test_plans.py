@@ -9,7 +9,7 @@ import io
 
 import pytest
 
-from conftest import bag
+from table_rows import bag
 from rivulet.plans import accounts, changelog, dimensions, events, logs, scores
 
 
@@ -121,8 +121,10 @@ def test_database_write_run_twice_adds_no_row_twice(spark, odd_dir, tmp_path):
     from rivulet.plans.common import accounts_now
 
     url = f"jdbc:derby:{tmp_path}/db;create=true"
-    first = accounts.write_current_accounts(spark, odd_dir, url)
-    again = accounts.write_current_accounts(spark, odd_dir, url)
+    first = accounts.write_current_accounts(spark, odd_dir, url, run_id="a")
+    again = accounts.write_current_accounts(spark, odd_dir, url, run_id="a")
     current = accounts_now(spark, odd_dir).select("account_id", "name", "age", "money")
     assert first.count() == again.count() == current.count()
     assert bag(again.collect()) == bag(current.collect())
+    later = accounts.write_current_accounts(spark, odd_dir, url, run_id="b")
+    assert later.count() == 2 * current.count()

@@ -5,10 +5,12 @@ from __future__ import annotations
 
 import os
 
+import pytest
 from pyspark.sql import functions as F
 
-from conftest import bag
-from rivulet.plans import changelog, events, streams
+from table_rows import bag
+from rivulet.plans import changelog, dimensions, events, scores, streams
+from rivulet.streaming import history
 
 
 def _write_half(spark, source_dir, name, feed_dir, order, first: bool, extra=None):
@@ -77,32 +79,45 @@ def test_segments_over_many_micro_batches(spark, small_dir, tmp_path):
         part.coalesce(1).write.mode("append").parquet(f"{feed}/user_events.parquet")
     out = streams.purchase_segments_stream(spark, feed, work, max_files_per_trigger=1)
     assert bag(out.collect()) == bag(events.purchase_segments(spark, small_dir).collect())
-    assert len([d for d in os.listdir(os.path.join(work, "out"))
-                if d.startswith("batch=")]) == 4
-
-
-def test_segment_step_carries_open_segments_and_skips_replays(spark):
-    from rivulet.streaming.stateful import closed_segments, next_state, segment_groups
-
-    cols = "k long, seq long, id long, t string"
-    first = spark.createDataFrame(
-        [(1, 1, 10, "view"), (1, 2, 11, "view"), (2, 3, 12, "purchase"), (2, 4, 13, "search"),
-         (1, 2, 11, "view")], cols)
-    groups = segment_groups(first, ["k"], "seq", "id", "t", "purchase", None)
-    assert closed_segments(groups, ["k"], "id").count() == 0
-    state = next_state(groups, None, ["k"], "id")
-    assert sorted(map(tuple, state.collect())) == [(1, 2, "view view ", 0, 2, 11),
-                                                   (2, 1, "search ", 1, 4, 13)]
-
-    # The second batch replays row 11 (already processed) and a null type.
-    second = spark.createDataFrame(
-        [(1, 2, 11, "view"), (1, 5, 14, None), (1, 6, 15, "purchase"), (2, 7, 16, "purchase"),
-         (3, 8, 17, "purchase")], cols)
-    groups = segment_groups(second, ["k"], "seq", "id", "t", "purchase", state)
-    closed = sorted(map(tuple, closed_segments(groups, ["k"], "id").collect()))
-    assert closed == [(1, 15, 3, "view view "), (2, 16, 1, "search ")]
-    state = sorted(map(tuple, next_state(groups, state, ["k"], "id").collect()))
-    assert state == [(1, 0, "", 1, 6, 15), (2, 0, "", 2, 7, 16), (3, 0, "", 1, 8, 17)]
+
+
+@pytest.mark.parametrize("stream, batch, name, order", [
+    (streams.purchase_segments_stream, events.purchase_segments, "user_events", "arrival_seq"),
+    (streams.global_marker_segments_stream, events.global_marker_segments, "user_events", "arrival_seq"),
+    (streams.inactivity_alerts_stream, events.inactivity_alerts, "user_events", "arrival_seq"),
+    (streams.purchase_path_alerts_stream, dimensions.purchase_path_alerts, "user_events", "arrival_seq"),
+    (streams.changelog_retractions_stream, changelog.changelog_retractions, "changelog_lines", "seq"),
+    (streams.lateness_window_firings_stream, scores.lateness_window_firings, "score_events", "arrival_seq")])
+def test_later_half_first_gives_the_same_rows(spark, small_dir, tmp_path, stream, batch, name, order):
+    feed, work = str(tmp_path / "feed"), str(tmp_path / "work")
+    spark.read.parquet(f"{small_dir}/purchase_config.parquet").write.parquet(f"{feed}/purchase_config.parquet")
+    _write_half(spark, small_dir, name, feed, order, False)
+    stream(spark, feed, work)
+    _write_half(spark, small_dir, name, feed, order, True)
+    out, expected = stream(spark, feed, work), batch(spark, small_dir)
+    assert bag(out.collect()) == bag(expected.select(*out.columns).collect())
+
+
+def test_only_touched_buckets_are_written_and_lost_rows_are_an_error(spark, tmp_path):
+    schema = "user_id long, event_id long"
+    feed, work = str(tmp_path / "feed"), str(tmp_path / "work")
+
+    def run(rows):
+        spark.createDataFrame(rows, schema).coalesce(1).write.mode("append").parquet(feed)
+        stream = spark.readStream.schema(schema).parquet(feed)
+        history.collect(stream, ["user_id"], work, f"{work}/checkpoint")
+        out = history.refresh(spark, stream.schema, ["user_id"], "event_id", work,
+                              lambda rows: rows.groupBy("user_id").count())
+        return sorted(map(tuple, out.collect()))
+
+    assert run([(u, u) for u in range(200)]) == [(u, 1) for u in range(200)]
+    # One user gets a new event and a copy of an old one.
+    assert run([(7, 1000), (7, 7)]) == [(u, 2 if u == 7 else 1) for u in range(200)]
+    written = [d for d in os.listdir(f"{work}/out/version=000000000001") if d.startswith("bucket=")]
+    assert len(written) == 1
+    os.rename(f"{work}/history/version=000000000001", f"{work}/lost")
+    with pytest.raises(Exception, match="missing"):
+        run([(8, 2000)])
 
 
 def test_purchase_path_alerts_resume_without_loss_or_repeats(spark, odd_dir, tmp_path):
@@ -120,36 +135,6 @@ def test_purchase_path_alerts_resume_without_loss_or_repeats(spark, odd_dir, tmp
     assert bag(out.collect()) == bag(expected.collect())
 
 
-def test_inactivity_timers_resume_with_counts_and_pending_timers(spark, small_dir, tmp_path):
-    from rivulet.operators import ordered
-    from rivulet.plans.common import user_events
-
-    feed, work = str(tmp_path / "feed"), str(tmp_path / "work")
-    _write_half(spark, small_dir, "user_events", feed, "arrival_seq", True)
-    streams.inactivity_alerts_stream(spark, feed, work, max_lateness_seconds=60)
-    # Some events were final before the stop and left the pending state.
-    assert spark.read.parquet(f"{work}/counts").count() > 0
-    _write_half(spark, small_dir, "user_events", feed, "arrival_seq", False)
-    out = streams.inactivity_alerts_stream(spark, feed, work, max_lateness_seconds=60)
-    late = spark.read.parquet(f"{work}/late").select("event_id").distinct()
-    assert late.count() > 0
-    # Rows later than the allowed lateness are set aside, never counted.
-    kept = user_events(spark, small_dir).join(late, "event_id", "left_anti")
-    expected = ordered.inactivity_alerts(kept.select("event_id", "user_id", "event_time"),
-                                         ["user_id"], "event_time", ["event_time", "event_id"], 9)
-    assert bag(out.collect()) == bag(expected.collect())
-
-
-def test_inactivity_timers_match_batch_with_enough_lateness(spark, odd_dir, tmp_path):
-    feed, work = str(tmp_path / "feed"), str(tmp_path / "work")
-    _write_half(spark, odd_dir, "user_events", feed, "arrival_seq", True)
-    streams.inactivity_alerts_stream(spark, feed, work)
-    _write_half(spark, odd_dir, "user_events", feed, "arrival_seq", False)
-    out = streams.inactivity_alerts_stream(spark, feed, work)
-    assert spark.read.parquet(f"{work}/late").count() == 0
-    assert bag(out.collect()) == bag(events.inactivity_alerts(spark, odd_dir).collect())
-
-
 def test_account_enrichment_sink_resumes_and_retries_without_repeats(spark, odd_dir, tmp_path):
     from rivulet.plans import accounts
     from rivulet.sources import io
@@ -206,7 +191,7 @@ def test_retraction_stream_resumes_in_line_order(spark, odd_dir, tmp_path):
     _write_half(spark, odd_dir, "changelog_lines", feed, "seq", False)
     out = streams.changelog_retractions_stream(spark, feed, work)
     assert bag(out.collect()) == bag(changelog.changelog_retractions(spark, odd_dir).collect())
-    assert spark.read.parquet(f"{work}/quarantine").count() > 0
+    assert spark.read.parquet(f"{work}/aside").count() > 0
 
 
 def test_ingest_with_bounded_dedupe_state(spark, odd_dir, tmp_path):
@@ -219,59 +204,6 @@ def test_ingest_with_bounded_dedupe_state(spark, odd_dir, tmp_path):
     assert bag(table.select(*expected.columns).collect()) == bag(expected.collect())
 
 
-def test_window_firings_stream_over_batches_and_restart(spark, small_dir, tmp_path):
-    from rivulet.plans import scores
-
-    feed, work = str(tmp_path / "feed"), str(tmp_path / "work")
-    df = spark.read.parquet(f"{small_dir}/score_events.parquet")
-    cuts = df.approxQuantile("arrival_seq", [0.25, 0.5, 0.75], 0.0)
-    bounds = [None, *cuts, None]
-    parts = []
-    for lo, hi in zip(bounds, bounds[1:]):
-        part = df
-        if lo is not None:
-            part = part.where(F.col("arrival_seq") > lo)
-        if hi is not None:
-            part = part.where(F.col("arrival_seq") <= hi)
-        parts.append(part)
-    for part in parts[:2]:
-        part.coalesce(1).write.mode("append").parquet(f"{feed}/score_events.parquet")
-    streams.lateness_window_firings_stream(spark, feed, work, max_files_per_trigger=1)
-    for part in parts[2:]:
-        part.coalesce(1).write.mode("append").parquet(f"{feed}/score_events.parquet")
-    out = streams.lateness_window_firings_stream(spark, feed, work, max_files_per_trigger=1)
-    expected = scores.lateness_window_firings(spark, small_dir, late_output=str(tmp_path / "late"))
-    assert out.count() == expected.count()
-    assert bag(out.collect()) == bag(expected.select(*out.columns).collect())
-    late = spark.read.parquet(f"{work}/late").select("arrival_seq")
-    assert bag(late.collect()) == bag(
-        scores.late_row_capture(spark, small_dir).select("arrival_seq").collect())
-
-
-def test_inactivity_timers_over_many_micro_batches(spark, small_dir, tmp_path):
-    from rivulet.operators import ordered
-    from rivulet.plans.common import user_events
-
-    feed, work = str(tmp_path / "feed"), str(tmp_path / "work")
-    df = spark.read.parquet(f"{small_dir}/user_events.parquet")
-    cuts = df.approxQuantile("arrival_seq", [0.25, 0.5, 0.75], 0.0)
-    bounds = [None, *cuts, None]
-    for lo, hi in zip(bounds, bounds[1:]):
-        part = df
-        if lo is not None:
-            part = part.where(F.col("arrival_seq") > lo)
-        if hi is not None:
-            part = part.where(F.col("arrival_seq") <= hi)
-        part.coalesce(1).write.mode("append").parquet(f"{feed}/user_events.parquet")
-    out = streams.inactivity_alerts_stream(spark, feed, work, max_files_per_trigger=1,
-                                           max_lateness_seconds=60)
-    late = spark.read.parquet(f"{work}/late").select("event_id").distinct()
-    kept = user_events(spark, small_dir).join(late, "event_id", "left_anti")
-    expected = ordered.inactivity_alerts(kept.select("event_id", "user_id", "event_time"),
-                                         ["user_id"], "event_time", ["event_time", "event_id"], 9)
-    assert bag(out.collect()) == bag(expected.collect())
-
-
 def _config_reloads(spark, odd_dir, earlier_first: bool):
     """The rule table cut at its median update time into two reloads, each
     written as its own file; versions without an update time go with the
