@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from rivulet.llm.words import NOT_SPACE, Runs, Texts, blocks, mixed, windows
+from rivulet.llm.words import NOT_SPACE, STEP_BYTES, Runs, Texts, blocks, mixed, windows
 
 _byte = np.arange(256)
 _CHAR = (_byte & 0xC0) != 0x80
@@ -97,7 +97,7 @@ def with_text_columns(rows: DataFrame, made: Callable[[Texts], list[pa.Array]],
     rows = rows.drop(*new.names).withColumn("text", F.col("text").cast("string"))
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch, texts in blocks(batches):
+        for batch, texts in blocks(batches, limit=STEP_BYTES):
             yield pa.RecordBatch.from_arrays([*batch.columns, *made(texts)], [*batch.schema.names, *new.names])
 
     return rows.mapInArrow(run, T.StructType([*rows.schema.fields, *new.fields]))

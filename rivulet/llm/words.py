@@ -15,7 +15,9 @@ from dataclasses import dataclass
 import numpy as np
 import pyarrow as pa
 
+#: Texts taken together where each block leaves rows of its own, and where it leaves none.
 BLOCK_BYTES = 4 << 20
+STEP_BYTES = 1 << 20
 
 _rng = np.random.Generator(np.random.PCG64(20))
 _BYTE_CODES = _rng.integers(1, 1 << 63, 256, dtype=np.uint64) | np.uint64(1)
@@ -35,7 +37,7 @@ NOT_NEWLINE = _byte != 0x0A
 
 def _power_tables(n: int) -> tuple[np.ndarray, np.ndarray]:
     if len(_powers[0]) < n:
-        size = max(n, BLOCK_BYTES + 1)
+        size = n + n // 4
         for i, base in enumerate((_BASE, pow(_BASE, -1, 1 << 64))):
             factors = np.full(size, base, np.uint64)
             factors[0] = 1
@@ -80,6 +82,17 @@ class Texts:
         """Per text, how many of its bytes are flagged."""
         return np.diff(np.concatenate([[0], np.cumsum(flags, dtype=np.int64)])[self.bounds])
 
+    def pieces(self, limit: int = STEP_BYTES) -> Iterator[tuple[int, int, Texts]]:
+        """The texts ``first`` to ``end`` at a time, of ``limit`` bytes at most
+        together; a longer text comes alone and whole."""
+        first = 0
+        while first < len(self):
+            end = int(np.searchsorted(self.bounds, self.bounds[first] + limit, "right")) - 1
+            end = min(max(end, first + 1), len(self))
+            low, high = self.bounds[first], self.bounds[end]
+            yield first, end, Texts(self.data[low:high], self.bounds[first:end + 1] - low)
+            first = end
+
     def runs(self, kind: np.ndarray) -> Runs:
         """Longest runs of bytes whose class is ``kind``, never across texts."""
         inside = kind[self.data]
@@ -153,15 +166,8 @@ def blocks(batches: Iterator[pa.RecordBatch], column: str = "text",
     """Slices of the batches whose texts take ``limit`` bytes at most; a longer
     text comes alone and whole."""
     for batch in batches:
-        texts = Texts.of(batch.column(column))
-        first = 0
-        while first < len(texts):
-            end = int(np.searchsorted(texts.bounds, texts.bounds[first] + limit, "right")) - 1
-            end = min(max(end, first + 1), len(texts))
-            low, high = texts.bounds[first], texts.bounds[end]
-            yield batch.slice(first, end - first), \
-                Texts(texts.data[low:high], texts.bounds[first:end + 1] - low)
-            first = end
+        for first, end, texts in Texts.of(batch.column(column)).pieces(limit):
+            yield batch.slice(first, end - first), texts
 
 
 def lists(values: np.ndarray, bounds: np.ndarray) -> pa.ListArray:
