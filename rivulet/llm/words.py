@@ -18,6 +18,8 @@ import pyarrow as pa
 #: Texts taken together where each block leaves rows of its own, and where it leaves none.
 BLOCK_BYTES = 4 << 20
 STEP_BYTES = 1 << 20
+#: Bytes whose words are hashed together.
+STRETCH_BYTES = 1 << 18
 
 _rng = np.random.Generator(np.random.PCG64(20))
 _BYTE_CODES = _rng.integers(1, 1 << 63, 256, dtype=np.uint64) | np.uint64(1)
@@ -122,11 +124,19 @@ class Runs:
 
     def codes(self, folded: bool) -> np.ndarray:
         """A fingerprint for each run; ``folded`` takes A-Z as a-z."""
-        powers, inverse = _power_tables(len(self.texts.data) + 1)
-        terms = (_FOLDED_CODES if folded else _BYTE_CODES)[self.texts.data]
-        terms *= powers[:len(terms)]
-        sums = np.concatenate([np.zeros(1, np.uint64), np.cumsum(terms, dtype=np.uint64)])
-        return mixed((sums[self.ends] - sums[self.starts]) * inverse[self.starts])
+        byte_codes = _FOLDED_CODES if folded else _BYTE_CODES
+        out, first = np.empty(len(self.starts), np.uint64), 0
+        while first < len(out):
+            low = self.starts[first]
+            end = max(int(np.searchsorted(self.ends, low + STRETCH_BYTES, "right")), first + 1)
+            starts, ends = self.starts[first:end] - low, self.ends[first:end] - low
+            powers, inverse = _power_tables(int(ends[-1]) + 1)
+            terms = byte_codes[self.texts.data[low:low + ends[-1]]]
+            terms *= powers[:len(terms)]
+            sums = np.concatenate([np.zeros(1, np.uint64), np.cumsum(terms, dtype=np.uint64)])
+            out[first:end] = (sums[ends] - sums[starts]) * inverse[starts]
+            first = end
+        return mixed(out)
 
 
 def windows(codes: np.ndarray, width: int) -> np.ndarray:
