@@ -40,11 +40,9 @@ ORDER_VALUE = "_scan_order_value"
 # Upper bound of rows in one (key, bucket) group; a sort of this many rows
 # fits comfortably in one task's memory before spilling.
 DEFAULT_ROWS_PER_BUCKET = 2_000_000
-# Upper bound on the number of buckets (and so on the quantiles collected in
-# the one pass that also counts the rows).  The sketch's cost grows with the
-# number of probes: 1024 keeps the pass close to a plain count on small
-# inputs; a cluster scanning tens of billions of rows raises it so buckets
-# stay near ``DEFAULT_ROWS_PER_BUCKET``.
+# Quantiles collected in the one pass that also counts the rows.  The sketch's
+# cost grows with the number of probes: 1024 keeps the pass close to a plain
+# count.  An input that needs more buckets than that gets a second pass.
 QUANTILE_PROBES = 1024
 
 
@@ -110,19 +108,24 @@ def bucket_splits(df: DataFrame, order_column: str,
     approximate quantiles of the order value, so the (often shuffled) input
     is computed once here, not once for the count and again for the
     quantiles.  The count then decides how many buckets are needed, and
-    every k-th quantile becomes a boundary.  Only that bounded list of
-    numbers reaches the driver.
+    every k-th quantile becomes a boundary; where it asks for more buckets
+    than there are quantiles, a second pass takes one for each bucket.  Only
+    that list of numbers reaches the driver.
     """
     value = _order_number(df, order_column)
-    probes = [i / QUANTILE_PROBES for i in range(1, QUANTILE_PROBES)]
-    stats = df.select(value.alias(ORDER_VALUE)).agg(
-        F.count(F.lit(1)).alias("n"),
-        F.percentile_approx(ORDER_VALUE, probes, 4 * QUANTILE_PROBES).alias("q")).first()
+    values = df.select(value.alias(ORDER_VALUE))
+
+    def quantiles_of(parts: int) -> Column:
+        return F.percentile_approx(ORDER_VALUE, [i / parts for i in range(1, parts)], 4 * parts).alias("q")
+
+    stats = values.agg(F.count(F.lit(1)).alias("n"), quantiles_of(QUANTILE_PROBES)).first()
     n, quantiles = stats["n"], stats["q"]
     if n <= rows_per_bucket or not quantiles:
         return None
-    buckets = min(QUANTILE_PROBES, math.ceil(n / rows_per_bucket))
-    step = QUANTILE_PROBES / buckets
+    buckets, parts = math.ceil(n / rows_per_bucket), QUANTILE_PROBES
+    if buckets > parts:
+        quantiles, parts = values.agg(quantiles_of(buckets)).first()["q"], buckets
+    step = parts / buckets
     picked = sorted({float(quantiles[round(i * step) - 1]) for i in range(1, buckets)})
     return picked or None
 

@@ -123,11 +123,17 @@ def string_exprs(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def sliding_word_count(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Word counts in 5-second windows sliding every second on arrival time."""
-    logs = _logs(spark, tables_dir)
-    tokens = logs.select("received_at", F.explode(whitespace_tokens(F.col("line"))).alias("word"))
-    return windows.window_aggregate(tokens, ["word"], "received_at", "5 seconds",
-                                    [F.count(F.lit(1)).alias("count")], slide="1 second") \
+    """Word counts in 5-second windows sliding every second on arrival time.
+
+    Words are counted by second first, and only these counts are spread over
+    the five windows that hold their second.
+    """
+    tokens = _logs(spark, tables_dir).select(
+        F.date_trunc("second", "received_at").alias("second"),
+        F.explode(whitespace_tokens(F.col("line"))).alias("word"))
+    counts = tokens.groupBy("word", "second").agg(F.count(F.lit(1)).alias("n"))
+    return windows.window_aggregate(counts, ["word"], "second", "5 seconds",
+                                    [F.sum("n").alias("count")], slide="1 second") \
                   .select("window_start", "window_end", "word", "count")
 
 

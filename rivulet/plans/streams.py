@@ -207,6 +207,33 @@ def publish_dedup_stream(spark: SparkSession, tables_dir: str, work_dir: str | N
     return jobs.latest_version(spark, f"{work}/target").select(*columns)
 
 
+def allowlist_message_filter_stream(spark: SparkSession, tables_dir: str, work_dir: str | None = None,
+                                    max_files_per_trigger: int | None = None) -> DataFrame:
+    """Text messages of the stream that the allowlist snapshot in force when
+    they were sent allows.
+
+    The job holds the snapshots it has loaded.  Before each micro-batch it asks
+    the allowlist for its newest version time and loads only snapshots newer
+    than those it holds, so a new version changes later messages alone.
+    """
+    from rivulet.plans import dimensions
+    from rivulet.sources.tables import SCHEMAS
+
+    ensure_utc(spark)
+    work = work_dir or new_work_dir(spark, "allowlist_message_filter")
+    held = f"{work}/allowlist"
+
+    def process(batch: DataFrame, batch_id: int) -> None:
+        history.load_newer(table(spark, tables_dir, "allowlist_versions"), "version_time", held)
+        snapshots = spark.read.schema(SCHEMAS["allowlist_versions"]).parquet(held)
+        dimensions.allowed_messages(batch, snapshots).write.mode("overwrite") \
+            .parquet(f"{work}/out/batch={batch_id:012d}")
+
+    feed = jobs.read_feed(spark, tables_dir, "sms_messages", max_files_per_trigger)
+    jobs.run_to_end(feed.writeStream.foreachBatch(process), f"{work}/checkpoint")
+    return spark.read.schema(SCHEMAS["sms_messages"]).parquet(f"{work}/out").select(*feed.columns)
+
+
 def changelog_retractions_stream(spark: SparkSession, tables_dir: str, work_dir: str | None = None,
                                  max_files_per_trigger: int | None = None) -> DataFrame:
     """Retractions and additions of the per-name score sums, in line order,

@@ -33,7 +33,7 @@ def _bucket(keys: Sequence[str]) -> F.Column:
     return F.pmod(F.xxhash64(*keys), F.lit(BUCKETS)).cast("int") if keys else F.lit(0)
 
 
-def _exists(spark: SparkSession, path: str) -> bool:
+def path_exists(spark: SparkSession, path: str) -> bool:
     try:
         spark.read.schema("version long").parquet(path)
     except AnalysisException as error:
@@ -43,6 +43,20 @@ def _exists(spark: SparkSession, path: str) -> bool:
     return True
 
 
+def load_newer(source: DataFrame, version: str, path: str) -> bool:
+    """Add the rows of ``source`` whose ``version`` time is later than all those
+    below ``path``; false if there are none.  Each load has a folder named by
+    its newest version, which a load that runs again writes anew."""
+    spark, micros = source.sparkSession, F.unix_micros(F.max(version))
+    newest = source.agg(micros).first()[0]
+    known = spark.read.schema(source.schema).parquet(path).agg(micros).first()[0] if path_exists(spark, path) else None
+    if known is not None and (newest is None or newest <= known):
+        return False
+    rows = source if known is None else source.where(F.unix_micros(version) > known)
+    rows.write.mode("overwrite").parquet(f"{path}/loaded={newest or 0}")
+    return True
+
+
 def collect(feed: DataFrame, keys: Sequence[str], root: str, checkpoint: str,
             aside: Callable[[DataFrame], DataFrame] | None = None) -> None:
     """Add all rows of ``feed`` that are available to the history below ``root``.
@@ -51,7 +65,7 @@ def collect(feed: DataFrame, keys: Sequence[str], root: str, checkpoint: str,
     lacks an earlier batch is an error: going on would lose its rows.
     """
     def keep(batch: DataFrame, batch_id: int) -> None:
-        if batch_id > 0 and not _exists(batch.sparkSession, _folder(root, "history", batch_id - 1)):
+        if batch_id > 0 and not path_exists(batch.sparkSession, _folder(root, "history", batch_id - 1)):
             raise FileNotFoundError(f"the rows of batch {batch_id - 1} are missing below {root}/history")
         batch.withColumn("bucket", _bucket(keys)).repartition("bucket").write.mode("overwrite") \
              .partitionBy("bucket").parquet(_folder(root, "history", batch_id))
@@ -71,7 +85,7 @@ def refresh(spark: SparkSession, schema: T.StructType, keys: Sequence[str], row_
     stored = T.StructType([*schema.fields, T.StructField("version", T.LongType()), T.StructField("bucket", T.IntegerType())])
     history = spark.read.schema(stored).parquet(f"{root}/history")
     current: dict[int, int] = {}
-    if _exists(spark, f"{root}/current"):
+    if path_exists(spark, f"{root}/current"):
         marks = spark.read.schema("bucket int, written long, version long").parquet(f"{root}/current")
         newest = marks.agg(F.max("version")).first()[0]
         current = {m["bucket"]: m["written"] for m in marks.where(F.col("version") == newest).collect()}

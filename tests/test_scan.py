@@ -66,3 +66,10 @@ def test_ties_on_leading_order_stay_in_one_bucket(spark):
     staged = S.with_buckets(df, "seq", splits)
     buckets = {r["_scan_bucket"] for r in staged.where("seq = 5").collect()}
     assert len(buckets) == 1
+
+
+def test_more_buckets_than_quantile_probes(spark):
+    df = spark.range(5000)
+    assert len(S.bucket_splits(df, "id", rows_per_bucket=2)) > S.QUANTILE_PROBES
+    out = S.ordered_scan(df, [S.running_count("n")], ["id"], rows_per_bucket=2)
+    assert out.where("n <> id + 1").isEmpty() and out.count() == 5000

@@ -268,3 +268,30 @@ def test_config_change_stream_sets_aside_versions_older_than_carried(spark, odd_
     assert bag(out.select(*cols).collect()) == published
     assert bag(spark.read.parquet(f"{work}/late").select(*cols).collect()) == late
     assert sum(late.values()) > 0
+
+
+def test_a_new_allowlist_version_is_loaded_once_and_changes_later_messages_only(spark, tmp_path):
+    import datetime as dt
+
+    feed, work = str(tmp_path / "feed"), str(tmp_path / "work")
+
+    def at(second):
+        return dt.datetime(2026, 3, 1, 0, 0, second)
+
+    def add(name, rows, schema):
+        spark.createDataFrame(rows, schema).coalesce(1).write.mode("append").parquet(f"{feed}/{name}.parquet")
+
+    def run():
+        out = streams.allowlist_message_filter_stream(spark, feed, work)
+        return sorted(r["msg_id"] for r in out.collect()), len([d for d in os.listdir(f"{work}/allowlist") if "loaded=" in d])
+
+    # Made-up numbers and messages.
+    versions, messages = "version_time timestamp, msisdn string", "msg_id long, msisdn string, sent_at timestamp, text string"
+    add("allowlist_versions", [(at(10), "a"), (at(10), "b")], versions)
+    add("sms_messages", [(1, "a", at(5), "early"), (2, "a", at(10), "x"), (3, "c", at(30), "x"), (4, None, at(11), "x")], messages)
+    assert run() == ([2], 1)
+    add("sms_messages", [(5, "b", at(12), "x")], messages)
+    assert run() == ([2, 5], 1)
+    add("allowlist_versions", [(at(20), "c")], versions)
+    add("sms_messages", [(6, "c", at(31), "x"), (7, "a", at(32), "x"), (8, "a", at(19), "x")], messages)
+    assert run() == ([2, 5, 6, 8], 2)
