@@ -48,6 +48,35 @@ _KIND[48:58], _KIND[65:91], _KIND[97:123] = 1, 2, 3
 SPANS = "array<struct<start:long,end:long,kind:int,level:int,chance:int>>"
 
 
+def log_tail(least: int, trials: int, chance: float) -> float:
+    """Natural logarithm of the probability of ``least`` or more successes.
+
+    It is the regularised incomplete beta function, by Lentz's continued
+    fraction on the side where that converges fast.
+    """
+    if least <= 0:
+        return 0.0
+    if least > trials:
+        return -math.inf
+    a, b, x = least, trials - least + 1, chance
+    front = math.lgamma(a + b) - math.lgamma(a) - math.lgamma(b) + a * math.log(x) + b * math.log1p(-x)
+    upper = x < (a + 1) / (a + b + 2)
+    if not upper:
+        a, b, x = b, a, 1 - x
+    c, d = 1.0, 1 / (1 - (a + b) * x / (a + 1))
+    value, m, change = d, 0, 0.0
+    while abs(change - 1) > 1e-13:
+        m += 1
+        change = 1.0
+        for term in (m * (b - m) * x / ((a + 2 * m - 1) * (a + 2 * m)),
+                     -(a + m) * (a + b + m) * x / ((a + 2 * m) * (a + 2 * m + 1))):
+            d, c = 1 / (1 + term * d), 1 + term / c
+            change = c * d
+            value *= change
+    part = front + math.log(value / a)
+    return part if upper else math.log1p(-min(math.exp(part), 1 - 1e-16))
+
+
 def ordinary_chance(text: bytes) -> float:
     """Probability that ordinary words look as random as ``text``; 1 where its
     neighbouring characters correlate."""
@@ -63,9 +92,7 @@ def ordinary_chance(text: bytes) -> float:
     deviation = size * math.sqrt(4 * n * (_CUBES - _SQUARES ** 2) + 2 * _SQUARES ** 2)
     by_uniformity = 0.5 * math.erfc((mean - uneven) / deviation / math.sqrt(2))
     changes = int((_KIND[codes][1:] != _KIND[codes][:-1]).sum())
-    by_runs = sum(math.comb(n - 1, k) * _CHANGES ** k * (1 - _CHANGES) ** (n - 1 - k)
-                  for k in range(changes, min(n - 1, changes + 40) + 1)) if changes else 1.0
-    both = -math.log(max(by_uniformity, 1e-300)) - math.log(max(min(by_runs, 1.0), 1e-300))
+    both = -math.log(max(by_uniformity, 1e-300)) - log_tail(changes, n - 1, _CHANGES)
     return min(1.0, math.exp(-both) * (1 + both))
 
 
