@@ -9,6 +9,7 @@ from __future__ import annotations
 
 from collections import Counter
 from collections.abc import Iterator
+from html import unescape
 from html.parser import HTMLParser
 
 import pyarrow as pa
@@ -17,16 +18,28 @@ from pyspark.sql import functions as F
 
 VOID = {"area", "base", "br", "col", "embed", "hr", "img", "input", "link", "meta", "source", "track", "wbr"}
 UNSEEN = {"head", "title", "script", "style", "template", "noscript", "datalist", "iframe", "object", "audio", "video",
-          "canvas", "svg", "select", "textarea"}
+          "canvas"}
+#: What may stand in a head; anything else ends it, as authors may omit its end tag and that of the body.
+HEAD = {"base", "basefont", "bgsound", "link", "meta", "noframes", "noscript", "script", "style", "template", "title"}
 SPACED = {"p", "h1", "h2", "h3", "h4", "h5", "h6", "ul", "ol", "dl", "pre", "blockquote", "table", "figure", "hr"}
 BLOCKS = SPACED | {"html", "body", "div", "article", "section", "nav", "header", "footer", "main", "aside", "address",
                    "li", "dt", "dd", "form", "fieldset", "figcaption", "details", "summary", "tr", "td", "th", "caption",
                    "thead", "tbody", "tfoot", "center", "legend"}
+#: Form controls whose text stands on lines of its own, though they don't end a paragraph.
+CONTROLS = {"select", "optgroup", "option", "textarea"}
+#: Drawings show only the text of these elements, and nothing of those that are merely defined.
+DRAWN = {"text", "foreignobject"}
+UNDRAWN = {"defs", "symbol", "desc", "metadata", "clippath", "mask", "pattern", "marker"}
+#: Start tags that end a drawing.
+UNDRAWABLE = {"b", "big", "blockquote", "body", "br", "center", "code", "dd", "div", "dl", "dt", "em", "embed", "h1", "h2",
+              "h3", "h4", "h5", "h6", "head", "hr", "i", "img", "li", "listing", "menu", "meta", "nobr", "ol", "p", "pre",
+              "ruby", "s", "small", "span", "strong", "strike", "sub", "sup", "table", "tt", "u", "ul", "var"}
 #: What a start tag ends if it is open: the tags, and those that the search doesn't go beyond.
 _CELLS, _ROWS = {"td", "th"}, {"thead", "tbody", "tfoot"}
 ENDS = {"li": ({"li"}, {"ul", "ol"}), "dt": ({"dt", "dd"}, {"dl"}), "dd": ({"dt", "dd"}, {"dl"}),
         "td": (_CELLS, {"tr", "table"}), "th": (_CELLS, {"tr", "table"}), "tr": ({"tr", "caption"}, {"table"}),
-        **{t: (_ROWS | {"tr", "caption"}, {"table"}) for t in _ROWS}, "body": ({"head"}, set())}
+        **{t: (_ROWS | {"tr", "caption"}, {"table"}) for t in _ROWS}, "body": ({"head"}, set()),
+        "option": ({"option"}, {"select", "datalist"}), "optgroup": ({"option", "optgroup"}, {"select"})}
 _P_SCOPE = {"td", "th", "table", "caption", "button", "object"}
 
 
@@ -36,7 +49,7 @@ class _Box:
     def __init__(self, tag: str, box: _Box | None = None, attributes: dict | None = None):
         self.tag, self.lines, self.inline, self.lead, self.gap = tag, [], [], False, False
         self.rows: list[list[list[str]]] = []
-        self.keep = tag == "pre" or box is not None and box.keep
+        self.keep = tag in ("pre", "textarea") or box is not None and box.keep
         start = (attributes or {}).get("start") or ""
         self.number = int(start) if start.isdecimal() and len(start) < 10 else 1
 
@@ -78,6 +91,8 @@ def _aligned(rows: list[list[list[str]]]) -> list[str]:
 
 
 class _Page(HTMLParser):
+    CDATA_CONTENT_ELEMENTS = ("script", "style", "textarea")
+
     def __init__(self) -> None:
         super().__init__(convert_charrefs=True)
         self.root = _Box("#page")
@@ -85,6 +100,12 @@ class _Page(HTMLParser):
         self.boxes, self.open, self.hidden = [self.root], Counter(), 0
 
     def handle_starttag(self, tag: str, attrs: list[tuple[str, str | None]]) -> None:
+        if tag in ("html", "head") and self.stack[-1][0] not in ("#page", "html"):
+            return
+        if self.stack[-1][0] == "head" and tag not in HEAD:
+            self.close_to(len(self.stack) - 1)
+        if self.open["svg"] and tag in UNDRAWABLE:
+            self.end_first({"svg"}, {"foreignobject", "desc", "title"})
         if tag in ENDS:
             self.end_first(*ENDS[tag])
         if tag in BLOCKS and self.open["p"]:
@@ -100,12 +121,16 @@ class _Page(HTMLParser):
         attributes = dict(attrs)
         style = (attributes.get("style") or "").replace(" ", "").lower()
         unseen = tag in UNSEEN or "hidden" in attributes or "display:none" in style or "visibility:hidden" in style \
-            or tag == "dialog" and "open" not in attributes
+            or tag == "dialog" and "open" not in attributes or tag in UNDRAWN and self.open["svg"] > 0
         box = None
-        if tag in BLOCKS and not self.hidden and not unseen:
+        if (tag in BLOCKS or tag in CONTROLS or tag in DRAWN and self.open["svg"]) and not self.hidden and not unseen:
             self.boxes[-1].flush()
             box = _Box(tag, self.boxes[-1], attributes)
             self.boxes.append(box)
+            if tag in ("option", "optgroup") and attributes.get("label"):
+                box.inline.append(attributes["label"])
+                # An option's label stands in place of its text.
+                unseen = tag == "option"
         self.stack.append((tag, box, unseen))
         self.open[tag] += 1
         self.hidden += unseen
@@ -170,9 +195,18 @@ class _Page(HTMLParser):
         return parent.put(lines, spaced or box.lead, spaced or box.gap)
 
     def handle_data(self, data: str) -> None:
-        if not self.hidden:
+        if self.cdata_elem == "textarea":
+            data = unescape(data)
+        if self.stack[-1][0] == "head" and data.strip(" \t\n\f\r"):
+            self.close_to(len(self.stack) - 1)
+        if not self.hidden and (not self.open["svg"] or any(self.open[t] for t in DRAWN)):
             self.boxes[-1].inline.append(data)
 
+    def close(self) -> None:
+        super().close()
+        if self.cdata_elem == "textarea":
+            self.handle_data(self.rawdata)
+
 
 def visible_text(html: str | None) -> str:
     """The text that a reader of ``html`` sees; nothing for null."""
