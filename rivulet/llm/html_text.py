@@ -202,6 +202,15 @@ class _Page(HTMLParser):
         if not self.hidden and (not self.open["svg"] or any(self.open[t] for t in DRAWN)):
             self.boxes[-1].inline.append(data)
 
+    def parse_marked_section(self, i: int, report: int = 1) -> int:
+        """Pass over ``<![...>`` as a comment; in drawings, CDATA is text."""
+        text = self.open["svg"] and self.rawdata.startswith("<![CDATA[", i)
+        first, close = (i + 9, "]]>") if text else (i + 3, ">")
+        end = self.rawdata.find(close, first)
+        if text:
+            self.handle_data(self.rawdata[first:end if end >= 0 else None])
+        return end + len(close) if end >= 0 else len(self.rawdata)
+
     def close(self) -> None:
         super().close()
         if self.cdata_elem == "textarea":
