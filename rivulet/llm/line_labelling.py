@@ -3,10 +3,15 @@
 Every line of a document is marked content or boilerplate by Viterbi decoding
 of a two-label chain over line statistics; the share of words in content lines
 decides whether the document stays, unless plain rules reject it before.
+
+The chain learns from labels that change within documents: lines that many
+documents share are boilerplate, other lines of good documents are content,
+and other lines of bad documents are what their statistics resemble.
 """
 
 from __future__ import annotations
 
+from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
 
 import numpy as np
@@ -16,12 +21,14 @@ from pyspark.sql import functions as F
 
 from rivulet.llm.text_stats import SPAN_FEATURES, SYMBOL, owned, repeated, repeated_window_words, span_features, \
     with_text_columns
-from rivulet.llm.words import NOT_NEWLINE, NOT_SPACE, Texts, lists
+from rivulet.llm.words import NOT_NEWLINE, NOT_SPACE, Texts, blocks, lists
 
 #: Labelled documents that the chain is fitted on, at most, by the hash of their id.
 TRAINING_DOCUMENTS = 4000
 #: Chains are fitted in pieces of so many lines, so that one long text doesn't widen all.
 PIECE_LINES = 64
+#: A line that so many different texts have is boilerplate.
+SHARED_BY = 10
 MIN_WORDS = 50
 MAX_REPEATED_PERCENT = 50
 MIN_CONTENT_SHARE = 0.5
@@ -61,22 +68,22 @@ class LineModel:
         return out
 
 
-def fit_lines(features: list[np.ndarray], labels: np.ndarray, steps: int = 200, rate: float = 0.1,
+def fit_lines(features: list[np.ndarray], labels: Sequence[np.ndarray | int], steps: int = 200, rate: float = 0.1,
               decay: float = 1e-3) -> LineModel:
-    """Maximise the chain's conditional likelihood by gradient steps; all lines
-    of document i carry ``labels[i]``."""
+    """Maximise the chain's conditional likelihood by gradient steps;
+    ``labels[i]`` has a label for each line of document i, or one for all."""
     every = np.concatenate(features)
     centre, scale = every.mean(axis=0), every.std(axis=0) + 1e-3
     counts, width = np.array([len(x) for x in features]), max(len(x) for x in features)
     x = np.zeros((len(features), width, every.shape[1] + 1))
+    marks = np.zeros((len(features), width), np.int64)
     for i, rows in enumerate(features):
         x[i, :len(rows), 0], x[i, :len(rows), 1:] = 1, (rows - centre) / scale
+        marks[i, :len(rows)] = labels[i]
     live = np.arange(width) < counts[:, None]
     weights, moves = np.zeros(x.shape[2]), np.zeros((2, 2))
     speed = [np.zeros_like(weights), np.zeros_like(moves)]
-    truth = np.zeros((2, 2))
-    for k in (0, 1):
-        truth[k, k] = (counts[labels == k] - 1).sum()
+    truth = np.bincount((2 * marks[:, :-1] + marks[:, 1:])[live[:, 1:]], minlength=4).reshape(2, 2)
     for _ in range(steps):
         emit = np.stack([np.zeros(live.shape), x @ weights], axis=2)
         ahead, behind = emit.copy(), np.zeros_like(emit)
@@ -90,7 +97,7 @@ def fit_lines(features: list[np.ndarray], labels: np.ndarray, steps: int = 200,
         content = np.where(live, np.exp((ahead + behind - total)[:, :, 1]), 0)
         pairs = ahead[:, :-1, :, None] + moves + (emit + behind)[:, 1:, None, :] - total[..., None]
         pairs = np.where(live[:, 1:, None, None], np.exp(np.minimum(pairs, 0)), 0).sum(axis=(0, 1))
-        slopes = [np.einsum("ij,ijk->k", live * labels[:, None] - content, x) / counts.sum() - decay * weights,
+        slopes = [np.einsum("ij,ijk->k", marks - content, x) / counts.sum() - decay * weights,
                   (truth - pairs) / counts.sum() - decay * moves]
         for value, pace, slope in zip((weights, moves), speed, slopes):
             pace *= 0.9
@@ -108,28 +115,55 @@ def _line_features(texts: Texts):
     return words, lines, n, codes, np.column_stack([span_features(texts, words, lines.starts, lines.ends), twice])
 
 
+def _shared(documents: DataFrame, codes: np.ndarray) -> np.ndarray:
+    """Those of the sorted line ``codes`` that SHARED_BY different texts have."""
+    def met(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch, texts in blocks(batches):
+            lines = texts.runs(NOT_NEWLINE)
+            own = lines.codes(folded=False)
+            known = np.flatnonzero(codes[np.minimum(np.searchsorted(codes, own), len(codes) - 1)] == own)
+            yield pa.RecordBatch.from_arrays(
+                [pa.array(own[known].view(np.int64)), batch.column("copy").take(pa.array(lines.owners()[known]))], ["line", "copy"])
+
+    found = documents.select(F.col("text").cast("string"), F.xxhash64("text").alias("copy")) \
+        .mapInArrow(met, "line long, copy long").groupBy("line").agg(F.count_distinct("copy").alias("n")) \
+        .where(F.col("n") >= SHARED_BY).select("line").toPandas()
+    return found["line"].to_numpy(np.int64).view(np.uint64)
+
+
+def line_labels(features: list[np.ndarray], good: np.ndarray, shared: list[np.ndarray]) -> list[np.ndarray]:
+    """Labels of the lines of documents that are ``good`` or not, given which lines are ``shared``."""
+    labels = [np.where(s, 0, g) for g, s in zip(good, shared)]
+    every, marks = np.concatenate(features), np.concatenate(labels)
+    if marks.min() < marks.max():
+        alone = fit_lines(list(every[:, None]), marks)
+        for i in np.flatnonzero(good == 0):
+            likely = alone.emissions(features[i])[:, 1] > 0
+            labels[i] = np.where(shared[i], 0, likely).astype(np.int64)
+    return labels
+
+
 def train(documents: DataFrame, labels: DataFrame, limit: int = TRAINING_DOCUMENTS) -> LineModel | None:
-    """Fit the chain on ``limit`` labelled documents at most; a line takes the
-    label of its document.  None where a class is missing."""
+    """Fit the chain on the lines of ``limit`` labelled documents at most.
+    None where a class of documents is missing."""
     def features(texts: Texts) -> list[pa.Array]:
-        _, lines, _, _, x = _line_features(texts)
-        return [lists(x.ravel(), lines.bounds * x.shape[1])]
+        _, lines, _, codes, x = _line_features(texts)
+        return [lists(x.ravel(), lines.bounds * x.shape[1]), lists(codes.view(np.int64), lines.bounds)]
 
     marked = labels.where("doc_id is not null and quality in (0, 1)").select("doc_id", "quality").distinct() \
         .orderBy(F.xxhash64("doc_id"), "doc_id", "quality").limit(limit)
     chosen = documents.select("doc_id", "text").join(F.broadcast(marked), "doc_id")
-    rows = with_text_columns(chosen, features, "features array<double>").select("doc_id", "quality", "features") \
-        .limit(2 * limit).toPandas().sort_values(["doc_id", "quality"])
+    rows = with_text_columns(chosen, features, "features array<double>, codes array<long>") \
+        .select("doc_id", "quality", "features", "codes").limit(2 * limit).toPandas().sort_values(["doc_id", "quality"])
     rows = rows[rows["features"].map(len) > 0]
     if rows["quality"].nunique() < 2:
         return None
-    pieces, marks = [], []
-    for values, label in zip(rows["features"], rows["quality"]):
-        x = np.asarray(values).reshape(-1, len(SPAN_FEATURES) + 1)
-        for i in range(0, len(x), PIECE_LINES):
-            pieces.append(x[i:i + PIECE_LINES])
-            marks.append(int(label))
-    return fit_lines(pieces, np.array(marks))
+    codes = [np.asarray(c, np.int64).view(np.uint64) for c in rows["codes"]]
+    shared = _shared(documents, np.unique(np.concatenate(codes)))
+    values = [np.asarray(v).reshape(-1, len(SPAN_FEATURES) + 1) for v in rows["features"]]
+    marks = line_labels(values, rows["quality"].to_numpy(np.int64), [np.isin(c, shared) for c in codes])
+    cuts = [(k, i) for k, x in enumerate(values) for i in range(0, len(x), PIECE_LINES)]
+    return fit_lines([values[k][i:i + PIECE_LINES] for k, i in cuts], [marks[k][i:i + PIECE_LINES] for k, i in cuts])
 
 
 def with_line_rules(documents: DataFrame, model: LineModel | None) -> DataFrame:
