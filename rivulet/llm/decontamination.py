@@ -77,8 +77,7 @@ def _query_blocks(benchmark: DataFrame, window: int) -> Iterator[tuple[np.ndarra
                 [batch.column("item"), lists(words.codes(folded=True).view(np.int64), words.bounds)],
                 ["item", "codes"])
 
-    items = benchmark.select(F.col("item_id").cast("string").alias("item"), F.col("text").cast("string")) \
-        .where("item is not null")
+    items = benchmark.select(F.col("item_id").cast("string").alias("item"), F.col("text").cast("string"))
     names, rows, sizes, owners, held = [], [], [], [], 0
 
     def made():
@@ -175,7 +174,8 @@ def _matches(query: tuple[np.ndarray, ...] | None, slop: int):
         def items(pairs):
             out = [[] for _ in range(n)]
             for place, item in pairs:
-                out[place].append(names[item])
+                if names[item] is not None:
+                    out[place].append(names[item])
             return pa.array(out, pa.list_(pa.string()))
 
         return pa.RecordBatch.from_arrays(
@@ -190,7 +190,8 @@ def find_items(index: DataFrame, benchmark: DataFrame, window: int = WINDOW, slo
     """Benchmark items (item_id, text) that occur in the indexed documents.
 
     A window is ``window`` consecutive words of an item; an item of fewer
-    words is one window, one without words (or without an id) none.  Returns a
+    words is one window, one without words none.  Items without an id
+    count for ``hits`` but are not named.  Returns a
     row for each indexed document: doc_id, n_words, ``hits`` (numbers of the
     words inside any occurrence), ``items`` (ids with an exact phrase, as
     text) and ``near_items`` (ids with a proximity match, exact ones
