@@ -107,10 +107,14 @@ class Router:
     def filed(self, vectors: np.ndarray) -> np.ndarray:
         return (_as_items(vectors, self.longest) @ self.weights).argmax(axis=1)
 
-    def routed(self, queries: np.ndarray) -> np.ndarray:
-        """The ``probes`` most probable partitions of each query."""
-        odds = _as_queries(queries) @ self.weights
-        return np.argpartition(-odds, self.probes - 1, axis=1)[:, :self.probes]
+    def routed(self, queries: np.ndarray, sizes: np.ndarray, k: int) -> np.ndarray:
+        """Whether a query (row) needs a partition (column): the ``probes`` most
+        probable ones, and more while they hold only ``k`` vectors or fewer."""
+        order = np.argsort(-(_as_queries(queries) @ self.weights), axis=1, kind="stable")
+        before = np.cumsum(sizes[order], axis=1) - sizes[order]
+        needed = np.zeros(order.shape, bool)
+        np.put_along_axis(needed, order, (np.arange(order.shape[1]) < self.probes) | (before <= k), 1)
+        return needed & (sizes > 0)
 
 
 def _as_items(vectors: np.ndarray, longest: float) -> np.ndarray:
@@ -150,17 +154,25 @@ def _matrix(column: pa.Array) -> np.ndarray:
     return column.flatten().to_numpy(zero_copy_only=False).reshape(len(column), -1).astype(np.float64)
 
 
-def _best(ids: np.ndarray, items: np.ndarray, asked: np.ndarray, queries: np.ndarray, k: int) -> tuple[np.ndarray, ...]:
-    """(query, item, score) of each query's ``k`` nearest items but itself, ties to smaller ids."""
+def _least_score(score: np.ndarray, k: int, slack: np.ndarray) -> np.ndarray:
+    """What the ``k`` best of each row reach; without a bound where there are fewer."""
+    if score.shape[1] < k:
+        return np.full(len(score), -np.inf)
+    return -np.partition(-score, k - 1, axis=1)[:, k - 1] - slack
+
+
+def _best(ids: np.ndarray, items: np.ndarray, asked: np.ndarray, queries: np.ndarray, least: np.ndarray,
+          k: int) -> tuple[np.ndarray, ...]:
+    """(query, item, score) of each query's ``k`` nearest items but itself, of a
+    score of ``least`` or more; ties go to smaller ids."""
     score = queries @ items.T
-    score[asked[:, None] == ids] = -np.inf
+    score[(asked[:, None] == ids) | (score < least[:, None])] = -np.inf
+    close = score > -np.inf
     if len(ids) > k:
         # Equal vectors may differ in the last bits here, so near ties stay in.
-        least = -np.partition(-score, k - 1, axis=1)[:, k - 1:k]
-        close = score >= least - 1e-12 * np.abs(least)
-    else:
-        close = np.ones(score.shape, bool)
-    query, item = np.nonzero(close & (score > -np.inf))
+        last = -np.partition(-score, k - 1, axis=1)[:, k - 1:k]
+        close &= score >= np.where(last > -np.inf, last - 1e-12 * np.abs(last), last)
+    query, item = np.nonzero(close)
     exact = (queries[query] * items[item]).sum(axis=1)
     order = np.lexsort((ids[item], -exact, query))
     query, item, exact = query[order], item[order], exact[order]
@@ -185,29 +197,40 @@ def nearest_vectors(vectors: DataFrame, is_query: F.Column, k: int = NEIGHBOURS,
     if sizes is None:
         return spark.createDataFrame([], "query_id long, rank int, vec_id long, score double")
     usable = usable.where(F.size("vector") == sizes["size"])
-    sample = usable.orderBy(F.xxhash64("vec_id"), "vec_id").limit(2 * SAMPLE).select("vector").toArrow()
-    router = fitted_router(_matrix(sample["vector"].combine_chunks()), sizes["longest"],
-                           min(PARTITIONS, max(1, sizes["n"] // PARTITION)), k, recall)
+    sample = usable.orderBy(F.xxhash64("vec_id"), "vec_id").limit(2 * SAMPLE).select("vec_id", "vector").toArrow()
+    known_ids, known = sample["vec_id"].to_numpy(), _matrix(sample["vector"].combine_chunks())
+    longest = sizes["longest"]
+    router = fitted_router(known, longest, min(PARTITIONS, max(1, sizes["n"] // PARTITION)), k, recall)
 
     def filed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             if len(batch):
                 yield batch.append_column("part", pa.array(router.filed(_matrix(batch.column(1)))))
 
-    def routed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            if len(batch):
-                parts = router.routed(_matrix(batch.column(1)))
-                whole = batch.take(pa.array(np.repeat(np.arange(len(batch)), parts.shape[1])))
-                yield whole.append_column("part", pa.array(parts.ravel()))
-
     items = usable.select("vec_id", "vector").mapInArrow(filed, "vec_id long, vector array<double>, part long")
-    held = {r["part"]: -(-r["count"] // BLOCK) for r in items.groupBy("part").count().collect()}  # one row a partition
-    blocks = F.element_at(F.create_map(*[F.lit(x).cast("long") for pair in held.items() for x in pair]), F.col("part"))
-    queries = usable.where("asked").select("vec_id", "vector").mapInArrow(routed, "vec_id long, vector array<double>, part long")
-    items = items.withColumn("block", F.pmod(F.xxhash64("vec_id"), blocks)).withColumn("asks", F.lit(False))
-    queries = queries.withColumn("blocks", blocks).where("blocks is not null") \
-        .withColumn("block", F.explode(F.sequence(F.lit(0).cast("long"), F.col("blocks") - 1))).drop("blocks").withColumn("asks", F.lit(True))
+    sizes = np.zeros(router.weights.shape[1], np.int64)
+    for r in items.groupBy("part").count().collect():  # one row a partition
+        sizes[r["part"]] = r["count"]
+    known_parts = router.filed(known)
+
+    def routed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for whole in batches:
+            for at in range(0, len(whole), 256):
+                batch = whole.slice(at, 256)
+                queries = _matrix(batch.column(1))
+                needed = router.routed(queries, sizes, k)
+                # Vectors of the sample in these partitions tell which scores are of no use.
+                score = queries @ known.T
+                score[~needed[:, known_parts] | (batch.column(0).to_numpy()[:, None] == known_ids)] = -np.inf
+                least = _least_score(score, k, 1e-9 * longest * np.sqrt((queries * queries).sum(axis=1)))
+                query, part = np.nonzero(needed)
+                yield batch.append_column("least", pa.array(least)).take(pa.array(query)).append_column("part", pa.array(part))
+
+    queries = usable.where("asked").select("vec_id", "vector").mapInArrow(
+        routed, "vec_id long, vector array<double>, least double, part long")
+    blocks = F.element_at(F.array(*[F.lit(-(-int(n) // BLOCK)).cast("long") for n in sizes]), F.col("part").cast("int") + 1)
+    items = items.withColumn("least", F.lit(0.0)).withColumn("block", F.pmod(F.xxhash64("vec_id"), blocks)).withColumn("asks", F.lit(False))
+    queries = queries.withColumn("block", F.explode(F.sequence(F.lit(0).cast("long"), blocks - 1))).withColumn("asks", F.lit(True))
 
     def compared(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         # Rows come block by block, its items before its queries.
@@ -228,10 +251,12 @@ def nearest_vectors(vectors: DataFrame, is_query: F.Column, k: int = NEIGHBOURS,
                     ids, rows = [np.concatenate(ids)], [np.concatenate(rows)]
                     for at in range(0, len(part), 256):
                         some = part.slice(at, 256)
-                        found = _best(ids[0], rows[0], some.column(0).to_numpy(), _matrix(some.column(1)), k)
+                        found = _best(ids[0], rows[0], some.column(0).to_numpy(), _matrix(some.column(1)),
+                                      some.column(5).to_numpy(), k)
                         yield pa.RecordBatch.from_arrays([pa.array(x) for x in found], ["query_id", "vec_id", "score"])
 
-    found = items.unionByName(queries).repartition("part", "block").sortWithinPartitions("part", "block", "asks") \
+    columns = ["vec_id", "vector", "part", "block", "asks", "least"]
+    found = items.select(*columns).unionAll(queries.select(*columns)).repartition("part", "block").sortWithinPartitions("part", "block", "asks") \
         .mapInArrow(compared, "query_id long, vec_id long, score double")
     order = Window.partitionBy("query_id").orderBy(F.desc("score"), "vec_id")
     return found.withColumn("rank", F.row_number().over(order)).where(F.col("rank") <= k).select("query_id", "rank", "vec_id", "score")
