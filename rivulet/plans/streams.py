@@ -18,6 +18,7 @@ from rivulet.plans import events, topics
 from rivulet.plans.common import table
 from rivulet.session import ensure_utc, new_work_dir
 from rivulet.streaming import history, jobs
+from rivulet.streaming.target import KeyedTarget
 
 
 def ingest_user_events(spark: SparkSession, tables_dir: str, work_dir: str | None = None,
@@ -39,8 +40,9 @@ def changelog_totals_upsert_sink(spark: SparkSession, tables_dir: str,
     ensure_utc(spark)
     work = work_dir or new_work_dir(spark, "changelog_totals")
     lines = jobs.read_feed(spark, tables_dir, "changelog_lines")
-    jobs.changelog_totals_sink(lines, f"{work}/target", f"{work}/quarantine", f"{work}/checkpoint")
-    return jobs.latest_version(spark, f"{work}/target").select("name", "total_score", "row_count")
+    target = KeyedTarget(spark, f"{work}/target", ["name"])
+    jobs.changelog_totals_sink(lines, target, f"{work}/quarantine", f"{work}/checkpoint")
+    return target.read().select("name", "total_score", "row_count")
 
 
 def continuous_word_count(spark: SparkSession, tables_dir: str,
@@ -49,8 +51,9 @@ def continuous_word_count(spark: SparkSession, tables_dir: str,
     ensure_utc(spark)
     work = work_dir or new_work_dir(spark, "continuous_word_count")
     lines = jobs.read_feed(spark, tables_dir, "log_lines")
-    jobs.continuous_word_counts(lines, space_tokens, f"{work}/target", f"{work}/checkpoint")
-    return jobs.latest_version(spark, f"{work}/target").select("word", "count")
+    target = KeyedTarget(spark, f"{work}/target", ["word"])
+    jobs.continuous_word_counts(lines, space_tokens, target, f"{work}/checkpoint")
+    return target.read().select("word", "count")
 
 
 def decode_topic_payloads(spark: SparkSession, tables_dir: str,
@@ -162,29 +165,48 @@ def account_enrichment_stream(spark: SparkSession, tables_dir: str, url: str,
         F.col("USER_ID").alias("user_id"), F.col("NAME").alias("name"), F.col("AGE").alias("age"))
 
 
-def account_snapshot_upsert_stream(spark: SparkSession, tables_dir: str,
-                                   work_dir: str | None = None,
-                                   max_files_per_trigger: int | None = None) -> DataFrame:
+def account_snapshot_upsert_stream(spark: SparkSession, tables_dir: str, work_dir: str | None = None,
+                                   max_files_per_trigger: int | None = None,
+                                   reload_wanted: Callable[[], bool] = lambda: False) -> DataFrame:
     """The account snapshot kept by upsert reloads of the account change
     feed: every reload writes the versions it sees by account id and never
     deletes, so deletion versions are ignored.
 
-    Each micro-batch is one reload; it runs only when new versions arrived
-    (the first poll loads the snapshot as it stands).  Per account the
-    stored version is replaced only by a newer one (greatest updated_at,
-    ties: money, then name, then age).
+    Each micro-batch is one poll.  The first poll loads the snapshot as it
+    stands; a later one reloads only if ``reload_wanted`` says so (see
+    ``reload_flag``).  Versions that arrive in between wait for the next
+    reload.  Per account the stored version is replaced only by a newer one
+    (greatest updated_at, ties: money, then name, then age).
     """
     from rivulet.plans.common import ACCOUNT_VERSION_ORDER
 
     ensure_utc(spark)
     work = work_dir or new_work_dir(spark, "account_snapshot")
     feed = jobs.read_feed(spark, tables_dir, "accounts", max_files_per_trigger)
-    versions = feed.where(~F.col("is_deleted")).select(
-        "account_id", "name", "age", "money", "updated_at")
-    merge = jobs.merge_latest(f"{work}/target", ["account_id"], ACCOUNT_VERSION_ORDER)
-    jobs.run_to_end(versions.writeStream.foreachBatch(merge), f"{work}/checkpoint")
-    return jobs.latest_version(spark, f"{work}/target").select(
-        "account_id", "name", "age", "money", "updated_at")
+    versions = feed.where(~F.col("is_deleted")).select("account_id", "name", "age", "money", "updated_at")
+    target = KeyedTarget(spark, f"{work}/target", ["account_id"])
+    merge = jobs.merge_latest(target, ACCOUNT_VERSION_ORDER)
+
+    def poll(batch: DataFrame, batch_id: int) -> None:
+        batch.write.mode("overwrite").parquet(f"{work}/arrived/batch={batch_id}")
+        loaded = target.version()
+        if loaded < 0 or reload_wanted():
+            waiting = spark.read.schema(versions.schema.add("batch", "long")).parquet(f"{work}/arrived")
+            merge(waiting.where(F.col("batch") > loaded).drop("batch"), batch_id)
+
+    jobs.run_to_end(versions.writeStream.foreachBatch(poll), f"{work}/checkpoint")
+    return target.read().select("account_id", "name", "age", "money", "updated_at")
+
+
+def reload_flag(spark: SparkSession, path: str) -> Callable[[], bool]:
+    """Whether the control table at ``path`` (JSON lines with a column
+    ``up_status``) asks for a reload: any row holds 1.  No table asks for none."""
+    def wanted() -> bool:
+        if not history.path_exists(spark, path):
+            return False
+        return not spark.read.schema("up_status int").json(path).where("up_status = 1").isEmpty()
+
+    return wanted
 
 
 def publish_dedup_stream(spark: SparkSession, tables_dir: str, work_dir: str | None = None,
@@ -202,9 +224,9 @@ def publish_dedup_stream(spark: SparkSession, tables_dir: str, work_dir: str | N
     feed = jobs.read_feed(spark, tables_dir, "topic_messages", max_files_per_trigger)
     columns = ["producer", "sequence_id", "message_id", "topic", "publish_time", "payload"]
     staged = feed.select(*columns, (-F.col("message_id")).alias("_first_id"))
-    merge = jobs.merge_latest(f"{work}/target", ["producer", "sequence_id"], ["_first_id"])
-    jobs.run_to_end(staged.writeStream.foreachBatch(merge), f"{work}/checkpoint")
-    return jobs.latest_version(spark, f"{work}/target").select(*columns)
+    target = KeyedTarget(spark, f"{work}/target", ["producer", "sequence_id"])
+    jobs.run_to_end(staged.writeStream.foreachBatch(jobs.merge_latest(target, ["_first_id"])), f"{work}/checkpoint")
+    return target.read().select(*columns)
 
 
 def allowlist_message_filter_stream(spark: SparkSession, tables_dir: str, work_dir: str | None = None,

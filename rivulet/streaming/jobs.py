@@ -7,7 +7,9 @@ micro-batch being run again after a failure:
 - file sinks record committed files in their own log, so a retried batch
   never shows up twice to readers;
 - ``foreachBatch`` sinks write one folder per batch id with overwrite, so a
-  retried batch replaces its own earlier attempt.
+  retried batch replaces its own earlier attempt;
+- merged targets (``target.py``) commit one version per batch id, and leave a
+  version that is there alone.
 
 ``run_to_end`` drives a query with the ``availableNow`` trigger: it processes
 everything present at start in bounded micro-batches and stops, which is how
@@ -27,6 +29,7 @@ from pyspark.sql.streaming import DataStreamWriter
 from rivulet.operators import changelog
 from rivulet.operators.relational import latest_per_key
 from rivulet.sources.tables import SCHEMAS, table_path
+from rivulet.streaming.target import KeyedTarget
 
 
 def read_feed(spark: SparkSession, tables_dir: str, name: str,
@@ -89,71 +92,48 @@ def ingest_events(events: DataFrame, target: str, checkpoint: str,
 
 
 # ----------------------------------------------------------------------------
-# Merging per-batch updates into a keyed target table.
-
-def version_path(target: str, batch_id: int) -> str:
-    return f"{target}/version={batch_id:012d}"
-
-
-def merge_updates(target: str, keys: Sequence[str], keep: Callable[[DataFrame], DataFrame]):
-    """A ``foreachBatch`` function that merges a batch of updated rows into
-    a versioned target table.
-
-    Version ``n`` is the previous version without the updated keys, plus the
-    updated rows that ``keep`` retains (rows it drops are deletions).  It is
-    written with overwrite to a folder named by the batch id, so running a
-    batch again after a failure reproduces the same version.
-    """
-    keys = list(keys)
-
-    def merge(updates: DataFrame, batch_id: int) -> None:
-        spark = updates.sparkSession
+# Merging per-batch updates into a keyed target table: only the buckets that
+# hold keys of the batch are read and written.
+
+def merge_updates(target: KeyedTarget, keep: Callable[[DataFrame], DataFrame]):
+    """A ``foreachBatch`` function that puts a batch of updated rows in the
+    place of the stored rows with their keys.  Rows that ``keep`` drops are
+    deletions."""
+    def merge(stored: DataFrame | None, updates: DataFrame) -> DataFrame:
         kept = keep(updates)
-        if batch_id > 0:
-            previous = spark.read.parquet(version_path(target, batch_id - 1))
-            unchanged = previous.join(updates.select(*keys), keys, "left_anti")
-            kept = unchanged.unionByName(kept.select(*previous.columns))
-        kept.write.mode("overwrite").parquet(version_path(target, batch_id))
+        if stored is None:
+            return kept
+        changed = updates.select(*[F.col(k).alias(f"_new_{k}") for k in target.keys])
+        same = [F.col(k).eqNullSafe(F.col(f"_new_{k}")) for k in target.keys]
+        unchanged = stored.join(changed, same, "left_anti")
+        return unchanged.unionByName(kept.select(*stored.columns))
 
-    return merge
+    return lambda updates, batch_id: target.update(batch_id, updates, merge)
 
 
-def merge_latest(target: str, keys: Sequence[str], order: Sequence[str]):
-    """A ``foreachBatch`` function that upserts a batch of versions into a
-    versioned target table, keeping per key the version with the greatest
-    ``order`` among the stored one and the batch's (a late version never
-    overwrites a newer one).  Keys are never removed.
-
-    Only the stored rows of keys in the batch are compared; the rest of the
-    previous version is carried over unchanged.  Written with overwrite to a
-    folder named by the batch id, so a retried batch reproduces it.
-    """
-    keys = list(keys)
+def merge_latest(target: KeyedTarget, order: Sequence[str]):
+    """A ``foreachBatch`` function that upserts a batch of versions, keeping
+    per key the version with the greatest ``order`` among the stored one and
+    the batch's (a late version never overwrites a newer one).  Keys are
+    never removed."""
+    def merge(stored: DataFrame | None, versions: DataFrame) -> DataFrame:
+        both = versions if stored is None else versions.select(*stored.columns).unionByName(stored)
+        return latest_per_key(both, target.keys, order)
 
-    def merge(updates: DataFrame, batch_id: int) -> None:
-        spark = updates.sparkSession
-        touched = updates.select(*keys).distinct()
-        candidates, untouched = updates, None
-        if batch_id > 0:
-            previous = spark.read.parquet(version_path(target, batch_id - 1))
-            candidates = updates.select(*previous.columns).unionByName(
-                previous.join(touched, keys, "left_semi"))
-            untouched = previous.join(touched, keys, "left_anti")
-        winners = latest_per_key(candidates, keys, order)
-        merged = winners if untouched is None else untouched.unionByName(winners)
-        merged.write.mode("overwrite").parquet(version_path(target, batch_id))
+    return lambda versions, batch_id: target.update(batch_id, versions, merge)
 
-    return merge
 
+def merge_totals(target: KeyedTarget, combine: Callable[[DataFrame], DataFrame]):
+    """A ``foreachBatch`` function that adds a batch of partial results to
+    the stored ones.  ``combine`` makes one row for each key of rows like its
+    own results, whatever their order and grouping."""
+    def merge(stored: DataFrame | None, parts: DataFrame) -> DataFrame:
+        return combine(parts if stored is None else stored.unionByName(parts.select(*stored.columns)))
 
-def latest_version(spark: SparkSession, target: str) -> DataFrame:
-    """The newest complete version of a merged target table."""
-    versions = spark.read.parquet(target).select("version").distinct()
-    newest = versions.agg(F.max("version")).first()[0]
-    return spark.read.parquet(version_path(target, int(newest)))
+    return lambda parts, batch_id: target.update(batch_id, parts, merge)
 
 
-def changelog_totals_sink(lines: DataFrame, target: str, quarantine: str,
+def changelog_totals_sink(lines: DataFrame, target: KeyedTarget, quarantine: str,
                           checkpoint: str) -> None:
     """Keep ``target`` equal to the live per-name score totals.
 
@@ -167,14 +147,14 @@ def changelog_totals_sink(lines: DataFrame, target: str, quarantine: str,
     totals = (parsed.where("_valid").groupBy("name")
                     .agg(F.sum(F.col("sign") * F.col("score").cast("long")).alias("total_score"),
                          F.sum(F.col("sign").cast("long")).alias("row_count")))
-    merge = merge_updates(target, ["name"], lambda df: df.where(F.col("row_count") > 0))
+    merge = merge_updates(target, lambda df: df.where(F.col("row_count") > 0))
     run_to_end(totals.writeStream.outputMode("update").foreachBatch(merge), f"{checkpoint}/totals")
     rejects = parsed.where(~F.col("_valid")).select("seq", "line")
     run_to_end(rejects.writeStream.format("parquet").option("path", quarantine)
                .outputMode("append"), f"{checkpoint}/quarantine")
 
 
-def continuous_word_counts(lines: DataFrame, tokens: Callable, target: str,
+def continuous_word_counts(lines: DataFrame, tokens: Callable, target: KeyedTarget,
                            checkpoint: str) -> None:
     """Unwindowed word counts kept current in ``target`` as lines arrive.
 
@@ -183,7 +163,7 @@ def continuous_word_counts(lines: DataFrame, tokens: Callable, target: str,
     """
     words = lines.select(F.explode(tokens(F.col("line"))).alias("word"))
     counts = words.groupBy("word").agg(F.count(F.lit(1)).alias("count"))
-    merge = merge_updates(target, ["word"], lambda df: df)
+    merge = merge_updates(target, lambda df: df)
     run_to_end(counts.writeStream.outputMode("update").foreachBatch(merge), checkpoint)
 
 
