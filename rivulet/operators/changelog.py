@@ -100,6 +100,22 @@ def retractions(parsed: DataFrame, key: str, order: Sequence[str], value: str =
                    .select(*order, key, "_e.is_add", "_e.total"))
 
 
+def replayed(parsed: DataFrame, keys: Sequence[str], order: Sequence[str],
+             rows_per_bucket: int = S.DEFAULT_ROWS_PER_BUCKET) -> DataFrame:
+    """Valid rows with ``orphan``: a delete of a row that is not there when it
+    comes, which changes nothing.
+
+    The number of equal rows never falls below zero.  So it is the running sum
+    of the signs less the least value (0 at most) that this sum has had, and a
+    delete is an orphan where it takes the sum to a new least value.  Both are
+    ordered scans, which split a row value that occurs very often.
+    """
+    summed = S.ordered_scan(parsed.where("_valid"), [S.running_sum("_sum", F.col("sign").cast("long"))], order, keys, rows_per_bucket)
+    lowest = S.ordered_scan(summed, [S.running_max("_lowest", -F.col("_sum"), inclusive=False)], order, keys, rows_per_bucket)
+    orphan = -F.col("_sum") > F.greatest(F.coalesce("_lowest", F.lit(0).cast("long")), F.lit(0).cast("long"))
+    return lowest.withColumn("orphan", orphan).drop("_sum", "_lowest")
+
+
 def carry_totals(previous: DataFrame | None, parsed: DataFrame, keys: Sequence[str]) -> DataFrame:
     """Per-key (total_score, row_count) after adding the valid rows of
     ``parsed`` to ``previous`` (keys only in ``previous`` keep their values;

@@ -213,3 +213,14 @@ def multi_sink_insert(spark: SparkSession, tables_dir: str, targets: list[str])
     """Young-account money totals written to every target; returns the last."""
     result = money_by_name_age(accounts_now(spark, tables_dir))
     return io.insert_into(result, targets)[-1]
+
+
+def account_history(spark: SparkSession, tables_dir: str, rows_per_bucket: int = DEFAULT_ROWS_PER_BUCKET) -> DataFrame:
+    """Each account version with the time range in which it was in force.  A
+    deletion ends the version before it and has no row itself."""
+    from rivulet.operators.dimensions import validity_ranges
+
+    versions = table(spark, tables_dir, "accounts").select(
+        "account_id", "name", "age", "money", "updated_at", "is_deleted", (~F.col("is_deleted")).alias("_live"))
+    ranges = validity_ranges(versions, ["account_id"], "updated_at", ["money", "name", "age", "_live"], rows_per_bucket)
+    return ranges.where("_live").select("account_id", "name", "age", "money", "valid_from", "valid_to")

@@ -35,6 +35,34 @@ def changelog_quarantine(spark: SparkSession, tables_dir: str) -> DataFrame:
     return _parsed(spark, tables_dir).where(~F.col("_valid")).select("seq", "line")
 
 
+def _replayed(spark: SparkSession, tables_dir: str, rows_per_bucket: int) -> DataFrame:
+    return changelog.replayed(_parsed(spark, tables_dir), ["name", "score"], ["seq"], rows_per_bucket)
+
+
+def changelog_live_rows(spark: SparkSession, tables_dir: str, rows_per_bucket: int = DEFAULT_ROWS_PER_BUCKET,
+                        aside_output: str | None = None) -> DataFrame:
+    """The rows that the changelog leaves in the table it describes, and how
+    many copies of each.  Lines that change nothing go to ``aside_output`` (a
+    fresh folder below the work root when not given) with their seq and text:
+    deletes of absent rows to ``orphans``, invalid lines to ``invalid``."""
+    from rivulet.session import new_work_dir
+
+    aside = aside_output or new_work_dir(spark, "changelog_aside")
+    changelog_quarantine(spark, tables_dir).write.parquet(f"{aside}/invalid")
+    changelog_orphan_deletes(spark, tables_dir, rows_per_bucket).write.parquet(f"{aside}/orphans")
+    # What an orphan took away in the sum of signs is given back.
+    orphans = changelog.parse_changelog(spark.read.parquet(f"{aside}/orphans"))
+    signs = _parsed(spark, tables_dir).where("_valid").select("name", "score", "sign") \
+        .unionAll(orphans.select("name", "score", -F.col("sign")))
+    return signs.groupBy("name", "score").agg(F.sum("sign").alias("copies")).where("copies > 0")
+
+
+def changelog_orphan_deletes(spark: SparkSession, tables_dir: str,
+                             rows_per_bucket: int = DEFAULT_ROWS_PER_BUCKET) -> DataFrame:
+    """Deletes of rows that were not there at that moment, with seq and text."""
+    return _replayed(spark, tables_dir, rows_per_bucket).where("orphan").select("seq", "line")
+
+
 def changelog_retractions(spark: SparkSession, tables_dir: str,
                           rows_per_bucket: int = DEFAULT_ROWS_PER_BUCKET) -> DataFrame:
     """Each change to a name's score sum as (false, old) then (true, new)."""

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 
 from rivulet.operators import dimensions, joins, ordered
 from rivulet.operators.relational import latest_per_key
+from rivulet.operators import scan as S
 from rivulet.operators.scan import DEFAULT_ROWS_PER_BUCKET
 from rivulet.plans.common import table, user_events
 
@@ -23,9 +24,10 @@ def allowlist_current(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def allowed_messages(messages: DataFrame, versions: DataFrame,
-                     rows_per_bucket: int = DEFAULT_ROWS_PER_BUCKET) -> DataFrame:
+                     rows_per_bucket: int = DEFAULT_ROWS_PER_BUCKET, version_time: str | None = None) -> DataFrame:
     """Messages whose number is in the allowlist snapshot in force when they
-    were sent (each snapshot replaces the previous one).
+    were sent (each snapshot replaces the previous one).  ``version_time``
+    names a column to add with the time of that snapshot.
 
     The snapshot in force is found with an as-of scan over the snapshot
     times; membership is then a semi-join on (snapshot time, number), which
@@ -39,7 +41,7 @@ def allowed_messages(messages: DataFrame, versions: DataFrame,
     members = versions.select(F.col("version_time").alias("_in_force"), "msisdn").distinct()
     kept = joins.semi_join(stamped.where(F.col("_in_force").isNotNull()), members,
                            ["_in_force", "msisdn"])
-    return kept.select(*messages.columns)
+    return kept.select(*messages.columns, *([F.col("_in_force").alias(version_time)] if version_time else []))
 
 
 def allowlist_message_filter(spark: SparkSession, tables_dir: str,
@@ -79,6 +81,40 @@ def snapshot_as_of(history, key: str, ts: str, at) -> DataFrame:
     return before.join(latest, [key, ts], "left_semi")
 
 
+def purchase_value_by_currency(spark: SparkSession, tables_dir: str,
+                               rows_per_bucket: int = DEFAULT_ROWS_PER_BUCKET) -> DataFrame:
+    """Each hour's purchases valued in every currency, each purchase at the rate
+    in force at its moment.
+
+    A rate holds for a stretch of time, and so does an hour.  What was bought in
+    a stretch is the difference of two running totals, read at its ends.  So the
+    purchases are scanned once, together with the moments at which any rate or
+    hour begins, and none is paired with a currency.
+    """
+    bought = user_events(spark, tables_dir).where("event_type = 'purchase' and amount_cents is not null").select(
+        F.unix_micros("event_time").alias("at"), F.lit(1).alias("kind"), "event_id", "amount_cents")
+    hour = 3_600_000_000
+    ends = bought.agg(F.min(F.expr(f"at - pmod(at, {hour})")).alias("low"), F.max(F.expr(f"at - pmod(at, {hour}) + {hour}")).alias("high"))
+    rates = dimensions.validity_ranges(table(spark, tables_dir, "rate_history"), ["currency"], "rowtime", ["rate"], rows_per_bucket)
+    # Stretches with one rate within one hour, between the first and last purchases.
+    low, high = ends.select("low").scalar(), ends.select("high").scalar()
+    held = rates.select("currency", "rate", F.greatest(F.unix_micros("valid_from"), low).alias("start"),
+                        F.least(F.coalesce(F.unix_micros("valid_to"), high), high).alias("stop")).where("start < stop")
+    stretches = held.withColumn("hour", F.explode(F.expr(
+        f"sequence(start - pmod(start, {hour}), stop - 1 - pmod(stop - 1, {hour}), {hour})"))).select(
+        "currency", "rate", "hour", F.greatest("start", "hour").alias("start"), F.least("stop", F.col("hour") + hour).alias("stop"))
+    moments = stretches.select(F.col("start").alias("at")).union(stretches.select("stop")).distinct().select(
+        "at", F.lit(0).alias("kind"), F.lit(0).cast("long").alias("event_id"), F.lit(0).cast("long").alias("amount_cents"))
+    totals = S.ordered_scan(bought.unionAll(moments), [S.running_sum("n", F.col("kind").cast("long")), S.running_sum("cents", "amount_cents")],
+                            ["at", "kind", "event_id"], (), rows_per_bucket).where("kind = 0")
+    first = totals.select(F.col("at").alias("start"), F.col("n").alias("n0"), F.col("cents").alias("cents0"))
+    last = totals.select(F.col("at").alias("stop"), F.col("n").alias("n1"), F.col("cents").alias("cents1"))
+    start = F.timestamp_micros("hour")
+    return stretches.join(first, "start").join(last, "stop").where("n1 > n0").groupBy("currency", "hour").agg(
+        F.sum(F.expr("n1 - n0")).alias("purchases"), F.sum(F.expr("(cents1 - cents0) * rate")).alias("value")).select(
+        "currency", start.alias("window_start"), (start + F.expr("interval 1 hour")).alias("window_end"), "purchases", "value")
+
+
 def _configs(spark: SparkSession, tables_dir: str) -> DataFrame:
     return table(spark, tables_dir, "purchase_config")
 

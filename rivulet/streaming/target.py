@@ -72,6 +72,19 @@ class KeyedTarget:
             raise FileNotFoundError(f"there is no target below {self.root}")
         return self._rows(manifest)
 
+    def read_or_empty(self, schema: str) -> DataFrame:
+        """The rows of the newest version; none if no batch has come yet."""
+        return self.read() if self.version() >= 0 else self.spark.createDataFrame([], schema)
+
+    def _place(self, buckets: int) -> F.Column:
+        return F.pmod(F.xxhash64(*self.keys), F.lit(buckets)).cast("int")
+
+    def near(self, rows: DataFrame) -> DataFrame:
+        """All stored rows that share a bucket with a key of ``rows``."""
+        _, manifest = self._manifest()
+        place = self._place(manifest[0]["buckets"])
+        return self._rows(manifest, {r[0] for r in rows.select(place).distinct().collect()})
+
     def update(self, version: int, changes: DataFrame,
                merge: Callable[[DataFrame | None, DataFrame], DataFrame]) -> None:
         """Make ``version`` from the one before it.
@@ -91,7 +104,7 @@ class KeyedTarget:
             grown = buckets
             while rows > grown * self.rows_per_bucket:
                 grown *= 4
-            place = F.pmod(F.xxhash64(*self.keys), F.lit(grown)).cast("int")
+            place = self._place(grown)
             touched = {r[0] for r in changes.select(place).distinct().collect()}
             if grown != buckets:
                 touched = None
