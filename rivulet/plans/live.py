@@ -35,6 +35,29 @@ def _start_after(spark: SparkSession, tables_dir: str, name: str, position: str,
     return spark.read.schema("position long").parquet(path).first()[0]
 
 
+def _publish_by_user(spark: SparkSession, work: str, keys: list[str], sums: list[Column], report: list[Column]):
+    """A ``foreachBatch`` function for results that count distinct users.
+
+    Partial results come by ``keys`` and user and are kept that way, since a user
+    counts once however many batches bring events.  What changed is then
+    published by ``keys`` alone.  Returns it with the published target."""
+    by_user, published = (KeyedTarget(spark, f"{work}/{name}", keys) for name in ("by_user", "published"))
+    add = jobs.merge_totals(by_user, lambda rows: rows.groupBy(*keys, "user_id").agg(*sums))
+    publish = jobs.merge_updates(published, lambda rows: rows)
+
+    def process(parts: DataFrame, batch_id: int) -> None:
+        parts = parts.persist()
+        try:
+            add(parts, batch_id)
+            changed = parts.select(*[F.col(k).alias(f"_{k}") for k in keys]).distinct()
+            same = [F.col(k).eqNullSafe(F.col(f"_{k}")) for k in keys]
+            publish(by_user.near(parts).join(changed, same, "left_semi").groupBy(*keys).agg(*report), batch_id)
+        finally:
+            parts.unpersist()
+
+    return process, published
+
+
 def live_channel_activity(spark: SparkSession, tables_dir: str, work_dir: str | None = None,
                           max_files_per_trigger: int | None = None) -> DataFrame:
     """Per channel and minute of event time: events, users, purchases and amounts,
@@ -46,25 +69,13 @@ def live_channel_activity(spark: SparkSession, tables_dir: str, work_dir: str |
     if start is not None:
         feed = feed.where(F.col("arrival_seq") > start)
     keys = ["channel", "window_start", "window_end"]
-    # A user counts once in a window however many batches bring events, so the totals are kept by user.
-    by_user = KeyedTarget(spark, f"{work}/by_user", keys)
-    published = KeyedTarget(spark, f"{work}/published", keys)
     sums = [F.sum(c).alias(c) for c in ("events", "purchases", "amount_cents")]
-    add = jobs.merge_totals(by_user, lambda rows: rows.groupBy(*keys, "user_id").agg(*sums))
-    publish = jobs.merge_updates(published, lambda rows: rows)
+    publish, published = _publish_by_user(spark, work, keys, sums, [F.count(F.lit(1)).alias("users"), *sums])
 
     def process(batch: DataFrame, batch_id: int) -> None:
-        parts = batch.groupBy("channel", *_window("event_time", "1 minute"), "user_id").agg(
+        publish(batch.groupBy("channel", *_window("event_time", "1 minute"), "user_id").agg(
             F.count(F.lit(1)).alias("events"), F.count_if(F.col("event_type") == "purchase").alias("purchases"),
-            F.sum("amount_cents").alias("amount_cents")).persist()
-        try:
-            add(parts, batch_id)
-            changed = parts.select(*[F.col(k).alias(f"_{k}") for k in keys]).distinct()
-            same = [F.col(k).eqNullSafe(F.col(f"_{k}")) for k in keys]
-            publish(by_user.near(parts).join(changed, same, "left_semi").groupBy(*keys)
-                    .agg(F.count(F.lit(1)).alias("users"), *sums), batch_id)
-        finally:
-            parts.unpersist()
+            F.sum("amount_cents").alias("amount_cents")), batch_id)
 
     events = feed.select("event_id", "event_time", "user_id", "channel", "event_type", "amount_cents").dropDuplicates(["event_id"])
     jobs.run_to_end(events.writeStream.foreachBatch(process), f"{work}/checkpoint")
@@ -73,6 +84,62 @@ def live_channel_activity(spark: SparkSession, tables_dir: str, work_dir: str |
         .select(*keys, "events", "users", "purchases", "amount_cents")
 
 
+def live_product_sales(spark: SparkSession, tables_dir: str, work_dir: str | None = None,
+                       max_files_per_trigger: int | None = None) -> DataFrame:
+    """Per product: how often it was put in a cart and bought, by how many users,
+    and when last."""
+    ensure_utc(spark)
+    work = work_dir or new_work_dir(spark, "live_product_sales")
+    sums = [F.sum("carts").alias("carts"), F.sum("purchases").alias("purchases"), F.max("last_purchase").alias("last_purchase")]
+    publish, published = _publish_by_user(spark, work, ["sku"], sums, [*sums, F.count_if(F.col("purchases") > 0).alias("buyers")])
+    bought = F.col("event_type") == "purchase"
+
+    def process(batch: DataFrame, batch_id: int) -> None:
+        products = batch.withColumn("sku", F.explode(F.array_distinct("sku_list"))).where("sku is not null")
+        publish(products.groupBy("sku", "user_id").agg(
+            F.count_if(~bought).alias("carts"), F.count_if(bought).alias("purchases"),
+            F.max(F.when(bought, F.col("event_time"))).alias("last_purchase")), batch_id)
+
+    events = jobs.read_feed(spark, tables_dir, "user_events", max_files_per_trigger).where("event_type in ('cart_add', 'purchase')") \
+        .select("event_id", "event_time", "user_id", "event_type", "sku_list").dropDuplicates(["event_id"])
+    jobs.run_to_end(events.writeStream.foreachBatch(process), f"{work}/checkpoint")
+    return published.read_or_empty("sku string, carts long, purchases long, buyers long, last_purchase timestamp") \
+        .select("sku", "carts", "purchases", "buyers", "last_purchase")
+
+
+def log_error_alerts(spark: SparkSession, tables_dir: str, work_dir: str | None = None,
+                     max_files_per_trigger: int | None = None) -> DataFrame:
+    """Each minute of the log, with an alert where its share of error lines is more
+    than twice that of the hour before.  Late lines correct their minute and the
+    hour that follows it."""
+    ensure_utc(spark)
+    work = work_dir or new_work_dir(spark, "log_error_alerts")
+    minutes, alerts = (KeyedTarget(spark, f"{work}/{name}", ["minute"]) for name in ("minutes", "alerts"))
+    counts = [F.sum("lines").alias("lines"), F.sum("errors").alias("errors")]
+    add, publish = jobs.merge_totals(minutes, lambda rows: rows.groupBy("minute").agg(*counts)), jobs.merge_updates(alerts, lambda rows: rows)
+    error = F.col("line").contains(",") & (F.lower(F.substring_index("line", ",", 1)) == "error")
+
+    def process(batch: DataFrame, batch_id: int) -> None:
+        parts = batch.groupBy(F.floor(F.unix_micros("received_at") / 60_000_000).alias("minute")).agg(
+            F.count(F.lit(1)).alias("lines"), F.count_if(error).alias("errors")).persist()
+        try:
+            add(parts, batch_id)
+            changed = parts.select(F.explode(F.expr("sequence(minute, minute + 60)")).alias("minute")).distinct()
+            known = minutes.read()
+            earlier = known.select(F.explode(F.expr("sequence(minute + 1, minute + 60)")).alias("minute"), "lines", "errors") \
+                .groupBy("minute").agg(F.sum("lines").alias("earlier_lines"), F.sum("errors").alias("earlier_errors"))
+            publish(known.join(changed, "minute", "left_semi").join(earlier, "minute", "left").fillna(0), batch_id)
+        finally:
+            parts.unpersist()
+
+    lines = jobs.read_feed(spark, tables_dir, "log_lines", max_files_per_trigger).select("received_at", "line")
+    jobs.run_to_end(lines.writeStream.foreachBatch(process), f"{work}/checkpoint")
+    start = F.timestamp_seconds(F.col("minute") * 60)
+    return alerts.read_or_empty("minute long, lines long, errors long, earlier_lines long, earlier_errors long").select(
+        start.alias("window_start"), (start + F.expr("interval 1 minute")).alias("window_end"), "lines", "errors", "earlier_lines",
+        "earlier_errors", F.expr("errors * earlier_lines > 2 * earlier_errors * lines").alias("alert"))
+
+
 def live_class_report(spark: SparkSession, tables_dir: str, work_dir: str | None = None,
                       max_files_per_trigger: int | None = None) -> DataFrame:
     """Scores per class and 5-second window with the labels announced in it.  Both

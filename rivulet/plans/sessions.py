@@ -1,5 +1,5 @@
 """What users do from visit to visit: sessions, the way to a purchase, where
-purchases come from, and who returns."""
+purchases come from, who returns, and which customers matter most."""
 
 from __future__ import annotations
 
@@ -9,7 +9,9 @@ from pyspark.sql import functions as F
 from rivulet.operators import scan as S
 from rivulet.operators.scan import DEFAULT_ROWS_PER_BUCKET
 from rivulet.operators.sessions import SESSION, with_sessions
-from rivulet.plans.common import user_events
+from rivulet.operators.joins import broadcast_if_small
+from rivulet.plans.common import ACCOUNT_VERSION_ORDER, table, user_events
+from rivulet.session import ensure_checkpoint_dir
 
 ORDER = ["event_time", "event_id"]
 #: Seconds without an event after which a user's next event starts a new session.
@@ -76,3 +78,29 @@ def user_retention(spark: SparkSession, tables_dir: str) -> DataFrame:
         .agg(F.count(F.lit(1)).alias("active_users"))
     users = active.where("hours_later = 0").select("cohort", F.col("active_users").alias("cohort_users"))
     return active.join(users, "cohort").select("cohort", "hours_later", "cohort_users", "active_users")
+
+
+def _points(rows: DataFrame, value: str, score: str, rows_per_bucket: int) -> DataFrame:
+    """A score from 1 to 5 for each distinct ``value``, by how many of the rows
+    have a smaller one.  Only the distinct values are put in order."""
+    values = rows.groupBy(value).agg(F.count(F.lit(1)).alias("n"))
+    below = S.ordered_scan(values, [S.running_sum("below", "n", inclusive=False)], [value], (), rows_per_bucket)
+    return below.select(value, F.expr(f"int(1 + (5 * below) div {max(1, rows.count())})").alias(score))
+
+
+def customer_scores(spark: SparkSession, tables_dir: str, rows_per_bucket: int = DEFAULT_ROWS_PER_BUCKET) -> DataFrame:
+    """Every current account that has bought something, scored from 1 to 5 on how
+    recently, how often and for how much, compared with all others."""
+    from rivulet.operators.relational import latest_per_key
+
+    versions = table(spark, tables_dir, "accounts").withColumn("live", ~F.col("is_deleted"))
+    current = latest_per_key(versions, ["account_id"], [*ACCOUNT_VERSION_ORDER, "live"], ["live"]).where("live")
+    customers = user_events(spark, tables_dir).where("event_type = 'purchase'").groupBy("user_id").agg(
+        F.max("event_time").alias("last_purchase"), F.count(F.lit(1)).alias("purchases"),
+        F.coalesce(F.sum("amount_cents"), F.lit(0)).alias("total_cents")) \
+        .join(current.select(F.col("account_id").alias("user_id")), "user_id", "left_semi")
+    ensure_checkpoint_dir(spark)
+    customers = scored = customers.checkpoint()
+    for value, score in (("last_purchase", "recency"), ("purchases", "frequency"), ("total_cents", "monetary")):
+        scored = scored.join(broadcast_if_small(_points(customers, value, score, rows_per_bucket)), value)
+    return scored.select("user_id", "last_purchase", "purchases", "total_cents", "recency", "frequency", "monetary")
