@@ -8,6 +8,7 @@ resumes from its checkpoint instead of starting over.
 
 from __future__ import annotations
 
+import itertools
 from typing import Callable
 
 from pyspark.sql import DataFrame, SparkSession
@@ -75,14 +76,21 @@ def _followed(spark: SparkSession, tables_dir: str, feed: str, keys: list[str],
     keys of new rows give is computed again, the rest stays."""
     ensure_utc(spark)
     rows = jobs.read_feed(spark, tables_dir, feed, max_files_per_trigger)
-    history.collect(rows, keys, work_dir, f"{work_dir}/checkpoint", aside)
-    return history.refresh(spark, rows.schema, keys, row_id, work_dir, compute)
+    return history.follow(rows, keys, row_id, work_dir, f"{work_dir}/checkpoint", compute, aside)
 
 
 def global_window_totals(spark: SparkSession, tables_dir: str, work_dir: str | None = None) -> DataFrame:
-    """Per-user totals over the whole input, emitted once the input ends."""
-    return _followed(spark, tables_dir, "user_events", ["user_id"], "event_id",
-                     work_dir or new_work_dir(spark, "global_window_totals"), events.totals_by_user)
+    """Per-user totals over the whole input, emitted once the input ends.  Until
+    then each batch adds its own totals to those of its users."""
+    ensure_utc(spark)
+    work = work_dir or new_work_dir(spark, "global_window_totals")
+    once = jobs.read_feed(spark, tables_dir, "user_events").select("event_id", "user_id", "event_type", "amount_cents") \
+               .dropDuplicates(["event_id"])
+    target = KeyedTarget(spark, f"{work}/totals", ["user_id"])
+    add = jobs.merge_totals(target, lambda rows: rows.groupBy("user_id").agg(
+        *[F.sum(c).alias(c) for c in ("events", "purchases", "amount_cents")]))
+    jobs.run_to_end(once.writeStream.foreachBatch(lambda batch, n: add(events.totals_by_user(batch), n)), f"{work}/checkpoint")
+    return target.read_or_empty("user_id long, events long, purchases long, amount_cents long")
 
 
 def purchase_segments_stream(spark: SparkSession, tables_dir: str, work_dir: str | None = None,
@@ -172,8 +180,8 @@ def account_snapshot_upsert_stream(spark: SparkSession, tables_dir: str, work_di
     feed: every reload writes the versions it sees by account id and never
     deletes, so deletion versions are ignored.
 
-    Each micro-batch is one poll.  The first poll loads the snapshot as it
-    stands; a later one reloads only if ``reload_wanted`` says so (see
+    Each micro-batch is one poll.  The first poll of a run loads the snapshot
+    as it stands; a later one reloads only if ``reload_wanted`` says so (see
     ``reload_flag``).  Versions that arrive in between wait for the next
     reload.  Per account the stored version is replaced only by a newer one
     (greatest updated_at, ties: money, then name, then age).
@@ -185,12 +193,12 @@ def account_snapshot_upsert_stream(spark: SparkSession, tables_dir: str, work_di
     feed = jobs.read_feed(spark, tables_dir, "accounts", max_files_per_trigger)
     versions = feed.where(~F.col("is_deleted")).select("account_id", "name", "age", "money", "updated_at")
     target = KeyedTarget(spark, f"{work}/target", ["account_id"])
-    merge = jobs.merge_latest(target, ACCOUNT_VERSION_ORDER)
+    merge, polls = jobs.merge_latest(target, ACCOUNT_VERSION_ORDER), itertools.count()
 
     def poll(batch: DataFrame, batch_id: int) -> None:
         batch.write.mode("overwrite").parquet(f"{work}/arrived/batch={batch_id}")
         loaded = target.version()
-        if loaded < 0 or reload_wanted():
+        if next(polls) == 0 or reload_wanted():
             waiting = spark.read.schema(versions.schema.add("batch", "long")).parquet(f"{work}/arrived")
             merge(waiting.where(F.col("batch") > loaded).drop("batch"), batch_id)
 

@@ -1,14 +1,15 @@
 """Results that follow a stream, whatever order its rows arrive in.
 
-``collect`` keeps every arriving row in a history, dealt into buckets by a
-hash of the key.  ``refresh`` then computes the result again for the buckets
-that got rows since the last time, from their whole history and with the
-batch operator itself.  Rows may therefore arrive late, out of order or
-twice: copies are recognised by their id, and no row is passed over.
-
-Each batch writes a folder of its own with overwrite, and a refresh writes a
-new version of the touched buckets before it names them in ``current``; a job
-that stops anywhere picks up where it was.
+``follow`` keeps every row that has arrived and computes the result again, with
+the batch operator itself, for the keys that a batch brings rows for.  Rows may
+therefore arrive late, out of order or twice: copies are recognised by their
+id, and no row is passed over.
+
+Rows and results by key are kept in targets whose buckets follow the size of the
+data (see ``target.py``), so a small batch reads and writes a small part of
+them.  A result without a key depends on all rows: they are kept as they arrive,
+written by as many tasks as bring them, and the result is computed from all of
+them at the end of a run.
 """
 
 from __future__ import annotations
@@ -17,22 +18,16 @@ from typing import Callable, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 from pyspark.sql.utils import AnalysisException
 
 from rivulet.streaming.jobs import run_to_end
-
-BUCKETS = 16
+from rivulet.streaming.target import KeyedTarget
 
 
 def _folder(root: str, kind: str, number: int) -> str:
     return f"{root}/{kind}/version={number:012d}"
 
 
-def _bucket(keys: Sequence[str]) -> F.Column:
-    return F.pmod(F.xxhash64(*keys), F.lit(BUCKETS)).cast("int") if keys else F.lit(0)
-
-
 def path_exists(spark: SparkSession, path: str) -> bool:
     try:
         spark.read.schema("version long").parquet(path)
@@ -57,56 +52,47 @@ def load_newer(source: DataFrame, version: str, path: str) -> bool:
     return True
 
 
-def collect(feed: DataFrame, keys: Sequence[str], root: str, checkpoint: str,
-            aside: Callable[[DataFrame], DataFrame] | None = None) -> None:
-    """Add all rows of ``feed`` that are available to the history below ``root``.
+def _of_keys(rows: DataFrame, wanted: DataFrame, keys: Sequence[str], how: str) -> DataFrame:
+    """``rows`` with (left_semi) or without (left_anti) one of the ``wanted`` keys."""
+    renamed = wanted.select(*[F.col(k).alias(f"_wanted_{k}") for k in keys])
+    return rows.join(renamed, [F.col(k).eqNullSafe(F.col(f"_wanted_{k}")) for k in keys], how)
 
+
+def follow(feed: DataFrame, keys: Sequence[str], row_id: str, root: str, checkpoint: str,
+           compute: Callable[[DataFrame], DataFrame], aside: Callable[[DataFrame], DataFrame] | None = None) -> DataFrame:
+    """The result of ``compute`` over all rows that ``feed`` has brought so far.
+
+    ``compute`` takes rows (one for each ``row_id``) and returns rows that carry
+    ``keys``; what it returns for a key depends on that key's rows alone.
     ``aside`` picks rows of each batch for a separate output.  A history that
     lacks an earlier batch is an error: going on would lose its rows.
     """
+    spark = feed.sparkSession
+    arrived, results = KeyedTarget(spark, f"{root}/rows", keys), KeyedTarget(spark, f"{root}/results", keys)
+
+    def add(stored: DataFrame | None, rows: DataFrame) -> DataFrame:
+        return (rows if stored is None else stored.unionByName(rows)).dropDuplicates([row_id])
+
     def keep(batch: DataFrame, batch_id: int) -> None:
-        if batch_id > 0 and not path_exists(batch.sparkSession, _folder(root, "history", batch_id - 1)):
-            raise FileNotFoundError(f"the rows of batch {batch_id - 1} are missing below {root}/history")
-        batch.withColumn("bucket", _bucket(keys)).repartition("bucket").write.mode("overwrite") \
-             .partitionBy("bucket").parquet(_folder(root, "history", batch_id))
+        if keys:
+            wanted = batch.select(*keys).distinct().persist()
+            try:
+                arrived.update(batch_id, batch, add)
+                made = compute(_of_keys(arrived.near(wanted), wanted, keys, "left_semi"))
+                results.update(batch_id, wanted, lambda stored, _: made if stored is None else
+                               _of_keys(stored, wanted, keys, "left_anti").unionByName(made))
+            finally:
+                wanted.unpersist()
+        else:
+            if batch_id > 0 and not path_exists(spark, _folder(root, "history", batch_id - 1)):
+                raise FileNotFoundError(f"the rows of batch {batch_id - 1} are missing below {root}/history")
+            batch.write.mode("overwrite").parquet(_folder(root, "history", batch_id))
         if aside is not None:
             aside(batch).write.mode("overwrite").parquet(_folder(root, "aside", batch_id))
 
     run_to_end(feed.writeStream.foreachBatch(keep), checkpoint)
-
-
-def refresh(spark: SparkSession, schema: T.StructType, keys: Sequence[str], row_id: str, root: str,
-            compute: Callable[[DataFrame], DataFrame]) -> DataFrame:
-    """The result of ``compute`` over all rows collected so far.
-
-    ``compute`` takes rows (one for each ``row_id``) and returns rows that
-    carry ``keys``.  Only buckets with new rows are computed and written.
-    """
-    stored = T.StructType([*schema.fields, T.StructField("version", T.LongType()), T.StructField("bucket", T.IntegerType())])
-    history = spark.read.schema(stored).parquet(f"{root}/history")
-    current: dict[int, int] = {}
-    if path_exists(spark, f"{root}/current"):
-        marks = spark.read.schema("bucket int, written long, version long").parquet(f"{root}/current")
-        newest = marks.agg(F.max("version")).first()[0]
-        current = {m["bucket"]: m["written"] for m in marks.where(F.col("version") == newest).collect()}
-        last = newest
-    else:
-        last = -1
-    arrived = history.where(F.col("version") > last)
-    touched = sorted(r["bucket"] for r in arrived.select("bucket").distinct().collect())
-    if touched:
-        now = arrived.agg(F.max("version")).first()[0]
-        rows = history.where(F.col("bucket").isin(touched)).drop("version", "bucket").dropDuplicates([row_id])
-        compute(rows).withColumn("bucket", _bucket(keys)).write.mode("overwrite").partitionBy("bucket") \
-            .parquet(_folder(root, "out", now))
-        current |= dict.fromkeys(touched, now)
-        spark.createDataFrame(list(current.items()), "bucket int, written long").coalesce(1) \
-             .write.mode("overwrite").parquet(_folder(root, "current", now))
-    empty = compute(spark.createDataFrame([], schema))
-    if not current:
-        return empty
-    made = spark.read.schema(T.StructType([*empty.schema.fields, *stored.fields[-2:]])).parquet(f"{root}/out")
-    valid = F.lit(False)
-    for version in sorted(set(current.values())):
-        valid |= (F.col("version") == version) & F.col("bucket").isin([b for b, v in current.items() if v == version])
-    return made.where(valid).select(*empty.columns)
+    if not keys:
+        rows = spark.read.schema(feed.schema).parquet(f"{root}/history") if path_exists(spark, f"{root}/history") \
+            else spark.createDataFrame([], feed.schema)
+        return compute(rows.dropDuplicates([row_id]))
+    return results.read() if results.version() >= 0 else compute(spark.createDataFrame([], feed.schema))

@@ -96,6 +96,8 @@ class KeyedTarget:
         last, manifest = self._manifest()
         if last >= version:
             return
+        if last < 0 < version:
+            raise FileNotFoundError(f"the rows of batches before {version} are missing below {self.root}")
         changes = changes.persist()
         try:
             held = {m["bucket"]: m for m in manifest[1:]}

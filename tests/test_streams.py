@@ -98,28 +98,43 @@ def test_later_half_first_gives_the_same_rows(spark, small_dir, tmp_path, stream
     assert bag(out.collect()) == bag(expected.select(*out.columns).collect())
 
 
-def test_only_touched_buckets_are_written_and_lost_rows_are_an_error(spark, tmp_path):
+def test_a_small_batch_computes_a_small_part_and_lost_rows_are_an_error(spark, tmp_path):
     schema = "user_id long, event_id long"
     feed, work = str(tmp_path / "feed"), str(tmp_path / "work")
+    seen = []
+
+    def counted(rows):
+        seen.append(rows.count())
+        return rows.groupBy("user_id").count()
 
     def run(rows):
         spark.createDataFrame(rows, schema).coalesce(1).write.mode("append").parquet(feed)
         stream = spark.readStream.schema(schema).parquet(feed)
-        history.collect(stream, ["user_id"], work, f"{work}/checkpoint")
-        out = history.refresh(spark, stream.schema, ["user_id"], "event_id", work,
-                              lambda rows: rows.groupBy("user_id").count())
+        out = history.follow(stream, ["user_id"], "event_id", work, f"{work}/checkpoint", counted)
         return sorted(map(tuple, out.collect()))
 
     assert run([(u, u) for u in range(200)]) == [(u, 1) for u in range(200)]
     # One user gets a new event and a copy of an old one.
     assert run([(7, 1000), (7, 7)]) == [(u, 2 if u == 7 else 1) for u in range(200)]
-    written = [d for d in os.listdir(f"{work}/out/version=000000000001") if d.startswith("bucket=")]
-    assert len(written) == 1
-    os.rename(f"{work}/history/version=000000000001", f"{work}/lost")
+    assert seen == [200, 2]
+    for kind in ("rows", "results"):
+        newest = max(os.listdir(f"{work}/{kind}/data"))
+        assert len([d for d in os.listdir(f"{work}/{kind}/data/{newest}") if d.startswith("target_bucket=")]) == 1
+    os.rename(f"{work}/rows/manifest", f"{work}/lost")
     with pytest.raises(Exception, match="missing"):
         run([(8, 2000)])
 
 
+def test_streams_without_a_key_write_from_many_tasks(spark, tmp_path):
+    feed, work = str(tmp_path / "feed"), str(tmp_path / "work")
+    spark.range(400).repartition(4).write.parquet(feed)
+    out = history.follow(spark.readStream.schema("id long").parquet(feed), [], "id", work, f"{work}/checkpoint",
+                         lambda rows: rows.groupBy().count())
+    assert out.first()[0] == 400
+    files = [f for f in os.listdir(f"{work}/history/version=000000000000") if f.endswith(".parquet")]
+    assert len(files) > 1
+
+
 def test_purchase_path_alerts_resume_without_loss_or_repeats(spark, odd_dir, tmp_path):
     from rivulet.plans import dimensions
 

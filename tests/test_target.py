@@ -2,11 +2,13 @@
 
 from __future__ import annotations
 
+import datetime as dt
 import os
 
 from pyspark.sql import functions as F
 
 from rivulet.plans import streams
+from rivulet.sources.tables import ACCOUNTS
 from rivulet.streaming import jobs
 from rivulet.streaming.target import BUCKET, KeyedTarget
 from table_rows import rows_of
@@ -51,20 +53,28 @@ def test_buckets_grow_and_may_become_empty(spark, tmp_path):
 
 
 def test_accounts_reload_on_the_first_poll_or_by_the_flag(spark, tmp_path):
-    import datetime as dt
-
     feed, work, flag = (str(tmp_path / x) for x in ("feed", "work", "flag"))
+    asked, seen = streams.reload_flag(spark, flag), []
 
-    def poll(account, money, second):
+    def add(account, money, second):
         row = (account, "n", 30, money, None, dt.datetime(2026, 3, 1, 0, 0, second), False)
-        from rivulet.sources.tables import ACCOUNTS
         spark.createDataFrame([row], ACCOUNTS).coalesce(1).write.mode("append").parquet(f"{feed}/accounts.parquet")
-        out = streams.account_snapshot_upsert_stream(spark, feed, work, reload_wanted=streams.reload_flag(spark, flag))
-        return [(r["account_id"], r["money"]) for r in out.orderBy("account_id").collect()]
-
-    assert poll(1, 10, 0) == [(1, 10)]
-    assert poll(1, 20, 1) == [(1, 10)]
-    spark.createDataFrame([(0,)], "up_status int").write.json(flag)
-    assert poll(2, 5, 2) == [(1, 10)]
-    spark.createDataFrame([(1,)], "up_status int").write.mode("append").json(flag)
-    assert poll(3, 1, 3) == [(1, 20), (2, 5), (3, 1)]
+
+    def held():
+        return sorted((r["account_id"], r["money"]) for r in KeyedTarget(spark, f"{work}/target", ["account_id"]).read().collect())
+
+    def wanted():
+        seen.append(held())
+        if len(seen) == 2:
+            spark.createDataFrame([(0,), (1,)], "up_status int").write.json(flag)
+        return asked()
+
+    for i, version in enumerate([(1, 10, 0), (1, 20, 1), (2, 5, 2), (3, 1, 3)]):
+        add(*version)
+        if i == 2:
+            streams.account_snapshot_upsert_stream(spark, feed, work, 1, wanted)
+    # The first poll loads, the second finds no flag, the third finds one.
+    assert seen == [[(1, 10)], [(1, 10)]] and held() == [(1, 20), (2, 5)]
+    # So does the first poll after a stop.
+    streams.account_snapshot_upsert_stream(spark, feed, work, 1)
+    assert held() == [(1, 20), (2, 5), (3, 1)]
