@@ -1,18 +1,21 @@
-"""Avro binary encoding of flat records, as vectorized column functions.
+"""Avro binary encoding of flat records, as column functions over Arrow arrays.
 
 Message payloads carry one Avro-encoded record of a known flat schema
 (fields of type int, long, string or boolean, or a union of one of those
-with null).  Decoding and encoding run in Arrow batches through pandas UDFs;
-the per-record work is a few bytes of varint arithmetic.  A payload decodes
-only if it is exactly one record: every byte used, every string valid UTF-8,
-every int within 32 bits and every union branch known.
+with null).  All records of an Arrow batch are decoded or encoded together,
+field by field: each keeps a position in its payload, and a step reads or
+writes one byte of all of them.  A payload decodes only if it is exactly one
+record: every byte used, every string valid UTF-8, every int within 32 bits
+and every union branch known.
 """
 
 from __future__ import annotations
 
 from typing import Sequence
 
-import pandas as pd
+import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -21,197 +24,185 @@ from pyspark.sql import types as T
 # or a two-element list with "null", in the declared branch order.
 Field = tuple[str, "str | list[str]"]
 
-INT_MIN, INT_MAX = -(1 << 31), (1 << 31) - 1
 SPARK_TYPES = {"int": T.IntegerType(), "long": T.LongType(), "string": T.StringType(),
                "boolean": T.BooleanType()}
+#: Bytes that a number may take.
+MOST_BYTES = {"int": 5, "long": 10}
 
 
-class _Invalid(Exception):
-    pass
-
-
-def _read_varint(buf: bytes, pos: int, max_bytes: int) -> tuple[int, int]:
-    raw, shift, used = 0, 0, 0
-    while True:
-        if pos >= len(buf) or used >= max_bytes:
-            raise _Invalid
-        byte = buf[pos]
-        pos += 1
-        used += 1
-        raw |= (byte & 0x7F) << shift
-        if not byte & 0x80:
-            return (raw >> 1) ^ -(raw & 1), pos
-        shift += 7
-
-
-def _read_value(kind: str, buf: bytes, pos: int):
-    if kind == "int":
-        value, pos = _read_varint(buf, pos, 5)
-        if not INT_MIN <= value <= INT_MAX:
-            raise _Invalid
-        return value, pos
-    if kind == "long":
-        return _read_varint(buf, pos, 10)
-    if kind == "boolean":
-        if pos >= len(buf) or buf[pos] > 1:
-            raise _Invalid
-        return bool(buf[pos]), pos + 1
-    if kind == "string":
-        length, pos = _read_varint(buf, pos, 10)
-        if length < 0 or pos + length > len(buf):
-            raise _Invalid
-        try:
-            return buf[pos:pos + length].decode("utf-8"), pos + length
-        except UnicodeDecodeError as exc:
-            raise _Invalid from exc
-    raise ValueError(f"unsupported Avro type {kind}")
-
-
-def decode_record(buf: bytes, fields: Sequence[Field]) -> tuple | None:
-    """The field values of one record, or None if ``buf`` is not exactly one."""
-    try:
-        pos, values = 0, []
-        for _, kind in fields:
-            if isinstance(kind, list):
-                branch, pos = _read_varint(buf, pos, 10)
-                if not 0 <= branch < len(kind):
-                    raise _Invalid
-                chosen = kind[branch]
-                if chosen == "null":
-                    values.append(None)
-                    continue
-                value, pos = _read_value(chosen, buf, pos)
-            else:
-                value, pos = _read_value(kind, buf, pos)
-            values.append(value)
-        if pos != len(buf):
-            return None
-        return tuple(values)
-    except _Invalid:
-        return None
-
-
-def _write_varint(value: int, out: bytearray) -> None:
-    raw = (value << 1) ^ (value >> 63)
-    raw &= (1 << 64) - 1
-    while raw & ~0x7F:
-        out.append((raw & 0x7F) | 0x80)
-        raw >>= 7
-    out.append(raw)
-
-
-def encode_record(values: Sequence, fields: Sequence[Field]) -> bytes:
-    """Avro binary encoding of one record with the given field values."""
-    out = bytearray()
-    for value, (_, kind) in zip(values, fields):
-        if isinstance(kind, list):
-            if value is None:
-                _write_varint(kind.index("null"), out)
-                continue
-            kind_index = next(i for i, k in enumerate(kind) if k != "null")
-            _write_varint(kind_index, out)
-            kind = kind[kind_index]
-        if kind in ("int", "long"):
-            _write_varint(int(value), out)
-        elif kind == "boolean":
-            out.append(1 if value else 0)
-        elif kind == "string":
-            data = value.encode("utf-8")
-            _write_varint(len(data), out)
-            out += data
-        else:
-            raise ValueError(f"unsupported Avro type {kind}")
-    return bytes(out)
+def _base(kind: str | list[str]) -> str:
+    return next(k for k in kind if k != "null") if isinstance(kind, list) else kind
 
 
 def record_type(fields: Sequence[Field]) -> T.StructType:
-    def spark_type(kind):
+    return T.StructType([T.StructField(name, SPARK_TYPES[_base(kind)]) for name, kind in fields])
+
+
+def _bytes(column: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+    """The bytes of a binary or string column and the bounds of its values."""
+    column = column.cast(pa.large_binary())
+    if len(column) == 0:
+        return np.zeros(0, np.uint8), np.zeros(1, np.int64)
+    _, offsets, data = column.buffers()
+    bounds = np.frombuffer(offsets, np.int64)[column.offset:column.offset + len(column) + 1]
+    return np.frombuffer(data, np.uint8) if data is not None else np.zeros(0, np.uint8), bounds
+
+
+def _ranges(starts: np.ndarray, lengths: np.ndarray) -> np.ndarray:
+    """The positions of all bytes of some ranges, one range after the other."""
+    ends = np.cumsum(lengths)
+    return np.repeat(starts - (ends - lengths), lengths) + np.arange(ends[-1] if len(ends) else 0)
+
+
+class _Reader:
+    """Payloads with a position in each; ``ok`` tells which are valid so far."""
+
+    def __init__(self, payloads: pa.Array):
+        self.data, bounds = _bytes(payloads)
+        self.at, self.end = bounds[:-1].copy(), bounds[1:]
+        self.ok = ~payloads.is_null().to_numpy(zero_copy_only=False)
+
+    def number(self, wanted: np.ndarray, most: int) -> np.ndarray:
+        """Zigzag numbers of up to ``most`` bytes from the ``wanted`` payloads, 0 elsewhere."""
+        value, going = np.zeros(len(self.at), np.uint64), wanted & self.ok
+        for k in range(most):
+            self.ok &= ~going | (self.at < self.end)
+            going &= self.ok
+            rows = np.flatnonzero(going)
+            byte = self.data[self.at[rows]]
+            value[rows] |= (byte & 0x7F).astype(np.uint64) << np.uint64(7 * k)
+            self.at[rows] += 1
+            if k == 9:
+                self.ok[rows[byte > 1]] = False
+            going[rows[byte < 0x80]] = False
+            if not going.any():
+                break
+        self.ok &= ~going
+        return (value >> np.uint64(1)).astype(np.int64) ^ -(value & np.uint64(1)).astype(np.int64)
+
+    def value(self, kind: str, wanted: np.ndarray) -> pa.Array:
+        """The next values of the ``wanted`` payloads, null elsewhere; strings as bytes."""
+        number = self.number(wanted, 1 if kind == "boolean" else MOST_BYTES.get(kind, 10))
+        if kind == "boolean":
+            # One byte, 0 or 1, which as a zigzag number is 0 or -1.
+            self.ok &= ~wanted | (number == 0) | (number == -1)
+            return pa.array(number != 0, mask=~(wanted & self.ok))
+        if kind == "int":
+            self.ok &= ~wanted | ((number >= -(1 << 31)) & (number < 1 << 31))
+            return pa.array(np.where(self.ok, number, 0).astype(np.int32), mask=~(wanted & self.ok))
+        if kind == "long":
+            return pa.array(number, mask=~(wanted & self.ok))
+        if kind != "string":
+            raise ValueError(f"unsupported Avro type {kind}")
+        self.ok &= ~wanted | ((number >= 0) & (number <= self.end - self.at))
+        lengths = np.where(wanted & self.ok, number, 0)
+        bounds = np.concatenate([[0], np.cumsum(lengths)]).astype(np.int32)
+        held = pa.BinaryArray.from_buffers(pa.binary(), len(lengths), [None, pa.py_buffer(bounds), pa.py_buffer(
+            self.data[_ranges(self.at, lengths)])])
+        self.at += lengths
+        return pc.if_else(pa.array(wanted & self.ok), held, None)
+
+
+def decode_records(payloads: pa.Array, fields: Sequence[Field]) -> tuple[np.ndarray, list[pa.Array]]:
+    """Which payloads are exactly one record, and a column for each field.
+    Strings are bytes that may still be invalid UTF-8."""
+    reader, columns = _Reader(payloads), []
+    for _, kind in fields:
+        wanted = reader.ok.copy()
         if isinstance(kind, list):
-            kind = next(k for k in kind if k != "null")
-        return SPARK_TYPES[kind]
+            branch = reader.number(wanted, 10)
+            reader.ok &= (branch >= 0) & (branch < len(kind))
+            wanted = reader.ok & (branch == kind.index(_base(kind)))
+        columns.append(reader.value(_base(kind), wanted))
+    return reader.ok & (reader.at == reader.end), columns
+
+
+def _numbers(values: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Zigzag numbers as rows of ten bytes, and how many of them count."""
+    raw = (values.astype(np.int64) << 1 ^ values.astype(np.int64) >> 63).view(np.uint64)
+    digits = raw[:, None] >> (np.arange(10, dtype=np.uint64) * np.uint64(7))
+    lengths = np.maximum((digits != 0).sum(axis=1), 1)
+    more = np.arange(10) < lengths[:, None] - 1
+    return (digits & np.uint64(0x7F) | np.where(more, np.uint64(0x80), np.uint64(0))).astype(np.uint8), lengths
 
-    return T.StructType([T.StructField(name, spark_type(kind)) for name, kind in fields])
+
+def encode_records(columns: Sequence[pa.Array], fields: Sequence[Field]) -> pa.Array:
+    """One payload for each row of ``columns``; a null is only valid in a union with null."""
+    n = len(columns[0])
+    pieces: list[tuple[np.ndarray, np.ndarray, np.ndarray]] = []  # bytes, start and length for each row
+
+    def put(rows: np.ndarray, lengths: np.ndarray) -> None:
+        pieces.append((rows.ravel(), np.arange(n) * rows.shape[1], lengths))
+
+    for column, (name, kind) in zip(columns, fields):
+        there = column.is_valid().to_numpy(zero_copy_only=False)
+        if isinstance(kind, list):
+            put(*_numbers(np.where(there, kind.index(_base(kind)), kind.index("null"))))
+        elif not there.all():
+            raise ValueError(f"{name} is null in some records")
+        if _base(kind) == "string":
+            data, bounds = _bytes(column)
+            lengths = np.where(there, np.diff(bounds), 0)
+            digits, used = _numbers(lengths)
+            put(digits, used * there)
+            pieces.append((data, bounds[:-1], lengths))
+        elif _base(kind) == "boolean":
+            put(column.fill_null(False).to_numpy(zero_copy_only=False).astype(np.uint8)[:, None], there.astype(np.int64))
+        else:
+            digits, used = _numbers(column.cast(pa.int64()).fill_null(0).to_numpy(zero_copy_only=False))
+            put(digits, used * there)
+    bounds = np.concatenate([[0], np.cumsum(sum(lengths for _, _, lengths in pieces))])
+    out, at = np.empty(bounds[-1], np.uint8), bounds[:-1].copy()
+    for data, starts, lengths in pieces:
+        out[_ranges(at, lengths)] = data[_ranges(starts, lengths)]
+        at += lengths
+    return pa.BinaryArray.from_buffers(pa.binary(), n, [None, pa.py_buffer(bounds.astype(np.int32)), pa.py_buffer(out)])
 
 
-def _nullable_ints(pdf: pd.DataFrame, fields: Sequence[Field]) -> pd.DataFrame:
-    for name, kind in fields:
-        base = next(k for k in kind if k != "null") if isinstance(kind, list) else kind
-        if base == "int":
-            pdf[name] = pdf[name].astype("Int32")
-        elif base == "long":
-            pdf[name] = pdf[name].astype("Int64")
-        elif base == "boolean":
-            pdf[name] = pdf[name].astype("boolean")
-    return pdf
+def with_decoded_by_key(df: DataFrame, key: str, payload: str,
+                        schemas: dict[str, Sequence[Field]]) -> DataFrame:
+    """Decode each payload with the schema chosen by its ``key`` value (a
+    topic, say) in one pass.  Adds every schema's fields (null for the other
+    schemas' fields), and ``_valid``, which tells whether the payload decoded.
+    """
+    union = {field[0]: field for fields in schemas.values() for field in fields}
+    kinds = record_type(list(union.values()))
+    raw = T.StructType([T.StructField("_valid", T.BooleanType()), *(
+        T.StructField(f.name, T.BinaryType() if f.dataType == T.StringType() else f.dataType) for f in kinds)])
+
+    def decode(keys: pa.Array, payloads: pa.Array) -> pa.Array:
+        valid, made = np.zeros(len(keys), bool), {}
+        for value, fields in schemas.items():
+            ok, columns = decode_records(pc.if_else(pc.fill_null(pc.equal(keys, value), False), payloads, None), fields)
+            valid |= ok
+            for (name, _), column in zip(fields, columns):
+                made[name] = column if name not in made else pc.coalesce(made[name], column)
+        return pa.StructArray.from_arrays([pa.array(valid), *(made[name] for name in union)], ["_valid", *union])
+
+    staged = df.withColumn("_decoded", F.arrow_udf(decode, raw)(F.col(key), F.col(payload)))
+    fields = {f.name: F.col(f"_decoded.{f.name}").cast(f.dataType) for f in kinds}
+    valid = F.col("_decoded._valid")
+    for f in kinds:
+        if f.dataType == T.StringType():
+            valid &= F.coalesce(F.is_valid_utf8(fields[f.name]), F.lit(True))
+    return staged.select("*", valid.alias("_valid")).select(
+        *df.columns, "_valid", *[F.when(F.col("_valid"), value).alias(name) for name, value in fields.items()])
 
 
 def with_decoded_record(df: DataFrame, payload: str, fields: Sequence[Field],
                         name: str = "record") -> DataFrame:
     """Add ``name``: the payload decoded into a struct of the record's
     fields, null when the payload is not exactly one valid record."""
-    fields = list(fields)
-    rtype = T.StructType([T.StructField("_valid", T.BooleanType()), *record_type(fields).fields])
-    names = [n for n, _ in fields]
-
-    @F.pandas_udf(rtype)
-    def decode(payloads: pd.Series) -> pd.DataFrame:
-        rows = []
-        for p in payloads:
-            values = decode_record(p, fields) if p is not None else None
-            rows.append((True, *values) if values is not None else (False, *([None] * len(names))))
-        return _nullable_ints(pd.DataFrame(rows, columns=["_valid", *names]), fields)
-
-    staged = df.withColumn("_decoded", decode(F.col(payload)))
-    record = F.when(F.col("_decoded._valid"),
-                    F.struct(*[F.col(f"_decoded.{n}").alias(n) for n in names]))
-    return staged.withColumn(name, record).drop("_decoded")
+    names = [f"_field_{n}" for n, _ in fields]
+    staged = with_decoded_by_key(df.withColumn("_key", F.lit("")), "_key", payload,
+                                 {"": [(n, kind) for n, (_, kind) in zip(names, fields)]})
+    record = F.when(F.col("_valid"), F.struct(*[F.col(n).alias(f[0]) for n, f in zip(names, fields)]))
+    return staged.withColumn(name, record).drop("_key", "_valid", *names)
 
 
 def to_avro_record(struct: Column, fields: Sequence[Field]) -> Column:
     """Encode a struct column whose fields match ``fields`` as Avro binary."""
-    fields = list(fields)
-    names = [name for name, _ in fields]
-
-    @F.pandas_udf(T.BinaryType())
-    def encode(records: pd.DataFrame) -> pd.Series:
-        cols = [records[n] for n in names]
-        out = []
-        for values in zip(*cols):
-            clean = [None if (v is None or (isinstance(v, float) and pd.isna(v)) or v is pd.NA)
-                     else v for v in values]
-            out.append(encode_record(clean, fields))
-        return pd.Series(out)
+    def encode(records: pa.Array) -> pa.Array:
+        return encode_records([records.field(name) for name, _ in fields], fields)
 
-    return encode(struct)
-
-
-def with_decoded_by_key(df: DataFrame, key: str, payload: str,
-                        schemas: dict[str, Sequence[Field]], name: str = "record") -> DataFrame:
-    """Decode each payload with the schema chosen by its ``key`` value (a
-    topic, say) in one pass.  ``name`` holds every schema's fields (null for
-    the other schemas' fields); ``_valid`` tells whether the payload decoded.
-    """
-    fields_by_key = {k: list(v) for k, v in schemas.items()}
-    union: list = []
-    for fields in fields_by_key.values():
-        for field in fields:
-            if field[0] not in [f[0] for f in union]:
-                union.append(field)
-    names = [n for n, _ in union]
-    rtype = T.StructType([T.StructField("_valid", T.BooleanType()), *record_type(union).fields])
-
-    @F.pandas_udf(rtype)
-    def decode(keys: pd.Series, payloads: pd.Series) -> pd.DataFrame:
-        rows = []
-        for k, p in zip(keys, payloads):
-            fields = fields_by_key.get(k)
-            values = decode_record(p, fields) if (fields is not None and p is not None) else None
-            row = dict.fromkeys(names)
-            if values is not None:
-                row.update(zip([n for n, _ in fields], values))
-            rows.append((values is not None, *[row[n] for n in names]))
-        return _nullable_ints(pd.DataFrame(rows, columns=["_valid", *names]), union)
-
-    staged = df.withColumn("_decoded", decode(F.col(key), F.col(payload)))
-    return staged.select("*", F.col("_decoded._valid").alias("_valid"),
-                         *[F.col(f"_decoded.{n}").alias(n) for n in names]).drop("_decoded")
+    return F.arrow_udf(encode, T.BinaryType())(struct)
