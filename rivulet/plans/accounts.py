@@ -76,14 +76,12 @@ def account_money_by_name_age_from_db(spark: SparkSession, url: str, db_table: s
 def write_current_accounts(spark: SparkSession, tables_dir: str, url: str,
                            db_table: str = "accounts", run_id: str | None = None) -> DataFrame:
     """Write the current account table into a database table (created if
-    absent, every row appended, no upsert) and read the table back.  Rows
-    carry the run that wrote them: a retry under the same ``run_id`` adds
-    nothing twice, and a later run appends all its accounts."""
-    run_id = run_id or uuid.uuid4().hex
+    absent, every row appended, no upsert) and read the table back.  A retry
+    under the same ``run_id`` adds nothing twice, and a later run appends all
+    its accounts."""
     current = accounts_now(spark, tables_dir).select("account_id", "name", "age", "money")
-    io.append_new_rows(current.withColumn("run_id", F.lit(run_id)), url, db_table, ["account_id"],
-                       column_types="run_id VARCHAR(64)", scope=F.col("run_id") == run_id)
-    return io.read_jdbc(spark, url, db_table).select(
+    io.append_run(current, url, db_table, run_id or uuid.uuid4().hex)
+    return io.read_jdbc(spark, url, db_table, partition_column="account_id").select(
         F.col("ACCOUNT_ID").alias("account_id"), F.col("NAME").alias("name"),
         F.col("AGE").alias("age"), F.col("MONEY").alias("money"))
 

@@ -221,7 +221,8 @@ def _partition_summary(index: int, batches: Iterator[pd.DataFrame]) -> Iterator[
     for batch in batches:
         if len(batch):
             low, high = int(batch["arrival_seq"].min()), int(batch["arrival_seq"].max())
-            rows, first, last = rows + len(batch), min(low, first or low), max(high, last or high)
+            first, last = (low, high) if rows == 0 else (min(low, first), max(high, last))
+            rows += len(batch)
     yield pd.DataFrame({"partition_id": [index], "rows": [rows], "first_arrival_seq": [first],
                         "last_arrival_seq": [last]})
 

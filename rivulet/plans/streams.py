@@ -168,7 +168,7 @@ def account_enrichment_stream(spark: SparkSession, tables_dir: str, url: str,
             rows.unpersist()
 
     jobs.run_to_end(feed.writeStream.foreachBatch(process), f"{work}/checkpoint")
-    return io.read_jdbc(spark, url, db_table).select(
+    return io.read_jdbc(spark, url, db_table, partition_column="event_id").select(
         F.col("EVENT_ID").alias("event_id"), F.col("EVENT_TIME").alias("event_time"),
         F.col("USER_ID").alias("user_id"), F.col("NAME").alias("name"), F.col("AGE").alias("age"))
 
