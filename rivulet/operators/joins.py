@@ -20,6 +20,8 @@ from rivulet.operators import scan as S
 # rows, and at most this many bytes of column values rendered as text.
 BROADCAST_ROW_LIMIT = 1_000_000
 BROADCAST_BYTE_LIMIT = 64 * 1024 * 1024
+# Versions of a dimension that are few enough to be copied with their time ranges.
+RANGE_JOIN_ROWS = 200_000
 
 
 def broadcast_if_small(df: DataFrame, row_limit: int = BROADCAST_ROW_LIMIT,
@@ -69,6 +71,30 @@ def keys_from_text(lines: DataFrame, name: str, line_col: str = "value",
     return ids.select(F.col("_raw").cast(cast).alias(name)).distinct()
 
 
+#: A task compares each event with all versions of its key.
+VERSIONS_PER_KEY = 64
+
+
+def _few_versions(versions: DataFrame, key: str) -> bool:
+    """Whether versions may be copied to every task and compared one by one."""
+    total, most = versions.groupBy(key).count().agg(F.sum("count"), F.max("count")).first()
+    return (total or 0) <= RANGE_JOIN_ROWS and (most or 0) <= VERSIONS_PER_KEY
+
+
+def _range_join(events: DataFrame, versions: DataFrame, key: str, event_ts: str, version_ts: str,
+                version_tiebreak: Sequence[str], value: Column, value_name: str) -> DataFrame:
+    """The version in force at each event, by the time ranges of the versions."""
+    from rivulet.operators.dimensions import validity_ranges
+
+    narrow = versions.select(F.col(key).alias("_key"), F.col(version_ts).alias("_at"), value.alias("_value"),
+                             *[F.col(c).alias(f"_tb{i}") for i, c in enumerate(version_tiebreak)])
+    ranges = validity_ranges(narrow, ["_key"], "_at", [f"_tb{i}" for i in range(len(version_tiebreak))]) \
+        .select("_key", "valid_from", "valid_to", F.col("_value").alias(value_name))
+    in_force = (F.col(event_ts) >= F.col("valid_from")) & (F.col("valid_to").isNull() | (F.col(event_ts) < F.col("valid_to")))
+    return events.join(F.broadcast(ranges), F.col(key).eqNullSafe(F.col("_key")) & in_force, "left") \
+                 .select(*events.columns, value_name)
+
+
 def as_of_join(events: DataFrame, versions: DataFrame, key: str | None, event_ts: str, version_ts: str,
                event_order: Sequence[str], version_tiebreak: Sequence[str],
                value: Column, value_name: str,
@@ -77,7 +103,9 @@ def as_of_join(events: DataFrame, versions: DataFrame, key: str | None, event_ts
     with ``version_ts <= event_ts``; null when no version is in force yet.
     With ``key`` None there is one timeline for all events.
 
-    Versions and events are merged into one timeline per key and the value is
+    Where there are few versions, they are copied to every task with the time
+    range in which each is in force, and the events stay where they are.
+    Otherwise versions and events are merged into one timeline per key and the value is
     carried forward with a "last non-null" ordered scan.  At equal times a
     version comes before the event (it is already in force); versions sharing
     a time are ordered by ``version_tiebreak`` so the greatest one wins.  The
@@ -85,6 +113,8 @@ def as_of_join(events: DataFrame, versions: DataFrame, key: str | None, event_ts
     still split over many tasks, and no event is ever paired with more than
     the single value it needs.
     """
+    if key and _few_versions(versions, key):
+        return _range_join(events, versions, key, event_ts, version_ts, version_tiebreak, value, value_name)
     # The value is wrapped in a struct so a version whose value is null still
     # replaces the one before it.
     keys = [key] if key else []

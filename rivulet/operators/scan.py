@@ -40,6 +40,8 @@ ORDER_VALUE = "_scan_order_value"
 # Upper bound of rows in one (key, bucket) group; a sort of this many rows
 # fits comfortably in one task's memory before spilling.
 DEFAULT_ROWS_PER_BUCKET = 2_000_000
+# Bytes that a row takes at least, even compressed.
+ROW_BYTES = 8
 # Quantiles collected in the one pass that also counts the rows.  The sketch's
 # cost grows with the number of probes: 1024 keeps the pass close to a plain
 # count.  An input that needs more buckets than that gets a second pass.
@@ -110,13 +112,18 @@ def bucket_splits(df: DataFrame, order_column: str,
     quantiles.  The count then decides how many buckets are needed, and
     every k-th quantile becomes a boundary; where it asks for more buckets
     than there are quantiles, a second pass takes one for each bucket.  Only
-    that list of numbers reaches the driver.
+    that list of numbers reaches the driver.  An input that the optimizer knows
+    to be small needs no pass at all.
     """
+    if df._jdf.queryExecution().optimizedPlan().stats().sizeInBytes() <= ROW_BYTES * rows_per_bucket:
+        return None
     value = _order_number(df, order_column)
     values = df.select(value.alias(ORDER_VALUE))
 
     def quantiles_of(parts: int) -> Column:
-        return F.percentile_approx(ORDER_VALUE, [i / parts for i in range(1, parts)], 4 * parts).alias("q")
+        # As text: a column for each of so many shares would take seconds to build.
+        shares = ", ".join(f"{i / parts!r}D" for i in range(1, parts))
+        return F.expr(f"percentile_approx({ORDER_VALUE}, array({shares}), {4 * parts})").alias("q")
 
     stats = values.agg(F.count(F.lit(1)).alias("n"), quantiles_of(QUANTILE_PROBES)).first()
     n, quantiles = stats["n"], stats["q"]

@@ -179,19 +179,17 @@ def purchase_paths(events: DataFrame, configs: DataFrame,
                    rows_per_bucket: int = DEFAULT_ROWS_PER_BUCKET) -> DataFrame:
     """Each purchase scored by its path length since the previous purchase
     and its earlier purchase count, against the channel rule in force."""
-    from rivulet.operators.ordered import segment_of_rows, segment_sizes
-
-    ev = events.where(F.col("channel").isNotNull()).select(
-        "event_id", "user_id", "channel", "event_time", "arrival_seq", "event_type")
-    keys = ["user_id", "channel"]
-    order = ["arrival_seq", "event_id"]
-    segmented = segment_of_rows(ev, keys, F.col("event_type") == "purchase", order, rows_per_bucket)
-    sizes = segment_sizes(segmented, keys, order, "event_id")
-    purchases = segmented.where("_is_marker").join(
-        sizes.select("event_id", F.col("segment_size").alias("path_length")), "event_id")
+    bought = F.col("event_type").eqNullSafe("purchase")
+    ev = events.where(F.col("channel").isNotNull()).select("event_id", "user_id", "channel", "event_time", "arrival_seq", bought.alias("bought"))
+    keys, order = ["user_id", "channel"], ["arrival_seq", "event_id"]
+    placed = S.ordered_scan(ev, [S.running_count("place"), S.running_sum("earlier_purchases", F.col("bought").cast("long"), inclusive=False)],
+                            order, keys, rows_per_bucket)
+    # The path is what lies between a purchase and the one before it.
+    purchases = S.ordered_scan(placed.where("bought"), [S.last_value("before", "place", inclusive=False)], order, keys, rows_per_bucket)
+    path_length = F.col("place") - F.coalesce("before", F.lit(0)) - 1
     return score_purchases(
-        purchases.select("event_id", "user_id", "channel", "event_time", "path_length",
-                         F.col("_segment").cast("int").alias("earlier_purchases")),
+        purchases.select("event_id", "user_id", "channel", "event_time", path_length.alias("path_length"),
+                         F.col("earlier_purchases").cast("int").alias("earlier_purchases")),
         configs, rows_per_bucket)
 
 
