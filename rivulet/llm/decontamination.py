@@ -84,9 +84,12 @@ def _query_blocks(benchmark: DataFrame, window: int) -> Iterator[tuple[np.ndarra
         return np.stack(rows), np.array(sizes), np.array(owners), np.array(names, object)
 
     for item, codes in items.mapInArrow(item_codes, "item string, codes array<long>").toLocalIterator():
-        codes = np.array(codes, np.int64).view(np.uint64)
+        codes, seen = np.array(codes, np.int64).view(np.uint64), set()
         for i in range(max(1, len(codes) - window + 1) if len(codes) else 0):
             part = codes[i:i + window]
+            if part.tobytes() in seen:
+                continue
+            seen.add(part.tobytes())
             rows.append(np.pad(part, (0, window - len(part))))
             sizes.append(len(part))
             owners.append(len(names))
@@ -99,6 +102,10 @@ def _query_blocks(benchmark: DataFrame, window: int) -> Iterator[tuple[np.ndarra
         yield made()
 
 
+#: Positions of rarest words that are compared together, about.
+POSITIONS = 1 << 19
+
+
 class _Segment:
     """One segment of the index, open for look-ups."""
 
@@ -113,8 +120,9 @@ class _Segment:
         found = self.keys[np.minimum(at, len(self.keys) - 1)]
         return (at < len(self.keys)) & (found <= ((term << 32) | high))
 
-    def search(self, codes: np.ndarray, sizes: np.ndarray, slop: int):
-        """(window, start, exact) of each phrase or proximity match."""
+    def search(self, codes: np.ndarray, sizes: np.ndarray, slop: int) -> Iterator[tuple[np.ndarray, ...]]:
+        """(window, start, exact) of each phrase or proximity match, for a bounded
+        number of positions at a time."""
         width = codes.shape[1]
         used = np.arange(width) < sizes[:, None]
         term = np.searchsorted(self.terms, codes).astype(np.int64)
@@ -126,22 +134,30 @@ class _Segment:
         first = by_rarity[:, 0] if len(known) else np.zeros(0, np.int64)
         rows = np.arange(len(known))
         n = counts[rows, first]
+        piece = (np.cumsum(n) - n) // POSITIONS
+        for some in np.split(rows, np.flatnonzero(np.diff(piece)) + 1):
+            yield from self._compared(known, some, term, sizes, by_rarity, n, slop)
+
+    def _compared(self, known, rows, term, sizes, by_rarity, n, slop) -> Iterator[tuple[np.ndarray, ...]]:
+        """The matches of some windows, from the positions of their rarest words."""
+        if not len(rows):
+            return
+        n, first = n[rows], by_rarity[rows, 0]
         window = np.repeat(rows, n)
         inner = np.arange(len(window)) - np.repeat(np.cumsum(n) - n, n)
-        start = self.positions[self.heads[term[rows, first]][window] + inner].astype(np.int64) - first[window]
-        owner = np.searchsorted(self.bounds, start + first[window], "right") - 1
+        start = self.positions[np.repeat(self.heads[term[rows, first]], n) + inner].astype(np.int64) - np.repeat(first, n)
+        owner = np.searchsorted(self.bounds, start + np.repeat(first, n), "right") - 1
         low, high = self.bounds[owner].astype(np.int64), self.bounds[owner + 1].astype(np.int64) - 1
         exact = (start >= low) & (start + sizes[window] - 1 <= high)
-        for k in range(1, width):
+        for k in range(1, term.shape[1]):
             offset = by_rarity[window, k]
             live = k < sizes[window]
             asked = term[window, offset]
             near = ~live | self.within(asked, np.maximum(low, start - slop),
                                        np.minimum(high, start + sizes[window] - 1 + slop))
             exact &= ~live | self.within(asked, start + offset, start + offset)
-            keep = near
-            window, start, exact, low, high = (x[keep] for x in (window, start, exact, low, high))
-        return known[window], start, exact
+            window, start, exact, low, high = (x[near] for x in (window, start, exact, low, high))
+        yield known[window], start, exact
 
 
 def _matches(query: tuple[np.ndarray, ...] | None, slop: int):
@@ -159,9 +175,9 @@ def _matches(query: tuple[np.ndarray, ...] | None, slop: int):
         if query is not None and len(terms):
             codes, sizes, owners, names = query
             segment = _Segment(bounds, terms, heads, positions)
-            for k in range(0, len(codes), 20_000):
-                window, start, exact = segment.search(codes[k:k + 20_000], sizes[k:k + 20_000], slop)
-                window += k
+            for k, (window, start, exact) in ((k, match) for k in range(0, len(codes), 20_000)
+                                              for match in segment.search(codes[k:k + 20_000], sizes[k:k + 20_000], slop)):
+                window = window + k
                 np.add.at(cover, start[exact], 1)
                 np.add.at(cover, start[exact] + sizes[window[exact]], -1)
                 place = np.searchsorted(bounds, np.maximum(start, 0), "right") - 1
