@@ -7,10 +7,12 @@ parent, so deeply nested pages need no recursion.
 
 from __future__ import annotations
 
+from bisect import bisect_left
 from collections import Counter
 from collections.abc import Iterator
 from html import unescape
 from html.parser import HTMLParser
+from typing import NamedTuple
 
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
@@ -41,17 +43,45 @@ ENDS = {"li": ({"li"}, {"ul", "ol"}), "dt": ({"dt", "dd"}, {"dl"}), "dd": ({"dt"
         **{t: (_ROWS | {"tr", "caption"}, {"table"}) for t in _ROWS}, "body": ({"head"}, set()),
         "option": ({"option"}, {"select", "datalist"}), "optgroup": ({"option", "optgroup"}, {"select"})}
 _P_SCOPE = {"td", "th", "table", "caption", "button", "object"}
+#: Limits that keep the text in proportion to its page: columns of indent, tables within
+#: tables that are laid out (cells of deeper ones stand below each other), and columns that
+#: a cell can push its neighbours aside.
+MOST_INDENT, MOST_TABLES, MOST_WIDTH = 60, 6, 120
+
+
+class _Cell(NamedTuple):
+    lines: list[str]
+    columns: int
+    rows: int
+
+
+def _number(text: str | None, default: int) -> int:
+    text = (text or "").strip()
+    return int(text) if text.isdecimal() and len(text) < 10 else default
 
 
 class _Box:
-    """An element on its way: finished lines, and text not yet broken into lines."""
+    """An element on its way: finished lines, and text not yet broken into lines.
+
+    Its indent is known from the start, so that a line is indented once."""
 
     def __init__(self, tag: str, box: _Box | None = None, attributes: dict | None = None):
         self.tag, self.lines, self.inline, self.lead, self.gap = tag, [], [], False, False
-        self.rows: list[list[list[str]]] = []
+        self.rows: list[list[_Cell]] = []
+        self.attributes = attributes or {}
         self.keep = tag in ("pre", "textarea") or box is not None and box.keep
-        start = (attributes or {}).get("start") or ""
-        self.number = int(start) if start.isdecimal() and len(start) < 10 else 1
+        self.number, self.mark = _number(self.attributes.get("start"), 1), ""
+        self.tables = (box.tables if box else 0) + (tag == "table")
+        self.laid_out = tag in ("td", "th") and box is not None and box.tag == "tr" and self.tables <= MOST_TABLES
+        self.indent = 0 if box is None or self.laid_out else box.indent
+        if tag == "li":
+            self.mark = f"{box.number}. " if box.tag == "ol" else "- "
+            box.number += 1
+        more = len(self.mark) or 2 * (tag in ("dd", "blockquote"))
+        self.indent = min(self.indent + more, max(MOST_INDENT, len(self.mark)))
+
+    def indented(self, lines: list[str]) -> list[str]:
+        return [" " * self.indent + line if line else line for line in lines] if self.indent else lines
 
     def flush(self) -> None:
         if self.inline:
@@ -60,7 +90,7 @@ class _Box:
             lines = text.strip("\n").split("\n") if self.keep else [" ".join(x.split()) for x in text.split("\v")]
             while lines and not lines[-1]:
                 lines.pop()
-            self.put(lines)
+            self.put(self.indented(lines))
 
     def put(self, lines: list[str], lead: bool = False, gap: bool = False) -> None:
         """Add finished lines; ``lead`` and ``gap`` ask for an empty line before and after."""
@@ -77,16 +107,51 @@ class _Box:
             self.lines = lines
 
 
-def _aligned(rows: list[list[list[str]]]) -> list[str]:
-    widths = [0] * max(map(len, rows), default=0)
-    for row in rows:
-        for i, cell in enumerate(row[:-1]):
-            widths[i] = max(widths[i], max(map(len, cell), default=0))
+def _placed(rows: list[list[_Cell]]) -> list[list[tuple[int, int, list[str]]]]:
+    """Each row's cells with their first column and the one after their last,
+    counting only columns where a cell starts."""
+    reaching: list[tuple[int, int, int]] = []
+    out = []
+    for r, row in enumerate(rows):
+        # Cells of earlier rows that reach into this one, by their columns.
+        reaching = sorted(span for span in reaching if span[2] > r)
+        column, passed, placed = 0, 0, []
+        for cell in row:
+            while passed < len(reaching) and reaching[passed][0] <= column:
+                column = max(column, reaching[passed][1])
+                passed += 1
+            placed.append((column, column + cell.columns, cell.lines))
+            column += cell.columns
+        out.append(placed)
+        reaching += [(first, end, r + cell.rows) for (first, end, _), cell in zip(placed, row) if cell.rows > 1]
+    starts = sorted({first for placed in out for first, _, _ in placed})
+    return [[(bisect_left(starts, first), bisect_left(starts, end), lines) for first, end, lines in placed] for placed in out]
+
+
+def _aligned(rows: list[list[_Cell]]) -> list[str]:
+    """The lines of a table whose columns are two spaces apart."""
+    placed = _placed(rows)
+    widths = [0] * max((end for row in placed for _, end, _ in row), default=0)
+    for row in placed:
+        for first, end, lines in row[:-1]:
+            if end == first + 1:
+                widths[first] = max(widths[first], min(max(map(len, lines), default=0), MOST_WIDTH))
+    for row in placed:
+        for first, end, lines in row[:-1]:
+            if end > first + 1:
+                lacking = min(max(map(len, lines), default=0), MOST_WIDTH) - sum(widths[first:end]) - 2 * (end - first - 1)
+                widths[end - 1] += max(lacking, 0)
+    places = [0]
+    for width in widths:
+        places.append(places[-1] + width + 2)
     out = []
-    for row in rows:
-        for k in range(max(map(len, row), default=0)):
-            out.append("  ".join((cell[k] if k < len(cell) else "").ljust(w if i < len(row) - 1 else 0)
-                                 for i, (cell, w) in enumerate(zip(row, widths))).rstrip())
+    for row in placed:
+        for k in range(max((len(lines) for _, _, lines in row), default=0)):
+            line = ""
+            for first, _, lines in row:
+                if k < len(lines) and lines[k]:
+                    line = (line + "  " if line else "").ljust(places[first]) + lines[k]
+            out.append(line.rstrip())
     return out
 
 
@@ -96,7 +161,8 @@ class _Page(HTMLParser):
     def __init__(self) -> None:
         super().__init__(convert_charrefs=True)
         self.root = _Box("#page")
-        self.stack: list[tuple[str, _Box | None, bool]] = [("#page", self.root, False)]
+        #: Open elements: tag, box, whether it takes no part in the page, and whether its text is invisible.
+        self.stack: list[tuple[str, _Box | None, bool, bool]] = [("#page", self.root, False, False)]
         self.boxes, self.open, self.hidden = [self.root], Counter(), 0
 
     def handle_starttag(self, tag: str, attrs: list[tuple[str, str | None]]) -> None:
@@ -120,8 +186,11 @@ class _Page(HTMLParser):
             return
         attributes = dict(attrs)
         style = (attributes.get("style") or "").replace(" ", "").lower()
-        unseen = tag in UNSEEN or "hidden" in attributes or "display:none" in style or "visibility:hidden" in style \
+        unseen = tag in UNSEEN or "hidden" in attributes or "display:none" in style \
             or tag == "dialog" and "open" not in attributes or tag in UNDRAWN and self.open["svg"] > 0
+        # Unlike the above, an invisible element can hold visible ones.
+        veiled = "visibility:hidden" in style or "visibility:collapse" in style \
+            or self.stack[-1][3] and "visibility:visible" not in style
         box = None
         if (tag in BLOCKS or tag in CONTROLS or tag in DRAWN and self.open["svg"]) and not self.hidden and not unseen:
             self.boxes[-1].flush()
@@ -131,7 +200,7 @@ class _Page(HTMLParser):
                 box.inline.append(attributes["label"])
                 # An option's label stands in place of its text.
                 unseen = tag == "option"
-        self.stack.append((tag, box, unseen))
+        self.stack.append((tag, box, unseen, veiled))
         self.open[tag] += 1
         self.hidden += unseen
 
@@ -160,7 +229,7 @@ class _Page(HTMLParser):
 
     def close_to(self, depth: int) -> None:
         while len(self.stack) > depth:
-            tag, box, unseen = self.stack.pop()
+            tag, box, unseen, _ = self.stack.pop()
             self.open[tag] -= 1
             self.hidden -= unseen
             if box is not None:
@@ -171,24 +240,21 @@ class _Page(HTMLParser):
     def join(self, parent: _Box, box: _Box) -> None:
         lines = box.lines
         if box.tag in ("td", "th"):
-            if parent.tag != "tr":
+            if not box.laid_out:
                 return parent.put(lines)
             if not parent.rows:
                 parent.rows.append([])
-            return parent.rows[0].append(lines)
-        if box.rows and box.tag != "table":
-            if parent.tag in ("table", *_ROWS):
+            columns, rows = (max(_number(box.attributes.get(a), 1), 1) for a in ("colspan", "rowspan"))
+            return parent.rows[0].append(_Cell(lines, min(columns, 1000), min(rows, 65534)))
+        if box.rows:
+            if box.tag != "table" and parent.tag in ("table", *_ROWS):
                 parent.rows += box.rows
                 return parent.put(lines)
-            lines = lines + _aligned(box.rows)
-        elif box.tag == "table":
-            lines = lines + _aligned(box.rows)
-        if box.tag == "li":
-            mark = f"{parent.number}. " if parent.tag == "ol" else "- "
-            parent.number += 1
-            lines = [(" " * len(mark) if i else mark) + line if line else line for i, line in enumerate(lines)]
-        elif box.tag in ("dd", "blockquote"):
-            lines = ["  " + line if line else line for line in lines]
+            lines = lines + box.indented(_aligned(box.rows))
+        if box.mark and lines and lines[0]:
+            # The room before the first line holds nothing but marks of inner lists.
+            at = box.indent - len(box.mark)
+            lines[0] = lines[0][:at] + box.mark + lines[0][box.indent:]
         if box.tag in ("ul", "ol") and parent.tag == "li":
             return parent.put(lines)
         spaced = box.tag in SPACED
@@ -199,9 +265,30 @@ class _Page(HTMLParser):
             data = unescape(data)
         if self.stack[-1][0] == "head" and data.strip(" \t\n\f\r"):
             self.close_to(len(self.stack) - 1)
-        if not self.hidden and (not self.open["svg"] or any(self.open[t] for t in DRAWN)):
+        if not self.hidden and not self.stack[-1][3] and (not self.open["svg"] or any(self.open[t] for t in DRAWN)):
             self.boxes[-1].inline.append(data)
 
+    def whole(self, end: int) -> int:
+        """What the page's end leaves open takes the rest of the page, as in browsers."""
+        return end if end >= 0 or self.cdata_elem else len(self.rawdata)
+
+    def parse_starttag(self, i: int) -> int:
+        """A tag whose quotes stay open ends at the next ``>``, so that the text after it is kept."""
+        end = super().parse_starttag(i)
+        return end if end >= 0 else self.whole(self.rawdata.find(">", i) + 1 or -1)
+
+    def parse_endtag(self, i: int) -> int:
+        return self.whole(super().parse_endtag(i))
+
+    def parse_comment(self, i: int, report: int = 1) -> int:
+        return self.whole(super().parse_comment(i, report))
+
+    def parse_html_declaration(self, i: int) -> int:
+        return self.whole(super().parse_html_declaration(i))
+
+    def parse_pi(self, i: int) -> int:
+        return self.whole(super().parse_pi(i))
+
     def parse_marked_section(self, i: int, report: int = 1) -> int:
         """Pass over ``<![...>`` as a comment; in drawings, CDATA is text."""
         text = self.open["svg"] and self.rawdata.startswith("<![CDATA[", i)
