@@ -27,8 +27,11 @@ from rivulet.llm.words import NOT_NEWLINE, NOT_SPACE, Texts, blocks, lists
 TRAINING_DOCUMENTS = 4000
 #: Chains are fitted in pieces of so many lines, so that one long text doesn't widen all.
 PIECE_LINES = 64
-#: A line that so many different texts have is boilerplate.
-SHARED_BY = 10
+#: Pieces of one document that the chain is fitted on, at most; they are spread over the whole text.
+PIECES = 8
+#: A line is boilerplate if different texts have it that make up this share of all documents,
+#: and are more than copies of a few.
+SHARED_PART, SHARED_BY = 1 / 10_000, 10
 MIN_WORDS = 50
 MAX_REPEATED_PERCENT = 50
 MIN_CONTENT_SHARE = 0.5
@@ -116,7 +119,8 @@ def _line_features(texts: Texts):
 
 
 def _shared(documents: DataFrame, codes: np.ndarray) -> np.ndarray:
-    """Those of the sorted line ``codes`` that SHARED_BY different texts have."""
+    """Those of the sorted line ``codes`` that SHARED_PART of the documents have, in SHARED_BY different texts or more."""
+    least = max(SHARED_BY, SHARED_PART * documents.count())
     def met(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch, texts in blocks(batches):
             lines = texts.runs(NOT_NEWLINE)
@@ -127,7 +131,7 @@ def _shared(documents: DataFrame, codes: np.ndarray) -> np.ndarray:
 
     found = documents.select(F.col("text").cast("string"), F.xxhash64("text").alias("copy")) \
         .mapInArrow(met, "line long, copy long").groupBy("line").agg(F.count_distinct("copy").alias("n")) \
-        .where(F.col("n") >= SHARED_BY).select("line").toPandas()
+        .where(F.col("n") >= least).select("line").toPandas()
     return found["line"].to_numpy(np.int64).view(np.uint64)
 
 
@@ -144,17 +148,26 @@ def line_labels(features: list[np.ndarray], good: np.ndarray, shared: list[np.nd
 
 
 def train(documents: DataFrame, labels: DataFrame, limit: int = TRAINING_DOCUMENTS) -> LineModel | None:
-    """Fit the chain on the lines of ``limit`` labelled documents at most.
-    None where a class of documents is missing."""
+    """Fit the chain on PIECES pieces of ``limit`` labelled documents at most.
+
+    Where rows share an id, the one whose text has the least hash is learnt
+    from.  None where a class of documents is missing.
+    """
     def features(texts: Texts) -> list[pa.Array]:
         _, lines, _, codes, x = _line_features(texts)
-        return [lists(x.ravel(), lines.bounds * x.shape[1]), lists(codes.view(np.int64), lines.bounds)]
+        place = np.arange(len(x)) - np.repeat(lines.bounds[:-1], np.diff(lines.bounds))
+        piece, pieces = place // PIECE_LINES, np.repeat(-(-np.diff(lines.bounds) // PIECE_LINES), np.diff(lines.bounds))
+        # Of more pieces, those are taken where the count of PIECES goes up by one.
+        taken = (pieces <= PIECES) | (piece * PIECES // np.maximum(pieces, 1) != (piece + 1) * PIECES // np.maximum(pieces, 1))
+        bounds = np.concatenate([[0], np.cumsum(taken)])[lines.bounds]
+        return [lists(x[taken].ravel(), bounds * x.shape[1]), lists(codes[taken].view(np.int64), bounds)]
 
     marked = labels.where("doc_id is not null and quality in (0, 1)").select("doc_id", "quality").distinct() \
         .orderBy(F.xxhash64("doc_id"), "doc_id", "quality").limit(limit)
-    chosen = documents.select("doc_id", "text").join(F.broadcast(marked), "doc_id")
+    chosen = documents.select("doc_id", F.col("text").cast("string").alias("text")).join(F.broadcast(marked), "doc_id") \
+        .groupBy("doc_id", "quality").agg(F.min_by("text", F.xxhash64("text")).alias("text"))
     rows = with_text_columns(chosen, features, "features array<double>, codes array<long>") \
-        .select("doc_id", "quality", "features", "codes").limit(2 * limit).toPandas().sort_values(["doc_id", "quality"])
+        .select("doc_id", "quality", "features", "codes").toPandas().sort_values(["doc_id", "quality"])
     rows = rows[rows["features"].map(len) > 0]
     if rows["quality"].nunique() < 2:
         return None
