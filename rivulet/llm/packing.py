@@ -87,7 +87,7 @@ def packed(documents: DataFrame, capacity: int = SEQUENCE_WORDS) -> DataFrame:
 
     Returns a row per part: PLACED.  Texts longer than ``capacity`` words fill
     whole sequences, and their rest is packed.  A null or empty text takes one
-    row of no words and no conflicts of its own making.  A null source or
+    row of no words, and conflicts like any other.  A null source or
     cluster conflicts with nothing.  Documents are dealt into lots by a hash, so
     a frequent source is spread evenly.
     """

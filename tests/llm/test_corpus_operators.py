@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from rivulet.llm import warc
 from rivulet.llm.components import connected_components
 from rivulet.llm.jaccard_join import similar_documents
-from rivulet.llm.language_model import language_scores
+from rivulet.llm.language_model import _dealt, language_scores
 from rivulet.llm.packing import best_fit, packed, text_cluster
 
 
@@ -118,3 +118,11 @@ def test_best_fit_takes_the_tightest_free_sequence():
     lengths, source = np.array([8, 7, 3, 2, 2]), np.array([0, 1, 1, 0, -1])
     # 3 fits beside 7 but shares its source, and 2 doesn't fit beside 8's source.
     assert best_fit(lengths, [source], 10).tolist() == [0, 1, 2, 1, 0]
+
+
+def test_words_are_dealt_only_to_parts_that_get_some():
+    keys = np.sort(np.random.default_rng(1).integers(0, 1 << 64, 50, np.uint64))
+    present, bounds = _dealt(keys, 1_000_000)
+    assert len(present) == len(bounds) - 1 <= 50 and (np.diff(bounds) > 0).all() and bounds[-1] == 50
+    assert present.tolist() == sorted({int(k) * 1_000_000 >> 64 for k in keys})
+    assert len(_dealt(keys[:0], 9)[0]) == 0
