@@ -25,6 +25,23 @@ def test_components_of_chains_and_stars(spark):
     assert len(set(roots.values())) == 3
 
 
+def test_documents_are_connected_without_broadcasts(spark, monkeypatch):
+    plans, checkpoint = [], type(spark.range(0)).checkpoint
+
+    def noted(frame, *args):
+        done = checkpoint(frame, *args)
+        plans.append(frame._jdf.queryExecution().executedPlan().toString())
+        return done
+
+    monkeypatch.setattr(type(spark.range(0)), "checkpoint", noted)
+    connected_components(spark.createDataFrame([(i, i + 1) for i in range(12)], "a long, b long"))
+    assert any("SortMergeJoin" in p for p in plans) and not any("Broadcast" in p for p in plans)
+    out = similar_documents(documents(spark))
+    out.collect()
+    plans.append(out._jdf.queryExecution().executedPlan().toString())
+    assert not any("Broadcast" in p for p in plans)
+
+
 def test_similar_documents_equal_a_comparison_of_all_pairs(spark):
     docs = documents(spark)
     rows = docs.collect()
