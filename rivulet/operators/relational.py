@@ -11,7 +11,7 @@ from __future__ import annotations
 from typing import Callable, Iterable, Iterator, Mapping, Sequence
 
 import pandas as pd
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, Row, Window
 from pyspark.sql import functions as F
 
 
@@ -126,13 +126,18 @@ def map_partitions(df: DataFrame, fn: Callable[[int, Iterator[pd.DataFrame]], It
 
 
 def group_reduce(df: DataFrame, keys: Sequence[str],
-                 fn: Callable[[pd.DataFrame], pd.DataFrame], schema: str) -> DataFrame:
+                 fn: Callable[[list[Row]], Iterable[tuple]], schema: str) -> DataFrame:
     """Apply a user function to each whole group; any number of rows out.
 
+    ``fn`` takes the group's rows (without the keys, in no fixed order) and gives
+    tuples as in ``schema``, which follow the keys in the result.  Spark gathers
+    the groups and many go to Python together, so small groups cost little.
     A group is materialised in one Python worker, so this is for groups whose
     size the caller can bound; prefer built-in aggregates otherwise.
     """
-    return df.groupBy(*keys).applyInPandas(fn, schema)
+    rows = F.collect_list(F.struct(*[c for c in df.columns if c not in keys]))
+    made = F.udf(lambda group: list(fn(group)), f"array<struct<{schema}>>")
+    return df.groupBy(*keys).agg(rows.alias("_rows")).select(*keys, F.inline(made("_rows")))
 
 
 def sort_within_partitions(df: DataFrame, order: Sequence[Column]) -> DataFrame:

@@ -6,7 +6,7 @@ from __future__ import annotations
 from collections.abc import Iterator
 
 import pandas as pd
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 
 from rivulet.operators import ordered, relational, windows
@@ -246,17 +246,9 @@ def sort_within_partitions(spark: SparkSession, tables_dir: str) -> DataFrame:
              F.col("arrival_seq").asc()])
 
 
-def _burst_summary(group: pd.DataFrame) -> pd.DataFrame:
-    group = group.sort_values(["arrival_seq", "event_id"])
-    types = group["event_type"].tolist()
-    return pd.DataFrame({
-        "user_id": [group["user_id"].iloc[0]],
-        "second": [group["second"].iloc[0]],
-        "events": [len(group)],
-        "first_type": [types[0]],
-        "last_type": [types[-1]],
-        "distinct_types": [len(set(types))],
-    })
+def _burst_summary(burst: list[Row]) -> list[tuple]:
+    types = [r.event_type for r in sorted(burst, key=lambda r: (r.arrival_seq, r.event_id))]
+    return [(len(types), types[0], types[-1], len(set(types)))]
 
 
 def group_reduce(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -267,8 +259,7 @@ def group_reduce(spark: SparkSession, tables_dir: str) -> DataFrame:
                   F.date_trunc("second", "event_time").alias("second")))
     return relational.group_reduce(
         ev, ["user_id", "second"], _burst_summary,
-        "user_id long, second timestamp, events long, first_type string, last_type string, "
-        "distinct_types long")
+        "events long, first_type string, last_type string, distinct_types long")
 
 
 def preview_rows(spark: SparkSession, tables_dir: str, rows: int = 20) -> DataFrame:

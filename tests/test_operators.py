@@ -255,3 +255,11 @@ def test_map_partitions_calls_the_function_once_per_partition(spark):
 
     out = map_partitions(spark.range(0, 60_000, 1, 2), count, "part int, rows long")
     assert sorted(map(tuple, out.collect())) == [(0, 30_000), (1, 30_000)]
+
+
+def test_whole_groups_go_to_a_function_that_gives_any_number_of_rows(spark):
+    rows = [(i % 2000 or None, i) for i in range(6000)]
+    out = relational.group_reduce(spark.createDataFrame(rows, "k int, v int"), ["k"],
+                                  lambda group: [(len(group), r.v) for r in group if r.v % 3 == 0], "n long, v int")
+    assert out.dtypes == [("k", "int"), ("n", "bigint"), ("v", "int")]
+    assert sorted(map(tuple, out.collect()), key=repr) == sorted(((i % 2000 or None, 3, i) for i in range(0, 6000, 3)), key=repr)
