@@ -212,18 +212,22 @@ def _final_plain(spec: Scan, within: Column) -> Column:
 
 def ordered_scan(df: DataFrame, scans: Sequence[Scan], order_by: Sequence[str],
                  partition_by: Sequence[str] = (),
-                 rows_per_bucket: int = DEFAULT_ROWS_PER_BUCKET) -> DataFrame:
+                 rows_per_bucket: int = DEFAULT_ROWS_PER_BUCKET,
+                 splits: Sequence[float] | None = None) -> DataFrame:
     """Add the ``scans`` columns to ``df``, scanning rows in ``order_by`` order.
 
     ``order_by`` must give a total order within each partition (add a unique
     tie-breaker); the first column decides buckets, so rows that tie on it
     always share a bucket.  ``partition_by`` restarts the scan per key; null
-    keys form their own group.
+    keys form their own group.  Scans that follow each other in one order can
+    share the ``splits`` of ``bucket_splits`` (none: an empty list), so that the
+    rows are counted only once.
     """
     order_cols = [F.col(c) for c in order_by]
     keys = list(partition_by)
-    splits = bucket_splits(df, order_by[0], rows_per_bucket)
     if splits is None:
+        splits = bucket_splits(df, order_by[0], rows_per_bucket)
+    if not splits:
         w = Window.partitionBy(*keys).orderBy(*order_cols) if keys else Window.orderBy(*order_cols)
         return df.select("*", *[_final_plain(s, _within(s, w)).alias(s.name) for s in scans])
 

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from rivulet.operators import scan as S
 from rivulet.operators.scan import DEFAULT_ROWS_PER_BUCKET
-from rivulet.operators.sessions import SESSION, with_sessions
+from rivulet.operators.sessions import SESSION, STARTS, with_sessions
 from rivulet.operators.joins import broadcast_if_small
 from rivulet.plans.common import ACCOUNT_VERSION_ORDER, table, user_events
 from rivulet.session import ensure_checkpoint_dir
@@ -43,12 +43,12 @@ def session_funnel(spark: SparkSession, tables_dir: str, rows_per_bucket: int =
     order, by the channel and hour in which they began."""
     events = user_events(spark, tables_dir).select("user_id", *ORDER, "event_type", "channel")
     keys = ["user_id", SESSION]
-    staged = with_sessions(events, ["user_id"], "event_time", ORDER, PAUSE, rows_per_bucket)
-    viewed = S.ordered_scan(staged, [S.running_max("_viewed", (F.col("event_type") == "view").cast("int"), inclusive=False)],
-                            ORDER, keys, rows_per_bucket)
-    sessions = viewed.groupBy(*keys).agg(
+    # A view came before in the same session if the user's last view is not older than its start.
+    staged = with_sessions(events, ["user_id"], "event_time", ORDER, PAUSE, rows_per_bucket, also=[
+        S.last_value("_began", _at(F.col(STARTS))), S.last_value("_view", _at(F.col("event_type") == "view"))])
+    sessions = staged.groupBy(*keys).agg(
         F.min(F.struct(*ORDER, "channel")).alias("first"), F.max((F.col("event_type") == "view").cast("int")).alias("viewed"),
-        F.min(_at((F.col("event_type") == "cart_add") & (F.col("_viewed") == 1))).alias("cart"),
+        F.min(_at((F.col("event_type") == "cart_add") & (F.col("_view") >= F.col("_began")))).alias("cart"),
         F.max(_at(F.col("event_type") == "purchase")).alias("purchase"))
     return sessions.groupBy(F.col("first.channel").alias("channel"), F.date_trunc("hour", "first.event_time").alias("hour")).agg(
         F.count(F.lit(1)).alias("sessions"), F.sum("viewed").cast("long").alias("viewed"),

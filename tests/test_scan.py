@@ -8,6 +8,7 @@ from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
 from rivulet.operators import scan as S
+from rivulet.plans import sessions
 
 ROWS = st.lists(
     st.tuples(st.sampled_from([1, 2, 3]), st.integers(0, 12),
@@ -73,3 +74,11 @@ def test_more_buckets_than_quantile_probes(spark):
     assert len(S.bucket_splits(df, "id", rows_per_bucket=2)) > S.QUANTILE_PROBES
     out = S.ordered_scan(df, [S.running_count("n")], ["id"], rows_per_bucket=2)
     assert out.where("n <> id + 1").isEmpty() and out.count() == 5000
+
+
+def test_the_steps_of_sessions_share_their_buckets(spark, small_dir, monkeypatch):
+    expected, sized, splits = sessions.session_funnel(spark, small_dir).collect(), [], S.bucket_splits
+    monkeypatch.setattr(S, "bucket_splits", lambda *args: sized.append(args) or splits(*args))
+    found = sessions.session_funnel(spark, small_dir, rows_per_bucket=300).collect()
+    assert len(sized) == 1 and splits(*sized[0])
+    assert sorted(found, key=repr) == sorted(expected, key=repr)
