@@ -35,6 +35,28 @@ def window_aggregate(df: DataFrame, keys: Sequence[str], ts: str, size: str,
     return grouped.select(*keys, *window_bounds(), *agg_names)
 
 
+def sliding_counts(df: DataFrame, keys: Sequence[str], ts: str, seconds: int) -> DataFrame:
+    """Rows per key in windows of some ``seconds`` that start every second.
+
+    Windows are counted in blocks of ``seconds`` consecutive starts: a row
+    belongs to windows of two blocks at most, so it is grouped twice and not
+    once for each of its windows.
+    """
+    second = F.unix_seconds(F.date_trunc("second", ts))
+    offset = F.pmod(second, F.lit(seconds))
+    # Of its own block, a row is in the windows up to its second; of the block before, in those after it.
+    blocks = F.when(offset == seconds - 1, F.array(F.lit(0))).otherwise(F.array(F.lit(0), F.lit(1)))
+    spread = df.where(F.col(ts).isNotNull()).select(*keys, (second - offset).alias("_own"), offset.alias("_offset"),
+                                                    F.explode(blocks).alias("_back"))
+    counts = spread.groupBy(*keys, (F.col("_own") - F.col("_back") * seconds).alias("_block")).agg(*[
+        F.count_if((F.col("_back") == 0) == (F.col("_offset") >= i)).alias(f"_{i}") for i in range(seconds)])
+    starts = counts.select(*keys, "_block", F.posexplode(F.array(*[f"_{i}" for i in range(seconds)])).alias("_start", "count"))
+    start = F.col("_block") + F.col("_start")
+    return starts.where("count > 0").select(
+        *keys, F.timestamp_seconds(start).alias("window_start"), F.timestamp_seconds(start + seconds).alias("window_end"),
+        "count")
+
+
 def window_rows(df: DataFrame, ts: str, size: str, keep: Sequence[str]) -> DataFrame:
     """Each row with the bounds of its tumbling window, no aggregation."""
     win = F.window(ts, size)

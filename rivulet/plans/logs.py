@@ -13,6 +13,8 @@ from rivulet.plans.common import table
 # Log levels that get their own output; everything else stays on 'main'.
 ROUTED_LEVELS = ["info", "warn", "error"]
 ROUTE_MARK = "_mysplit"
+#: Text whose words one task counts at a time.
+COUNTED_BYTES = 4 << 20
 
 
 def _logs(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -122,18 +124,17 @@ def string_exprs(spark: SparkSession, tables_dir: str) -> DataFrame:
         F.concat(lower, F.lit("#"), F.col("seq").cast("string")).alias("tagged"))
 
 
-def sliding_word_count(spark: SparkSession, tables_dir: str) -> DataFrame:
+def sliding_word_count(spark: SparkSession, tables_dir: str, part_bytes: int = COUNTED_BYTES) -> DataFrame:
     """Word counts in 5-second windows sliding every second on arrival time.
 
-    Words are counted by second first, and only these counts are spread over
-    the five windows that hold their second.
+    Lines are dealt out in parts of about ``part_bytes``, so the words that one
+    task holds while it counts do not grow with the table.
     """
-    tokens = _logs(spark, tables_dir).select(
-        F.date_trunc("second", "received_at").alias("second"),
-        F.explode(whitespace_tokens(F.col("line"))).alias("word"))
-    counts = tokens.groupBy("word", "second").agg(F.count(F.lit(1)).alias("n"))
-    return windows.window_aggregate(counts, ["word"], "second", "5 seconds",
-                                    [F.sum("n").alias("count")], slide="1 second") \
+    lines = _logs(spark, tables_dir)
+    size = lines.agg(F.sum(F.octet_length("line"))).first()[0] or 0
+    tokens = lines.repartition(size // part_bytes + 1, "seq").select(
+        "received_at", F.explode(whitespace_tokens(F.col("line"))).alias("word"))
+    return windows.sliding_counts(tokens, ["word"], "received_at", 5) \
                   .select("window_start", "window_end", "word", "count")
 
 

@@ -54,6 +54,13 @@ def test_no_python_in_relational_hot_paths(spark, small_dir):
         assert "BatchEvalPython" not in text and "ArrowEvalPython" not in text
 
 
+def test_words_are_counted_in_more_parts_as_lines_grow(spark, small_dir):
+    whole, dealt = (logs.sliding_word_count(spark, small_dir, part_bytes=n) for n in (1 << 30, 1000))
+    size = spark.read.parquet(f"{small_dir}/log_lines.parquet").selectExpr("sum(octet_length(line))").first()[0]
+    assert f", {size // 1000 + 1}), REPARTITION_BY_NUM" in plan(dealt)
+    assert bag(whole.collect()) == bag(dealt.collect())
+
+
 def test_channel_rules_are_broadcast_after_a_size_check(spark, small_dir):
     text = plan(dimensions.channel_config_broadcast_join(spark, small_dir))
     assert "BroadcastHashJoin" in text or "BroadcastExchange" in text
