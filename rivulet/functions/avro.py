@@ -179,7 +179,9 @@ def with_decoded_by_key(df: DataFrame, key: str, payload: str,
                 made[name] = column if name not in made else pc.coalesce(made[name], column)
         return pa.StructArray.from_arrays([pa.array(valid), *(made[name] for name in union)], ["_valid", *union])
 
-    staged = df.withColumn("_decoded", F.arrow_udf(decode, raw)(F.col(key), F.col(payload)))
+    # A deterministic function would run once for a filter on its result and again for the result.
+    once = F.arrow_udf(decode, raw).asNondeterministic()
+    staged = df.withColumn("_decoded", once(F.col(key), F.col(payload)))
     fields = {f.name: F.col(f"_decoded.{f.name}").cast(f.dataType) for f in kinds}
     valid = F.col("_decoded._valid")
     for f in kinds:

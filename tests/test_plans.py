@@ -10,7 +10,7 @@ import io
 import pytest
 
 from table_rows import bag
-from rivulet.plans import accounts, changelog, dimensions, events, logs, scores
+from rivulet.plans import accounts, changelog, dimensions, events, logs, scores, topics
 
 
 def plan(df) -> str:
@@ -61,6 +61,12 @@ def test_words_are_counted_in_more_parts_as_lines_grow(spark, small_dir):
     assert bag(whole.collect()) == bag(dealt.collect())
 
 
+def test_payloads_are_decoded_once(spark, small_dir):
+    text = plan(topics.encode_profile_payloads(spark, small_dir))
+    assert text.count("ArrowEvalPython [decode") == 1
+    assert text.count("ArrowEvalPython [") == 2
+
+
 def test_channel_rules_are_broadcast_after_a_size_check(spark, small_dir):
     text = plan(dimensions.channel_config_broadcast_join(spark, small_dir))
     assert "BroadcastHashJoin" in text or "BroadcastExchange" in text
