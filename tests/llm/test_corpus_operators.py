@@ -10,7 +10,7 @@ import numpy as np
 from corpus import documents, words
 from pyspark.sql import functions as F
 
-from rivulet.llm import warc
+from rivulet.llm import language_model, warc
 from rivulet.llm.components import connected_components
 from rivulet.llm.jaccard_join import similar_documents
 from rivulet.llm.language_model import _dealt, language_scores
@@ -79,6 +79,28 @@ def test_language_model_beats_word_shares_and_counts_right(spark):
     assert held and sum(r.score for r in held) > sum(r.base_score for r in held)
 
 
+def test_each_word_is_a_context_of_its_own(spark, monkeypatch):
+    # Three hundred made-up words, each always followed by its own partner; what comes next is open.
+    rng = np.random.default_rng(3)
+    texts = [(i, " ".join(f"a{w} b{w}" for w in rng.integers(0, 300, 100))) for i in range(100)]
+    docs = spark.createDataFrame(texts, "doc_id long, text string").repartition(3)
+    # Half of a text's words are certain, the others are one of 300.
+    ideal = -100 * math.log10(300)
+    found = []
+    for common in (60_000, 40):
+        monkeypatch.setattr(language_model, "COMMON", common)
+        monkeypatch.setattr(language_model, "PART_BYTES", 1 << 15)
+        rows = language_scores(docs, F.col("doc_id") % 5 == 0).collect()
+        found.append({r.doc_id: r for r in rows})
+        held = [r.score for r in rows if r.held_out]
+        assert len(held) == 20 and 1.2 * ideal < np.mean(held) < ideal
+    # How words are dealt out changes no count, and scores by the chance of sampling only.
+    for one, other in ((found[0][i], found[1][i]) for i in found[0]):
+        assert (one.n_known, one.n_tokens, one.train_tokens) == (other.n_known, other.n_tokens, other.train_tokens)
+        assert math.isclose(one.base_score, other.base_score, rel_tol=1e-9)
+        assert math.isclose(one.score, other.score, rel_tol=0.02)
+
+
 def test_archives_come_back_whole(spark, tmp_path):
     # Bytes that don't compress, so that the magic also occurs inside members.
     noise = "".join(map(chr, np.random.default_rng(0).integers(32, 0x2FF, 300_000)))
