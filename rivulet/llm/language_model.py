@@ -20,6 +20,7 @@ each token is looked up in one place.
 from __future__ import annotations
 
 import math
+from collections import deque
 from collections.abc import Iterator
 from dataclasses import dataclass
 
@@ -29,7 +30,7 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from rivulet.llm.words import NOT_SPACE, blocks, lists, mixed
+from rivulet.llm.words import NOT_SPACE, STEP_BYTES, blocks, lists, mixed
 from rivulet.session import new_work_dir
 
 #: At most so many words are common.
@@ -39,6 +40,7 @@ FREQUENT = 5000
 DISCOUNT, STRENGTH = 0.7, 10.0
 SWEEPS, SAMPLES = 4, 2
 PART_BYTES = 16 << 20
+#: Words held to be counted together; a pair has two.
 COUNTED = 2_000_000
 #: Tokens looked up together.
 STEP = 200_000
@@ -85,8 +87,9 @@ def _code(before: np.ndarray, word: np.ndarray) -> np.ndarray:
 def _dealt(keys: np.ndarray, parts: int) -> tuple[np.ndarray, np.ndarray]:
     """The parts that ``keys``, sorted by part at least, belong to, and where each begins and ends.
     Only parts with keys are named, however many there are."""
-    present, starts = np.unique(_part(keys, parts), return_index=True)
-    return present.astype(np.int32), np.append(starts, len(keys))
+    part = _part(keys, parts).astype(np.int32)
+    starts = np.flatnonzero(np.diff(part, prepend=-1))
+    return part[starts], np.append(starts, len(keys))
 
 
 def _part(keys: np.ndarray, parts: int) -> np.ndarray:
@@ -97,8 +100,12 @@ def _by_part(before: np.ndarray, word: np.ndarray, parts: int) -> tuple[np.ndarr
     """An order of the pairs by part, the parts that have any, and where each begins and ends."""
     keys = np.where(word >= _RARE, word, np.where(before >= _RARE, before, _code(before, word))) << _BYTE
     # Equal words lie together, which packs well; 20 bits of each do for that.
-    near = [np.where(w >= _RARE, (w >> np.uint64(36)) & np.uint64(0xFFFFF) | np.uint64(0x80000), w) for w in (word, before)]
-    order = np.argsort(_part(keys, parts) << np.uint64(40) | near[0] << np.uint64(20) | near[1])
+    near = _part(keys, parts)
+    for w in (word, before):
+        near <<= np.uint64(20)
+        near |= np.where(w >= _RARE, (w >> np.uint64(36)) & np.uint64(0xFFFFF) | np.uint64(0x80000), w)
+    order = np.argsort(near)
+    del near
     return order, *_dealt(keys[order], parts)
 
 
@@ -127,12 +134,13 @@ def _often(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     held: list[np.ndarray] = []
 
     def counted():
-        codes, counts = np.unique(np.concatenate(held), return_counts=True)
-        often = counts * COMMON * 10 >= counts.sum()
+        codes = np.concatenate(held)
         held.clear()
+        codes, counts = np.unique(codes, return_counts=True)
+        often = counts * COMMON * 10 >= counts.sum()
         return pa.RecordBatch.from_arrays([pa.array(codes[often].view(np.int64)), pa.array(counts[often])], ["word", "n"])
 
-    for batch, texts in blocks(batches):
+    for batch, texts in blocks(batches, limit=STEP_BYTES):
         codes, bounds = _tokens(texts)
         held.append(codes[_learnt(batch, bounds)])
         if sum(map(len, held)) >= COUNTED:
@@ -147,11 +155,14 @@ def _summed(before: np.ndarray, word: np.ndarray, counts: np.ndarray | None, par
     order = np.argsort(codes)
     codes = codes[order]
     heads = np.flatnonzero(np.concatenate([[True], codes[1:] != codes[:-1]])[:len(codes)])
+    del codes
     if counts is None:
-        counts = np.diff(np.append(heads, len(codes)))
+        counts = np.diff(np.append(heads, len(order)))
     elif len(heads):
         counts = np.add.reduceat(counts[order], heads)
-    before, word = before[order[heads]], word[order[heads]]
+    order = order[heads]
+    before, word = before[order], word[order]
+    del heads
     order, present, bounds = _by_part(before, word, parts)
     return pa.RecordBatch.from_arrays([pa.array(present)] + [_packed(v[order], bounds) for v in (before, word, counts)],
                                       ["part", "before", "word", "counts"])
@@ -160,15 +171,20 @@ def _summed(before: np.ndarray, word: np.ndarray, counts: np.ndarray | None, par
 def _count(parts: int, common: np.ndarray):
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         held: list[tuple[np.ndarray, np.ndarray]] = []
-        for batch, texts in blocks(batches):
+
+        def counted():
+            before, word = map(np.concatenate, zip(*held))
+            held.clear()
+            return _summed(before, word, None, parts)
+
+        for batch, texts in blocks(batches, limit=STEP_BYTES):
             before, word, bounds = _pairs(texts, common)
             learnt = _learnt(batch, bounds)
             held.append((before[learnt], word[learnt]))
-            if sum(len(w) for _, w in held) >= COUNTED:
-                yield _summed(*map(np.concatenate, zip(*held)), None, parts)
-                held.clear()
+            if sum(2 * len(w) for _, w in held) >= COUNTED:
+                yield counted()
         if held:
-            yield _summed(*map(np.concatenate, zip(*held)), None, parts)
+            yield counted()
     return run
 
 
@@ -219,13 +235,19 @@ class _Counts:
         return np.log10((seen + 0.1) / (self.tokens + 0.1 * (self.kinds + 1)))
 
 
+def _numbered(values: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The different values in order, and the place of each value among them."""
+    different, places = np.unique(values, return_inverse=True)
+    return different, places.astype(np.int32)
+
+
 class _Part:
     """The pairs of one part, and their tables after each sweep."""
 
     def __init__(self, part: int, before: np.ndarray, word: np.ndarray, counts: np.ndarray):
         self.part, self.counts, self.before, self.word = part, counts, before, word
-        self.contexts, self.context = np.unique(before, return_inverse=True)
-        self.words, self.at = np.unique(word, return_inverse=True)
+        self.contexts, self.context = _numbered(before)
+        self.words, self.at = _numbered(word)
         # Common words come first, as their numbers are small.
         self.common = int(np.searchsorted(self.words, _RARE)), int(np.searchsorted(self.contexts, _RARE))
         self.seen = np.bincount(self.at, counts, len(self.words))
@@ -263,7 +285,7 @@ class _Part:
 
     def mean(self, past: list[_Sums], kinds: float) -> tuple[np.ndarray, np.ndarray]:
         """Mean tables after the last sweeps."""
-        last = list(self.sweeps(past[:-1], kinds))[-SAMPLES:]
+        last = deque(self.sweeps(past[:-1], kinds), SAMPLES)
         return sum(t for t, _ in last) / SAMPLES, sum(t for _, t in last) / SAMPLES
 
 
@@ -280,8 +302,9 @@ def _add_up(past: list[_Sums], kinds: float, size: int):
     that serve it and how often it was seen; then the same of all rarer words."""
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         sums = np.zeros(3 * size + 4)
-        for part in _parts(batches):
-            *_, (tables, top) = part.sweeps(past, kinds)
+
+        def add(part: _Part) -> None:
+            (tables, top), = deque(part.sweeps(past, kinds), 1)
             guests, opened = part.sums(tables)
             words, contexts = part.common
             at = part.words[:words].astype(np.int64)
@@ -289,6 +312,9 @@ def _add_up(past: list[_Sums], kinds: float, size: int):
             sums[size + at] += guests[:words]
             sums[2 * size + at] += part.seen[:words]
             sums[3 * size:] += guests[words:].sum(), top[words:].sum(), part.seen[words:].sum(), len(top) - words
+
+        # No part is kept while the next one is read.
+        deque(map(add, _parts(batches)), 0)
         bounds = np.linspace(0, len(sums), PIECES + 1).astype(np.int64)
         yield pa.RecordBatch.from_arrays([pa.array(np.arange(PIECES, dtype=np.int32)), lists(sums, bounds)], ["piece", "sums"])
     return run
@@ -352,28 +378,28 @@ class _Model:
 
 def _frequent(model: _Model):
     """Frequent pairs; both their words are common."""
-    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for part in _parts(batches):
-            often = (part.counts * FREQUENT >= model.counts.tokens) & (part.before < _RARE) & (part.word < _RARE)
-            if often.any():
-                yield pa.RecordBatch.from_arrays([pa.array(_code(part.before, part.word)[often].view(np.int64)),
-                                                  pa.array(model.pairs(part)[0][often])], ["pair", "score"])
-    return run
+    def chosen(part: _Part) -> pa.RecordBatch | None:
+        often = (part.counts * FREQUENT >= model.counts.tokens) & (part.before < _RARE) & (part.word < _RARE)
+        if often.any():
+            return pa.RecordBatch.from_arrays([pa.array(_code(part.before[often], part.word[often]).view(np.int64)),
+                                               pa.array(model.pairs(part)[0][often])], ["pair", "score"])
+
+    return lambda batches: filter(None, map(chosen, _parts(batches)))
 
 
 def _rare_tables(model: _Model):
     """Tables in the restaurants of rarer words, as far as they lie in a part, for all such words that it has."""
-    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for part in _parts(batches):
-            tables, _ = part.mean(model.past, model.counts.kinds)
-            words, contexts = part.common
-            opened = part.sums(tables)[1][contexts:]
-            lone = np.setdiff1d(part.words[words:], part.contexts[contexts:], assume_unique=True)
-            names = np.concatenate([part.contexts[contexts:], lone])
-            yield pa.RecordBatch.from_arrays(
-                [pa.array(np.full(len(names), part.part, np.int32)), pa.array(names.view(np.int64)),
-                 pa.array(np.concatenate([opened, np.zeros(len(lone))]).astype(np.float32))], ["part", "word", "opened"])
-    return run
+    def summed(part: _Part) -> pa.RecordBatch:
+        tables, _ = part.mean(model.past, model.counts.kinds)
+        words, contexts = part.common
+        opened = part.sums(tables)[1][contexts:]
+        lone = np.setdiff1d(part.words[words:], part.contexts[contexts:], assume_unique=True)
+        names = np.concatenate([part.contexts[contexts:], lone])
+        return pa.RecordBatch.from_arrays(
+            [pa.array(np.full(len(names), part.part, np.int32)), pa.array(names.view(np.int64)),
+             pa.array(np.concatenate([opened, np.zeros(len(lone))]).astype(np.float32))], ["part", "word", "opened"])
+
+    return lambda batches: map(summed, _parts(batches))
 
 
 def _ask(parts: int, common: np.ndarray, model: _Model, pairs: np.ndarray, scores: np.ndarray):
@@ -395,7 +421,9 @@ def _ask(parts: int, common: np.ndarray, model: _Model, pairs: np.ndarray, score
             often = np.append(pairs, 0)[found] == code
             often &= found < len(pairs)
             score += np.bincount(place[often], scores[found[often]], n)
-            before, word, place = before[~often], word[~often], place[~often]
+            often = ~often
+            before, word, place = before[often], word[often], place[often]
+            del told, at, code, found, often
             order, present, cut = _by_part(before, word, parts)
             if not len(present):
                 present, cut = np.array([block % parts], np.int32), np.zeros(2, np.int64)

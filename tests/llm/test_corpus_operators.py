@@ -4,6 +4,7 @@ import base64
 import hashlib
 import math
 import re
+import weakref
 from collections import Counter
 
 import numpy as np
@@ -101,6 +102,23 @@ def test_each_word_is_a_context_of_its_own(spark, monkeypatch):
         assert math.isclose(one.score, other.score, rel_tol=0.02)
 
 
+def test_one_part_of_the_language_model_is_held_at_a_time(monkeypatch):
+    held = weakref.WeakSet()
+
+    class Part(language_model._Part):
+        def __init__(self, *args):
+            assert not held
+            super().__init__(*args)
+            held.add(self)
+
+    monkeypatch.setattr(language_model, "_Part", Part)
+    codes = np.random.default_rng(5).integers(1 << 56, 1 << 57, 1000, dtype=np.uint64)
+    pairs = language_model._summed(codes, codes[::-1], None, 8)
+    assert len(pairs) == 8
+    sums = next(language_model._add_up([], 0, 10)(iter([pairs])))["sums"].flatten().to_numpy()
+    assert sums[-2] == 1000
+
+
 def test_archives_come_back_whole(spark, tmp_path):
     # Bytes that don't compress, so that the magic also occurs inside members.
     noise = "".join(map(chr, np.random.default_rng(0).integers(32, 0x2FF, 300_000)))
