@@ -70,13 +70,31 @@ def _tokens(texts) -> tuple[np.ndarray, np.ndarray]:
     return codes, bounds
 
 
-def _pairs(texts, common: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+class _Common:
+    """Finds common words by the first bits of their fingerprints."""
+
+    def __init__(self, words: np.ndarray):
+        self.words = words
+        self.first = np.searchsorted(words, np.arange(1 << 20, dtype=np.uint64) << np.uint64(44)).astype(np.int32)
+        self.most = int(np.diff(self.first, append=len(words)).max())
+
+    def places(self, codes: np.ndarray) -> np.ndarray:
+        """The place of each code among the words, or of any other word if it is none of them."""
+        last = len(self.words) - 1
+        at = np.minimum(self.first[codes >> np.uint64(44)], last)
+        for _ in range(self.most - 1):
+            at += self.words[at] < codes
+            np.minimum(at, last, out=at)
+        return at
+
+
+def _pairs(texts, common: _Common) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """Per token, the word before it and the word itself; and the bounds of the texts.
     A common word is its place among them, another 56 bits of its fingerprint.  An end comes before each text."""
     codes, bounds = _tokens(texts)
     codes = np.concatenate([[_END], codes])
-    at = np.minimum(np.searchsorted(common, codes), len(common) - 1)
-    words = np.where(common[at] == codes, at.astype(np.uint64), (codes >> _BYTE) | _RARE)
+    at = common.places(codes)
+    words = np.where(common.words[at] == codes, at.astype(np.uint64), (codes >> _BYTE) | _RARE)
     return words[:-1], words[1:], bounds
 
 
@@ -171,6 +189,7 @@ def _summed(before: np.ndarray, word: np.ndarray, counts: np.ndarray | None, par
 def _count(parts: int, common: np.ndarray):
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         held: list[tuple[np.ndarray, np.ndarray]] = []
+        found = _Common(common)
 
         def counted():
             before, word = map(np.concatenate, zip(*held))
@@ -178,7 +197,7 @@ def _count(parts: int, common: np.ndarray):
             return _summed(before, word, None, parts)
 
         for batch, texts in blocks(batches, limit=STEP_BYTES):
-            before, word, bounds = _pairs(texts, common)
+            before, word, bounds = _pairs(texts, found)
             learnt = _learnt(batch, bounds)
             held.append((before[learnt], word[learnt]))
             if sum(2 * len(w) for _, w in held) >= COUNTED:
@@ -237,8 +256,16 @@ class _Counts:
 
 def _numbered(values: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """The different values in order, and the place of each value among them."""
-    different, places = np.unique(values, return_inverse=True)
-    return different, places.astype(np.int32)
+    # Only rarer words need sorting, and equal neighbours only once.
+    rare = values >= _RARE
+    low, high = values[~rare].astype(np.int64), values[rare]
+    there = np.bincount(low) > 0
+    heads = np.flatnonzero(np.diff(high, prepend=~high[:1]))
+    different, at = np.unique(high[heads], return_inverse=True)
+    places = np.empty(len(values), np.int32)
+    places[~rare] = (np.cumsum(there) - 1)[low]
+    places[rare] = np.repeat(at + np.count_nonzero(there), np.diff(heads, append=len(high)))
+    return np.concatenate([np.flatnonzero(there).astype(np.uint64), different]), places
 
 
 class _Part:
@@ -408,8 +435,9 @@ def _ask(parts: int, common: np.ndarray, model: _Model, pairs: np.ndarray, score
     What is known of the block's texts goes with one of the parts that it asks."""
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         block = TaskContext.get().partitionId() << 32
+        places = _Common(common)
         for batch, texts in blocks(batches):
-            before, word, bounds = _pairs(texts, common)
+            before, word, bounds = _pairs(texts, places)
             n = len(texts)
             place = np.repeat(np.arange(n, dtype=np.int32), np.diff(bounds))
             told = word < _RARE

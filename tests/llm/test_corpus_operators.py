@@ -119,6 +119,18 @@ def test_one_part_of_the_language_model_is_held_at_a_time(monkeypatch):
     assert sums[-2] == 1000
 
 
+def test_words_of_the_language_model_are_numbered_in_order():
+    rng = np.random.default_rng(6)
+    for n, rare in ((0, 0), (1, 0), (1, 1), (900, 0.4), (900, 1)):
+        words = np.where(rng.random(n) < rare, rng.integers(1 << 56, (1 << 56) + 200, n), rng.integers(0, 300, n)).astype(np.uint64)
+        for values in (words, np.sort(words)):
+            different, places = language_model._numbered(values)
+            assert different.tolist() == sorted(set(values.tolist())) and (different[places] == values).all()
+    # Many of these begin with the same bits.
+    common = np.unique(np.concatenate([rng.integers(0, 1 << 64, 500, dtype=np.uint64), np.arange(40, dtype=np.uint64)]))
+    assert (language_model._Common(common).places(common) == np.arange(len(common))).all()
+
+
 def test_archives_come_back_whole(spark, tmp_path):
     # Bytes that don't compress, so that the magic also occurs inside members.
     noise = "".join(map(chr, np.random.default_rng(0).integers(32, 0x2FF, 300_000)))
