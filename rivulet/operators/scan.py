@@ -102,8 +102,8 @@ def _order_number(df: DataFrame, column: str) -> Column:
     return F.col(column).cast("double")
 
 
-def bucket_splits(df: DataFrame, order_column: str,
-                  rows_per_bucket: int = DEFAULT_ROWS_PER_BUCKET) -> list[float] | None:
+def bucket_splits(df: DataFrame, order_column: str, rows_per_bucket: int = DEFAULT_ROWS_PER_BUCKET,
+                  keys: Sequence[str] = ()) -> list[float] | None:
     """Bucket boundaries for ``order_column``; None when one bucket suffices.
 
     One aggregate pass yields both the row count and ``QUANTILE_PROBES``
@@ -114,9 +114,14 @@ def bucket_splits(df: DataFrame, order_column: str,
     than there are quantiles, a second pass takes one for each bucket.  Only
     that list of numbers reaches the driver.  An input that the optimizer knows
     to be small needs no pass at all.
+
+    A scan that restarts for each of ``keys`` needs buckets only for a key with
+    more rows than a bucket holds, however many rows there are in all.
     """
     if df._jdf.queryExecution().optimizedPlan().stats().sizeInBytes() <= ROW_BYTES * rows_per_bucket:
         return None
+    if keys and (df.groupBy(*keys).count().agg(F.max("count")).first()[0] or 0) <= rows_per_bucket:
+        return None
     value = _order_number(df, order_column)
     values = df.select(value.alias(ORDER_VALUE))
 

@@ -24,7 +24,7 @@ def with_sessions(events: DataFrame, keys: Sequence[str], ts: str, order: Sequen
     next.  ``order`` starts with ``ts`` and is total within a key.  Further scans
     (``also``) share the second step; they can use STARTS, true where a session starts.
     """
-    splits = S.bucket_splits(events, ts, rows_per_bucket) or []
+    splits = S.bucket_splits(events, ts, rows_per_bucket, keys) or []
     timed = S.ordered_scan(events, [S.last_value("_before", F.unix_micros(ts), inclusive=False)],
                            order, keys, splits=splits)
     starts = F.col("_before").isNull() | (F.unix_micros(ts) - F.col("_before") > gap_seconds * 1_000_000)

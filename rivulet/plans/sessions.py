@@ -42,15 +42,18 @@ def session_funnel(spark: SparkSession, tables_dir: str, rows_per_bucket: int =
     """How many sessions get from a view to a filled cart to a purchase, in this
     order, by the channel and hour in which they began."""
     events = user_events(spark, tables_dir).select("user_id", *ORDER, "event_type", "channel")
-    keys = ["user_id", SESSION]
     # A view came before in the same session if the user's last view is not older than its start.
     staged = with_sessions(events, ["user_id"], "event_time", ORDER, PAUSE, rows_per_bucket, also=[
-        S.last_value("_began", _at(F.col(STARTS))), S.last_value("_view", _at(F.col("event_type") == "view"))])
-    sessions = staged.groupBy(*keys).agg(
-        F.min(F.struct(*ORDER, "channel")).alias("first"), F.max((F.col("event_type") == "view").cast("int")).alias("viewed"),
-        F.min(_at((F.col("event_type") == "cart_add") & (F.col("_view") >= F.col("_began")))).alias("cart"),
-        F.max(_at(F.col("event_type") == "purchase")).alias("purchase"))
-    return sessions.groupBy(F.col("first.channel").alias("channel"), F.date_trunc("hour", "first.event_time").alias("hour")).agg(
+        S.running_count("_place"), S.last_value("_began", F.when(F.col(STARTS), F.struct(*ORDER, "channel"))),
+        S.last_value("_view", _at(F.col("event_type") == "view"))])
+    carted = (F.col("event_type") == "cart_add") & (F.col("_view") >= F.struct(*[f"_began.{c}" for c in ORDER]))
+    # Places are plain numbers, so that sessions are hashed together and need not be sorted once more.
+    sessions = staged.groupBy("user_id", SESSION, F.col("_began.channel").alias("channel"),
+                              F.date_trunc("hour", "_began.event_time").alias("hour")).agg(
+        F.max((F.col("event_type") == "view").cast("int")).alias("viewed"),
+        F.min(F.when(carted, F.col("_place"))).alias("cart"),
+        F.max(F.when(F.col("event_type") == "purchase", F.col("_place"))).alias("purchase"))
+    return sessions.groupBy("channel", "hour").agg(
         F.count(F.lit(1)).alias("sessions"), F.sum("viewed").cast("long").alias("viewed"),
         F.count("cart").alias("carted"), F.count_if(F.col("purchase") > F.col("cart")).alias("bought"))
 

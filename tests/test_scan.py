@@ -3,12 +3,16 @@ ties on the leading order column, nulls, and buckets of a few rows."""
 
 from __future__ import annotations
 
+import datetime as dt
+
 from hypothesis import given, settings
 from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
 from rivulet.operators import scan as S
 from rivulet.plans import sessions
+from rivulet.sources.tables import SCHEMAS
+from table_rows import bag
 
 ROWS = st.lists(
     st.tuples(st.sampled_from([1, 2, 3]), st.integers(0, 12),
@@ -82,3 +86,27 @@ def test_the_steps_of_sessions_share_their_buckets(spark, small_dir, monkeypatch
     found = sessions.session_funnel(spark, small_dir, rows_per_bucket=300).collect()
     assert len(sized) == 1 and splits(*sized[0])
     assert sorted(found, key=repr) == sorted(expected, key=repr)
+
+
+def test_many_users_need_no_buckets_unless_one_is_busy(spark, small_dir):
+    users = spark.read.parquet(f"{small_dir}/user_events.parquet").groupBy("user_id").agg(F.countDistinct("event_id").alias("n"))
+    most, total = users.agg(F.max("n"), F.sum("n")).first()
+    assert most < total
+
+    def joins(rows_per_bucket):
+        return "Join" in sessions.session_funnel(spark, small_dir, rows_per_bucket)._jdf.queryExecution().optimizedPlan().toString()
+
+    assert not joins(most) and joins(most - 1)
+
+
+def test_funnel_of_events_without_user_channel_or_type(spark, tmp_path):
+    # Made up: a user's events are (second, user, channel, type), some of them delivered twice.
+    rows = [(0, None, None, "view"), (1, None, "app", "cart_add"), (2, None, None, "purchase"), (11.5, None, None, "purchase"),
+            (0, 1, "app", None), (1, 1, None, "cart_add"), (1, 1, "web", "view"), (2, 1, "app", "purchase"),
+            (0, 2, "app", "view"), (9, 2, "app", "cart_add"), (9, 2, "app", "purchase"), (3600, 2, "web", None)]
+    start = dt.datetime(2026, 3, 2)
+    events = [(n, n, start + dt.timedelta(seconds=s), user, channel, kind, None, None, None) for n, (s, user, channel, kind) in enumerate(rows)]
+    spark.createDataFrame(events + events[::3], SCHEMAS["user_events"]).write.parquet(f"{tmp_path}/user_events.parquet")
+    for rows_per_bucket in (100, 2):
+        found = sessions.session_funnel(spark, str(tmp_path), rows_per_bucket).collect()
+        assert bag(found) == bag([(None, start, 2, 1, 1, 1), ("app", start, 2, 2, 1, 1), ("web", start + dt.timedelta(hours=1), 1, None, 0, 0)])
