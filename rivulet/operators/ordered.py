purchase_segments: find segments and their texts in one pass

Symptom: for 2 million new events the job read 14.5 million rows and shuffled 350 MB.
Evidence: the segment of each event was computed three times: for the sizes, to drop events after a user's last purchase, and for the texts, which were then joined.
Fix: segments are numbered from a user's last purchase backwards, so events after it are known at once; one aggregate gives size and text without a join. Users are split over time buckets only if one has more events than a bucket holds.
Effect, together with 3 more commits on this code: at 1 GB of input CPU 1137 -> 654 s, shuffle 4.68 -> 2.06 GB, spill 0.00 -> 0.00 GB, read 4.85 -> 1.69 GB, longest task 13 -> 8 s, peak JVM execution memory of a task 371 -> 302 MB; at 6 GB of input CPU 5077 -> 2168 s, shuffle 31.69 -> 13.49 GB, spill 4.36 -> 0.07 GB, read 30.27 -> 10.41 GB, longest task 21 -> 12 s, peak JVM execution memory of a task 814 -> 445 MB; with hot keys, at 1 GB of input CPU 1049 -> 668 s, shuffle 4.64 -> 2.04 GB, spill 0.00 -> 0.00 GB, read 4.80 -> 1.67 GB, longest task 12 -> 8 s, peak JVM execution memory of a task 404 -> 369 MB.

@@ -61,23 +61,25 @@ def count_batch_average(df: DataFrame, keys: Sequence[str], value: str, order: S
 
 def segment_of_rows(df: DataFrame, keys: Sequence[str], is_marker: Column, order: Sequence[str],
                     rows_per_bucket: int = S.DEFAULT_ROWS_PER_BUCKET) -> DataFrame:
-    """Attach ``_segment`` (markers strictly before the row, per key) and
-    ``_is_marker``.  The marker closing segment ``s`` has ``_segment = s``."""
+    """Attach ``_segment`` (markers from the row on, itself included, per key) and
+    ``_is_marker``.  The marker closing segment ``s`` has ``_segment = s``; rows
+    after a key's last marker have 0."""
     flagged = df.withColumn("_is_marker", F.coalesce(is_marker.cast("boolean"), F.lit(False)))
-    return S.ordered_scan(
-        flagged, [S.running_sum("_segment", F.col("_is_marker").cast("long"), inclusive=False)],
-        order, keys, rows_per_bucket)
+    splits = S.bucket_splits(flagged, order[0], rows_per_bucket, keys) or []
+    return S.ordered_scan(flagged, [S.running_sum("_segment", F.col("_is_marker").cast("long"))],
+                          order, keys, splits=splits, descending=True)
 
 
 def segment_sizes(segmented: DataFrame, keys: Sequence[str], order: Sequence[str],
-                  marker_id: str) -> DataFrame:
+                  marker_id: str, *also: Column) -> DataFrame:
     """Per closed segment: the closing marker's id and the number of
     non-marker rows in it (0 allowed).  Open segments have no marker and are
-    left out.  Counting is a partial aggregate, so no segment is gathered."""
+    left out before anything is gathered.  Further aggregates (``also``) are
+    computed in the same pass."""
     order_struct = F.struct(*[F.col(c) for c in order])
-    sizes = segmented.groupBy(*keys, "_segment").agg(
+    sizes = segmented.where(F.col("_segment") > 0).groupBy(*keys, "_segment").agg(
         F.max_by(F.col(marker_id), F.when(F.col("_is_marker"), order_struct)).alias(marker_id),
-        F.sum(F.when(F.col("_is_marker"), 0).otherwise(1)).cast("int").alias("segment_size"))
+        F.sum(F.when(F.col("_is_marker"), 0).otherwise(1)).cast("int").alias("segment_size"), *also)
     return sizes.where(F.col(marker_id).isNotNull())
 
 
@@ -86,23 +88,19 @@ def marker_segments(df: DataFrame, keys: Sequence[str], is_marker: Column, text:
                     rows_per_bucket: int = S.DEFAULT_ROWS_PER_BUCKET) -> DataFrame:
     """At each marker row, the rows buffered since the previous marker.
 
-    A row's segment is the number of markers strictly before it (per key).
-    Segment sizes come from a partial aggregate; only rows of closed,
-    non-empty segments are then grouped to build the text of the segment
-    (each text followed by one space, in order), so rows after a key's last
-    marker are never gathered.  Keys must be non-null.
+    A row's segment is the number of markers from it on (per key), so rows
+    after a key's last marker are known without a second look and never
+    gathered.  One aggregate gives each segment's size and its text (each text
+    followed by one space, in order).  Rows with a null key give nothing.
     """
+    for key in keys:
+        df = df.where(F.col(key).isNotNull())
     segmented = segment_of_rows(df, keys, is_marker, order, rows_per_bucket)
-    closed = segment_sizes(segmented, keys, order, marker_id).where(F.col("segment_size") > 0)
-    members = (segmented.where(~F.col("_is_marker"))
-                        .join(closed.select(*keys, "_segment"), [*keys, "_segment"], "left_semi"))
-    order_struct = F.struct(*[F.col(c) for c in order])
-    paths = members.groupBy(*keys, "_segment").agg(
-        F.array_sort(F.collect_list(F.struct(order_struct.alias("o"),
-                                             F.col(text).alias("t")))).alias("_items"))
-    path = F.concat_ws("", F.transform("_items", lambda it: F.concat(it["t"], F.lit(" "))))
-    return (closed.join(paths, [*keys, "_segment"])
-                  .select(*keys, marker_id, "segment_size", path.alias("path")))
+    item = F.struct(F.struct(*[F.col(c) for c in order]).alias("o"), F.col(text).alias("t"))
+    closed = segment_sizes(segmented, keys, order, marker_id,
+                           F.collect_list(F.when(~F.col("_is_marker"), item)).alias("_items")).where(F.col("segment_size") > 0)
+    path = F.concat_ws("", F.transform(F.array_sort("_items"), lambda it: F.concat(it["t"], F.lit(" "))))
+    return closed.select(*keys, marker_id, "segment_size", path.alias("path"))
 
 
 def pair_messages(df: DataFrame, keys: Sequence[str], text: str, order: Sequence[str],

@@ -170,15 +170,16 @@ def _within(spec: Scan, w: Window) -> Column:
     raise ValueError(f"unknown scan kind {spec.kind}")
 
 
-def _summary(spec: Scan, order: Column) -> Column:
+def _summary(spec: Scan, order: Column, descending: bool) -> Column:
+    latest, earliest = (F.min_by, F.max_by) if descending else (F.max_by, F.min_by)
     if spec.kind == "sum":
         return F.sum(F.coalesce(spec.expr, F.lit(0)))
     if spec.kind == "max":
         return F.max(spec.expr)
     if spec.kind == "last":
-        return F.max_by(spec.expr, F.when(spec.expr.isNotNull(), order))
+        return latest(spec.expr, F.when(spec.expr.isNotNull(), order))
     if spec.kind == "next":
-        return F.min_by(F.struct(spec.expr.alias("v")), order)
+        return earliest(F.struct(spec.expr.alias("v")), order)
     raise ValueError(f"unknown scan kind {spec.kind}")
 
 
@@ -218,7 +219,7 @@ def _final_plain(spec: Scan, within: Column) -> Column:
 def ordered_scan(df: DataFrame, scans: Sequence[Scan], order_by: Sequence[str],
                  partition_by: Sequence[str] = (),
                  rows_per_bucket: int = DEFAULT_ROWS_PER_BUCKET,
-                 splits: Sequence[float] | None = None) -> DataFrame:
+                 splits: Sequence[float] | None = None, descending: bool = False) -> DataFrame:
     """Add the ``scans`` columns to ``df``, scanning rows in ``order_by`` order.
 
     ``order_by`` must give a total order within each partition (add a unique
@@ -226,9 +227,13 @@ def ordered_scan(df: DataFrame, scans: Sequence[Scan], order_by: Sequence[str],
     always share a bucket.  ``partition_by`` restarts the scan per key; null
     keys form their own group.  Scans that follow each other in one order can
     share the ``splits`` of ``bucket_splits`` (none: an empty list), so that the
-    rows are counted only once.
+    rows are counted only once.  With ``descending``, rows are scanned from the
+    last to the first.
     """
-    order_cols = [F.col(c) for c in order_by]
+    def directed(column: str) -> Column:
+        return F.desc(column) if descending else F.asc(column)
+
+    order_cols = [directed(c) for c in order_by]
     keys = list(partition_by)
     if splits is None:
         splits = bucket_splits(df, order_by[0], rows_per_bucket)
@@ -238,14 +243,14 @@ def ordered_scan(df: DataFrame, scans: Sequence[Scan], order_by: Sequence[str],
 
     staged = with_buckets(df, order_by[0], splits)
     w_in = Window.partitionBy(*keys, BUCKET).orderBy(*order_cols)
-    order_struct = F.struct(*order_cols)
+    order_struct = F.struct(*order_by)
     within_names = [f"_w_{s.name}" for s in scans]
     scanned = staged.select("*", *[_within(s, w_in).alias(n) for s, n in zip(scans, within_names)])
 
     summary_names = [f"_s_{s.name}" for s in scans]
     summaries = staged.groupBy(*keys, BUCKET).agg(
-        *[_summary(s, order_struct).alias(n) for s, n in zip(scans, summary_names)])
-    wb = Window.partitionBy(*keys).orderBy(BUCKET) if keys else Window.orderBy(BUCKET)
+        *[_summary(s, order_struct, descending).alias(n) for s, n in zip(scans, summary_names)])
+    wb = Window.partitionBy(*keys).orderBy(directed(BUCKET)) if keys else Window.orderBy(directed(BUCKET))
     carried_names = [f"_c_{s.name}" for s in scans]
     carried = summaries.select(
         *[F.col(k).alias(f"_k_{k}") for k in keys], F.col(BUCKET).alias("_k_bucket"),

@@ -85,6 +85,19 @@ def test_marker_segments(spark):
     assert rows_of(out.select("id", "segment_size", "path")) == [(2, 2, "view search "), (5, 1, "view ")]
 
 
+def test_marker_segments_read_their_rows_once(spark):
+    # Made up: a null key, a row without text, a marker right after another, and an open end.
+    rows = [(None, 1, "view"), (None, 2, "purchase"), (1, 3, None), (1, 4, "view"), (1, 5, "purchase"), (1, 6, "purchase"),
+            (1, 7, "search"), (2, 8, "view"), (2, 9, "view"), (1, 10, "purchase"), (1, 11, "view")]
+    df = spark.createDataFrame(rows, "k long, id long, t string")
+    for rows_per_bucket in (100, 2):
+        out = ordered.marker_segments(df, ["k"], F.col("t") == "purchase", "t", ["id"], "id", rows_per_bucket)
+        assert rows_of(out) == [(1, 10, 1, "search "), (1, 5, 2, "view ")]
+    plain = ordered.marker_segments(df, ["k"], F.col("t") == "purchase", "t", ["id"], "id")
+    plan = plain._jdf.queryExecution().optimizedPlan()
+    assert plan.collectLeaves().size() == 1 and "Join" not in plan.toString()
+
+
 def test_inactivity_alerts_use_event_time_gaps(spark):
     df = spark.createDataFrame([(1, 1, 0), (2, 1, 5), (3, 1, 20), (4, 2, 3)],
                                "id long, k long, t long").withColumn("ts", F.timestamp_seconds("t"))

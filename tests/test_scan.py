@@ -53,6 +53,17 @@ def test_bucketed_scan_matches_model(spark, rows, per_bucket):
     assert result == model(rows)
 
 
+@settings(max_examples=15, deadline=None)
+@given(ROWS, st.integers(1, 6))
+def test_scan_from_the_last_row_to_the_first(spark, rows, per_bucket):
+    df = spark.createDataFrame([(rid, k, s, v) for rid, (k, s, v) in enumerate(rows)], "rid long, k long, seq long, v long")
+    scans = [S.running_sum("total", "v"), S.running_max("prev_max", "v", inclusive=False),
+             S.last_value("last", "v"), S.next_value("nxt", -F.col("seq"))]
+    got = S.ordered_scan(df, scans, ["seq", "rid"], ["k"], rows_per_bucket=per_bucket, descending=True)
+    turned = model([(k, -s, v) for k, s, v in reversed(rows)])
+    assert {len(rows) - 1 - r["rid"]: (r["total"], r["prev_max"], r["last"], r["nxt"]) for r in got.collect()} == turned
+
+
 def test_unkeyed_scan_over_many_buckets(spark):
     df = spark.range(0, 5000).select(F.col("id").alias("seq"), (F.col("id") % 7).alias("v"))
     out = S.ordered_scan(df, [S.running_sum("total", "v")], ["seq"], (), rows_per_bucket=300)
