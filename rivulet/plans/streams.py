purchase_segments: keep only the columns that segments need

Symptom: most of what the job still shuffled and wrote was never read again.
Evidence: all nine columns of each event, product lists and details among them, were cached, shuffled twice and stored, but segments are made from four.
Fix: the stream selects these four columns when it reads its feed. Folders of earlier runs, which hold all columns, are continued.
Effect, together with 3 more commits on this code: at 1 GB of input CPU 1137 -> 654 s, shuffle 4.68 -> 2.06 GB, spill 0.00 -> 0.00 GB, read 4.85 -> 1.69 GB, longest task 13 -> 8 s, peak JVM execution memory of a task 371 -> 302 MB; at 6 GB of input CPU 5077 -> 2168 s, shuffle 31.69 -> 13.49 GB, spill 4.36 -> 0.07 GB, read 30.27 -> 10.41 GB, longest task 21 -> 12 s, peak JVM execution memory of a task 814 -> 445 MB; with hot keys, at 1 GB of input CPU 1049 -> 668 s, shuffle 4.64 -> 2.04 GB, spill 0.00 -> 0.00 GB, read 4.80 -> 1.67 GB, longest task 12 -> 8 s, peak JVM execution memory of a task 404 -> 369 MB.

@@ -9,7 +9,7 @@ resumes from its checkpoint instead of starting over.
 from __future__ import annotations
 
 import itertools
-from typing import Callable
+from typing import Callable, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -71,11 +71,12 @@ def decode_topic_payloads(spark: SparkSession, tables_dir: str,
 
 def _followed(spark: SparkSession, tables_dir: str, feed: str, keys: list[str], row_id: str, work_dir: str,
               compute: Callable[[DataFrame], DataFrame], max_files_per_trigger: int | None = None,
-              aside: Callable[[DataFrame], DataFrame] | None = None) -> DataFrame:
+              aside: Callable[[DataFrame], DataFrame] | None = None, columns: Sequence[str] = ("*",)) -> DataFrame:
     """``compute`` over everything that a feed has brought so far; what the
-    keys of new rows give is computed again, the rest stays."""
+    keys of new rows give is computed again, the rest stays.  Of the rows, only
+    the ``columns`` that ``compute`` reads need to be kept."""
     ensure_utc(spark)
-    rows = jobs.read_feed(spark, tables_dir, feed, max_files_per_trigger)
+    rows = jobs.read_feed(spark, tables_dir, feed, max_files_per_trigger).select(*columns)
     return history.follow(rows, keys, row_id, work_dir, f"{work_dir}/checkpoint", compute, aside)
 
 
@@ -99,7 +100,8 @@ def purchase_segments_stream(spark: SparkSession, tables_dir: str, work_dir: str
     late changes the segments it belongs to."""
     return _followed(spark, tables_dir, "user_events", ["user_id"], "event_id",
                      work_dir or new_work_dir(spark, "purchase_segments"),
-                     lambda ev: events.segments_at_purchases(ev, ["user_id"]), max_files_per_trigger)
+                     lambda ev: events.segments_at_purchases(ev, ["user_id"]), max_files_per_trigger,
+                     columns=["event_id", "arrival_seq", "user_id", "event_type"])
 
 
 def global_marker_segments_stream(spark: SparkSession, tables_dir: str, work_dir: str | None = None,

@@ -71,7 +71,7 @@ def follow(feed: DataFrame, keys: Sequence[str], row_id: str, root: str, checkpo
     arrived, results = KeyedTarget(spark, f"{root}/rows", keys), KeyedTarget(spark, f"{root}/results", keys)
 
     def add(stored: DataFrame | None, rows: DataFrame) -> DataFrame:
-        return (rows if stored is None else stored.unionByName(rows)).dropDuplicates([row_id])
+        return (rows if stored is None else stored.select(*rows.columns).unionByName(rows)).dropDuplicates([row_id])
 
     def keep(batch: DataFrame, batch_id: int) -> None:
         if keys:

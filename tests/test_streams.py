@@ -56,6 +56,15 @@ def test_segment_state_survives_restart(spark, odd_dir, tmp_path):
     assert bag(out.collect()) == bag(events.purchase_segments(spark, odd_dir).collect())
 
 
+def test_segments_go_on_from_rows_kept_with_more_columns(spark, small_dir, tmp_path):
+    feed, work = str(tmp_path / "feed"), str(tmp_path / "work")
+    _write_half(spark, small_dir, "user_events", feed, "arrival_seq", True)
+    streams._followed(spark, feed, "user_events", ["user_id"], "event_id", work, lambda ev: events.segments_at_purchases(ev, ["user_id"]))
+    _write_half(spark, small_dir, "user_events", feed, "arrival_seq", False)
+    out = streams.purchase_segments_stream(spark, feed, work)
+    assert bag(out.collect()) == bag(events.purchase_segments(spark, small_dir).collect())
+
+
 def test_global_segment_state_survives_restart(spark, odd_dir, tmp_path):
     feed, work = str(tmp_path / "feed"), str(tmp_path / "work")
     _write_half(spark, odd_dir, "user_events", feed, "arrival_seq", True)
