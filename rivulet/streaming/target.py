live_class_report: write one file for a bucket, not one from every task

Symptom: the job used 1127 CPU seconds a GB, most of it in writing its report.
Evidence: 570,882 windows were written as 1320 files for 32 buckets (64 tasks), and each file was opened again to count and to read its rows. The write asks for rebalancing, which Spark ignores in the session of a stream that keeps state, as adaptive execution is off there.
Fix: the write runs in the target's own session, where rebalancing works and still splits large buckets. Other jobs with such streams gain the same.
Effect: at 1 GB of input CPU 841 -> 440 s, shuffle 0.33 -> 0.45 GB, spill 0.00 -> 0.00 GB, read 0.43 -> 0.32 GB, longest task 5 -> 3 s, peak JVM execution memory of a task 35 -> 42 MB; at 6 GB of input CPU 1211 -> 757 s, shuffle 1.91 -> 2.12 GB, spill 0.00 -> 0.00 GB, read 1.16 -> 1.01 GB, longest task 7 -> 6 s, peak JVM execution memory of a task 36 -> 84 MB; with hot keys, at 1 GB of input CPU 782 -> 432 s, shuffle 0.33 -> 0.45 GB, spill 0.00 -> 0.00 GB, read 0.43 -> 0.32 GB, longest task 5 -> 3 s, peak JVM execution memory of a task 35 -> 42 MB.

@@ -85,6 +85,16 @@ class KeyedTarget:
         place = self._place(manifest[0]["buckets"])
         return self._rows(manifest, {r[0] for r in rows.select(place).distinct().collect()})
 
+    def _together(self, rows: DataFrame) -> DataFrame:
+        """``rows`` dealt by bucket, so that not every task writes a file for each one.
+
+        Rebalancing, which splits large buckets, needs adaptive execution.  A stream
+        that keeps state has a session without it; a union runs in the session of
+        its first part."""
+        if rows.sparkSession.conf.get("spark.sql.adaptive.enabled") != "true":
+            rows = self.spark.createDataFrame([], rows.schema).union(rows)
+        return rows.hint("rebalance", BUCKET)
+
     def update(self, version: int, changes: DataFrame,
                merge: Callable[[DataFrame | None, DataFrame], DataFrame]) -> None:
         """Make ``version`` from the one before it.
@@ -113,7 +123,7 @@ class KeyedTarget:
             stored = self._rows(manifest, touched) if manifest else None
             made, folder = merge(stored, changes), f"{version:012d}-{uuid.uuid4().hex[:8]}"
             path = f"{self.root}/data/{folder}"
-            made.withColumn(BUCKET, place).hint("rebalance", BUCKET).write.partitionBy(BUCKET).parquet(path)
+            self._together(made.withColumn(BUCKET, place)).write.partitionBy(BUCKET).parquet(path)
             sizes = self.spark.read.schema(f"{BUCKET} int").parquet(path).groupBy(BUCKET).count().collect()
         finally:
             changes.unpersist()

@@ -3,11 +3,12 @@
 from __future__ import annotations
 
 import datetime as dt
+import glob
 import os
 
 from pyspark.sql import functions as F
 
-from rivulet.plans import streams
+from rivulet.plans import live, streams
 from rivulet.sources.tables import ACCOUNTS
 from rivulet.streaming import jobs
 from rivulet.streaming.target import BUCKET, KeyedTarget
@@ -78,3 +79,9 @@ def test_accounts_reload_on_the_first_poll_or_by_the_flag(spark, tmp_path):
     # So does the first poll after a stop.
     streams.account_snapshot_upsert_stream(spark, feed, work, 1)
     assert held() == [(1, 20), (2, 5), (3, 1)]
+
+
+def test_a_stream_with_state_writes_each_bucket_once(spark, small_dir, tmp_path):
+    live.live_class_report(spark, small_dir, str(tmp_path))
+    files = [os.path.dirname(f) for f in glob.glob(f"{tmp_path}/report/data/*/{BUCKET}=*/*.parquet")]
+    assert len(files) == len(set(files)) > 1
